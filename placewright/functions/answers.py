@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placewright.functions.json_text import json_object, json_string
+from placewright.functions.json_text import json_object, json_string, json_value, once, struct_type
 
 # Type words that name a level of an address, not a kind of place. They are left out of a result's types.
 STRUCTURAL_TYPES = (
@@ -36,9 +36,23 @@ STRUCTURAL_TYPES = (
     "premise",
 )
 
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The fields of a geocoder result that can be read. Coordinates stay text, so that they round as they were written.
+_RESULT_FIELDS = {
+    "address_components": "array<struct<long_name:string,short_name:string,types:array<string>>>",
+    "formatted_address": "string",
+    "geometry": "struct<location:struct<lat:string,lng:string>,location_type:string>",
+    "partial_match": "variant",
+    "place_id": "string",
+}
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # Quotes inside JSON strings are escaped, so an unescaped "types" before a colon can only be a key.
-_TYPES_LIST = rf'"types"(?<!\\"types")\s*+:\s*+\[((?:{_JSON_STRING}|[^"\[\]{{}}]++)*+)'
+_TYPES_LIST = rf'"types"(?<!\\"types")\s*+:\s*+\[((?:"{_STRING_CONTENT}"|[^"\[\]{{}}]++)*+)'
+
+
+def answer_results(response: Column | str, *fields: str) -> Column:
+    """An answer's results as structs of the named fields; null unless the answer is a valid JSON list."""
+    return json_value(response, f"array<{struct_type({name: _RESULT_FIELDS[name] for name in fields})}>")
 
 
 def component_type(part: str) -> str:
@@ -51,22 +65,41 @@ def match_flag(result_count: Column) -> Column:
     return F.when(result_count >= 1, result_count > 1)
 
 
+def provider_partial(result: Column) -> Column:
+    """Whether the geocoder itself marked a result as a partial match. Never null."""
+    flag = result["partial_match"]
+    return (json_string(flag).isNull() & (flag.cast("string") == "true")).eqNullSafe(True)
+
+
+def first_result_types(response: Column, result_count: Column) -> Column:
+    """The `result_types` of an answer's first result; null if it has none.
+
+    Most answers have one result and are searched as they are. Cutting the first result out costs another parse,
+    which also spells out any letters that were written as escapes.
+    """
+    plain = (result_count == 1) & ~response.contains(r"\u006") & ~response.contains(r"\u007")
+    return result_types(F.when(plain, response).when(result_count > 0, F.get_json_object(response, "$[0]")))
+
+
 def result_types(result_json: Column | str) -> Column:
-    """The sorted distinct words of all `types` lists in a result, at any depth, without the structural ones."""
+    """The sorted distinct words of all `types` lists in a JSON text, at any depth, without the structural ones."""
+
+    def unescaped(word: Column) -> Column:
+        quoted = F.concat(F.lit('"'), word, F.lit('"'))
+        return F.when(word.contains("\\"), F.try_parse_json(quoted).cast("string")).otherwise(word)
+
     lists = F.array_join(F.regexp_extract_all(result_json, F.lit(_TYPES_LIST), 1), ",")
-    quoted = F.array_join(F.array_distinct(F.regexp_extract_all(lists, F.lit(_JSON_STRING), 0)), ",")
-    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")
-    return F.sort_array(F.array_except(found, F.split(F.lit(" ".join(STRUCTURAL_TYPES)), " ")))
+    words = F.transform(F.regexp_extract_all(lists, F.lit(f'"({_STRING_CONTENT})"'), 1), unescaped)
+    return F.sort_array(F.array_distinct(F.filter(words, lambda word: ~word.isin(*STRUCTURAL_TYPES))))
 
 
 def stored_precision(location_type: Column | str) -> Column:
     """The word in a stored location_type such as `{"types": "ROOFTOP"}`; null if there is none."""
-    wrapper = F.array(json_object(location_type, {"types": "variant"}))
-    return F.transform(wrapper, lambda stored: json_string(stored["types"]))[0]
+    return once(json_object(location_type, {"types": "variant"})["types"], json_string)
 
 
 def stored_types(result_type: Column | str) -> Column:
     """The sorted distinct lower-cased words of a stored result_type; empty if it holds no list."""
-    listed = json_object(result_type, {"types": "variant"})["types"].try_cast("array<variant>")
+    listed = json_object(result_type, {"types": "array<variant>"})["types"]
     lowered = F.array_compact(F.transform(listed, lambda word: F.lower(json_string(word))))
     return F.coalesce(F.sort_array(F.array_distinct(lowered)), F.array().cast("array<string>"))

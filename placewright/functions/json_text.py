@@ -1,49 +1,62 @@
-"""Strict parsing of JSON text.
+"""Parsing JSON text: strict about syntax, lenient about types.
 
-`from_json` accepts single quotes and NaN, and stops after the first value, so it would take `[] oops` for a
-list. These functions turn the extensions off and parse `[<text>, <marker>]`: the marker comes out as the second
-and last element only if the text is exactly one JSON value. Anything else gives null.
+Spark's parsers stop after the first value, so they would take `[] oops` for a list. The text is therefore parsed
+inside a wrapper whose end is reached only if the text is exactly one JSON value.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKER = "end_of_json_text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+_END = "end_of_json_text"
 
 
-def _parse(text: Column | str, value_type: str, marker: str, read: Callable[[Column], Column]) -> Column:
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), f"array<{value_type}>", _STRICT)
-    # As a lambda argument the pair is parsed once, however often `read` mentions it.
-    return F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, read(parsed)))[0]
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed a single time however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, which would parse
+    each text again for every condition. It cannot do so with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
 def is_json(text: Column | str) -> Column:
     """Whether the text is one valid JSON value; false for null."""
-    return _parse(text, "string", f'"{_MARKER}"', lambda pair: pair[1]).eqNullSafe(_MARKER)
+    return once(_wrapped(text, "string"), _fits).eqNullSafe(True)
+
 
+def json_value(text: Column | str, value_type: str) -> Column:
+    """The text's value as an array or struct type; null if the text is not valid JSON or not of that kind.
 
-def json_list(text: Column | str, element_type: str = "string") -> Column:
-    """The elements of a JSON list, as `string` (objects and lists stay JSON text) or as `variant`."""
+    A part of the wrong shape becomes null and spares the rest. A `string` part takes any value as text. A `variant`
+    part keeps its JSON type, and is SQL null only if it is absent. Text that fits the type is read straight into
+    it; only the rest takes the slower way through a variant.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
-    def read(pair: Column) -> Column:
-        return F.when(F.get(pair[1], 0).cast("string") == _MARKER, pair[0])
+    def reshaped(parsed: Column) -> Column:
+        complete = F.try_variant_get(parsed, "$[1]", "string") == _END
+        return F.when(complete, F.try_variant_get(parsed, "$[0]", value_type))
 
-    return _parse(text, f"array<{element_type}>", f'["{_MARKER}"]', read)
+    fallback = once(pair, reshaped)
+    return once(_wrapped(text, value_type), lambda typed: F.when(_fits(typed), typed["pair"][0]).otherwise(fallback))
 
 
-def json_object(text: Column | str, fields: dict[str, str]) -> Column:
-    """A JSON object as a struct with the given fields and types.
+def json_object(text: Column | str, fields: Mapping[str, str]) -> Column:
+    """A JSON object as a struct of the given field names and types, read as by `json_value`."""
+    return json_value(text, struct_type(fields))
 
-    A `string` field takes any value as text. A `variant` field keeps the value's JSON type, and is SQL null
-    only if it is absent.
-    """
-    members = ",".join(f"{name}:{data_type}" for name, data_type in (fields | {_MARKER: "string"}).items())
-    return _parse(
-        text, f"struct<{members}>", f'{{"{_MARKER}":""}}', lambda pair: F.when(pair[1][_MARKER] == "", pair[0])
-    )
+
+def struct_type(fields: Mapping[str, str]) -> str:
+    """The SQL type of a struct with the given field names and types."""
+    return f"struct<{','.join(f'{name}:{data_type}' for name, data_type in fields.items())}>"
 
 
 def json_kind(value: Column) -> Column:
@@ -56,10 +69,10 @@ def json_string(value: Column) -> Column:
     return F.when(json_kind(value) == "STRING", value.cast("string"))
 
 
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
+def _wrapped(text: Column | str, value_type: str) -> Column:
+    wrapper = F.concat(F.lit('{"pair":['), text, F.lit(f',null],"{_END}":true}}'))
+    return F.from_json(wrapper, f"pair array<{value_type}>, {_END} boolean, misfit string", _STRICT)
 
-    Catalyst pushes a filter below a projection by copying the projected expression into it, which would parse
-    each text again for every condition. It cannot do so with the output of a generator.
-    """
-    return rows.withColumn(name, F.explode_outer(F.array(parsed)))
+
+def _fits(wrapper: Column) -> Column:
+    return wrapper[_END] & wrapper["misfit"].isNull() & (F.size(wrapper["pair"]) == 2)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewright.operators.skew import salted_join
-from placewright.session import materialize, materialize_counted, size_limit
+from placewright.session import materialize, scratch_table, size_limit
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,18 +20,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for one task, it labels them, and the merges are traced back.
     """
     limit = size_limit(edges.sparkSession, "edgesPerTask")
-    edges, count = materialize_counted(_without_repeats(edges))
+    edges, count = scratch_table(_without_repeats(edges))
     merges: list[DataFrame] = []
     while count > limit:
-        leaders, _ = materialize_counted(_leaders(edges, seed=len(merges)))
-        edges, count = materialize_counted(_without_repeats(_contract(edges, leaders)))
+        leaders, _ = scratch_table(_leaders(edges, seed=len(merges)))
+        edges, count = scratch_table(_without_repeats(_contract(edges, leaders)))
         merges.append(leaders)
     labels = materialize(_label_few_edges(edges))
     if not merges:
         return labels
     for leaders in reversed(merges):
         traced = salted_join(leaders, labels.toDF("leader", "component"), ["leader"], "left", spread_by=["node"])
-        labels, _ = materialize_counted(traced.selectExpr("node", "coalesce(component, leader) AS component"))
+        labels, _ = scratch_table(traced.selectExpr("node", "coalesce(component, leader) AS component"))
     named = name_clusters(labels.toDF("node", "cluster"), "node", name="component", size="size")
     return materialize(named.drop("size"))
 

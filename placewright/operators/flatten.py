@@ -3,29 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewright.functions.answers import component_type, match_flag, result_types
-from placewright.functions.json_text import json_list, with_parsed
+from placewright.functions.answers import answer_results, component_type, first_result_types, match_flag
+from placewright.functions.json_text import with_computed
 from placewright.schemas import ANSWER_COLUMNS, COORDINATE, WRITTEN_PARTS
 
-# The fields of a geocoder result that are read. Coordinates stay text, so that they round as they were written.
-_RESULT_FIELDS = {
-    "address_components": "array<struct<long_name:string,short_name:string,types:array<string>>>",
-    "formatted_address": "string",
-    "geometry": "struct<location:struct<lat:string,lng:string>,location_type:string>",
-    "partial_match": "boolean",
-    "place_id": "string",
-}
 
-
-def parse_result(result_json: Column | str, *fields: str) -> Column:
-    """One result as a struct of the named fields, or of all if none is named."""
-    return F.from_json(result_json, ",".join(f"{name} {_RESULT_FIELDS[name]}" for name in fields or _RESULT_FIELDS))
-
-
-def with_first_result(rows: DataFrame, response: str, *fields: str) -> DataFrame:
-    """Add an answer's `results` (JSON texts; null unless it is a valid list) and the struct `first_result`."""
-    listed = with_parsed(rows, "results", json_list(response))
-    return with_parsed(listed, "first_result", parse_result(F.get("results", 0), *fields))
+def with_results(rows: DataFrame, response: str, *fields: str) -> DataFrame:
+    """Add the named fields of an answer's `results` (null unless it is a valid list) and of its `first_result`."""
+    listed = with_computed(rows, "results", answer_results(response, *fields))
+    return listed.withColumn("first_result", F.get("results", 0))
 
 
 def flatten(rows: DataFrame, response: str = "response", parts: tuple[str, ...] = WRITTEN_PARTS) -> DataFrame:
@@ -36,8 +22,9 @@ def flatten(rows: DataFrame, response: str = "response", parts: tuple[str, ...]
     `latitude` and `longitude` as text, the array `result_types`, and the long_ and short_ column of each of
     `parts`. A component goes by its first type, and of several with one type the last counts.
     """
-    parsed = with_first_result(rows, response).withColumn("_components", F.reverse("first_result.address_components"))
-    typed = with_parsed(parsed, "_types", F.expr("transform(_components, component -> get(component.types, 0))"))
+    parsed = with_results(rows, response, "address_components", "formatted_address", "geometry", "place_id")
+    last_first = parsed.withColumn("_components", F.reverse("first_result.address_components"))
+    typed = with_computed(last_first, "_types", F.expr("transform(_components, component -> get(component.types, 0))"))
     flat = {
         "failed": "results IS NULL",
         "result_count": "coalesce(array_size(results), 0)",
@@ -52,12 +39,9 @@ def flatten(rows: DataFrame, response: str = "response", parts: tuple[str, ...]
             position = f"int(array_position(_types, '{component_type(part)}'))"
             flat[f"{form}_{part}"] = f"get(_components, {position} - 1).{form}_name"
     kept = [f"`{name}`" for name in rows.columns if name not in flat]
-    return (
-        typed.selectExpr(*kept, "results", *[f"{value} AS {name}" for name, value in flat.items()])
-        .withColumns(
-            {"partial_match": match_flag(F.col("result_count")), "result_types": result_types(F.get("results", 0))}
-        )
-        .drop("results")
+    count = F.col("result_count")
+    return typed.selectExpr(*kept, *[f"{value} AS {name}" for name, value in flat.items()]).withColumns(
+        {"partial_match": match_flag(count), "result_types": first_result_types(F.col(response), count)}
     )
 
 

@@ -11,6 +11,9 @@ from placewright.session import materialize, ship_with_tasks
 from placewright.sources.folders import BatchLog
 from placewright.sources.provider import ClientFactory, ProviderCalls
 
+# Each row's answer is parsed after the join, which takes several times as long as the join itself.
+_FLATTENING_COST = 5
+
 
 class Geocoder(Protocol):
     """A source of answers."""
@@ -63,4 +66,4 @@ def look_up(rows: DataFrame, geocoder: Geocoder, row_id: str = KEY, count: int |
     answers = geocoder.answers_for(rows.selectExpr("location AS address"), count)
     # Answers shrink tenfold and more on disk, so their file size must not tempt the planner to broadcast them.
     answers = answers.withColumnRenamed("address", "location").hint("merge")
-    return salted_join(rows, answers, ["location"], "left", spread_by=[row_id])
+    return salted_join(rows, answers, ["location"], "left", spread_by=[row_id], row_cost=_FLATTENING_COST)

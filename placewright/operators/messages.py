@@ -7,7 +7,7 @@ be used. All functions here work on batches and on streams.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewright.functions.json_text import is_json, json_kind, json_list, json_object, json_string, with_parsed
+from placewright.functions.json_text import is_json, json_kind, json_object, json_string, json_value, with_computed
 from placewright.schemas import ANSWER_COLUMNS, COORDINATE, JSON_COLUMNS, KEY, RESULT_FIELDS
 
 USABLE = "verdict = 'ok'"
@@ -37,7 +37,8 @@ def decode_request_payloads(messages: DataFrame) -> DataFrame:
         .when(~json_kind(address).isin("STRING", "VOID"), "bad_address")
         .otherwise("ok")
     )
-    judged = with_parsed(with_parsed(messages, "_elements", json_list("payload", "variant")), "verdict", verdict)
+    parsed = with_computed(messages, "_elements", json_value("payload", "array<variant>"))
+    judged = with_computed(parsed, "verdict", verdict)
     usable = F.expr(USABLE)
     return judged.withColumns(
         {KEY: F.when(usable, key.cast("string")), "location": F.when(usable, address.cast("string"))}
@@ -49,8 +50,8 @@ def decode_result_payloads(messages: DataFrame, **fields: str) -> DataFrame:
 
     If `fields` are given, each as `string` or `variant`, the struct `message` holds them as well.
     """
-    parsed = with_parsed(messages, "message", json_object("payload", fields | {KEY: "variant"}))
-    judged = with_parsed(parsed, KEY, json_string(F.col("message")[KEY])).withColumn(
+    parsed = with_computed(messages, "message", json_object("payload", fields | {KEY: "variant"}))
+    judged = with_computed(parsed, KEY, json_string(F.col("message")[KEY])).withColumn(
         "verdict", F.expr(f"CASE WHEN message IS NULL THEN 'not_object' WHEN {KEY} IS NULL THEN 'no_key' ELSE 'ok' END")
     )
     return judged if fields else judged.drop("message")
@@ -107,7 +108,7 @@ def with_typed_answer(results: DataFrame) -> DataFrame:
         "result_count": f"if({count} = rint({count}), try_cast({count} AS int), NULL)",
     }
     kept = [f"`{name}`" for name in results.columns if name != "payload" and name not in values]
-    typed = with_parsed(results, "message", json_object("payload", fields)).selectExpr(
+    typed = with_computed(results, "message", json_object("payload", fields)).selectExpr(
         *kept, *[f"{value} AS {name}" for name, value in values.items()]
     )
     texts = {name: json_string(F.col(name)) for name in JSON_COLUMNS}

@@ -1,4 +1,9 @@
-"""Running totals, previous values and top rows over sequences too long for one task."""
+"""Ranks, running totals, previous values and medians over sequences too long for one task.
+
+A window would give each group to one task. Here the sorted rows are cut into slices of even size, wherever in a
+group the cut falls. Each slice is scanned by itself, and a group that crosses a cut is handed what it gathered in
+the slices before. What is handed over is at most two rows per slice, however large the table is.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,11 +12,30 @@ from pyspark.sql import functions as F
 
 from placewright.session import materialize, size_limit
 
+Order = Sequence[Column | str]
+
+# monotonically_increasing_id() counts a partition's rows in this many low bits.
+_ROW_NUMBER_BITS = 33
+
+
+def place_in_partition() -> Column:
+    """The number of rows that come before the row in its partition."""
+    return F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
+
+
+def with_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1 in the order, with a single shuffle."""
+    sliced = _sliced(rows, [], order)
+    earlier = Window.partitionBy("_group").orderBy("_slice")
+    sizes = sliced.groupBy("_slice", "_group").agg(F.count("*").alias("size"))
+    starts = sizes.select("_slice", (F.sum("size").over(earlier) - F.col("size")).alias("_start"))
+    return sliced.join(F.broadcast(starts), "_slice").select(*rows.columns, F.expr("_start + _place + 1").alias(name))
+
 
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     *,
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
@@ -19,55 +43,47 @@ def scan_in_order(
     """Add running values along `order` within each group of `keys`; with no keys, along the whole table.
 
     `totals` names sums up to and including the row. `previous` names the last non-null value before the row.
-
-    A window would give each group to one task. Here the sorted rows are cut into slices of even size, wherever
-    in a group the cut falls. Each slice is scanned by itself, and a group that crosses a cut is handed what it
-    gathered in the slices before.
+    The rows are read twice, first to place the cuts, so costly ones should be materialized.
     """
     totals, previous = totals or {}, previous or {}
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns(
-            {
-                "_group": F.struct(*keys) if keys else F.lit(0),
-                "_slice": F.spark_partition_id(),
-                "_place": F.monotonically_increasing_id(),
-            }
-        )
-    )
-    # At most two rows per slice, however large the table is.
-    handed = F.broadcast(_hand_over(sliced, totals, previous))
+    sliced = _sliced(rows, keys, order)
+    handed = F.broadcast(_hand_over(_at_cuts(sliced) if keys else sliced, totals, previous))
     in_slice = Window.partitionBy("_slice", "_group").orderBy("_place")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    return sliced.join(handed, ["_slice", "_group"], "left").select(
+    # Slices keep their own task: hashing them anew would put several into one.
+    scanned = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice").withColumns(
+        {name: F.sum(value).over(so_far) for name, value in totals.items()}
+        | {name: F.last(value, ignorenulls=True).over(before) for name, value in previous.items()}
+    )
+    return scanned.join(handed, ["_slice", "_group"], "left").select(
         *rows.columns,
-        *[
-            (F.sum(value).over(so_far) + F.coalesce(f"_handed_{name}", F.lit(0))).alias(name)
-            for name, value in totals.items()
-        ],
-        *[
-            F.coalesce(F.last(value, ignorenulls=True).over(before), f"_handed_{name}").alias(name)
-            for name, value in previous.items()
-        ],
+        *[F.expr(f"{name} + coalesce(_handed_{name}, 0)").alias(name) for name in totals],
+        *[F.coalesce(name, f"_handed_{name}").alias(name) for name in previous],
+    )
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The sorted rows with `_group`, `_slice` and `_place`. They are stored, so that every reader sees the same cuts."""
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    group = F.struct(*keys) if keys else F.lit(0)
+    return materialize(
+        ordered.withColumns({"_group": group, "_slice": F.spark_partition_id(), "_place": place_in_partition()})
     )
 
 
-def _hand_over(sliced: DataFrame, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> DataFrame:
-    """For the first and the last group of each slice, what the group gathered in all earlier slices."""
+def _at_cuts(sliced: DataFrame) -> DataFrame:
+    """The rows of each slice's first and last group, the only groups that can cross a cut."""
     ends = sliced.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("ends"))
-    ends = F.broadcast(ends.select("_slice", F.explode("ends").alias("_group")))
-    gathered = (
-        sliced.join(ends, ["_slice", "_group"], "left_semi")
-        .groupBy("_slice", "_group")
-        .agg(
-            *[F.sum(value).alias(name) for name, value in totals.items()],
-            *[
-                F.max_by(value, F.when(value.isNotNull(), F.col("_place"))).alias(name)
-                for name, value in previous.items()
-            ],
-        )
+    listed = ends.select("_slice", F.explode("ends").alias("_group"))
+    return sliced.join(F.broadcast(listed), ["_slice", "_group"], "left_semi")
+
+
+def _hand_over(at_cuts: DataFrame, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> DataFrame:
+    """Per slice and group, what the group gathered in all earlier slices."""
+    gathered = at_cuts.groupBy("_slice", "_group").agg(
+        *[F.sum(value).alias(name) for name, value in totals.items()],
+        *[F.max_by(value, F.when(value.isNotNull(), F.col("_place"))).alias(name) for name, value in previous.items()],
     )
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return gathered.select(
@@ -78,17 +94,14 @@ def _hand_over(sliced: DataFrame, totals: Mapping[str, Column], previous: Mappin
     )
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first `count` rows in the order. A sorted limit ends in one task, so large counts are ranked instead."""
     if count <= size_limit(rows.sparkSession, "topRows"):
         return rows.orderBy(*order).limit(count)
-    ranked = scan_in_order(rows, [], order, totals={"_rank": F.lit(1)})
-    return ranked.where(F.col("_rank") <= count).drop("_rank")
+    return with_rank(rows, order, "_rank").where(F.col("_rank") <= count).drop("_rank")
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
     """The first few rows of each group, numbered from 1 in the column `rank`.
 
     Spark plans a limit on a row number as WindowGroupLimit, which trims every group before the shuffle.
@@ -101,7 +114,8 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """Per group, its `size` and the exact lower `median` of a column without nulls."""
     counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("weight")))
     # Each group opens with a debt of half its rows, and the median is the value that pays it off.
-    debts = counts.groupBy(*keys).agg(F.sum("weight").alias("rows")).withColumn("weight", F.expr("-((rows + 1) div 2)"))
+    sizes = counts.groupBy(*keys).agg(F.sum("weight").alias("rows"))
+    debts = sizes.withColumn("weight", F.expr("-((rows + 1) div 2)"))
     scanned = scan_in_order(
         counts.unionByName(debts, allowMissingColumns=True),
         keys,

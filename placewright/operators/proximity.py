@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from placewright.functions.geo import cartesian, distance_m, on_globe
 from placewright.operators.skew import narrow_to, salted_join
 from placewright.schemas import KEY
-from placewright.session import materialize, materialize_counted, size_limit
+from placewright.session import materialize, scratch_table, size_limit
 
 AXES = ("x", "y", "z")
 # Added to every bound, so that floating-point error cannot prune a true match.
@@ -87,7 +87,7 @@ def nearest_within(points: DataFrame, sites: DataFrame, radius_m: float, group:
     side_m, candidates = 2.01 * radius_m, []
     probes = points.withColumn("cube", F.explode(_cubes_within(radius_m, side_m)))
     while True:
-        promising, _ = materialize_counted(_promising_cubes(probes, sites, side_m, radius_m, group))
+        promising, _ = scratch_table(_promising_cubes(probes, sites, side_m, radius_m, group))
         too_full = (F.col("sites") > few_sites) & F.lit(side_m > _FINEST_CELL_M)
         contents = _in_cubes(sites, side_m).withColumn(group, F.col("site")[group])
         opened = promising.where(~too_full).drop("sites", "parts")

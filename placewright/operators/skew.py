@@ -6,30 +6,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewright.session import size_limit
+from placewright.session import estimated_bytes, shuffle_partitions, size_limit
 
 _SALT = "_salt"
-_SAMPLED_PER_HOT_KEY = 100
-_MAX_SALTS = 4096
+_SAMPLED_PER_HOT_KEY = 40
+# Pieces are hashed to tasks, so several small ones per task even out better than one large one.
+_PIECES_PER_TASK = 4
 # A key beyond the heaviest thousand holds under 0.1% of the rows, and is joined like any other.
 _MAX_HOT_KEYS = 1000
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], row_cost: int = 1) -> tuple[list[int], int]:
-    """From a sample: the hashes of the keys with too many rows for one task, and how many tasks the largest needs."""
-    task_rows = math.ceil(size_limit(rows.sparkSession, "hotKeyRows") / row_cost)
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / task_rows)
+def hot_keys(rows: DataFrame, on: Sequence[str], row_cost: int = 1) -> dict[int, int]:
+    """From a sample: the hash of each key that would hold up a task, with the number of pieces to cut it into."""
+    spark = rows.sparkSession
+    if estimated_bytes(rows) * row_cost <= size_limit(spark, "smallBytes"):
+        return {}
+    least_rows = size_limit(spark, "hotKeyRows") / row_cost
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     heaviest = (
-        rows.select(F.xxhash64(*on).alias("key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("key_hash")
-        .agg(F.count("*").alias("sampled"))
-        .where(F.col("sampled") > task_rows * fraction)
-        .orderBy(F.desc("sampled"))
-        .take(_MAX_HOT_KEYS)
+        rows.sample(fraction, seed=0)
+        .select(F.xxhash64(*on).alias("key_hash"))
+        .rollup("key_hash")
+        .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") > least_rows)
+        .orderBy(F.desc("rows"))
     )
-    tasks = math.ceil(heaviest[0].sampled / fraction / task_rows) if heaviest else 1
-    return [row.key_hash for row in heaviest], min(tasks, _MAX_SALTS)
+    sizes = dict(heaviest.take(_MAX_HOT_KEYS + 1))
+    all_rows = sizes.pop(None, 0)
+    piece = max(1, least_rows, all_rows / shuffle_partitions(spark) / _PIECES_PER_TASK / row_cost)
+    return {key_hash: math.ceil(size / piece) for key_hash, size in sizes.items() if size > piece}
 
 
 def salted_join(
@@ -47,14 +52,17 @@ def salted_join(
     Rows of a hot key are dealt out by a hash of `spread_by`, which a retried task repeats exactly, and only
     those keys' rows of `other` are copied. The sample steers the balance, never the result. It runs `rows` a
     second time; where that is costly, pass a cheaper table with the same keys as `sample_from`. If each row
-    meets many partners, a higher `row_cost` makes keys count as hot sooner.
+    meets many partners or causes much work after the join, a higher `row_cost` makes keys count as hot sooner.
     """
-    hot, salts = hot_keys(rows if sample_from is None else sample_from, on, row_cost)
+    hot = hot_keys(rows if sample_from is None else sample_from, on, row_cost)
     if not hot:
         return rows.join(other, list(on), how)
-    ways = F.when(F.xxhash64(*on).isin(hot), salts).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), ways).cast("int"))
-    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    key_hash = f"xxhash64({', '.join(on)})"
+    hashes = ", ".join(f"{value}L" for value in hot)
+    piece_counts = ", ".join(f"{value}L, {count}" for value, count in hot.items())
+    pieces = F.expr(f"if({key_hash} IN ({hashes}), map({piece_counts})[{key_hash}], 1)")
+    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
+    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
@@ -67,9 +75,14 @@ def narrow_to(table: DataFrame, wanted: DataFrame, key: str, wanted_rows: int, s
     """
     spark = table.sparkSession
     if stored and wanted_rows <= size_limit(spark, "pushdownKeys"):
-        keys = wanted.agg(F.collect_set(key)).first()[0]
-        return table.where(F.col(key).isin(keys))
+        keys = {row[0] for row in wanted.select(key).collect()}
+        return table.where(F.col(key).isin(keys - {None}))
     if wanted_rows <= size_limit(spark, "broadcastKeys"):
         hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
         return table.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
     return table
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a table of `count` keys for a broadcast join if they are few enough, and else for a sort-merge join."""
+    return keys.hint("broadcast" if count <= size_limit(keys.sparkSession, "broadcastKeys") else "merge")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewright.functions.answers import component_type
+from placewright.functions.answers import component_type, provider_partial
 from placewright.functions.geo import checked_distance_m
-from placewright.functions.json_text import with_parsed
-from placewright.operators.flatten import flatten, parse_result, stored_coordinates, with_first_result
+from placewright.functions.json_text import with_computed
+from placewright.functions.status import holds
+from placewright.operators.flatten import flatten, stored_coordinates, with_results
 from placewright.schemas import WRITTEN_PARTS, part_columns
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
@@ -35,27 +36,28 @@ def flatten_answers(spark: SparkSession, data_dir: str, settings: Settings = REP
 
 def answer_candidates(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """List every result of the ambiguous answers, with its distance from the first, which is the one stored."""
-    answers = with_first_result(Workspace(spark, data_dir, settings).read_spread("geocoder_answers"), "response", "geometry")
-    listed = answers.where("array_size(results) > 1").selectExpr(
-        "address", "first_result", "posexplode(results) AS (position, result_json)"
-    )
-    candidate = parse_result("result_json", "place_id", "formatted_address", "geometry", "partial_match")
+    answers = Workspace(spark, data_dir, settings).read_spread("geocoder_answers")
     positions = [
-        f"try_cast({result}.geometry.location.{axis} AS double)"
-        for result in ("first_result", "candidate")
+        f"try_cast({location}.{axis} AS double)"
+        for location in ("stored_location", "candidate.geometry.location")
         for axis in ("lat", "lng")
     ]
     return (
-        with_parsed(listed, "candidate", candidate)
-        .withColumn("distance_m", checked_distance_m(*positions))
+        with_results(answers, "response", "place_id", "formatted_address", "geometry", "partial_match")
+        .where("array_size(results) > 1")
         .selectExpr(
             "address",
-            "position + 1 AS candidate_no",
+            "first_result.geometry.location AS stored_location",
+            "posexplode(results) AS (position, candidate)",
+        )
+        .select(
+            "address",
+            (F.col("position") + 1).alias("candidate_no"),
             "candidate.place_id",
             "candidate.formatted_address",
-            "candidate.geometry.location_type AS location_precision",
-            "candidate.partial_match IS TRUE AS provider_partial",
-            "distance_m",
+            F.col("candidate.geometry.location_type").alias("location_precision"),
+            provider_partial(F.col("candidate")).alias("provider_partial"),
+            checked_distance_m(*positions).alias("distance_m"),
         )
     )
 
@@ -70,10 +72,10 @@ def component_type_census(spark: SparkSession, data_dir: str, settings: Settings
     # In the sorted list, an answer's first component of a type is one that differs from the one before.
     opens_type = F.expr("position = 0 OR NOT (first_type <=> get(first_types, position - 1))")
     return (
-        with_parsed(with_first_result(answers, "response", "address_components"), "first_types", first_types)
+        with_computed(with_results(answers, "response", "address_components"), "first_types", first_types)
         .selectExpr("first_types", "posexplode(first_types) AS (position, first_type)")
         .groupBy("first_type")
         .agg(F.count("*").alias("components"), F.count_if(opens_type).alias("answers"))
-        .withColumn("mapped", F.col("first_type").isin([component_type(part) for part in WRITTEN_PARTS]).eqNullSafe(True))
+        .withColumn("mapped", holds(F.col("first_type").isin([component_type(part) for part in WRITTEN_PARTS])))
         .withColumn("lost", F.expr("components - if(mapped, answers, 0)"))
     )

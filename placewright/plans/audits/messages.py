@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewright.functions.json_text import json_kind, json_list, json_string
+from placewright.functions.answers import answer_results
+from placewright.functions.json_text import json_kind, json_string
 from placewright.functions.rules import broken_rules
 from placewright.functions.status import holds
 from placewright.operators.messages import decode_request_payloads, decode_result_payloads, rejects_in
 from placewright.operators.skew import narrow_to, salted_join
 from placewright.progress import report
 from placewright.schemas import ANSWER_COLUMNS, KEY, RESULT_FIELDS
-from placewright.session import materialize
+from placewright.session import materialize, materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 
@@ -29,16 +30,18 @@ def validate_result_messages(spark: SparkSession, data_dir: str, settings: Setti
     Faulty messages go to quarantine. Payloads are not shuffled: only those of faulty messages are read again.
     """
     workspace = Workspace(spark, data_dir, settings)
-    decoded = decode_result_payloads(workspace.read_spread("result_messages"), **dict.fromkeys(ANSWER_COLUMNS, "variant"))
+    fields = dict.fromkeys(ANSWER_COLUMNS, "variant")
+    decoded = decode_result_payloads(workspace.read_spread("result_messages"), **fields)
     checked = materialize(decoded.select("message_id", KEY, _format_problems().alias("problems")))
     keys = workspace.locations().selectExpr(KEY, "true AS known")
-    faulty = materialize(
+    problems = f"if(known OR {KEY} IS NULL, problems, array_append(problems, 'unknown_key'))"
+    faulty, count = materialize_counted(
         salted_join(checked, keys, [KEY], "left", spread_by=["message_id"])
-        .selectExpr("message_id", f"if(known OR {KEY} IS NULL, problems, array_append(problems, 'unknown_key')) problems")
+        .selectExpr("message_id", f"{problems} AS problems")
         .where("size(problems) > 0")
     )
     rejects = (
-        narrow_to(workspace.read("result_messages"), faulty, "message_id", faulty.count())
+        narrow_to(workspace.read("result_messages"), faulty, "message_id", count)
         .join(faulty, "message_id")
         .selectExpr("message_id", "sent_at", "payload", "array_join(problems, ',') AS reason")
     )
@@ -64,6 +67,6 @@ def _format_problems() -> Column:
             "missing_field": F.expr(f"message IS NOT NULL AND ({absent})"),
             "bad_coordinate": bad_coordinate("latitude", 90) | bad_coordinate("longitude", 180),
             "bad_flag": ~json_kind(message["partial_match"]).isin("BOOLEAN", "VOID"),
-            "bad_answer": answer.isNotNull() & json_list(json_string(answer)).isNull(),
+            "bad_answer": answer.isNotNull() & answer_results(json_string(answer)).isNull(),
         }
     )

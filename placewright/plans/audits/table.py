@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewright.functions.answers import match_flag
-from placewright.functions.json_text import with_parsed
+from placewright.functions.json_text import with_computed
 from placewright.functions.rules import broken_rules
 from placewright.functions.text import address_key, long_address_key, words
 from placewright.functions.times import at
@@ -65,7 +65,7 @@ def doubtful_matches(spark: SparkSession, data_dir: str, settings: Settings = RE
         F.array_distinct(words("location")).alias("raw"), F.array_distinct(words("formatted_address")).alias("cleansed")
     )
     return (
-        with_parsed(geocoded.select(KEY, "location", "formatted_address"), "words", both)
+        with_computed(geocoded.select(KEY, "location", "formatted_address"), "words", both)
         .withColumn("shared_words", F.expr("array_size(array_intersect(words.raw, words.cleansed))"))
         .withColumn("overlap", F.expr("try_divide(shared_words, least(size(words.raw), size(words.cleansed)))"))
         .where(F.col("overlap") < DOUBTFUL_OVERLAP)
@@ -78,15 +78,9 @@ def review_sample(spark: SparkSession, data_dir: str, settings: Settings = REPEA
 
     Rows are drawn by a hash of their key, so every run picks the same ones.
     """
-    geocoded = (
-        Workspace(spark, data_dir, settings)
-        .locations()
-        .where("place_id IS NOT NULL")
-        .selectExpr(KEY, "struct(short_country, (result_count > 1) IS TRUE AS ambiguous) AS stratum", "location", "formatted_address")
-    )
-    draw = F.expr(f"md5('review:' || {KEY})")
-    return (
-        top_per_group(geocoded, ["stratum"], [draw], SAMPLE_PER_STRATUM, "drawn_as")
-        .join(geocoded.groupBy("stratum").agg(F.count("*").alias("size")), "stratum")
-        .selectExpr(KEY, "stratum.*", "location", "formatted_address", f"size / least(size, {SAMPLE_PER_STRATUM}) AS weight")
-    )
+    stratum = "struct(short_country, (result_count > 1) IS TRUE AS ambiguous) AS stratum"
+    locations = Workspace(spark, data_dir, settings).locations()
+    geocoded = locations.where("place_id IS NOT NULL").selectExpr(KEY, stratum, "location", "formatted_address")
+    weights = geocoded.groupBy("stratum").agg(F.expr(f"count(*) / least(count(*), {SAMPLE_PER_STRATUM}) AS weight"))
+    drawn = top_per_group(geocoded, ["stratum"], [F.expr(f"md5('review:' || {KEY})")], SAMPLE_PER_STRATUM, "drawn_as")
+    return drawn.join(weights, "stratum").select(KEY, "stratum.*", "location", "formatted_address", "weight")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placewright.functions.status import enabled_and_unclaimed, holds, never_enriched, pending, stale
 from placewright.functions.text import address_key
 from placewright.functions.times import at
-from placewright.operators.ordered import scan_in_order
+from placewright.operators.ordered import scan_in_order, with_rank
 from placewright.operators.updates import queue_order
 from placewright.schemas import KEY
 from placewright.settings import REPEATABLE, Settings
@@ -32,7 +32,7 @@ def release_schedule(spark: SparkSession, data_dir: str, settings: Settings = RE
     size, first_size = settings.fetch_size, settings.fetch_size * settings.first_cycle_factor
     cycle = F.expr(f"greatest(0, (queue_position - {first_size} + {size} - 1) div {size})" if size else "0L")
     release_at = at(settings.now()) + F.lit(timedelta(seconds=settings.sleep_interval)) * cycle
-    return scan_in_order(backlog, [], queue_order(), totals={"queue_position": F.lit(1)}).select(
+    return with_rank(backlog, queue_order(), "queue_position").select(
         KEY, "queue_position", cycle.alias("cycle"), release_at.alias("release_at")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placewright.functions.geo import checked_distance_m
 from placewright.functions.status import stale
-from placewright.operators.flatten import with_first_result
+from placewright.operators.flatten import with_results
 from placewright.operators.lookup import look_up
 from placewright.schemas import KEY
 from placewright.settings import REPEATABLE, Settings
@@ -47,7 +47,7 @@ def refresh_changes(spark: SparkSession, data_dir: str, settings: Settings = REP
              WHEN moved_m > {MOVED_M} THEN 'moved'
              ELSE 'same' END"""
     return (
-        with_first_result(answered, "response", "place_id", "geometry")
+        with_results(answered, "response", "place_id", "geometry")
         .selectExpr(
             KEY,
             "latitude",

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewright.functions.status import holds, pending
-from placewright.operators.flatten import flatten, with_first_result
+from placewright.operators.flatten import flatten, with_results
 from placewright.operators.lookup import look_up
 from placewright.operators.skew import narrow_to, salted_join
 from placewright.operators.updates import enrich
 from placewright.progress import report
 from placewright.schemas import COMPLETE, KEY, WRITTEN_PARTS, part_columns
-from placewright.session import materialize
+from placewright.session import materialize, materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.provider import ClientFactory
 from placewright.sources.workspace import Workspace
@@ -94,15 +94,15 @@ def fallback_to_coarser_address(spark: SparkSession, data_dir: str, settings: Se
     workspace = Workspace(spark, data_dir, settings)
     unresolved = workspace.locations().where("result_count = 0 AND location IS NOT NULL").select(KEY, "location")
     after_each_comma = r"regexp_extract_all(location, '(?s), *+(?=(.*))', 1)"
-    remainders = materialize(
+    remainders, count = materialize_counted(
         unresolved.selectExpr(KEY, f"posexplode({after_each_comma}) AS (position, remainder)").selectExpr(
             KEY, "position + 1 AS parts_dropped", "unhex(sha2(remainder, 256)) AS digest"
         )
     )
-    answers = workspace.read("geocoder_answers").selectExpr("unhex(sha2(address, 256)) AS digest", "address", "response")
-    asked = narrow_to(answers, remainders, "digest", remainders.count(), stored=False)
+    answers = workspace.read("geocoder_answers").withColumn("digest", F.expr("unhex(sha2(address, 256))"))
+    asked = narrow_to(answers, remainders, "digest", count, stored=False)
     found = (
-        with_first_result(asked, "response", "place_id", "formatted_address")
+        with_results(asked, "response", "place_id", "formatted_address")
         .where("array_size(results) > 0")
         .selectExpr("digest", "address AS matched_address", "first_result.*")
     )

@@ -10,7 +10,7 @@ from placewright.operators.updates import take_result
 from placewright.plans.enrichment.service import sent_results
 from placewright.progress import report
 from placewright.schemas import ANSWER_COLUMNS, COMPLETE, IN_PROCESS, KEY
-from placewright.session import materialize
+from placewright.session import materialize_counted, scratch_table
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 from placewright.streaming.resume import run_resumed_worker
@@ -50,14 +50,14 @@ def recover_after_stop(spark: SparkSession, data_dir: str, settings: Settings =
     workspace = Workspace(spark, data_dir, settings)
     version, now = workspace.location_table.open(), settings.now()
     requested = requests_in(workspace.read_spread("request_messages")).groupBy(KEY)
-    results = materialize(last_result_per_key(results_in(workspace.read_spread("result_messages"))))
+    results, _ = scratch_table(last_result_per_key(results_in(workspace.read_spread("result_messages"))))
     action = (
         F.when(F.expr("last_result_at >= coalesce(last_request_at, last_result_at)"), "applied")
         .when(F.col("enrichment_enabled") | stale(settings.stale_before()), "requeued")
         .otherwise("cleared")
     )
     status = F.expr(f"CASE action WHEN 'applied' THEN '{COMPLETE}' WHEN 'requeued' THEN '{IN_PROCESS}' END")
-    decisions = materialize(
+    decisions, count = materialize_counted(
         version.rows.join(requested.agg(F.max("sent_at").alias("last_request_at")), KEY, "left")
         .where(claimed() | F.col("last_request_at").isNotNull())
         .join(results.select(KEY, "last_result_at"), KEY, "left")
@@ -67,7 +67,7 @@ def recover_after_stop(spark: SparkSession, data_dir: str, settings: Settings =
     requests = decisions.where("action = 'requeued'").withColumn("payload", request_payload())
     requeued = workspace.sink("request_messages").send(requests, now)
 
-    concerned = narrow_to(version.rows, decisions, KEY, decisions.count())
+    concerned = narrow_to(version.rows, decisions, KEY, count)
     decided = concerned.drop("enrichment_status").join(decisions.select(KEY, "action", "enrichment_status"), KEY)
     answered = decided.where("action = 'applied'").drop(*ANSWER_COLUMNS).join(results, KEY)
     applied = take_result(answered, workspace.source_name("result_messages"), now)

@@ -91,7 +91,7 @@ def enrich_service(spark: SparkSession, data_dir: str, settings: Settings = UNTH
     Each stage keeps its own progress in the work folder, so a stopped service goes on where it was. Returns every
     row of the table and whether a request was `queued` for it.
     """
-    workspace = _with_connected_topics(spark, data_dir, replace(settings, follow=False))
+    workspace = Workspace(spark, data_dir, replace(settings, follow=False)).connected()
     table, geocoder, totals = workspace.location_table, workspace.geocoder(), Counter()
     for release in release_cycles(workspace):
         returned = run_worker(workspace, geocoder)["returned"]
@@ -120,14 +120,6 @@ def enrich_service(spark: SparkSession, data_dir: str, settings: Settings = UNTH
     )
 
 
-def _with_connected_topics(spark: SparkSession, data_dir: str, settings: Settings) -> Workspace:
-    """A workspace whose stages read the topics that they write, not the recorded logs of the data folder."""
-    plain = Workspace(spark, data_dir, settings)
-    requests, results = plain.sink("request_messages").name, plain.sink("result_messages").name
-    connected = replace(settings, work_dir=plain.work.path, request_topic=requests, result_topic=results)
-    return Workspace(spark, data_dir, connected)
-
-
 def enrich_new_addresses_stream(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Enrich addresses as they are scraped, asking once for each that is not cached.
 

@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewright.functions.json_text import with_parsed
+from placewright.functions.json_text import with_computed
 from placewright.functions.text import normalized, shape
 from placewright.operators.features import held_out, with_features
 from placewright.progress import report
@@ -62,7 +62,7 @@ def _labelled_tokens(rows: DataFrame) -> DataFrame:
     spellings = [
         F.transform(F.split(F.concat_ws(" ", *columns), " "), lambda word: normalized(word)) for columns in PARTS.values()
     ]
-    split = with_parsed(with_parsed(rows, "tokens", F.transform(pieces, described)), "spellings", F.array(*spellings))
+    split = with_computed(with_computed(rows, "tokens", F.transform(pieces, described)), "spellings", F.array(*spellings))
 
     def near(offset: int, member: str) -> str:
         return f"get(tokens, position + ({offset})).{member}"

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def learn_point_regions(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def _learn_centres(points: DataFrame) -> list[tuple[float, float]]:
-    vectors = points.select(F.array(*[F.col(axis) / EARTH_RADIUS_M for axis in AXES]).alias("features"))
+    vectors = points.select(array_to_vector(F.array(*[F.col(axis) / EARTH_RADIUS_M for axis in AXES])).alias("features"))
     model = KMeans(k=REGIONS, seed=0, initSteps=3).fit(vectors)
     return sorted({degrees_of(*centre) for centre in model.clusterCenters()})
 

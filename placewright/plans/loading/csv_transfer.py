@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewright.operators.skew import salted_join
+from placewright.operators.skew import broadcast_if_few, salted_join
 from placewright.progress import report
 from placewright.schemas import KEY, LOCATION_COLUMNS
-from placewright.session import materialize, materialize_counted, size_limit
+from placewright.session import materialize_counted, scratch_table
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.catalog import register_full_copy
 from placewright.sources.csv_files import field, parse_records, read_records, record_text, with_fields, write_records
@@ -42,13 +42,12 @@ def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Repeated keys are found on keys and line ids alone, so the wide rows are not shuffled unless repeats abound.
     """
-    parsed, _ = materialize_counted(parse_records(records))
+    parsed, _ = scratch_table(parse_records(records))
     sound = parsed.where("reason IS NULL")
     keys = sound.select(KEY, "line_id")
-    repeated = keys.groupBy(KEY).agg(F.min("line_id").alias("first"), F.count("*").alias("records")).where("records > 1")
-    repeats = materialize(salted_join(keys, repeated, [KEY], spread_by=["line_id"]).where("line_id > first").select("line_id"))
-    few = repeats.count() <= size_limit(records.sparkSession, "broadcastKeys")
-    repeats = repeats.hint("broadcast" if few else "merge")
+    per_key = keys.groupBy(KEY).agg(F.min("line_id").alias("first_line"), F.count("*").alias("records"))
+    repeated = salted_join(keys, per_key.where("records > 1"), [KEY], spread_by=["line_id"])
+    repeats = broadcast_if_few(*materialize_counted(repeated.where("line_id > first_line").select("line_id")))
     surplus = sound.join(repeats, "line_id", "left_semi").withColumn("reason", F.lit("repeated_key"))
     rejected = parsed.where("reason IS NOT NULL").select(*_REJECT_COLUMNS).union(surplus.select(*_REJECT_COLUMNS))
     return sound.join(repeats, "line_id", "left_anti"), rejected

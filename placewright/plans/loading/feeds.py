@@ -10,7 +10,7 @@ from placewright.operators.skew import narrow_to
 from placewright.operators.updates import distinct_addresses, new_locations
 from placewright.progress import report
 from placewright.schemas import KEY
-from placewright.session import materialize
+from placewright.session import materialize, materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 
@@ -38,17 +38,16 @@ def upsert_location_changes(spark: SparkSession, data_dir: str, settings: Settin
     missing = " ".join(f"WHEN {name} IS NULL THEN 'null_{name}'" for name in _REQUIRED)
     changes = workspace.read("location_changes").selectExpr("*", f"CASE {missing} END AS reason")
     rejected = workspace.quarantine("location_changes").append(changes.where("reason IS NOT NULL").distinct())
-    latest = materialize(
+    latest, count = materialize_counted(
         changes.where("reason IS NULL")
         .groupBy(KEY)
         .agg(F.expr("max_by(struct(location, enrichment_enabled), struct(changed_at, change_id)) AS change"))
     )
-    concerned = narrow_to(version.rows, latest, KEY, latest.count())
+    concerned = narrow_to(version.rows, latest, KEY, count)
     changed = _merged(latest, concerned, "left", now).where("action <> 'unchanged'")
     report("upsert_location_changes", rejected=rejected, written=version.upsert(changed))
-    return _merged(latest, version.rows, "full", now).select(
-        KEY, "location", "enrichment_enabled", "enrichment_status", "load_dttm", "last_update_dttm", "place_id", "action"
-    )
+    merged = _merged(latest, version.rows, "full", now)
+    return merged.select(*_REQUIRED, "enrichment_status", "load_dttm", "last_update_dttm", "place_id", "action")
 
 
 def _merged(changes: DataFrame, locations: DataFrame, how: str, now: datetime) -> DataFrame:

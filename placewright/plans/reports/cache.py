@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placewright.functions.answers import stored_precision, stored_types
+from placewright.functions.answers import provider_partial, stored_precision, stored_types
 from placewright.functions.times import at, seconds_between
-from placewright.operators.flatten import with_first_result
+from placewright.operators.flatten import with_results
 from placewright.schemas import ADDRESS_PARTS, part_columns
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
@@ -48,15 +48,16 @@ def match_quality_by_country(spark: SparkSession, data_dir: str, settings: Setti
     """Report per country how precise the stored geocodes are, and how many are ambiguous or only partly matched."""
     found = Workspace(spark, data_dir, settings).read_spread("ref_location").where("result_count >= 1")
     # JSON has one way to write true, so an answer without that word need not be parsed.
-    flagged = found.withColumn("response", F.expr("if(contains(enrichment_api_response, 'true'), enrichment_api_response, NULL)"))
+    response = F.col("enrichment_api_response")
+    flagged = found.withColumn("response", F.when(response.contains("true"), response))
     named = [word.lower() for word in PRECISIONS]
     return (
-        with_first_result(flagged, "response", "partial_match")
+        with_results(flagged, "response", "partial_match")
         .groupBy("short_country", "location_type")
         .agg(
             F.count("*").alias("rows"),
             F.expr("count_if(result_count > 1) AS ambiguous"),
-            F.expr("count_if(first_result.partial_match) AS provider_partial"),
+            F.count_if(provider_partial(F.col("first_result"))).alias("provider_partial"),
         )
         .withColumn("word", stored_precision("location_type"))
         .groupBy("short_country")
@@ -135,7 +136,9 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str, settings: Settings
             F.count("*").alias("locations"),
             F.percentile_approx(age_s, [0.5, 0.9, 0.99], int(1 / _RANK_ERROR)).alias("ages"),
         )
-        .selectExpr("short_country", "locations", "ages[0] AS p50_age_s", "ages[1] AS p90_age_s", "ages[2] AS p99_age_s")
+        .selectExpr(
+            "short_country", "locations", "ages[0] AS p50_age_s", "ages[1] AS p90_age_s", "ages[2] AS p99_age_s"
+        )
     )
 
 

@@ -8,7 +8,6 @@ from placewright.operators.ordered import scan_in_order, top_per_group
 from placewright.operators.scraped import located_records
 from placewright.operators.skew import salted_join
 from placewright.schemas import KEY
-from placewright.session import materialize
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 
@@ -22,27 +21,21 @@ _SKETCH_BITS = 14
 def source_coverage(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Track per source and month how many records are cached and resolved, and how many addresses were first seen."""
     workspace = Workspace(spark, data_dir, settings)
-    uses = materialize(
-        workspace.read("scraped_addresses")
-        .select("record_id", "source_name", "address", "scraped_at")
-        .distinct()
-        .groupBy(address_key("address").alias(KEY), "source_name", F.expr(_MONTH))
-        .agg(F.count("*").alias("records"), F.expr("min(struct(scraped_at, record_id)) AS first_record"))
-    )
+    scraped = workspace.read("scraped_addresses").selectExpr("*", _MONTH)
     locations = workspace.locations().selectExpr(KEY, "place_id IS NOT NULL AS has_place")
     coverage = (
-        salted_join(uses, locations, [KEY], "left", spread_by=["source_name", "scrape_month"])
+        located_records(scraped, ["record_id", "source_name", "scrape_month"], locations, "left")
         .groupBy("source_name", "scrape_month")
         .agg(
-            F.sum("records").alias("records"),
-            F.expr("sum(if(has_place IS NOT NULL, records, 0)) AS cached"),
-            F.expr("sum(if(has_place, records, 0)) AS resolved"),
+            F.count("*").alias("records"),
+            F.count("has_place").alias("cached"),
+            F.count_if("has_place").alias("resolved"),
         )
     )
     first_seen = (
-        uses.where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
-        .agg(F.expr("min_by(struct(source_name, scrape_month), first_record) AS origin"))
+        scraped.where("address IS NOT NULL")
+        .groupBy("address")
+        .agg(F.expr("min(struct(scraped_at, record_id, source_name, scrape_month)) AS origin"))
         .groupBy("origin.source_name", "origin.scrape_month")
         .agg(F.count("*").alias("first_seen"))
     )
@@ -67,14 +60,16 @@ def shared_address_hotspots(spark: SparkSession, data_dir: str, settings: Settin
             F.count_distinct(KEY).alias("spellings"),
         )
     )
-    ranked = top_per_group(crowds, ["short_country"], [F.desc("entities"), "place_id"], HOTSPOTS_PER_COUNTRY, "place_rank")
+    fullest_first = [F.desc("entities"), "place_id"]
+    ranked = top_per_group(crowds, ["short_country"], fullest_first, HOTSPOTS_PER_COUNTRY, "place_rank")
     return ranked.select("short_country", "place_rank", "place_id", "entities", "records", "spellings")
 
 
 def entity_moves(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """List the records that show an organisation at another place than its record before; respellings are no move."""
     workspace = Workspace(spark, data_dir, settings)
-    places = workspace.locations().where("place_id IS NOT NULL").selectExpr(KEY, "struct(place_id, short_country) AS place")
+    geocoded = workspace.locations().where("place_id IS NOT NULL")
+    places = geocoded.selectExpr(KEY, "struct(place_id, short_country) AS place")
     listed = workspace.read("scraped_addresses").where("entity_id IS NOT NULL AND address IS NOT NULL")
     sightings = located_records(listed, ["record_id", "entity_id", "scraped_at"], places).drop(KEY)
     return (

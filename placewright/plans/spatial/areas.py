@@ -39,7 +39,8 @@ def coordinate_outliers(spark: SparkSession, data_dir: str, settings: Settings =
         .locations()
         .where(on_globe())
         .where("short_country IS NOT NULL AND long_locality IS NOT NULL")
-        .selectExpr(KEY, "struct(short_country, short_admin_area_level_1, long_locality) AS locality", "latitude", "longitude")
+        .withColumn("locality", F.struct("short_country", "short_admin_area_level_1", "long_locality"))
+        .select(KEY, "locality", "latitude", "longitude")
     )
     coordinates = located.unpivot("locality", ["latitude", "longitude"], "axis", "degrees")
     centres = (

@@ -9,7 +9,15 @@ from placewright.settings import REPEATABLE, Settings
 from placewright.sources.catalog import register_full_copy
 from placewright.sources.workspace import Workspace
 
-_KEPT_ON_EXPIRY = (KEY, "location", "enrichment_enabled", "enrichment_status", "load_dttm", "last_update_dttm", "place_id")
+_KEPT_ON_EXPIRY = (
+    KEY,
+    "location",
+    "enrichment_enabled",
+    "enrichment_status",
+    "load_dttm",
+    "last_update_dttm",
+    "place_id",
+)
 
 
 def expire_cached_answers(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 _LOG = logging.getLogger("placewright")
 
 
-def report(stage: str, **counters: float | None) -> None:
+def report(stage: str, **counters: float | str | None) -> None:
     """Log what a stage did. Handlers find the values in the record's `stage` and `counters`."""
     figures = " ".join(f"{name}={value}" for name, value in counters.items())
     _LOG.info("%s: %s", stage, figures, extra={"stage": stage, "counters": counters})

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import SparkConf, SparkContext, cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +14,9 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew from the planner.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -24,20 +27,24 @@ RECOMMENDED = {
 
 # Sizes at which operators change their method, never their result. Set spark.placewright.NAME to override one.
 LIMITS = {
-    "hotKeyRows": 100_000,
-    "pushdownKeys": 1_000,
-    "broadcastKeys": 1_000_000,
-    "topRows": 10_000,
-    "edgesPerTask": 500_000,
-    "pointsPerCell": 32,
-    "sitesPerCell": 256,
-    "textsPerBucket": 32,
+    "smallBytes": 2 << 20,  # A table up to this size is not searched for hot keys.
+    "hotKeyRows": 20_000,  # A join key with up to this many rows is never split.
+    "pushdownKeys": 1_000,  # Up to this many keys become a filter on the scan.
+    "broadcastKeys": 1_000_000,  # Up to this many keys are broadcast.
+    "topRows": 10_000,  # Up to this many first rows are merged by one task.
+    "edgesPerTask": 500_000,  # A graph is contracted until it has at most this many edges.
+    "pointsPerCell": 32,  # In clustering, the points of a fuller cell do not list their neighbours.
+    "sitesPerCell": 256,  # In the search for the nearest site, a fuller cell is divided.
+    "textsPerBucket": 32,  # In the search for similar texts, a fuller bucket is divided.
 }
 
 
 def build_session(app_name: str, master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """Get or start a session with the recommended configuration and `config` on top of it."""
-    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED | (config or {}))
+    """Get or start a session. The recommended configuration gives way to spark-submit's, and that to `config`."""
+    SparkContext._ensure_initialized()
+    submitted = SparkConf()
+    defaults = {key: value for key, value in RECOMMENDED.items() if not submitted.contains(key)}
+    builder = SparkSession.builder.appName(app_name).config(map=defaults | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -46,6 +53,16 @@ def size_limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.placewright.{name}", str(LIMITS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle divides its rows among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size, as `explain("cost")` shows it. After joins it is far too high."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that spark.checkpoint.dir names. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -71,10 +88,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, with the number of rows, which is counted on the way."""
+    counter = Observation()
+    return materialize(rows.observe(counter, F.count("*").alias("rows"))), counter.get["rows"]
+
+
+def scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write the rows as a table in the shared folder, and return it with its row count.
 
-    Loops use this rather than a checkpoint: a checkpoint inherits the size estimate of its plan, which
-    multiplies with every join, whereas the planner measures a table afresh.
+    Chains of joins use this rather than `materialize`: a checkpoint inherits the size estimate of its plan, which
+    multiplies with every join, whereas the planner measures a table afresh and reads only the columns it needs.
     """
     spark = rows.sparkSession
     path, counter = scratch_folder(spark), Observation()

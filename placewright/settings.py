@@ -45,6 +45,7 @@ class Settings:
     request_topic: str | None = _setting(None, "folder or Kafka topic of the request messages")
     result_topic: str | None = _setting(None, "folder or Kafka topic of the result messages")
     kafka_host: str | None = _setting(None, "Kafka bootstrap servers; topics are folders if unset")
+    kafka_start: str = _setting("earliest", "where a Kafka stream without a checkpoint starts: earliest or latest")
     batch_limit: int = _setting(0, "most files (Kafka: messages) per micro-batch; 0 lifts the limit", int)
     starting_offsets: str = _setting("latest", "where a resumed partition without a commit starts: earliest or latest")
 
@@ -54,11 +55,13 @@ class Settings:
     workers: int = _setting(8, "geocoder calls in flight at once", int)
     calls_per_second: float = _setting(0, "rate limit for all workers together; 0 lifts it", float)
 
-    jdbc_url: str | None = _setting(None, "JDBC URL of the operational database")
+    postgres_host: str | None = _setting(None, "host or host:port of the operational database")
+    postgres_db: str = _setting("postgres", "name of that database")
+    postgres_user: str | None = _setting(None, "database user")
+    postgres_password: str | None = _setting(None, "database password", secret=True)
+    jdbc_url: str | None = _setting(None, "JDBC URL of the operational database, in place of host and name")
     database_table: str = _setting("ref_location", "the location table in that database")
     provider_prefix: str = _setting("", "prefix there of place_id, partial_match, result_count and result_type")
-    database_user: str | None = _setting(None, "database user")
-    database_password: str | None = _setting(None, "database password", secret=True)
 
     def __post_init__(self) -> None:
         for name in ("stale_after_days", "fetch_size", "sleep_interval", "batch_limit", "calls_per_second"):
@@ -67,8 +70,9 @@ class Settings:
         for name in ("first_cycle_factor", "cycles", "workers"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
-        if self.starting_offsets not in ("earliest", "latest"):
-            raise ValueError("starting_offsets must be earliest or latest")
+        for name in ("kafka_start", "starting_offsets"):
+            if getattr(self, name) not in ("earliest", "latest"):
+                raise ValueError(f"{name} must be earliest or latest")
 
     def now(self) -> datetime:
         """The job's present time, in UTC and without a zone like the table's timestamps."""
@@ -78,14 +82,21 @@ class Settings:
         """Answers stored before this time are stale."""
         return self.now() - timedelta(days=self.stale_after_days)
 
+    def database_url(self) -> str:
+        """The JDBC URL of the operational database."""
+        if not (self.jdbc_url or self.postgres_host):
+            raise ValueError("name the database: set POSTGRES_HOST or JDBC_URL")
+        return self.jdbc_url or f"jdbc:postgresql://{self.postgres_host}/{self.postgres_db}"
+
     @classmethod
     def add_options(cls, parser: argparse.ArgumentParser) -> None:
         """Give the parser an option per setting. Secrets get none, since command lines show in process lists."""
+        options = parser.add_argument_group("settings", "also read from the environment, as in FETCH_SIZE=500")
         for setting in fields(cls):
             about, parse = setting.metadata["about"], setting.metadata["parse"]
             if not setting.metadata["secret"]:
                 bare = {"nargs": "?", "const": True} if parse is _flag else {}
-                parser.add_argument("--" + setting.name.replace("_", "-"), type=parse, help=about, **bare)
+                options.add_argument("--" + setting.name.replace("_", "-"), type=parse, help=about, **bare)
 
     @classmethod
     def resolve(cls, environment: Mapping[str, str], options: Mapping[str, Any]) -> "Settings":

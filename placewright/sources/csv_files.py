@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from placewright.functions.json_text import is_json, with_parsed
-from placewright.operators.ordered import scan_in_order
+from placewright.functions.json_text import is_json, with_computed
+from placewright.operators.ordered import place_in_partition, scan_in_order, with_rank
 from placewright.schemas import COORDINATE, JSON_COLUMNS, KEY, LOCATION, TEXT, TIME
 from placewright.sources.folders import Folder
 
@@ -21,8 +21,6 @@ HEADER = ",".join(f'"{name}"' for name in CSV_SCHEMA.names)
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|(?:[^",][^,]*+)?+),'
 _TIME_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 _EDITION_PREFIX = "edition-"
-# monotonically_increasing_id() counts a partition's rows in this many low bits.
-_ROW_NUMBER_BITS = 33
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -35,7 +33,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         "value AS line",
     )
-    numbered = scan_in_order(lines, [], ["file_name", "place"], totals={"line_no": F.lit(1)})
+    numbered = with_rank(lines, ["file_name", "place"], "line_no")
     quotes = F.expr("""length(line) - length(replace(line, '"'))""")
     counted = scan_in_order(numbered.drop("place"), ["file_name"], ["line_no"], totals={"quotes_so_far": quotes})
     starts, ends = (F.col("quotes_so_far") - quotes) % 2 == 0, F.col("quotes_so_far") % 2 == 0
@@ -58,7 +56,8 @@ def field(name: str) -> str:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """The records other than headers, with their raw `fields` and whether they are `well_formed`: 45 and no rest."""
-    split = with_parsed(records, "fields", F.regexp_extract_all(F.expr("csv_record || ','"), F.lit(_FIELD_AND_COMMA), 1))
+    fields = F.regexp_extract_all(F.expr("csv_record || ','"), F.lit(_FIELD_AND_COMMA), 1)
+    split = with_computed(records, "fields", fields)
     well_formed = f"size(fields) = {len(CSV_SCHEMA)} AND array_join(fields, ',') = csv_record"
     return split.where(f"NOT ({field(KEY)} <=> '{KEY}')").withColumn("well_formed", F.expr(well_formed))
 
@@ -114,7 +113,7 @@ def record_text() -> Column:
 
 def write_records(records: DataFrame, folder: Folder) -> Folder:
     """Write `csv_record` as UTF-8 files that each start with the header, into the folder's next edition."""
-    opens_file = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) == 0
+    opens_file = place_in_partition() == 0
     lines = records.select(F.concat(F.when(opens_file, HEADER + "\n").otherwise(""), "csv_record"))
     with folder.draft() as draft:
         lines.write.option("maxRecordsPerFile", 0).text(draft.path, lineSep="\n")

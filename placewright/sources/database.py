@@ -102,7 +102,7 @@ class LocationDatabase:
         """A task that is retried after it committed stages its rows twice, which MERGE would refuse."""
         statement.execute(f'CREATE INDEX {staging}_key ON {staging} ("chunk", "{KEY}", copy_no)')
         statement.execute(
-            f'DELETE FROM {staging} s WHERE copy_no > (SELECT min(copy_no) FROM {staging} o '
+            f"DELETE FROM {staging} s WHERE copy_no > (SELECT min(copy_no) FROM {staging} o "
             f'WHERE o."chunk" = s."chunk" AND o."{KEY}" = s."{KEY}")'
         )
 
@@ -136,5 +136,6 @@ def _timestamp(time: datetime) -> str:
 def _pending(stale_before: datetime, strict: bool = False, alias: str = "") -> str:
     """The database's form of `functions.status.pending`. Some databases take blanks for '', hence the length."""
     status, enabled = f"{alias}enrichment_status", f"{alias}enrichment_enabled = true"
-    due = f"({enabled} AND ({status} IS NULL OR length({status}) = 0)) OR {alias}last_update_dttm < {_timestamp(stale_before)}"
+    never_enriched = f"{enabled} AND ({status} IS NULL OR length({status}) = 0)"
+    due = f"({never_enriched}) OR {alias}last_update_dttm < {_timestamp(stale_before)}"
     return f"({due}) AND {enabled} AND ({status} IS NULL OR {status} <> '{IN_PROCESS}')" if strict else due

@@ -11,11 +11,11 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placewright.session import size_limit
+from placewright.operators.skew import broadcast_if_few
 from placewright.sources.folders import Counters, Draft, Folder, no_rows
 
 _MANIFEST = "_manifest.json"
@@ -90,8 +90,7 @@ class TableVersion:
         base = reader.parquet(path) if path else no_rows(spark, table.schema)
         if not manifest.changes:
             return base
-        few = manifest.changed_rows <= size_limit(spark, "broadcastKeys")
-        changed_keys = self._change_sets(manifest.changes).select(table.key).hint("broadcast" if few else "merge")
+        changed_keys = broadcast_if_few(self._change_sets(manifest.changes).select(table.key), manifest.changed_rows)
         return self._changed_rows().unionByName(base.join(changed_keys, table.key, "left_anti"))
 
     def rows_beyond_seed(self) -> DataFrame:
@@ -108,8 +107,9 @@ class TableVersion:
         `partition_by` names an extra column that only lays out the folders.
         """
         layout = [partition_by] if partition_by else []
+        columns = self._columns_of(rows) + layout
         with self.table.folder.draft() as draft:
-            counted = draft.write(rows, self._columns_of(rows) + layout, counters, partitionBy=layout, **self._key_index())
+            counted = draft.write(rows, columns, counters, partitionBy=layout, **self._key_index())
             if not self._commit(draft, Manifest(copy=self.number + 1, comment=self.table.comment)):
                 raise ConcurrentUpdate(f"{self.table.folder.path} changed while it was being rewritten")
         return counted
@@ -141,9 +141,9 @@ class TableVersion:
 
     def _key_index(self) -> dict[str, str]:
         """Options for a bloom filter on the key, which lets a read of a few keys skip most row groups."""
-        if not self.table.key:
+        if not (key := self.table.key):
             return {}
-        return {f"parquet.bloom.filter.enabled#{self.table.key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+        return {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
     def _change_sets(self, numbers: list[int]) -> DataFrame:
         table = self.table
@@ -155,8 +155,9 @@ class TableVersion:
         changes = self._change_sets(self.manifest.changes)
         if len(self.manifest.changes) == 1:
             return changes.drop("version")
-        newest = F.expr(f"max_by(struct({', '.join(self.table.schema.names)}), version) AS newest")
-        return changes.groupBy(self.table.key).agg(newest).select("newest.*")
+        # A key has at most one row per change set.
+        age = F.row_number().over(Window.partitionBy(self.table.key).orderBy(F.desc("version")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age", "version")
 
     def _with_change_set(self, count: int) -> Manifest:
         manifest = self.manifest

@@ -14,6 +14,7 @@ from placewright.sources.folders import BatchLog, Folder
 
 FOLDER_PARTITIONS = 50
 _BATCH_PREFIX = "before-"
+_MAX_KAFKA_PARTITIONS = 100_000
 
 
 class Topic(Protocol):
@@ -27,7 +28,7 @@ class Topic(Protocol):
         """The messages so far."""
 
     def stream(self, batch_limit: int = 0) -> DataFrame:
-        """The messages as a stream, from the first."""
+        """The messages as a stream."""
 
     def send(self, messages: DataFrame, now: datetime) -> int:
         """Append messages given as `location_hash` and `payload`, and return their number."""
@@ -103,16 +104,17 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
+    start: str = "earliest"
 
-    def source_options(self, batch_limit: int = 0) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+    def source_options(self, start: str, batch_limit: int = 0) -> dict[str, str]:
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start}
         return options | ({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {})
 
     def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.load(format="kafka", **self.source_options()))
+        return from_kafka(self.spark.read.load(format="kafka", **self.source_options("earliest")))
 
     def stream(self, batch_limit: int = 0) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self.source_options(batch_limit)))
+        return from_kafka(self.spark.readStream.load(format="kafka", **self.source_options(self.start, batch_limit)))
 
     def send(self, messages: DataFrame, now: datetime) -> int:
         return self._produce(messages)
@@ -131,9 +133,9 @@ class KafkaTopic:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages."""
+    """Kafka records as messages. Offsets repeat across partitions, so an id is made of both."""
     return records.selectExpr(
-        "`offset` AS message_id",
+        f"`offset` * {_MAX_KAFKA_PARTITIONS} + `partition` AS message_id",
         "bigint(`partition`) AS partition_id",
         "timestampadd(MICROSECOND, unix_micros(`timestamp`), TIMESTAMP_NTZ '1970-01-01 00:00:00') AS sent_at",
         "string(value) AS payload",

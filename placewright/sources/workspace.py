@@ -7,16 +7,21 @@ The data folder is only read. Whatever a job writes goes to the work folder:
     quarantine/NAME   rejected input with the reason
     logs/NAME         other append-only output
     exports/NAME      files for other systems
+    models/NAME       trained models, one folder per run
     progress/NAME     checkpoints of the streams
 """
 
 import pkgutil
+import uuid
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placewright.operators.lookup import Geocoder, ProviderGeocoder, RecordedGeocoder
+from placewright.progress import report
 from placewright.schemas import INPUT_TABLES, KEY, LOCATION_COLUMNS, LOCATION_COMMENT, STORED_LOCATION
 from placewright.session import scratch_folder
 from placewright.settings import Settings
@@ -29,6 +34,8 @@ from placewright.sources.topics import FolderTopic, KafkaTopic, Topic, parquet_s
 _KAFKA_TOPICS = {"request_messages": "geocode_input", "result_messages": "geocode_output"}
 
 _LEAST_TASK_BYTES = 128 << 10
+# Spark does not split a file smaller than this among tasks, nor ever a row group.
+_LEAST_SPLIT_BYTES = 4 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -43,9 +50,20 @@ class Workspace:
 
     @cached_property
     def work(self) -> Folder:
-        return Folder(self.spark, self.settings.work_dir or scratch_folder(self.spark))
+        """The work folder: the one that the settings name, or a new one in the cluster's shared folder."""
+        path = self.settings.work_dir or scratch_folder(self.spark)
+        if not self.settings.work_dir:
+            report("workspace", work_dir=path)
+        return Folder(self.spark, path)
+
+    def connected(self) -> "Workspace":
+        """A workspace whose stages read the topics that they write, not the recorded logs of the data folder."""
+        requests, results = self.sink("request_messages").name, self.sink("result_messages").name
+        settings = replace(self.settings, work_dir=self.work.path, request_topic=requests, result_topic=results)
+        return Workspace(self.spark, self._data.path, settings)
 
     def input_path(self, name: str) -> str:
+        """Where an input table lies."""
         if name == "geocoder_answers" and self.settings.answer_table:
             return self.settings.answer_table
         return f"{self._data.path}/{name}.parquet"
@@ -67,18 +85,23 @@ class Workspace:
         return self.spread(stream, name) if name in self._named_topics else stream
 
     def spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal rows of an input table out to all cores ahead of costly work, if its files are too few and small to.
+        """Deal rows of an input table out to all cores ahead of costly work, if its scan would leave most idle.
 
-        A large table is scanned in parallel anyway and is not shuffled.
+        That happens to a small table of few row groups. A large one is scanned in parallel and is not shuffled.
         """
         cores, stored = self.spark.sparkContext.defaultParallelism, Folder(self.spark, self.input_path(name))
-        files, size = stored.size() if stored.exists() else (0, 0)
+        if self._is_replaced(name) or not stored.exists():
+            return rows
+        files, size = stored.size()
         tasks = min(cores, size // _LEAST_TASK_BYTES)
-        if files < tasks and size < cores * _ROW_GROUP_BYTES and not self._is_replaced(name):
-            return rows.repartition(tasks, INPUT_TABLES[name].names[0])
-        return rows
+        if 2 * files > tasks or size > cores * _ROW_GROUP_BYTES:
+            return rows
+        if size > _LEAST_SPLIT_BYTES and 2 * self.read(name).select(F.spark_partition_id()).distinct().count() > tasks:
+            return rows
+        return rows.repartition(max(1, tasks), INPUT_TABLES[name].names[0])
 
     def read_spread(self, name: str) -> DataFrame:
+        """An input table, ready for costly work on each row."""
         return self.spread(self.locations() if name == "ref_location" else self.read(name), name)
 
     def _is_replaced(self, name: str) -> bool:
@@ -93,13 +116,15 @@ class Workspace:
 
     def sink(self, name: str) -> Topic:
         """The topic to which messages of this kind are written."""
-        named = self._named_topics.get(name)
-        if self.settings.kafka_host:
-            return KafkaTopic(self.spark, self.settings.kafka_host, named or _KAFKA_TOPICS.get(name, name))
+        settings, named = self.settings, self._named_topics.get(name)
+        if settings.kafka_host:
+            topic = named or _KAFKA_TOPICS.get(name, name)
+            return KafkaTopic(self.spark, settings.kafka_host, topic, settings.kafka_start)
         return FolderTopic(Folder(self.spark, named) if named else self.work / "topics" / name)
 
     @cached_property
     def location_table(self) -> StoredTable:
+        """The location table that jobs change. Until one does, it is the data folder's."""
         named = self.settings.location_table
         folder = Folder(self.spark, named) if named else self.work / "tables" / "ref_location"
         return StoredTable(folder, STORED_LOCATION, KEY, self.input_path("ref_location"), LOCATION_COMMENT)
@@ -111,6 +136,7 @@ class Workspace:
         return self.read("ref_location")
 
     def table(self, name: str, schema: StructType, key: str | None = None, seed: str | None = None) -> StoredTable:
+        """Another stored table of the work folder."""
         return StoredTable(self.work / "tables" / name, schema, key, seed)
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -120,11 +146,17 @@ class Workspace:
         return table.read()
 
     def quarantine(self, name: str) -> BatchLog:
+        """Where the rejected rows of an input table are kept."""
         return BatchLog(self.work / "quarantine" / name)
 
     def log(self, name: str) -> BatchLog:
+        """An append-only table of the work folder."""
         return BatchLog(self.work / "logs" / name)
 
+    def model_path(self, name: str) -> str:
+        """An unused path for this run's model."""
+        return (self.work / "models" / name / f"{self.settings.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}").path
+
     def geocoder(self) -> Geocoder:
         """The provider or web service if the settings name one, or else the recorded answers."""
         if self.settings.provider or self.settings.geocoder_url:

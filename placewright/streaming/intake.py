@@ -8,7 +8,7 @@ from placewright.operators.lookup import Geocoder
 from placewright.operators.skew import narrow_to
 from placewright.operators.updates import distinct_addresses, enrich, new_locations
 from placewright.schemas import KEY
-from placewright.session import materialize
+from placewright.session import materialize_counted
 from placewright.sources.workspace import Workspace
 from placewright.streaming.runner import cached, run_stage
 
@@ -25,8 +25,9 @@ def run_intake(workspace: Workspace, geocoder: Geocoder) -> Counter:
             count = addresses.count()
 
             def new_rows(locations: DataFrame) -> DataFrame:
-                unknown = materialize(new_locations(addresses, narrow_to(locations, addresses, KEY, count), now))
-                return enrich(unknown, geocoder, now, unknown.count())
+                known = narrow_to(locations, addresses, KEY, count)
+                unknown, unknown_count = materialize_counted(new_locations(addresses, known, now))
+                return enrich(unknown, geocoder, now, unknown_count)
 
             return {"addresses": count, "inserted": workspace.location_table.update(new_rows) if count else 0}
 

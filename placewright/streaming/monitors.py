@@ -53,7 +53,8 @@ def outage_windows(result_messages: DataFrame) -> DataFrame:
         .select("sent_at", empty.alias("empty"))
         .groupBy(F.window("sent_at", "60 minutes", "15 minutes"))
         .agg(F.count("*").alias("results"), F.count_if("empty").alias("empty_results"))
-        .selectExpr("window.start AS window_start", "results", "empty_results", "empty_results / results AS empty_share")
+        .selectExpr("window.start AS window_start", "results", "empty_results")
+        .withColumn("empty_share", F.expr("empty_results / results"))
         .withColumn("alert", (F.col("results") >= OUTAGE_MIN_RESULTS) & (F.col("empty_share") >= OUTAGE_EMPTY_SHARE))
     )
 

@@ -35,7 +35,8 @@ def run_resend_filter(workspace: Workspace) -> DataFrame:
             if not count:
                 return {"forwarded": 0}
             same_hours = record.read(_FORWARDED).where(F.col("hour_start").between(at(earliest), at(latest)))
-            fresh = materialize(firsts.join(narrow_to(same_hours, firsts, KEY, count), [KEY, "hour_start"], "left_anti"))
+            already = narrow_to(same_hours, firsts, KEY, count)
+            fresh = materialize(firsts.join(already, [KEY, "hour_start"], "left_anti"))
         forwarded = topic.forward(fresh, batch_name)
         record.append(fresh.select(*_FORWARDED.names), batch_name)
         return {"forwarded": forwarded}

@@ -1,5 +1,7 @@
 """Taking over from a stopped worker group that kept its positions in a table of offsets."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ _OUTCOMES = ("geocoded", "rejected", "missed")
 
 
 def start_positions(messages: DataFrame, offsets: DataFrame, starting_offsets: str) -> DataFrame:
-    """Per partition, the id before which messages are done, or for one without a commit, before which they are missed."""
+    """Per partition, the id before which messages are done, or if it has no commit, before which they are missed."""
     committed = offsets.selectExpr("partition_id", "next_message_id AS done_before", "bigint(NULL) AS missed_before")
     if starting_offsets == "earliest":
         return committed
@@ -49,14 +51,14 @@ def run_resumed_worker(workspace: Workspace, geocoder: Geocoder) -> DataFrame:
             send_answers(workspace, geocoder, judged.where("outcome = 'geocoded'"), counts.geocoded, batch_name)
             outcomes.append(judged.select(*_OUTCOME.names), batch_name)
             reached = judged.groupBy("partition_id").agg((F.max("message_id") + 1).alias("reached"))
-            offsets.update(lambda stored: _advanced(stored, reached).withColumn("committed_at", at(workspace.settings.now())))
+            offsets.update(lambda stored: _advanced(stored, reached, workspace.settings.now()))
         return counts.asDict()
 
     run_stage(workspace, "resumed_worker", workspace.stream("request_messages"), handle)
     return outcomes.read(_OUTCOME)
 
 
-def _advanced(offsets: DataFrame, reached: DataFrame) -> DataFrame:
+def _advanced(offsets: DataFrame, reached: DataFrame, now: datetime) -> DataFrame:
     """The partitions whose position moves forward."""
     ahead = reached.join(offsets, "partition_id", "left").where("next_message_id IS NULL OR reached > next_message_id")
-    return ahead.selectExpr("partition_id", "reached AS next_message_id")
+    return ahead.selectExpr("partition_id", "reached AS next_message_id").withColumn("committed_at", at(now))

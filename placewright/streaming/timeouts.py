@@ -65,9 +65,8 @@ def run_timeout_monitor(workspace: Workspace) -> DataFrame:
 
             version = alerts.open()
             waiting = version.rows.where(~F.col("answered") & F.col("requested_at").between(start, end))
-            new = events.where("kind = 'request'").select(
-                "message_id", KEY, F.col("sent_at").alias("requested_at"), (F.col("sent_at") + TIMEOUT).alias("deadline")
-            )
+            sent = events.where("kind = 'request'").selectExpr("message_id", KEY, "sent_at AS requested_at")
+            new = sent.withColumn("deadline", F.col("requested_at") + TIMEOUT)
             requests = new.selectExpr("*", "false AS entered").union(waiting.selectExpr(*new.columns, "true"))
             return {"changed": version.upsert(with_answered(requests, nearby).where("answered = entered"))}
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placewright.functions.json_text import json_object, json_string, json_value, once, struct_type
+from placewright.functions.json_text import json_object, json_string, json_value, struct_type
+from placewright.functions.reuse import once
 
 # Type words that name a level of an address, not a kind of place. They are left out of a result's types.
 STRUCTURAL_TYPES = (

@@ -4,29 +4,17 @@ Spark's parsers stop after the first value, so they would take `[] oops` for a l
 inside a wrapper whose end is reached only if the text is exactly one JSON value.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placewright.functions.reuse import once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 _END = "end_of_json_text"
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed a single time however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it, which would parse
-    each text again for every condition. It cannot do so with the output of a generator.
-    """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
-
-
 def is_json(text: Column | str) -> Column:
     """Whether the text is one valid JSON value; false for null."""
     return once(_wrapped(text, "string"), _fits).eqNullSafe(True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewright.operators.skew import salted_join
-from placewright.session import materialize, scratch_table, size_limit
+from placewright.session import materialize, materialize_counted, scratch_table, size_limit
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for one task, it labels them, and the merges are traced back.
     """
     limit = size_limit(edges.sparkSession, "edgesPerTask")
-    edges, count = scratch_table(_without_repeats(edges))
+    edges, count = materialize_counted(_without_repeats(edges))
     merges: list[DataFrame] = []
     while count > limit:
         leaders, _ = scratch_table(_leaders(edges, seed=len(merges)))

@@ -16,7 +16,7 @@ from placewright.functions.geo import EARTH_RADIUS_M, distance_m
 from placewright.operators.components import connected_components
 from placewright.operators.proximity import AXES, SLACK_M, bounding_box, nearest_within, pairs_within
 from placewright.operators.skew import salted_join
-from placewright.session import materialize, size_limit
+from placewright.session import materialize, materialize_counted, size_limit
 
 _POSITION = ["latitude", "longitude", *AXES]
 
@@ -26,7 +26,7 @@ def density_clusters(points: DataFrame, radius_m: float, min_neighbours: int) ->
 
     A cluster is named after its smallest core point, and a border point joins the smallest cluster it touches.
     """
-    points = materialize(_with_cells(materialize(points), radius_m, min_neighbours))
+    points, in_crowds = materialize_counted(_with_cells(materialize(points), radius_m, min_neighbours), "crowded")
     sparse, crowded = points.where("NOT crowded"), points.where("crowded")
 
     # A site has boundedly many sparse points near it, so `other` is never a hot key.
@@ -42,7 +42,7 @@ def density_clusters(points: DataFrame, radius_m: float, min_neighbours: int) ->
     # A cell with core points is a node, named after the smallest of them.
     nodes = materialize(cores.groupBy("cell").agg(F.min("point_hash").alias("node")))
     links = touched.join(cores, "point_hash").selectExpr("cell AS cell_a", "core_cell AS cell_b")
-    clusters = _cluster_cells(nodes, links) if crowded.isEmpty() else _with_crowded_links(nodes, links, crowded, radius_m)
+    clusters = _with_crowded_links(nodes, links, crowded, radius_m) if in_crowds else _cluster_cells(nodes, links)
 
     of_cores = salted_join(cores, clusters, ["cell"], spread_by=["point_hash"]).selectExpr(
         "point_hash", "cluster_hash AS own_cluster"
@@ -77,9 +77,8 @@ def _with_cells(points: DataFrame, radius_m: float, min_neighbours: int) -> Data
 
 def _cluster_cells(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each `cell` of the nodes with its `cluster_hash`, given links (cell_a, cell_b)."""
-    edges = (
-        links.where("cell_a <> cell_b").join(nodes.toDF("cell_a", "a"), "cell_a").join(nodes.toDF("cell_b", "b"), "cell_b")
-    )
+    between_cells = links.where("cell_a <> cell_b")
+    edges = between_cells.join(nodes.toDF("cell_a", "a"), "cell_a").join(nodes.toDF("cell_b", "b"), "cell_b")
     labelled = nodes.join(connected_components(edges), "node", "left")
     return labelled.selectExpr("cell", "coalesce(component, node) AS cluster_hash")
 
@@ -93,17 +92,17 @@ def _with_crowded_links(nodes: DataFrame, links: DataFrame, crowded: DataFrame,
     close = materialize(_close_cells(crowded, radius_m))
     links = links.union(close.where("proven").drop("proven"))
     clusters = materialize(_cluster_cells(nodes, links))
-    undecided = materialize(
+    undecided, count = materialize_counted(
         close.join(clusters.toDF("cell_a", "a"), "cell_a")
         .join(clusters.toDF("cell_b", "b"), "cell_b")
         .where("a <> b")
         .select("cell_a", "cell_b")
     )
-    if undecided.isEmpty():
+    if not count:
         return clusters
     seekers = salted_join(crowded.selectExpr("cell AS cell_a", *_POSITION), undecided, ["cell_a"], spread_by=AXES)
-    sought = undecided.select("cell_b").distinct()
-    sites = salted_join(crowded.selectExpr("cell AS cell_b", "point_hash", *_POSITION), sought, ["cell_b"], spread_by=AXES)
+    members = crowded.selectExpr("cell AS cell_b", "point_hash", *_POSITION)
+    sites = salted_join(members, undecided.select("cell_b").distinct(), ["cell_b"], spread_by=AXES)
     found = nearest_within(materialize(seekers), materialize(sites), radius_m, group="cell_b")
     return _cluster_cells(nodes, links.union(found.select("cell_a", "cell_b").distinct()))
 
@@ -118,7 +117,8 @@ def _close_cells(crowded: DataFrame, radius_m: float) -> DataFrame:
         .agg(F.expr(f"min_by(struct(latitude, longitude), {off_centre}) AS centre"))
     )
     # Neighbours lie at most two cells apart on each axis; half of the steps suffice to see each pair once.
-    steps = [f"struct({x}L AS x, {y}L AS y, {z}L AS z)" for x, y, z in product(range(-2, 3), repeat=3) if (x, y, z) > (0, 0, 0)]
+    forward = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    steps = [f"struct({x}L AS x, {y}L AS y, {z}L AS z)" for x, y, z in forward]
     stepped = ", ".join(f"a.cell.{axis} + step.{axis} AS {axis}" for axis in AXES)
     gap = " + ".join(f"pow(greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0), 2)" for axis in AXES)
     between_centres = distance_m("a.centre.latitude", "a.centre.longitude", "b.centre.latitude", "b.centre.longitude")

@@ -1,5 +1,6 @@
-"""Sparse text features for Spark ML, and the split between training and test rows."""
+"""Sparse text features for Spark ML, the split between training and test rows, and training."""
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,23 @@ def tagged(kind: str, terms: Column) -> Column:
     return F.transform(terms, lambda term: F.concat(F.lit(f"{kind}:"), term))
 
 
+def numbered_terms(*clues: str) -> Column:
+    """One term per SQL expression, marked with its position in the list. A null is a term too."""
+    terms = [f"concat_ws(':', '{number}', string({clue}))" for number, clue in enumerate(clues)]
+    return F.expr(f"array({', '.join(terms)})")
+
+
 def with_features(rows: DataFrame, terms: Column, size: int = FEATURES) -> DataFrame:
     """Add the vector `features`, which marks the row's terms. Hashing keeps a model's size fixed, whatever the data."""
     hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=size, binary=True)
     return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
+
+
+def fit_and_save(learner: LogisticRegression, training: DataFrame, path: str) -> LogisticRegressionModel:
+    """Train a model, save it, and return the saved one.
+
+    A freshly trained model holds on to its session through its training summary, and a session that has observed
+    metrics cannot be sent to executors.
+    """
+    learner.fit(training).save(path)
+    return LogisticRegressionModel.load(path)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewright.functions.answers import answer_results, component_type, first_result_types, match_flag
-from placewright.functions.json_text import with_computed
+from placewright.functions.reuse import with_computed
 from placewright.schemas import ANSWER_COLUMNS, COORDINATE, WRITTEN_PARTS
 
 

@@ -4,15 +4,17 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placewright.operators.skew import narrow_to, salted_join
 from placewright.schemas import GEOCODER_ANSWER, KEY
-from placewright.session import materialize, ship_with_tasks
+from placewright.session import materialize_counted, ship_with_tasks
 from placewright.sources.folders import BatchLog
 from placewright.sources.provider import ClientFactory, ProviderCalls
 
 # Each row's answer is parsed after the join, which takes several times as long as the join itself.
 _FLATTENING_COST = 5
+_FAILED = "error_code IS NOT NULL"
 
 
 class Geocoder(Protocol):
@@ -49,11 +51,12 @@ class ProviderGeocoder:
         ship_with_tasks(ProviderCalls)
         tasks = min(self.workers, addresses.sparkSession.sparkContext.defaultParallelism)
         calls = ProviderCalls(self.make_client, self.workers, tasks, self.calls_per_second)
-        answers = addresses.distinct().repartition(tasks, "address").mapInArrow(calls.run, GEOCODER_ANSWER)
+        # Spark could drop a repartition by the bare address as redundant, and then merge its tasks into one.
+        shared_out = addresses.distinct().repartition(tasks, F.xxhash64("address"))
         # Calls cost money: once stored, they are not made again when a later stage is retried.
-        answers = materialize(answers)
-        if self.failed_calls:
-            self.failed_calls.append(answers.where("error_code IS NOT NULL").select("address", "error_code"))
+        answers, failures = materialize_counted(shared_out.mapInArrow(calls.run, GEOCODER_ANSWER), _FAILED)
+        if failures and self.failed_calls:
+            self.failed_calls.append(answers.where(_FAILED).select("address", "error_code"))
         return answers
 
 

@@ -7,7 +7,8 @@ be used. All functions here work on batches and on streams.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewright.functions.json_text import is_json, json_kind, json_object, json_string, json_value, with_computed
+from placewright.functions.json_text import is_json, json_kind, json_object, json_string, json_value
+from placewright.functions.reuse import with_computed
 from placewright.schemas import ANSWER_COLUMNS, COORDINATE, JSON_COLUMNS, KEY, RESULT_FIELDS
 
 USABLE = "verdict = 'ok'"

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewright.session import materialize, size_limit
+from placewright.session import materialize, shuffle_partitions, size_limit
 
 Order = Sequence[Column | str]
 
@@ -52,7 +52,7 @@ def scan_in_order(
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     # Slices keep their own task: hashing them anew would put several into one.
-    scanned = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice").withColumns(
+    scanned = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").withColumns(
         {name: F.sum(value).over(so_far) for name, value in totals.items()}
         | {name: F.last(value, ignorenulls=True).over(before) for name, value in previous.items()}
     )
@@ -64,7 +64,7 @@ def scan_in_order(
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """The sorted rows with `_group`, `_slice` and `_place`. They are stored, so that every reader sees the same cuts."""
+    """The sorted rows with `_group`, `_slice` and `_place`. They are stored, so all readers see the same cuts."""
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     group = F.struct(*keys) if keys else F.lit(0)
     return materialize(

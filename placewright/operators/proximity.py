@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from placewright.functions.geo import cartesian, distance_m, on_globe
 from placewright.operators.skew import narrow_to, salted_join
 from placewright.schemas import KEY
-from placewright.session import materialize, scratch_table, size_limit
+from placewright.session import materialize_counted, size_limit
 
 AXES = ("x", "y", "z")
 # Added to every bound, so that floating-point error cannot prune a true match.
 SLACK_M = 1e-4
 _SUBDIVISION = 8
 _FINEST_CELL_M = 0.01
-_PAIRING_COST = 100
+_PAIRING_COST = 20
 
 
 def distinct_points(locations: DataFrame) -> DataFrame:
@@ -87,23 +87,20 @@ def nearest_within(points: DataFrame, sites: DataFrame, radius_m: float, group:
     side_m, candidates = 2.01 * radius_m, []
     probes = points.withColumn("cube", F.explode(_cubes_within(radius_m, side_m)))
     while True:
-        promising, _ = scratch_table(_promising_cubes(probes, sites, side_m, radius_m, group))
-        too_full = (F.col("sites") > few_sites) & F.lit(side_m > _FINEST_CELL_M)
+        too_full = f"sites > {few_sites}" if side_m > _FINEST_CELL_M else "false"
+        promising, count = materialize_counted(_promising_cubes(probes, sites, side_m, radius_m, group), too_full)
         contents = _in_cubes(sites, side_m).withColumn(group, F.col("site")[group])
-        opened = promising.where(~too_full).drop("sites", "parts")
-        candidates.append(salted_join(opened, contents, [group, "cube"], spread_by=AXES))
-        to_cut = promising.where(too_full)
-        count = to_cut.count()
+        opened = promising.where(f"NOT ({too_full})").drop("sites", "parts")
+        candidates.append(salted_join(opened, contents, [group, "cube"], spread_by=AXES, row_cost=_PAIRING_COST))
         if not count:
             break
+        to_cut = promising.where(too_full)
         sites = narrow_to(sites.withColumn("cube", _cube(side_m)), to_cut, "cube", count, stored=False).drop("cube")
         probes = to_cut.withColumn("cube", F.explode("parts")).drop("sites", "parts")
         side_m /= _SUBDIVISION
-    return (
-        _within(reduce(DataFrame.unionByName, candidates), radius_m)
-        .groupBy(*points.columns)
-        .agg(F.expr("min_by(site, struct(distance_m, site.point_hash)) AS site"), F.min("distance_m").alias("distance_m"))
-    )
+    nearest = F.min(F.struct("distance_m", "site.point_hash", "site")).alias("nearest")
+    in_range = _within(reduce(DataFrame.unionByName, candidates), radius_m)
+    return in_range.groupBy(*points.columns).agg(nearest).select(*points.columns, "nearest.site", "nearest.distance_m")
 
 
 def _promising_cubes(probes: DataFrame, sites: DataFrame, side_m: float, radius_m: float, group: str) -> DataFrame:

@@ -16,16 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placewright.functions.reuse import once
 from placewright.functions.text import trigrams
 from placewright.operators.skew import salted_join
-from placewright.session import materialize, size_limit
+from placewright.session import materialize, materialize_counted, size_limit
 
 _HASHES_PER_BUCKET = 7
 # The chance that two texts right at the threshold share no bucket.
 _MISS_CHANCE = 0.01
 _BITMAP = [f"bits_{word}" for word in range(4)]
 _RANKED_TRIGRAMS = 50_000
-_PAIRING_COST = 30
+_PAIRING_COST = 20
 
 
 def similar_texts(targets: DataFrame, donors: DataFrame, threshold: float) -> DataFrame:
@@ -37,33 +38,44 @@ def similar_texts(targets: DataFrame, donors: DataFrame, threshold: float) -> Da
     few = size_limit(targets.sparkSession, "textsPerBucket")
     targets, donors = materialize(_sketched(targets, threshold)), materialize(_sketched(donors, threshold))
     asked, offered = _in_buckets(targets), _in_buckets(donors)
-    crowded = materialize(offered.groupBy("bucket").agg(F.count("*").alias("donors")).where(F.col("donors") > few))
+    sizes = offered.groupBy("bucket").agg(F.count("*").alias("donors"))
+    crowded, any_crowded = materialize_counted(sizes.where(F.col("donors") > few))
+    if not any_crowded:
+        return _best_matches(_candidates(asked, offered, threshold), targets, donors, threshold)
 
-    some_offered = salted_join(offered, crowded, ["bucket"], "left", spread_by=["id"]).where(
-        f"donors IS NULL OR pmod(xxhash64(id, bucket), donors) < {few}"
-    )
+    sized = salted_join(offered, crowded, ["bucket"], "left", spread_by=["id"])
+    some_offered = sized.where(f"donors IS NULL OR pmod(xxhash64(id, bucket), donors) < {few}")
     first = materialize(_best_matches(_candidates(asked, some_offered, threshold), targets, donors, threshold))
 
-    unmatched = targets.join(first, "text", "left_anti")
-    still_asked = materialize(salted_join(_in_buckets(unmatched), crowded, ["bucket"], spread_by=["id"], sample_from=asked))
-    if still_asked.isEmpty():
+    unmatched = _in_buckets(targets.join(first, "text", "left_anti"))
+    still_asked, any_left = materialize_counted(
+        salted_join(unmatched, crowded, ["bucket"], spread_by=["id"], sample_from=asked)
+    )
+    if not any_left:
         return first
-    all_offered = materialize(salted_join(offered, still_asked.select("bucket").distinct(), ["bucket"], spread_by=["id"]))
-    left, crowd = targets.join(still_asked, "id", "left_semi"), donors.join(all_offered, "id", "left_semi")
+    candidates = _candidates_in_crowds(still_asked, targets, donors, threshold)
+    return first.union(_best_matches(candidates, targets, donors, threshold))
+
+
+def _candidates_in_crowds(asked: DataFrame, targets: DataFrame, donors: DataFrame, threshold: float) -> DataFrame:
+    """Like `_candidates` against all donors of the asked buckets, but pairing only texts that share a rare trigram."""
+    buckets = asked.select("bucket").distinct()
+    offered = materialize(salted_join(_in_buckets(donors), buckets, ["bucket"], spread_by=["id"]))
+    askers, crowd = targets.join(asked, "id", "left_semi"), donors.join(offered, "id", "left_semi")
     common = materialize(_commonest_trigrams(crowd))
-    candidates = _candidates(
-        materialize(_split_by_rare_trigrams(still_asked, left, common, threshold, is_target=True)),
-        _split_by_rare_trigrams(all_offered, crowd, common, threshold, is_target=False),
+    return _candidates(
+        materialize(_split_by_rare_trigrams(asked, askers, common, threshold, is_target=True)),
+        _split_by_rare_trigrams(offered, crowd, common, threshold, is_target=False),
         threshold,
     )
-    return first.union(_best_matches(candidates, targets, donors, threshold))
 
 
 def _sketched(texts: DataFrame, threshold: float) -> DataFrame:
     """Each text with an `id`, its trigram count `size`, its MinHash `buckets` and a 256-bit map of its trigrams."""
     collision = min(threshold**_HASHES_PER_BUCKET, 1 - _MISS_CHANCE)
     buckets = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - collision))
-    multipliers = np.random.default_rng(0).integers(1 << 63, size=(buckets, _HASHES_PER_BUCKET), dtype=np.uint64) * 2 + 1
+    # Multiplying by an odd number permutes the 64-bit hashes.
+    multipliers = np.random.default_rng(0).integers(1 << 64, size=(buckets, _HASHES_PER_BUCKET), dtype=np.uint64) | 1
     names = ["size", "buckets", *_BITMAP]
 
     @F.arrow_udf(f"size int, buckets array<bigint>, {', '.join(f'{word} bigint' for word in _BITMAP)}")
@@ -106,11 +118,12 @@ def _candidates(asked: DataFrame, offered: DataFrame, threshold: float) -> DataF
 
 def _best_matches(candidates: DataFrame, targets: DataFrame, donors: DataFrame, threshold: float) -> DataFrame:
     """Per target text, the most similar of its candidates if that reaches the threshold."""
-    pairs = salted_join(candidates, donors.selectExpr("id AS donor_id", "text AS donor_text"), ["donor_id"], spread_by=["target_id"])
-    pairs = pairs.join(targets.selectExpr("id AS target_id", "text"), "target_id")
+    donor_texts = donors.selectExpr("id AS donor_id", "text AS donor_text")
     best = F.max(F.struct(trigram_similarity("text", "donor_text").alias("similarity"), "donor_text"))
     return (
-        pairs.groupBy("text")
+        salted_join(candidates, donor_texts, ["donor_id"], spread_by=["target_id"])
+        .join(targets.selectExpr("id AS target_id", "text"), "target_id")
+        .groupBy("text")
         .agg(best.alias("best"))
         .select("text", "best.donor_text", "best.similarity")
         .where(F.col("similarity") >= threshold)
@@ -124,7 +137,7 @@ def trigram_similarity(text: str, other: str) -> Column:
         shared = F.size(F.array_intersect(sets[0], sets[1]))
         return F.try_divide(shared, F.size(sets[0]) + F.size(sets[1]) - shared)
 
-    return F.transform(F.array(F.array(trigrams(text), trigrams(other))), jaccard)[0]
+    return once(F.array(trigrams(text), trigrams(other)), jaccard)
 
 
 def _commonest_trigrams(texts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from placewright.plans.audits.answers import answer_candidates, component_type_c
 from placewright.plans.audits.messages import decode_requests, validate_result_messages
 from placewright.plans.audits.table import doubtful_matches, key_scheme_audit, location_rule_violations, review_sample
 from placewright.plans.backlog.queue import pending_locations, prioritize_by_demand, release_schedule
-from placewright.plans.backlog.refresh import refresh_changes, refresh_forecast
+from placewright.plans.backlog.refresh import failed_call_impact, refresh_changes, refresh_forecast
 from placewright.plans.enrichment.batch import (
     enrich_batch,
     fallback_to_coarser_address,
@@ -45,7 +45,13 @@ from placewright.plans.monitoring.live import (
     outage_alerts_stream,
     request_timeouts_stream,
 )
-from placewright.plans.monitoring.logs import answer_history, daily_call_usage, request_latency, resend_bursts
+from placewright.plans.monitoring.logs import (
+    answer_history,
+    daily_call_usage,
+    request_latency,
+    resend_bursts,
+    worker_lag,
+)
 from placewright.plans.reports.cache import (
     approx_age_quantiles,
     column_completeness,
@@ -63,6 +69,7 @@ from placewright.plans.reports.scraped import (
 )
 from placewright.plans.spatial.areas import coordinate_outliers, grid_density
 from placewright.plans.spatial.neighbours import dense_point_clusters, fill_postal_code_from_nearest, nearby_points
+from placewright.plans.upkeep.keys import migrate_location_keys
 from placewright.plans.upkeep.repairs import backfill_unwritten_components, reuse_cached_answers, stored_answer_drift
 from placewright.plans.upkeep.retention import compact_location_table, expire_cached_answers
 from placewright.plans.warehouse.dimensions import enrich_scraped_records, place_dimension, publish_location_dimension
@@ -93,6 +100,7 @@ __all__ = [
     "entity_moves",
     "expire_cached_answers",
     "export_location_csv",
+    "failed_call_impact",
     "fallback_to_coarser_address",
     "fill_postal_code_from_nearest",
     "flatten_answers",
@@ -112,6 +120,7 @@ __all__ = [
     "location_rule_violations",
     "lookup_with_provider",
     "match_quality_by_country",
+    "migrate_location_keys",
     "nearby_points",
     "outage_alerts_stream",
     "pending_locations",
@@ -148,4 +157,5 @@ __all__ = [
     "sync_database_table",
     "upsert_location_changes",
     "validate_result_messages",
+    "worker_lag",
 ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placewright.functions.answers import component_type, provider_partial
 from placewright.functions.geo import checked_distance_m
-from placewright.functions.json_text import with_computed
+from placewright.functions.reuse import with_computed
 from placewright.functions.status import holds
 from placewright.operators.flatten import flatten, stored_coordinates, with_results
 from placewright.schemas import WRITTEN_PARTS, part_columns

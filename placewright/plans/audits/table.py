@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewright.functions.answers import match_flag
-from placewright.functions.json_text import with_computed
+from placewright.functions.reuse import with_computed
 from placewright.functions.rules import broken_rules
 from placewright.functions.text import address_key, long_address_key, words
 from placewright.functions.times import at

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placewright.functions.geo import checked_distance_m
-from placewright.functions.status import stale
+from placewright.functions.json_text import is_json
+from placewright.functions.status import pending, stale
 from placewright.operators.flatten import with_results
 from placewright.operators.lookup import look_up
 from placewright.schemas import KEY
@@ -61,3 +62,28 @@ def refresh_changes(spark: SparkSession, data_dir: str, settings: Settings = REP
         .withColumn("moved_m", checked_distance_m("latitude", "longitude", "lat", "lng"))
         .selectExpr(KEY, "old_place_id", "new_place_id", "moved_m", f"{change_kind} AS change_kind")
     )
+
+
+def failed_call_impact(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
+    """Count by cause the pending rows whose call fails, and the stored geocodes that enriching them would blank.
+
+    A failed call is stored like an empty answer, so this tells whether a run had better wait for the geocoder.
+    """
+    workspace = Workspace(spark, data_dir, settings)
+    backlog = workspace.locations().where(pending(settings.stale_before(), settings.strict))
+    answered = look_up(backlog.select(KEY, "location", "place_id"), workspace.geocoder())
+    failure = (
+        F.when(F.isnull("response"), F.coalesce("error_code", F.lit("no_reply")))
+        .when(is_json("response"), "not_list")
+        .otherwise("not_json")
+    )
+    return (
+        with_results(answered, "response")
+        .where("results IS NULL")
+        .groupBy(failure.alias("failure"))
+        .agg(
+            F.count("*").alias("locations"),
+            F.count_distinct("location").alias("addresses"),
+            F.count("place_id").alias("geocodes_lost"),
+        )
+    )

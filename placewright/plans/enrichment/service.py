@@ -6,7 +6,6 @@ from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placewright.functions.status import pending
 from placewright.operators.messages import request_payload, requests_in, results_in

@@ -4,12 +4,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewright.functions.json_text import with_computed
+from placewright.functions.reuse import once, with_computed
 from placewright.functions.text import normalized, shape
-from placewright.operators.features import held_out, with_features
+from placewright.operators.features import fit_and_save, held_out, numbered_terms, with_features
 from placewright.progress import report
 from placewright.schemas import KEY
-from placewright.session import materialize
+from placewright.session import materialize, materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 
@@ -21,8 +21,10 @@ PARTS = {
     "postal_code": ["long_postal_code"],
 }
 _TOKEN = r"[^\s\p{Z},;]+"
+_SEPARATORS = r"[\s\p{Z},;]*"
 _BREAK = r"[,;\n]"
 _FEATURES = 1 << 15
+_TRAINING = "is_training AND token IS NOT NULL"
 
 
 def learn_address_parser(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
@@ -32,61 +34,81 @@ def learn_address_parser(spark: SparkSession, data_dir: str, settings: Settings
     components, and a classifier learns to tell the labels from a token and its surroundings. Held-out geocoded
     rows are parsed too (`is_test`), and per part the share of them that agrees with the geocoder is reported.
     """
-    addressed = Workspace(spark, data_dir, settings).read_spread("ref_location").where("location IS NOT NULL")
+    workspace = Workspace(spark, data_dir, settings)
     geocoded = F.col("place_id").isNotNull()
-    rows = addressed.withColumns({"is_test": geocoded & held_out(), "is_training": geocoded & ~held_out()})
-    tokens = materialize(with_features(_labelled_tokens(rows), F.col("terms"), _FEATURES).drop("terms"))
-    training, others = tokens.where("is_training AND token IS NOT NULL"), tokens.where("NOT is_training")
-    if training.isEmpty():
-        tagged = others.withColumn("prediction", F.lit(0.0))
-    else:
+    rows = (
+        workspace.read_spread("ref_location")
+        .where("location IS NOT NULL")
+        .withColumns({"is_test": geocoded & held_out(), "is_training": geocoded & ~held_out()})
+    )
+    tokens, training_tokens = materialize_counted(
+        with_features(_tokens(rows), _terms(), _FEATURES).select(
+            KEY, "is_test", "is_training", "position", F.col("token.text").alias("token"), _label(), "features"
+        ),
+        where=_TRAINING,
+    )
+    to_parse = tokens.where("NOT is_training")
+    if training_tokens:
         learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=20)
-        tagged = learner.fit(training).transform(others)
-    parsed = materialize(_assemble(tagged))
+        model = fit_and_save(learner, tokens.where(_TRAINING), workspace.model_path("address_parser"))
+        parsed = materialize(_assemble(model.transform(to_parse)))
+    else:
+        parsed = _assemble(to_parse.withColumn("prediction", F.lit(0.0)))
     agreement = parsed.where("is_test").selectExpr(*[f"avg(int({part} <=> expected_{part})) {part}" for part in PARTS])
     report("learn_address_parser", **agreement.first().asDict())
     return parsed.select(KEY, "is_test", *PARTS)
 
 
-def _labelled_tokens(rows: DataFrame) -> DataFrame:
-    """One row per token, or one with a null token for an address that has none, with `label` and feature `terms`."""
+def _tokens(rows: DataFrame) -> DataFrame:
+    """One row per `token` and `position` among the address's `tokens`; an address without any gets a null one.
+
+    `spellings` has the geocoder's words for each part.
+    """
 
     def described(piece: Column) -> Column:
-        return F.struct(
-            F.regexp_extract(piece, _TOKEN, 0).alias("text"),
-            normalized(piece).alias("word"),
-            F.concat(shape(normalized(piece)), F.when(piece.rlike(_BREAK), ",").otherwise("")).alias("shape"),
+        text = F.regexp_extract(piece, _TOKEN, 0).alias("text")
+        closing = F.when(piece.rlike(_BREAK), ",").otherwise("")
+        return once(
+            normalized(piece),
+            lambda word: F.struct(text, word.alias("word"), F.concat(shape(word), closing).alias("shape")),
         )
 
-    pieces = F.regexp_extract_all("location", F.lit(rf"{_TOKEN}[\s\p{{Z}},;]*"), 0)
-    spellings = [
-        F.transform(F.split(F.concat_ws(" ", *columns), " "), lambda word: normalized(word)) for columns in PARTS.values()
-    ]
-    split = with_computed(with_computed(rows, "tokens", F.transform(pieces, described)), "spellings", F.array(*spellings))
+    def spelled(columns: list[str]) -> Column:
+        return F.transform(F.array_distinct(F.split(F.concat_ws(" ", *columns), " ")), lambda word: normalized(word))
+
+    pieces = F.regexp_extract_all("location", F.lit(_TOKEN + _SEPARATORS), 0)
+    split = with_computed(rows, "tokens", F.transform(pieces, described))
+    compared = with_computed(split, "spellings", F.array(*map(spelled, PARTS.values())))
+    return compared.selectExpr("*", "posexplode_outer(tokens) AS (position, token)")
+
+
+def _terms() -> Column:
+    """What the classifier sees of a token: its place, and the words, endings and shapes of it and its neighbours."""
 
     def near(offset: int, member: str) -> str:
         return f"get(tokens, position + ({offset})).{member}"
 
-    clues = [near(offset, member) for offset in (-2, -1, 0, 1, 2) for member in ("word", "shape")]
-    clues += [f"right({near(offset, 'word')}, {size})" for offset in (-1, 0, 1) for size in (1, 3)]
-    clues += [f"concat_ws('|', {near(start, 'shape')}, {near(start + 1, 'shape')}, {near(start + 2, 'shape')})" for start in (-2, -1, 0)]
-    clues += ["string(least(position, 6))", "string(least(size(tokens) - position, 6))", "string(length(token.word))"]
-    terms = ", ".join(f"concat_ws(':', '{number}', {clue})" for number, clue in enumerate(clues))
-    # Names of some length may have a typo; numbers and short words must match exactly.
+    def three_shapes(start: int) -> str:
+        return f"concat_ws('|', {', '.join(near(offset, 'shape') for offset in range(start, start + 3))})"
+
+    return numbered_terms(
+        *[near(offset, member) for offset in (-2, -1, 0, 1, 2) for member in ("word", "shape")],
+        *[f"right({near(offset, 'word')}, {length})" for offset in (-1, 0, 1) for length in (1, 3)],
+        *[three_shapes(start) for start in (-2, -1, 0)],
+        "least(position, 6)",
+        "least(size(tokens) - position, 6)",
+        "length(token.word)",
+    )
+
+
+def _label() -> Column:
+    """The first part in whose spellings the token occurs. Longer names may have a typo, numbers may not."""
     typos = "if(length(token.word) >= 6 AND NOT contains(token.shape, '9'), 2, 0)"
     matches = " ".join(
         f"WHEN exists(spellings[{number}], word -> levenshtein(word, token.word, {typos}) >= 0) THEN {number + 1}"
         for number in range(len(PARTS))
     )
-    return split.selectExpr("*", "posexplode_outer(tokens) AS (position, token)").selectExpr(
-        KEY,
-        "is_test",
-        "is_training",
-        "position",
-        "token.text AS token",
-        f"double(CASE WHEN token.word = '' THEN 0 {matches} ELSE 0 END) AS label",
-        f"array({terms}) AS terms",
-    )
+    return F.expr(f"double(CASE WHEN token.word = '' THEN 0 {matches} ELSE 0 END) AS label")
 
 
 def _assemble(tagged: DataFrame) -> DataFrame:

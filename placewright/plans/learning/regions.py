@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placewright.functions.geo import EARTH_RADIUS_M, degrees_of
 from placewright.operators.proximity import AXES, distinct_points
-from placewright.session import materialize
+from placewright.session import materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 
@@ -22,22 +23,25 @@ def learn_point_regions(spark: SparkSession, data_dir: str, settings: Settings =
     K-means runs on positions in space, where the date line is no barrier. Its centres are then lifted to the
     surface, and each point goes to the nearest of those.
     """
-    points = materialize(distinct_points(Workspace(spark, data_dir, settings).locations()))
-    centres = [(0.0, 0.0)] if points.isEmpty() else _learn_centres(points)
+    points, count = materialize_counted(distinct_points(Workspace(spark, data_dir, settings).locations()))
+    vectors = _learn_centres(points) if count > REGIONS else points.select(*AXES).take(REGIONS)
+    centres = sorted({degrees_of(*vector) for vector in vectors}) or [(0.0, 0.0)]
     choices = ", ".join(_choice(number, *centre) for number, centre in enumerate(centres))
     nearest = points.selectExpr("point_hash", f"array_min(array({choices})) AS region")
     return nearest.select("point_hash", "region.region_no", "region.centre_lat", "region.centre_lng")
 
 
-def _learn_centres(points: DataFrame) -> list[tuple[float, float]]:
-    vectors = points.select(array_to_vector(F.array(*[F.col(axis) / EARTH_RADIUS_M for axis in AXES])).alias("features"))
-    model = KMeans(k=REGIONS, seed=0, initSteps=3).fit(vectors)
-    return sorted({degrees_of(*centre) for centre in model.clusterCenters()})
+def _learn_centres(points: DataFrame) -> list[np.ndarray]:
+    unit_vector = array_to_vector(F.array(*[F.col(axis) / EARTH_RADIUS_M for axis in AXES]))
+    model = KMeans(k=REGIONS, seed=0, initSteps=3).fit(points.select(unit_vector.alias("features")))
+    return model.clusterCenters()
 
 
 def _choice(number: int, latitude: float, longitude: float) -> str:
     """SQL for a region as a struct that sorts by the centre's distance from the row's position."""
     lat, lng = math.radians(latitude), math.radians(longitude)
     unit = (math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat))
-    squared = " + ".join(f"pow({axis} - ({EARTH_RADIUS_M * along}D), 2)" for axis, along in zip(AXES, unit, strict=True))
+    squared = " + ".join(
+        f"pow({axis} - ({EARTH_RADIUS_M * along}D), 2)" for axis, along in zip(AXES, unit, strict=True)
+    )
     return f"struct({squared} AS squared, {number} AS region_no, {latitude}D AS centre_lat, {longitude}D AS centre_lng)"

@@ -7,11 +7,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewright.functions.text import normalized, shape, trigrams, words
-from placewright.operators.features import held_out, tagged, with_features
+from placewright.functions.reuse import with_computed
+from placewright.functions.text import normalized, shape, trigrams
+from placewright.operators.features import fit_and_save, held_out, numbered_terms, tagged, with_features
 from placewright.progress import report
 from placewright.schemas import KEY
-from placewright.session import materialize
+from placewright.session import materialize, materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 
@@ -24,9 +25,8 @@ def predict_country(spark: SparkSession, data_dir: str, settings: Settings = REP
     Naive Bayes learns from words, word endings and the patterns of postal codes. Held-out rows are predicted too,
     and the accuracy on them is reported.
     """
-    examples = _examples(Workspace(spark, data_dir, settings), F.col("short_country"), _country_terms())
-    training, open_rows = examples.where(_TRAINING), examples.where(f"NOT ({_TRAINING})")
-    if training.isEmpty():
+    training, open_rows = _examples(Workspace(spark, data_dir, settings), F.col("short_country"), _country_terms())
+    if training is None:
         return open_rows.selectExpr(KEY, "is_test", "truth AS predicted_country").limit(0)
     countries = StringIndexer(inputCol="truth", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     model = NaiveBayes(smoothing=0.05, probabilityCol="", rawPredictionCol="").fit(countries.transform(training))
@@ -43,35 +43,48 @@ def predict_empty_answer(spark: SparkSession, data_dir: str, settings: Settings
     Logistic regression learns from the build of the text and from its words. Held-out rows are scored too, and the
     area under the ROC curve on them is reported.
     """
-    is_empty = (F.col("result_count") == 0).cast("double")
-    examples = _examples(Workspace(spark, data_dir, settings), is_empty, _risk_terms())
-    training, open_rows = examples.where(_TRAINING), examples.where(f"NOT ({_TRAINING})")
-    if training.isEmpty():
+    workspace = Workspace(spark, data_dir, settings)
+    training, open_rows = _examples(workspace, (F.col("result_count") == 0).cast("double"), _risk_terms())
+    if training is None:
         return open_rows.selectExpr(KEY, "is_test", "truth AS empty_risk").limit(0)
-    learner = LogisticRegression(labelCol="truth", family="binomial", regParam=0.01, standardization=False, maxIter=20)
+    learner = LogisticRegression(labelCol="truth", family="binomial", regParam=0.005, standardization=False, maxIter=20)
+    model = fit_and_save(learner, training, workspace.model_path("empty_answer"))
     risk = vector_to_array(F.col("probability"))[1].alias("empty_risk")
-    scored = materialize(learner.fit(training).transform(open_rows).select(KEY, "is_test", risk, "truth"))
-    tested = scored.where("is_test")
+    scored, tested = materialize_counted(model.transform(open_rows).select(KEY, "is_test", risk, "truth"), "is_test")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="empty_risk", labelCol="truth")
-    count = tested.count()
-    report("predict_empty_answer", test_rows=count, area_under_roc=evaluator.evaluate(tested) if count else None)
+    area = evaluator.evaluate(scored.where("is_test")) if tested else None
+    report("predict_empty_answer", test_rows=tested, area_under_roc=area)
     return scored.drop("truth")
 
 
-def _examples(workspace: Workspace, truth: Column, terms: Column) -> DataFrame:
-    """Key, `truth`, `is_test` and `features` of the rows that have an address."""
+def _examples(workspace: Workspace, truth: Column, terms: Column) -> tuple[DataFrame | None, DataFrame]:
+    """The training rows, or None without any, and the other rows that have an address.
+
+    Both have key, `truth`, `is_test` and `features`. `terms` can use the address's normalized `text`.
+    """
     addressed = workspace.read_spread("ref_location").where("location IS NOT NULL")
-    rows = addressed.select(KEY, "location", truth.alias("truth"), (truth.isNotNull() & held_out()).alias("is_test"))
-    return materialize(with_features(rows, terms).drop("location"))
+    rows = with_features(with_computed(addressed, "text", normalized("location")), terms).select(
+        KEY, truth.alias("truth"), (truth.isNotNull() & held_out()).alias("is_test"), "features"
+    )
+    examples, training_rows = materialize_counted(rows, _TRAINING)
+    return examples.where(_TRAINING) if training_rows else None, examples.where(f"NOT ({_TRAINING})")
+
+
+def _word_terms() -> Column:
+    return F.concat(tagged("word", F.split("text", " ")), tagged("shape", F.split(shape("text"), " ")))
 
 
 def _country_terms() -> Column:
-    return F.concat(
-        tagged("word", words("location")),
-        tagged("gram", trigrams(F.concat(normalized("location"), F.lit(" ")))),
-        tagged("shape", F.split(shape(normalized("location")), " ")),
-    )
+    return F.concat(_word_terms(), tagged("gram", trigrams(F.concat("text", F.lit(" ")))))
 
 
 def _risk_terms() -> Column:
-    return F.concat(tagged("word", words("location")), tagged("shape", F.split(shape(normalized("location")), " ")))
+    """Addresses fail for lacking a town or for extra lines in front, which shows in their length and their ends."""
+    build = numbered_terms(
+        "least(size(split(text, ' ')), 16)",
+        "least(regexp_count(location, '[,;\\n]'), 8)",
+        "substring_index(text, ' ', 1)",
+        "substring_index(text, ' ', -1)",
+        "right(text, 3)",
+    )
+    return F.concat(_word_terms(), build)

@@ -42,15 +42,16 @@ def linked_entities(spark: SparkSession, data_dir: str, settings: Settings = REP
 def fuzzy_cache_match(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Suggest a cached place for each unresolved address that shares 80% of its trigrams with a resolved one."""
     locations = Workspace(spark, data_dir, settings).read_spread("ref_location")
-    rows = materialize(locations.select(KEY, "place_id", normalized("location").alias("text"))).where("length(text) >= 3")
+    spelled = materialize(locations.select(KEY, "place_id", normalized("location").alias("text")))
+    rows = spelled.where("length(text) >= 3")
     texts = materialize(
         rows.groupBy("text").agg(
             F.expr(f"min(if(place_id IS NULL, NULL, struct({KEY} AS donor_hash, place_id))) AS donor"),
             F.expr("bool_or(place_id IS NULL) AS wanted"),
         )
     )
-    donors = texts.where("donor IS NOT NULL")
-    similar = materialize(similar_texts(texts.where("donor IS NULL").select("text"), donors.select("text"), MIN_SIMILARITY))
+    donors, unresolved = texts.where("donor IS NOT NULL"), texts.where("donor IS NULL")
+    similar = materialize(similar_texts(unresolved.select("text"), donors.select("text"), MIN_SIMILARITY))
     near = salted_join(similar, donors.selectExpr("text AS donor_text", "donor"), ["donor_text"], spread_by=["text"])
     identical = donors.where("wanted").selectExpr("text", "donor", "1D AS similarity")
     suggestions = identical.union(near.select("text", "donor", "similarity"))

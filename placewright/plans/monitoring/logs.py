@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placewright.functions.times import seconds_between, time_slot
+from placewright.functions.times import at, seconds_between, time_slot
 from placewright.operators.messages import message_events, requests_in, results_in
 from placewright.operators.ordered import scan_in_order
 from placewright.schemas import KEY
@@ -18,9 +18,8 @@ def answer_history(spark: SparkSession, data_dir: str, settings: Settings = REPE
     """Publish the history that the table overwrites: per key, the periods with the same place and address."""
     workspace = Workspace(spark, data_dir, settings)
     decoded = results_in(workspace.read_spread("result_messages"), place_id="string", formatted_address="string")
-    results = materialize(
-        decoded.selectExpr(KEY, "sent_at", "message_id", "struct(message.place_id, message.formatted_address) AS answer")
-    )
+    answer = F.struct("message.place_id", "message.formatted_address").alias("answer")
+    results = materialize(decoded.select(KEY, "sent_at", "message_id", answer))
     numbered = scan_in_order(
         results, [KEY], ["sent_at", "message_id"], totals={"position": F.lit(1)}, previous={"before": F.col("answer")}
     )
@@ -123,3 +122,26 @@ def resend_bursts(spark: SparkSession, data_dir: str, settings: Settings = REPEA
         .where("requests > 1")
         .selectExpr(KEY, "burst_start", "burst_end", "requests", "requests - 1 AS wasted_calls")
     )
+
+
+def worker_lag(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
+    """Show per request partition how many messages the workers have not read, and for how long the oldest has waited.
+
+    All messages of a partition without a commit count as unread.
+    """
+    workspace = Workspace(spark, data_dir, settings)
+    # One row per partition of the topic.
+    offsets = workspace.read("worker_offsets")
+    unread = F.expr("next_message_id IS NULL OR message_id >= next_message_id")
+    return (
+        workspace.read("request_messages")
+        .join(F.broadcast(offsets), "partition_id", "left")
+        .unionByName(offsets, allowMissingColumns=True)
+        .groupBy("partition_id", "committed_at")
+        .agg(
+            F.count("message_id").alias("messages"),
+            F.count(F.when(unread, F.col("message_id"))).alias("unread"),
+            F.min(F.when(unread, F.col("sent_at"))).alias("oldest_unread_at"),
+        )
+        .withColumn("lag_s", F.floor(seconds_between(F.col("oldest_unread_at"), at(settings.now()))).cast("long"))
+    )

@@ -87,17 +87,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, with the number of rows, which is counted on the way."""
+def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """Like `materialize`, with the number of rows that meet an SQL condition, which are counted on the way."""
     counter = Observation()
-    return materialize(rows.observe(counter, F.count("*").alias("rows"))), counter.get["rows"]
+    return materialize(rows.observe(counter, F.expr(f"count_if({where}) AS rows"))), counter.get["rows"]
 
 
 def scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write the rows as a table in the shared folder, and return it with its row count.
 
-    Chains of joins use this rather than `materialize`: a checkpoint inherits the size estimate of its plan, which
-    multiplies with every join, whereas the planner measures a table afresh and reads only the columns it needs.
+    Long loops and wide rows use this rather than `materialize`. A checkpoint inherits the size estimate of its plan,
+    which multiplies with every join, whereas the planner measures a table afresh and reads only the columns it needs.
     """
     spark = rows.sparkSession
     path, counter = scratch_folder(spark), Observation()

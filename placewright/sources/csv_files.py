@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from placewright.functions.json_text import is_json, with_computed
+from placewright.functions.json_text import is_json
+from placewright.functions.reuse import with_computed
 from placewright.operators.ordered import place_in_partition, scan_in_order, with_rank
 from placewright.schemas import COORDINATE, JSON_COLUMNS, KEY, LOCATION, TEXT, TIME
 from placewright.sources.folders import Folder

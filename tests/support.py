@@ -3,12 +3,14 @@
 import json
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from placewright.plans.check_sql import check_sql
@@ -99,6 +101,28 @@ def unit_vector(latitude, longitude):
     return math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat)
 
 
+def trigram_set(text):
+    return {text[start : start + 3] for start in range(len(text) - 2)}
+
+
+def jaccard(a, b):
+    return len(a & b) / len(a | b)
+
+
+@contextmanager
+def stopped_after(owner, method):
+    """Expect the block to end as in a crash, right after the first call of the method has had its effect."""
+    original = getattr(owner, method)
+
+    def then_stop(*arguments):
+        original(*arguments)
+        raise RuntimeError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(owner, method, then_stop)
+        yield
+
+
 def query(data_dir, sql):
     """Run DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()
@@ -109,9 +133,9 @@ def query(data_dir, sql):
     return connection.execute(sql)
 
 
-def assert_matches_sql(spark, job, data_dir):
-    """The job gives the columns and rows that its SQL states, and so do the same number of each."""
-    actual, expected = job(spark, data_dir), query(data_dir, check_sql(job))
+def assert_matches_sql(spark, job, data_dir, *settings):
+    """Check that the job gives the columns and rows that its SQL states, and return the number of rows."""
+    actual, expected = job(spark, data_dir, *settings), query(data_dir, check_sql(job))
     assert actual.columns == [column[0] for column in expected.description]
     found, stated = _counted(actual.collect()), _counted(expected.fetchall())
     assert (list(found - stated), list(stated - found)) == ([], [])

@@ -73,10 +73,8 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 
 def _at_cuts(sliced: DataFrame) -> DataFrame:
-    """The rows of each slice's first and last group, the only groups that can cross a cut."""
-    ends = sliced.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("ends"))
-    listed = ends.select("_slice", F.explode("ends").alias("_group"))
-    return sliced.join(F.broadcast(listed), ["_slice", "_group"], "left_semi")
+    """The rows of the groups that open a slice, which are the only ones that can cross a cut."""
+    return sliced.join(F.broadcast(sliced.where("_place = 0").select("_group")), "_group", "left_semi")
 
 
 def _hand_over(at_cuts: DataFrame, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewright.session import estimated_bytes, shuffle_partitions, size_limit
+from placewright.session import input_bytes, shuffle_partitions, size_limit
 
 _SALT = "_salt"
 _SAMPLED_PER_HOT_KEY = 40
@@ -19,7 +19,7 @@ _MAX_HOT_KEYS = 1000
 def hot_keys(rows: DataFrame, on: Sequence[str], row_cost: int = 1) -> dict[int, int]:
     """From a sample: the hash of each key that would hold up a task, with the number of pieces to cut it into."""
     spark = rows.sparkSession
-    if estimated_bytes(rows) * row_cost <= size_limit(spark, "smallBytes"):
+    if input_bytes(rows) <= size_limit(spark, "smallBytes"):
         return {}
     least_rows = size_limit(spark, "hotKeyRows") / row_cost
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)

@@ -20,8 +20,8 @@ def publish_location_dimension(spark: SparkSession, data_dir: str, settings: Set
     splits a large country over many tasks and files.
     """
     workspace = Workspace(spark, data_dir, settings)
-    geocoded = workspace.locations().where("place_id IS NOT NULL").withColumn("country", F.col("short_country"))
-    dimension = geocoded.hint("rebalance", "country").select(
+    geocoded = workspace.read_spread("ref_location").where("place_id IS NOT NULL")
+    dimension = geocoded.select(
         KEY,
         "location",
         *_GEOCODE,
@@ -30,9 +30,9 @@ def publish_location_dimension(spark: SparkSession, data_dir: str, settings: Set
         stored_precision("location_type").alias("location_precision"),
         F.array_join(stored_types("result_type"), ",").alias("result_types"),
         "last_update_dttm",
-        "country",
+        F.col("short_country").alias("country"),
     )
-    return workspace.publish("location_dimension", dimension, partition_by="country")
+    return workspace.publish("location_dimension", dimension.hint("rebalance", "country"), partition_by="country")
 
 
 def place_dimension(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:

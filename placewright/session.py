@@ -9,6 +9,8 @@ from pyspark import SparkConf, SparkContext, cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from placewright.sources.folders import Folder
+
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,7 +29,7 @@ RECOMMENDED = {
 
 # Sizes at which operators change their method, never their result. Set spark.placewright.NAME to override one.
 LIMITS = {
-    "smallBytes": 2 << 20,  # A table up to this size is not searched for hot keys.
+    "smallBytes": 4 << 20,  # Rows from input up to this size are not searched for hot keys.
     "hotKeyRows": 20_000,  # A join key with up to this many rows is never split.
     "pushdownKeys": 1_000,  # Up to this many keys become a filter on the scan.
     "broadcastKeys": 1_000_000,  # Up to this many keys are broadcast.
@@ -58,9 +60,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the rows' size, as `explain("cost")` shows it. After joins it is far too high."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files, caches and checkpoints that the rows are computed from."""
+    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
+
+    def size(source: Any) -> int:
+        # For a checkpoint the planner has only the estimate of the plan that made it, which may be far off.
+        if source.nodeName() == "LogicalRDD" and source.rdd().isCheckpointed():
+            return Folder(rows.sparkSession, source.rdd().getCheckpointFile().get()).size()[1]
+        return int(source.computeStats().sizeInBytes())
+
+    return sum(size(inputs.apply(position)) for position in range(inputs.size()))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,8 +1,8 @@
 """The CSV format in which the location table moves between databases.
 
 Text is quoted with inner quotes doubled and may span lines, backslashes are ordinary, and an unquoted empty
-field is null while a quoted one is ''. Spark's CSV reader gives a file with line breaks in quotes to one task
-and does not tell a record's line, so records are cut and split here with built-in string functions.
+field is null while a quoted one is ''. Spark's CSV reader gives a file with line breaks in quotes to one task,
+does not tell a record's line and drops some characters, so records are cut and split with string functions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,17 +50,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def field(name: str) -> str:
     """SQL for the text of a named field of a record that `with_fields` has split."""
-    raw = f"get(fields, {CSV_SCHEMA.names.index(name)})"
-    unquoted = f"""replace(substring({raw}, 2, length({raw}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({raw}, '"') THEN {unquoted} WHEN {raw} <> '' THEN {raw} END"""
+    return f"get(fields, {CSV_SCHEMA.names.index(name)})"
 
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """The records other than headers, with their raw `fields` and whether they are `well_formed`: 45 and no rest."""
-    fields = F.regexp_extract_all(F.expr("csv_record || ','"), F.lit(_FIELD_AND_COMMA), 1)
-    split = with_computed(records, "fields", fields)
-    well_formed = f"size(fields) = {len(CSV_SCHEMA)} AND array_join(fields, ',') = csv_record"
-    return split.where(f"NOT ({field(KEY)} <=> '{KEY}')").withColumn("well_formed", F.expr(well_formed))
+    """The records other than headers, with their `fields` and whether they are `well_formed`: 45 and no rest."""
+
+    def unquoted(raw: Column) -> Column:
+        inner = raw.substr(F.lit(2), F.length(raw) - 2)
+        return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(raw != "", raw)
+
+    raw_fields = F.regexp_extract_all(F.expr("csv_record || ','"), F.lit(_FIELD_AND_COMMA), 1)
+    split = with_computed(with_computed(records, "_raw", raw_fields), "fields", F.transform("_raw", unquoted))
+    well_formed = f"size(_raw) = {len(CSV_SCHEMA)} AND array_join(_raw, ',') = csv_record"
+    return split.where(f"NOT ({field(KEY)} <=> '{KEY}')").withColumn("well_formed", F.expr(well_formed)).drop("_raw")
 
 
 def parse_records(records: DataFrame) -> DataFrame:

@@ -57,7 +57,9 @@ def salted_join(
     hot = hot_keys(rows if sample_from is None else sample_from, on, row_cost)
     if not hot:
         return rows.join(other, list(on), how)
-    key_hash = f"xxhash64({', '.join(on)})"
+    # Equal keys of different types hash differently, so both sides hash them in the types that `rows` has.
+    key_types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({name} AS {key_types[name]})' for name in on)})"
     hashes = ", ".join(f"{value}L" for value in hot)
     piece_counts = ", ".join(f"{value}L, {count}" for value, count in hot.items())
     pieces = F.expr(f"if({key_hash} IN ({hashes}), map({piece_counts})[{key_hash}], 1)")

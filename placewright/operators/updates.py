@@ -1,4 +1,4 @@
-"""The steps of a location's life cycle: select, claim, enrich and apply. Extra columns pass through."""
+"""The steps of a location's life cycle: insert, claim, enrich and apply. Extra columns pass through."""
 
 from datetime import datetime
 
@@ -11,7 +11,6 @@ from placewright.functions.times import at
 from placewright.operators.flatten import with_answer_columns
 from placewright.operators.lookup import Geocoder, look_up
 from placewright.operators.messages import with_typed_answer
-from placewright.operators.ordered import first_rows
 from placewright.schemas import ANSWER_COLUMNS, COMPLETE, IN_PROCESS, KEY
 
 
@@ -20,12 +19,6 @@ def queue_order() -> list[Column]:
     return [F.asc_nulls_last("load_dttm"), F.asc(KEY)]
 
 
-def next_release(backlog: DataFrame, limit: int) -> DataFrame:
-    """Key, location and last update of the first `limit` rows of the backlog, or of all if `limit` is 0."""
-    queue = backlog.select(KEY, "location", "load_dttm", "last_update_dttm")
-    return (first_rows(queue, queue_order(), limit) if limit else queue).drop("load_dttm")
-
-
 def claim(locations: DataFrame, released: DataFrame, stale_before: datetime) -> DataFrame:
     """The released rows that need marking, marked IN_PROCESS.
 
@@ -52,8 +45,12 @@ def apply_results(locations: DataFrame, last_results: DataFrame, topic: str, now
     makes the outcome independent of replays and of the order in which batches come.
     """
     matched = locations.drop(*ANSWER_COLUMNS).join(last_results.select(KEY, "message_id", "payload"), KEY)
-    outdated = F.col("applied_topic").eqNullSafe(topic) & F.expr("message_id <= applied_message_id")
-    return take_result(matched.where(~outdated), topic, now)
+    return take_result(matched.where(~already_applied(topic)), topic, now)
+
+
+def already_applied(topic: str) -> Column:
+    """Whether a row has taken the message that it was joined with, or a later one of the same topic."""
+    return F.col("applied_topic").eqNullSafe(topic) & F.expr("message_id <= applied_message_id")
 
 
 def take_result(matched: DataFrame, topic: str, now: datetime) -> DataFrame:

@@ -93,11 +93,12 @@ def fallback_to_coarser_address(spark: SparkSession, data_dir: str, settings: Se
     """
     workspace = Workspace(spark, data_dir, settings)
     unresolved = workspace.locations().where("result_count = 0 AND location IS NOT NULL").select(KEY, "location")
-    after_each_comma = r"regexp_extract_all(location, '(?s), *+(?=(.*))', 1)"
+    remainder = "ltrim(substring_index(location, ',', parts_dropped - commas - 1))"
     remainders, count = materialize_counted(
-        unresolved.selectExpr(KEY, f"posexplode({after_each_comma}) AS (position, remainder)").selectExpr(
-            KEY, "position + 1 AS parts_dropped", "unhex(sha2(remainder, 256)) AS digest"
-        )
+        unresolved.where("contains(location, ',')")
+        .withColumn("commas", F.regexp_count("location", F.lit(",")))
+        .withColumn("parts_dropped", F.explode(F.sequence(F.lit(1), "commas")))
+        .selectExpr(KEY, "parts_dropped", f"unhex(sha2({remainder}, 256)) AS digest")
     )
     answers = workspace.read("geocoder_answers").withColumn("digest", F.expr("unhex(sha2(address, 256))"))
     asked = narrow_to(answers, remainders, "digest", count, stored=False)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placewright.functions.status import claimed, stale
 from placewright.operators.messages import last_result_per_key, request_payload, requests_in, results_in
-from placewright.operators.skew import narrow_to
+from placewright.operators.skew import broadcast_if_few, narrow_to
 from placewright.operators.updates import take_result
 from placewright.plans.enrichment.service import sent_results
 from placewright.progress import report
@@ -21,12 +21,11 @@ def reset_in_process(spark: SparkSession, data_dir: str, settings: Settings = RE
 
     Only the claimed rows are written. Returns every row with its status afterwards.
     """
-    version = Workspace(spark, data_dir, settings).location_table.open()
-    reset = version.rows.withColumns(
-        {"was_reset": claimed(), "enrichment_status": F.nullif("enrichment_status", F.lit(IN_PROCESS))}
-    )
-    report("reset_in_process", reset=version.upsert(reset.where("was_reset")))
-    return reset.select(KEY, "enrichment_status", "last_update_dttm", "place_id", "was_reset")
+    store = Workspace(spark, data_dir, settings).location_store
+    keys, count = store.clear_claims()
+    report("reset_in_process", reset=count)
+    marked = store.read().join(broadcast_if_few(keys.selectExpr(KEY, "true AS cleared"), count), KEY, "left")
+    return marked.selectExpr(KEY, "enrichment_status", "last_update_dttm", "place_id", "cleared IS TRUE AS was_reset")
 
 
 def resume_worker_from_offsets(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:

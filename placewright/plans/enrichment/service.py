@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placewright.functions.status import pending
 from placewright.operators.messages import request_payload, requests_in, results_in
 from placewright.progress import report
-from placewright.schemas import ANSWER_COLUMNS, IN_PROCESS, KEY, LOCATION_COLUMNS
+from placewright.schemas import ANSWER_COLUMNS, IN_PROCESS, KEY
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.provider import ClientFactory
 from placewright.sources.workspace import Workspace
@@ -81,7 +81,7 @@ def apply_result_stream(spark: SparkSession, data_dir: str, settings: Settings =
     """Run the writer: give each location the answer in its last result message. Returns the table."""
     workspace = Workspace(spark, data_dir, settings)
     run_writer(workspace)
-    return workspace.location_table.read().selectExpr(*LOCATION_COLUMNS)
+    return workspace.location_store.read()
 
 
 def enrich_service(spark: SparkSession, data_dir: str, settings: Settings = UNTHROTTLED) -> DataFrame:
@@ -91,12 +91,12 @@ def enrich_service(spark: SparkSession, data_dir: str, settings: Settings = UNTH
     row of the table and whether a request was `queued` for it.
     """
     workspace = Workspace(spark, data_dir, replace(settings, follow=False)).connected()
-    table, geocoder, totals = workspace.location_table, workspace.geocoder(), Counter()
+    store, geocoder, totals = workspace.location_store, workspace.geocoder(), Counter()
     for release in release_cycles(workspace):
         returned = run_worker(workspace, geocoder)["returned"]
         updated = run_writer(workspace)["updated"]
         totals.update(queued=release.count, returned=returned, updated=updated)
-        if table.read().where(pending(settings.stale_before(), settings.strict)).isEmpty():
+        if store.oldest_pending(settings.stale_before(), settings.strict).isEmpty():
             if not settings.follow:
                 break
         elif release.count and not updated:
@@ -104,7 +104,7 @@ def enrich_service(spark: SparkSession, data_dir: str, settings: Settings = UNTH
     report("enrich_service", **totals)
     queued = requests_in(workspace.read("request_messages")).selectExpr(KEY, "true AS requested").distinct()
     return (
-        table.read()
+        store.read()
         .join(queued, KEY, "left")
         .selectExpr(
             KEY,

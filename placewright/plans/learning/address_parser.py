@@ -24,6 +24,8 @@ _TOKEN = r"[^\s\p{Z},;]+"
 _SEPARATORS = r"[\s\p{Z},;]*"
 _BREAK = r"[,;\n]"
 _FEATURES = 1 << 15
+# The number of neighbours that are looked at on each side of a token.
+_REACH = 2
 _TRAINING = "is_training AND token IS NOT NULL"
 
 
@@ -60,9 +62,9 @@ def learn_address_parser(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def _tokens(rows: DataFrame) -> DataFrame:
-    """One row per `token` and `position` among the address's `tokens`; an address without any gets a null one.
+    """One row per `token` with its `position` among the address's `token_count`; a null one if there are none.
 
-    `spellings` has the geocoder's words for each part.
+    `context` is the token amid its neighbours, and `spellings` has the geocoder's words for each part.
     """
 
     def described(piece: Column) -> Column:
@@ -79,24 +81,30 @@ def _tokens(rows: DataFrame) -> DataFrame:
     pieces = F.regexp_extract_all("location", F.lit(_TOKEN + _SEPARATORS), 0)
     split = with_computed(rows, "tokens", F.transform(pieces, described))
     compared = with_computed(split, "spellings", F.array(*map(spelled, PARTS.values())))
-    return compared.selectExpr("*", "posexplode_outer(tokens) AS (position, token)")
+    context = ", ".join(f"get(tokens, place + ({offset}))" for offset in range(-_REACH, _REACH + 1))
+    contexts = F.expr(f"transform(tokens, (token, place) -> array({context}))")
+    return (
+        compared.withColumn("token_count", F.size("tokens"))
+        .select("*", F.posexplode_outer(contexts).alias("position", "context"))
+        .withColumn("token", F.col("context")[_REACH])
+    )
 
 
 def _terms() -> Column:
     """What the classifier sees of a token: its place, and the words, endings and shapes of it and its neighbours."""
 
     def near(offset: int, member: str) -> str:
-        return f"get(tokens, position + ({offset})).{member}"
+        return f"context[{_REACH + offset}].{member}"
 
     def three_shapes(start: int) -> str:
         return f"concat_ws('|', {', '.join(near(offset, 'shape') for offset in range(start, start + 3))})"
 
     return numbered_terms(
-        *[near(offset, member) for offset in (-2, -1, 0, 1, 2) for member in ("word", "shape")],
+        *[near(offset, member) for offset in range(-_REACH, _REACH + 1) for member in ("word", "shape")],
         *[f"right({near(offset, 'word')}, {length})" for offset in (-1, 0, 1) for length in (1, 3)],
         *[three_shapes(start) for start in (-2, -1, 0)],
         "least(position, 6)",
-        "least(size(tokens) - position, 6)",
+        "least(token_count - position, 6)",
         "length(token.word)",
     )
 

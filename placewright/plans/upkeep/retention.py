@@ -41,11 +41,10 @@ def compact_location_table(spark: SparkSession, data_dir: str, settings: Setting
     """Fold the table's change sets into one full copy in key order, and return it.
 
     Reads then need no merge, and each file covers a narrow range of keys, so a small batch of claims or answers
-    touches few files.
+    touches few files. The service can go on meanwhile.
     """
     table = Workspace(spark, data_dir, settings).location_table
-    version = table.open()
-    report("compact_location_table", **version.replace(version.rows.repartitionByRange(KEY).sortWithinPartitions(KEY)))
+    report("compact_location_table", rows=table.open().compact())
     if settings.catalog_table:
         register_full_copy(table, settings.catalog_table)
     return table.read().selectExpr(*LOCATION_COLUMNS)

@@ -95,7 +95,8 @@ ANSWER_COLUMNS = [
 RESULT_FIELDS = [KEY, *ANSWER_COLUMNS]
 
 # On disk each row also remembers the result message it took last, so that an older one cannot undo it.
-STORED_LOCATION = StructType(LOCATION.fields + struct_of(applied_topic=TEXT, applied_message_id=ID).fields)
+APPLIED_RESULT = struct_of(location_hash=TEXT, applied_topic=TEXT, applied_message_id=ID)
+STORED_LOCATION = StructType(LOCATION.fields + APPLIED_RESULT.fields[1:])
 
 MESSAGE = struct_of(message_id=ID, partition_id=ID, sent_at=TIME, payload=TEXT)
 GEOCODER_ANSWER = struct_of(address=TEXT, response=TEXT, error_code=TEXT)

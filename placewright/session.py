@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark import SparkConf, SparkContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +42,18 @@ LIMITS = {
 
 
 def build_session(app_name: str, master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """Get or start a session. The recommended configuration gives way to spark-submit's, and that to `config`."""
-    SparkContext._ensure_initialized()
-    submitted = SparkConf()
-    defaults = {key: value for key, value in RECOMMENDED.items() if not submitted.contains(key)}
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | (config or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or start a session with the recommended configuration and `config` on top of it.
+
+    SQL options that spark-submit was given are not overridden by the recommended ones.
+    """
+    sql_options = {key: value for key, value in RECOMMENDED.items() if key.startswith("spark.sql.")}
+    at_start = {key: value for key, value in RECOMMENDED.items() if key not in sql_options}
+    builder = SparkSession.builder.appName(app_name).config(map=at_start | (config or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in sql_options.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def size_limit(spark: SparkSession, name: str) -> int:

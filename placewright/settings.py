@@ -82,11 +82,21 @@ class Settings:
         """Answers stored before this time are stale."""
         return self.now() - timedelta(days=self.stale_after_days)
 
-    def database_url(self) -> str:
-        """The JDBC URL of the operational database."""
-        if not (self.jdbc_url or self.postgres_host):
-            raise ValueError("name the database: set POSTGRES_HOST or JDBC_URL")
-        return self.jdbc_url or f"jdbc:postgresql://{self.postgres_host}/{self.postgres_db}"
+    def database_url(self) -> str | None:
+        """The JDBC URL of the operational database, if the location table lies in one."""
+        if self.postgres_host and not self.jdbc_url:
+            return f"jdbc:postgresql://{self.postgres_host}/{self.postgres_db}"
+        return self.jdbc_url
+
+    def database_properties(self) -> dict[str, str]:
+        """The JDBC connection properties for that database."""
+        is_postgres = (self.database_url() or "").startswith("jdbc:postgresql:")
+        properties = {
+            "user": self.postgres_user,
+            "password": self.postgres_password,
+            "driver": "org.postgresql.Driver" if is_postgres else None,
+        }
+        return {name: value for name, value in properties.items() if value}
 
     @classmethod
     def add_options(cls, parser: argparse.ArgumentParser) -> None:

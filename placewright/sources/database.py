@@ -37,22 +37,29 @@ class LocationDatabase:
 
     def read(self, columns: Sequence[str] = tuple(LOCATION_COLUMNS), where: str = "1 = 1") -> DataFrame:
         """The rows that meet an SQL condition, which the database evaluates."""
-        predicates = [f"({key_range}) AND ({where})" for key_range in self._key_ranges()]
-        properties = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        rows = self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=properties)
-        return rows.selectExpr(
-            *[f"cast({self._stored(name)} AS {LOCATION[name].dataType.simpleString()}) AS {name}" for name in columns]
-        )
+        return self._load(self.table, columns, [f"({key_range}) AND ({where})" for key_range in self._key_ranges()])
+
+    def read_pending(self, columns: Sequence[str], stale_before: datetime, strict: bool) -> DataFrame:
+        """The rows that need geocoding."""
+        return self.read(columns, _pending(stale_before, strict))
 
-    def read_pending(self, stale_before: datetime, strict: bool = False) -> DataFrame:
-        """Key, location and both times of the rows that need geocoding."""
-        return self.read([KEY, "location", "load_dttm", "last_update_dttm"], _pending(stale_before, strict))
+    def read_oldest_pending(
+        self, columns: Sequence[str], stale_before: datetime, strict: bool, count: int
+    ) -> DataFrame:
+        """The first few pending rows in queue order. The database picks them, so the backlog is not transferred."""
+        stored = ", ".join(self._stored(name) for name in columns)
+        backlog = f"SELECT {stored} FROM {self.table} WHERE {_pending(stale_before, strict)}"
+        return self._load(f"({backlog} ORDER BY load_dttm NULLS LAST, {KEY} FETCH FIRST {count} ROWS ONLY) q", columns)
 
     def claim(self, released: DataFrame, count: int, stale_before: datetime) -> int:
         """Mark the `count` released rows IN_PROCESS, unless their answer has landed meanwhile."""
         claims = {"enrichment_status": f"'{IN_PROCESS}'"}
         return self._merge(released.select(KEY), count, claims, only_if=_pending(stale_before, alias="t."))
 
+    def clear_claims(self, keys: DataFrame, count: int) -> int:
+        """Take the status off those of the `count` keys' rows that are still IN_PROCESS."""
+        return self._merge(keys, count, {"enrichment_status": "NULL"}, only_if=f"t.enrichment_status = '{IN_PROCESS}'")
+
     def apply(self, answers: DataFrame, count: int, now: datetime) -> int:
         """Complete the rows for which `answers` has the 31 answer columns, `count` distinct keys in all."""
         done = {"enrichment_status": f"'{COMPLETE}'", "last_update_dttm": _timestamp(now)}
@@ -71,6 +78,13 @@ class LocationDatabase:
         finally:
             connection.close()
 
+    def _load(self, source: str, columns: Sequence[str], predicates: list[str] | None = None) -> DataFrame:
+        properties = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
+        rows = self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
+        return rows.selectExpr(
+            *[f"cast({self._stored(name)} AS {LOCATION[name].dataType.simpleString()}) AS {name}" for name in columns]
+        )
+
     def _merge(self, rows: DataFrame, count: int, constants: dict[str, str], only_if: str = "1 = 1") -> int:
         """Set the rows' columns and the constants where the key matches, and return the number of rows updated."""
         if not count:

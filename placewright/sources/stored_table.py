@@ -30,13 +30,17 @@ class ConcurrentUpdate(RuntimeError):
 
 @dataclass(frozen=True)
 class Manifest:
-    """What one version consists of: the full copy of some version (0 for the seed) and the change sets since."""
+    """What one version consists of: a full `copy` (0 for the seed), and the `changes` since with their row counts."""
 
     copy: int = 0
-    changes: list[int] = field(default_factory=list)
-    changed_rows: int = 0
+    changes: dict[int, int] = field(default_factory=dict)
     comment: str = ""
 
+    @classmethod
+    def from_json(cls, text: str) -> "Manifest":
+        stored = json.loads(text)
+        return cls(stored["copy"], {int(number): rows for number, rows in stored["changes"].items()}, stored["comment"])
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -49,6 +53,7 @@ class StoredTable:
     comment: str = ""
 
     def version_folder(self, number: int) -> Folder:
+        """The folder that one commit wrote."""
         return self.folder / _version_name(number)
 
     def open(self) -> "TableVersion":
@@ -56,11 +61,13 @@ class StoredTable:
         return self.version(self.folder.last_number(_PREFIX))
 
     def version(self, number: int) -> "TableVersion":
+        """The table after the given number of commits."""
         if not number:
             return TableVersion(self, 0, Manifest(comment=self.comment))
-        return TableVersion(self, number, Manifest(**json.loads(self.version_folder(number).read_text(_MANIFEST))))
+        return TableVersion(self, number, Manifest.from_json(self.version_folder(number).read_text(_MANIFEST)))
 
     def read(self) -> DataFrame:
+        """The rows of the newest version."""
         return self.open().rows
 
     def update(self, changed_rows: Callable[[DataFrame], DataFrame]) -> int:
@@ -84,19 +91,20 @@ class TableVersion:
 
     @cached_property
     def rows(self) -> DataFrame:
+        """The full copy, with changed rows in place of their originals."""
         table, manifest, spark = self.table, self.manifest, self.table.folder.spark
         path = table.version_folder(manifest.copy).path if manifest.copy else table.seed
         reader = spark.read.schema(table.schema).option("recursiveFileLookup", bool(manifest.copy))
         base = reader.parquet(path) if path else no_rows(spark, table.schema)
-        if not manifest.changes:
+        if not (changes := list(manifest.changes)):
             return base
-        changed_keys = broadcast_if_few(self._change_sets(manifest.changes).select(table.key), manifest.changed_rows)
-        return self._changed_rows().unionByName(base.join(changed_keys, table.key, "left_anti"))
+        changed_keys = broadcast_if_few(self._change_sets(changes).select(table.key), sum(manifest.changes.values()))
+        return self._newest_rows(changes).unionByName(base.join(changed_keys, table.key, "left_anti"))
 
     def rows_beyond_seed(self) -> DataFrame:
         """The rows whose key the seed lacks."""
-        table = self.table
-        written = self._changed_rows() if self.manifest.changes and not self.manifest.copy else self.rows
+        table, manifest = self.table, self.manifest
+        written = self._newest_rows(list(manifest.changes)) if manifest.changes and not manifest.copy else self.rows
         return written.join(table.version(0).rows.select(table.key), table.key, "left_anti")
 
     def replace(
@@ -110,10 +118,24 @@ class TableVersion:
         columns = self._columns_of(rows) + layout
         with self.table.folder.draft() as draft:
             counted = draft.write(rows, columns, counters, partitionBy=layout, **self._key_index())
-            if not self._commit(draft, Manifest(copy=self.number + 1, comment=self.table.comment)):
+            if not self._commit(draft, copy=self.number + 1, changes={}):
                 raise ConcurrentUpdate(f"{self.table.folder.path} changed while it was being rewritten")
         return counted
 
+    def compact(self) -> int:
+        """Commit the same rows as one full copy in key order, and return their number.
+
+        Changes that other jobs commit meanwhile stay in force on top of it.
+        """
+        ordered = self.rows.repartitionByRange(self.table.key).sortWithinPartitions(self.table.key)
+        with self.table.folder.draft() as draft:
+            count = draft.write(ordered, **self._key_index())["rows"]
+            head, since = self, {}
+            while not head._commit(draft, copy=head.number + 1, changes=since):
+                head = self._newest_on_same_copy()
+                since = {number: rows for number, rows in head.manifest.changes.items() if number > self.number}
+        return count
+
     def upsert(self, rows: DataFrame) -> int:
         """Commit rows with distinct keys, in place of those with the same key, and return their number.
 
@@ -125,10 +147,10 @@ class TableVersion:
             if not count:
                 return 0
             head = self
-            while not head._commit(draft, head._with_change_set(count)):
+            while not head._commit(draft, changes=head.manifest.changes | {head.number + 1: count}):
                 head = head._skip_unrelated_commits(draft)
         if len(head.manifest.changes) >= _MAX_CHANGE_SETS:
-            self.table.open()._merge_change_sets()
+            self.table.version(head.number + 1)._fold_change_sets()
         return count
 
     def _columns_of(self, rows: DataFrame) -> list[str]:
@@ -150,41 +172,44 @@ class TableVersion:
         reader = table.folder.spark.read.schema(table.schema).option("basePath", table.folder.path)
         return reader.parquet(*[table.version_folder(number).path for number in numbers])
 
-    def _changed_rows(self) -> DataFrame:
-        """The newest row of every key that changed since the full copy."""
-        changes = self._change_sets(self.manifest.changes)
-        if len(self.manifest.changes) == 1:
+    def _newest_rows(self, numbers: list[int]) -> DataFrame:
+        """The newest row of every key in some change sets, each of which has a key at most once."""
+        changes = self._change_sets(numbers)
+        if len(numbers) == 1:
             return changes.drop("version")
-        # A key has at most one row per change set.
         age = F.row_number().over(Window.partitionBy(self.table.key).orderBy(F.desc("version")))
         return changes.withColumn("_age", age).where("_age = 1").drop("_age", "version")
 
-    def _with_change_set(self, count: int) -> Manifest:
-        manifest = self.manifest
-        return replace(
-            manifest, changes=[*manifest.changes, self.number + 1], changed_rows=manifest.changed_rows + count
-        )
-
-    def _commit(self, draft: Draft, manifest: Manifest) -> bool:
-        draft.write_text(_MANIFEST, json.dumps(asdict(manifest)))
+    def _commit(self, draft: Draft, **manifest_changes: Any) -> bool:
+        draft.write_text(_MANIFEST, json.dumps(asdict(replace(self.manifest, **manifest_changes))))
         return draft.publish(_version_name(self.number + 1))
 
+    def _newest_on_same_copy(self) -> "TableVersion":
+        head = self.table.open()
+        if head.manifest.copy != self.manifest.copy:
+            raise ConcurrentUpdate(f"{self.table.folder.path} was rewritten by another job")
+        return head
+
     def _skip_unrelated_commits(self, draft: Draft) -> "TableVersion":
         """The newest version, provided that nothing since this one has touched the draft's keys."""
-        table, head = self.table, self.table.open()
-        if head.manifest.copy != self.manifest.copy:
-            raise ConcurrentUpdate(f"{table.folder.path} was rewritten by another job")
+        table, head = self.table, self._newest_on_same_copy()
         theirs = self._change_sets(list(range(self.number + 1, head.number + 1)))
         ours = table.folder.spark.read.schema(table.schema).parquet(f"{draft.path}/part-*")
         if not ours.select(table.key).join(theirs, table.key, "left_semi").isEmpty():
             raise ConcurrentUpdate(f"another job changed the same rows of {table.folder.path}")
         return head
 
-    def _merge_change_sets(self) -> None:
-        """Fold the change sets into one, so that reads stay cheap. If another job commits first, it is its turn."""
+    def _fold_change_sets(self) -> None:
+        """Fold the newer change sets into one, so that reads stay cheap. If another job commits first, it is its turn.
+
+        An old set that outweighs all later ones is left as it is, so a row is rewritten only a few times.
+        """
+        folded, kept = dict(self.manifest.changes), {}
+        while len(kept) < _MAX_CHANGE_SETS // 2 and 2 * folded[oldest := min(folded)] > sum(folded.values()):
+            kept[oldest] = folded.pop(oldest)
         with self.table.folder.draft() as draft:
-            count = draft.write(self._changed_rows())["rows"]
-            self._commit(draft, replace(self.manifest, changes=[self.number + 1], changed_rows=count))
+            count = draft.write(self._newest_rows(list(folded)))["rows"]
+            self._commit(draft, changes=kept | {self.number + 1: count})
 
 
 def _version_name(number: int) -> str:

@@ -22,10 +22,12 @@ from pyspark.sql.types import StructType
 
 from placewright.operators.lookup import Geocoder, ProviderGeocoder, RecordedGeocoder
 from placewright.progress import report
-from placewright.schemas import INPUT_TABLES, KEY, LOCATION_COLUMNS, LOCATION_COMMENT, STORED_LOCATION
+from placewright.schemas import APPLIED_RESULT, INPUT_TABLES, KEY, LOCATION_COMMENT, STORED_LOCATION
 from placewright.session import scratch_folder
 from placewright.settings import Settings
+from placewright.sources.database import LocationDatabase
 from placewright.sources.folders import BatchLog, Folder
+from placewright.sources.locations import DatabaseLocations, LocationStore, ParquetLocations
 from placewright.sources.provider import ClientFactory, WebClient
 from placewright.sources.stored_table import StoredTable
 from placewright.sources.topics import FolderTopic, KafkaTopic, Topic, parquet_stream
@@ -105,9 +107,9 @@ class Workspace:
         return self.spread(self.locations() if name == "ref_location" else self.read(name), name)
 
     def _is_replaced(self, name: str) -> bool:
-        """Whether the settings put a topic or a stored table in the place of an input table."""
+        """Whether the settings put a topic, a stored table or a database in the place of an input table."""
         if name == "ref_location":
-            return bool(self.settings.work_dir or self.settings.location_table)
+            return bool(self.settings.work_dir or self.settings.location_table or self.settings.database_url())
         return name in self._named_topics and bool(self.settings.kafka_host or self._named_topics[name])
 
     def source_name(self, name: str) -> str:
@@ -125,15 +127,25 @@ class Workspace:
     @cached_property
     def location_table(self) -> StoredTable:
         """The location table that jobs change. Until one does, it is the data folder's."""
+        if self.settings.database_url():
+            raise ValueError("this job changes a location table in files, but the settings name a database")
         named = self.settings.location_table
         folder = Folder(self.spark, named) if named else self.work / "tables" / "ref_location"
         return StoredTable(folder, STORED_LOCATION, KEY, self.input_path("ref_location"), LOCATION_COMMENT)
 
+    @cached_property
+    def location_store(self) -> LocationStore:
+        """The location table for the stages: the database's if the settings name one, or else `location_table`."""
+        settings = self.settings
+        if not (url := settings.database_url()):
+            return ParquetLocations(self.location_table)
+        properties = settings.database_properties()
+        database = LocationDatabase(self.spark, url, settings.database_table, properties, settings.provider_prefix)
+        return DatabaseLocations(database, self.table("database_applied", APPLIED_RESULT, KEY))
+
     def locations(self) -> DataFrame:
         """The 45 columns of the location table as a job finds it."""
-        if self._is_replaced("ref_location"):
-            return self.location_table.read().selectExpr(*LOCATION_COLUMNS)
-        return self.read("ref_location")
+        return self.location_store.read() if self._is_replaced("ref_location") else self.read("ref_location")
 
     def table(self, name: str, schema: StructType, key: str | None = None, seed: str | None = None) -> StoredTable:
         """Another stored table of the work folder."""

@@ -15,7 +15,7 @@ def skewed(spark, count):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_does_not_change_a_join(spark, as_if_large, how):
-    rows, other = skewed(spark, 600), spark.range(900).selectExpr("id % 450 AS key", "id AS value")
+    rows, other = skewed(spark, 600), spark.range(900).selectExpr("int(id % 450) AS key", "id AS value")
     salted = salted_join(rows, other, ["key"], how, spread_by=["id"])
     assert Counter(salted.collect()) == Counter(rows.join(other, "key", how).collect())
 

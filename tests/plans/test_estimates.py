@@ -6,7 +6,7 @@ import pytest
 
 from placewright import plans
 from tests.awkward_tables import write_awkward_tables
-from tests.support import NOW, by_key, jaccard, query, trigram_set
+from tests.support import NOW, add_rows, by_key, jaccard, query, trigram_set
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -69,3 +69,11 @@ def test_fuzzy_matches_are_true_and_nearly_complete(spark, data):
     for key, (donor, place, similarity) in found.items():
         assert place == places[donor]
         assert similarity == pytest.approx(jaccard(grams[key], grams[donor])) and similarity >= 0.8
+
+
+@pytest.mark.parametrize(
+    "job",
+    [plans.approx_distinct_addresses, plans.approx_age_quantiles, plans.frequent_addresses, plans.fuzzy_cache_match],
+)
+def test_empty_tables_give_no_rows(spark, tmp_path, job):
+    assert job(spark, add_rows(tmp_path, ref_location=[], scraped_addresses=[])).isEmpty()

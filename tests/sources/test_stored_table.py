@@ -81,8 +81,19 @@ def test_an_update_starts_over_after_a_conflict(table, rows):
     assert contents(table) == {"a": 101}
 
 
-def test_many_change_sets_are_folded(table, rows):
-    for number in range(20):
+def test_compaction_keeps_what_is_committed_meanwhile(table, rows):
+    table.open().upsert(rows(a=10, c=3))
+    slow = table.open()
+    table.open().upsert(rows(c=30))
+    assert slow.compact() == 3
+    assert (table.open().manifest.copy, table.open().manifest.changes) == (3, {2: 1})
+    assert contents(table) == {"a": 10, "b": 2, "c": 30}
+
+
+def test_small_change_sets_are_folded_without_rewriting_a_large_one(table, rows):
+    many = {f"key {number}": -1 for number in range(100)}
+    table.open().upsert(rows(**many))
+    for number in range(18):
         table.open().upsert(rows(**{"a": number, f"key {number}": number}))
-    assert len(table.open().manifest.changes) < 10
-    assert contents(table) == {"a": 19, "b": 2} | {f"key {number}": number for number in range(20)}
+    assert list(table.open().manifest.changes.values()) == [100, 17, 2, 2]
+    assert contents(table) == many | {"a": 17, "b": 2} | {f"key {number}": number for number in range(18)}

@@ -19,7 +19,7 @@ from placewright.session import materialize_counted, size_limit
 AXES = ("x", "y", "z")
 # Added to every bound, so that floating-point error cannot prune a true match.
 SLACK_M = 1e-4
-_SUBDIVISION = 8
+_SUBDIVISION = 4
 _FINEST_CELL_M = 0.01
 _PAIRING_COST = 20
 
@@ -52,11 +52,19 @@ def _in_cubes(sites: DataFrame, side_m: float) -> DataFrame:
     return sites.select(_cube(side_m).alias("cube"), F.struct("*").alias("site"))
 
 
-def _within(pairs: DataFrame, radius_m: float) -> DataFrame:
-    """The pairs of a position and a `site` that are at most the radius apart, with their `distance_m`."""
-    straight = " + ".join(f"({axis} - site.{axis}) * ({axis} - site.{axis})" for axis in AXES)
+def _length(along: str) -> Column:
+    """The length of a vector, given SQL for its component along `{axis}`."""
+    components = [f"({along.format(axis=axis)})" for axis in AXES]
+    return F.expr(f"sqrt({' + '.join(f'{component} * {component}' for component in components)})")
+
+
+def _within(pairs: DataFrame, radius_m: float, reach_m: Column | float) -> DataFrame:
+    """The pairs of a position and a `site` within the radius, and in a straight line within the reach.
+
+    Adds their `distance_m`.
+    """
     return (
-        pairs.where(f"{straight} <= {(radius_m + SLACK_M) ** 2}D")
+        pairs.where(_length("{axis} - site.{axis}") <= reach_m + SLACK_M)
         .withColumn("distance_m", distance_m("latitude", "longitude", "site.latitude", "site.longitude"))
         .where(F.col("distance_m") <= radius_m)
     )
@@ -70,7 +78,7 @@ def pairs_within(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFr
     side_m = 3 * radius_m
     probes = points.withColumn("cube", F.explode(_cubes_within(radius_m, side_m))).hint("merge")
     pairs = salted_join(_in_cubes(sites, side_m), probes, ["cube"], spread_by=["site"], row_cost=_PAIRING_COST)
-    return _within(pairs, radius_m).drop("cube")
+    return _within(pairs, radius_m, radius_m).drop("cube")
 
 
 def nearest_within(points: DataFrame, sites: DataFrame, radius_m: float, group: str) -> DataFrame:
@@ -85,47 +93,41 @@ def nearest_within(points: DataFrame, sites: DataFrame, radius_m: float, group:
     """
     few_sites = size_limit(points.sparkSession, "sitesPerCell")
     side_m, candidates = 2.01 * radius_m, []
-    probes = points.withColumn("cube", F.explode(_cubes_within(radius_m, side_m)))
+    probes = points.withColumns({"reach_m": F.lit(radius_m), "cube": F.explode(_cubes_within(radius_m, side_m))})
     while True:
+        parts = _promising_parts(probes, sites, side_m, group)
+        side_m /= _SUBDIVISION
         too_full = f"sites > {few_sites}" if side_m > _FINEST_CELL_M else "false"
-        promising, count = materialize_counted(_promising_cubes(probes, sites, side_m, radius_m, group), too_full)
+        parts, count = materialize_counted(parts, too_full)
+        opened, probes = parts.where(f"NOT ({too_full})"), parts.where(too_full).drop("sites")
         contents = _in_cubes(sites, side_m).withColumn(group, F.col("site")[group])
-        opened = promising.where(f"NOT ({too_full})").drop("sites", "parts")
         candidates.append(salted_join(opened, contents, [group, "cube"], spread_by=AXES, row_cost=_PAIRING_COST))
         if not count:
             break
-        to_cut = promising.where(too_full)
-        sites = narrow_to(sites.withColumn("cube", _cube(side_m)), to_cut, "cube", count, stored=False).drop("cube")
-        probes = to_cut.withColumn("cube", F.explode("parts")).drop("sites", "parts")
-        side_m /= _SUBDIVISION
+        sites = narrow_to(sites.withColumn("cube", _cube(side_m)), probes, "cube", count, stored=False).drop("cube")
     nearest = F.min(F.struct("distance_m", "site.point_hash", "site")).alias("nearest")
-    in_range = _within(reduce(DataFrame.unionByName, candidates), radius_m)
+    in_range = _within(reduce(DataFrame.unionByName, candidates), radius_m, F.col("reach_m"))
     return in_range.groupBy(*points.columns).agg(nearest).select(*points.columns, "nearest.site", "nearest.distance_m")
 
 
-def _promising_cubes(probes: DataFrame, sites: DataFrame, side_m: float, radius_m: float, group: str) -> DataFrame:
-    """The probes whose cube may hold the point's nearest site, with its number of `sites` and its filled `parts`."""
+def _promising_parts(probes: DataFrame, sites: DataFrame, side_m: float, group: str) -> DataFrame:
+    """Swap each probe's `cube` for the parts of it that may hold the nearest site, with their numbers of `sites`.
+
+    The point gets to know one site of each part, and its `reach_m` shrinks to the nearest of those.
+    """
     parts = sites.groupBy(group, _cube(side_m).alias("cube"), _cube(side_m / _SUBDIVISION).alias("part")).agg(
-        F.count("*").alias("sites"), *bounding_box()
-    )
-    cubes = parts.groupBy(group, "cube").agg(
-        F.sum("sites").alias("sites"),
-        F.collect_list("part").alias("parts"),
-        *[F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in AXES],
+        F.count("*").alias("sites"), *bounding_box(), *[F.min_by(axis, "x").alias(f"known_{axis}") for axis in AXES]
     )
-
-    def length(along: str) -> Column:
-        return F.expr(f"sqrt({' + '.join(f'pow({along.format(axis=axis)}, 2)' for axis in AXES)})")
-
-    nearest_corner = length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
-    farthest_corner = length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
+    to_box = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
+    to_known = F.min(_length("{axis} - known_{axis}")).over(Window.partitionBy(group, "latitude", "longitude"))
+    in_reach = F.col("to_box") <= F.col("reach_m") + SLACK_M
     return (
-        salted_join(probes, cubes, [group, "cube"], spread_by=AXES)
-        .withColumn("at_least", nearest_corner)
-        .where(F.col("at_least") <= radius_m + SLACK_M)
-        .withColumn("at_most", F.min(farthest_corner).over(Window.partitionBy(group, "latitude", "longitude")))
-        .where(F.col("at_least") <= F.col("at_most") + SLACK_M)
-        .select(*probes.columns, "sites", "parts")
+        salted_join(probes, parts, [group, "cube"], spread_by=AXES, row_cost=_PAIRING_COST)
+        .withColumns({"to_box": to_box, "cube": F.col("part")})
+        .where(in_reach)
+        .withColumn("reach_m", F.least("reach_m", to_known))
+        .where(in_reach)
+        .select(*probes.columns, "sites")
     )
 
 

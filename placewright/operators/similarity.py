@@ -1,22 +1,23 @@
 """Finding, for each of many texts, another whose trigrams are nearly the same (Jaccard similarity).
 
-MinHash puts similar texts into common buckets. Buckets grow crowded where many texts share most of their words,
-as the tenants of one building do, so no bucket is ever paired out in full:
-
-1. A target meets a few donors of each of its buckets, which is all of them in an ordinary bucket. One match is
-   enough, so this settles nearly every target that has many.
-2. The targets left meet the rest of their crowded buckets, but only donors with which they share one of their
-   rarest trigrams. That prefix filter (Xiao et al., "Efficient similarity joins", 2008) loses no match.
+MinHash puts similar texts into common buckets, and small bitmaps rule out most pairs of a bucket without looking
+at their texts. Buckets grow crowded where many texts share most of their words, as the tenants of one building do,
+so no crowded bucket is ever paired out in full:
+
+1. A target meets a bounded number of donors in each of its buckets, which is all of them in an ordinary bucket, and
+   is compared with the likeliest. One match is enough, so this settles nearly every target that has many.
+2. The targets left are compared with all their other candidates. In a crowded bucket these are the donors that share
+   one of their rarest trigrams. That prefix filter (Xiao et al., "Efficient similarity joins", 2008) loses no match.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewright.functions.reuse import once
+from placewright.functions.reuse import with_computed
 from placewright.functions.text import trigrams
 from placewright.operators.skew import salted_join
 from placewright.session import materialize, materialize_counted, size_limit
@@ -37,41 +38,35 @@ def similar_texts(targets: DataFrame, donors: DataFrame, threshold: float) -> Da
     """
     few = size_limit(targets.sparkSession, "textsPerBucket")
     targets, donors = materialize(_sketched(targets, threshold)), materialize(_sketched(donors, threshold))
-    asked, offered = _in_buckets(targets), _in_buckets(donors)
+    offered = _in_buckets(donors)
     sizes = offered.groupBy("bucket").agg(F.count("*").alias("donors"))
-    crowded, any_crowded = materialize_counted(sizes.where(F.col("donors") > few))
-    if not any_crowded:
-        return _best_matches(_candidates(asked, offered, threshold), targets, donors, threshold)
-
-    sized = salted_join(offered, crowded, ["bucket"], "left", spread_by=["id"])
-    some_offered = sized.where(f"donors IS NULL OR pmod(xxhash64(id, bucket), donors) < {few}")
-    first = materialize(_best_matches(_candidates(asked, some_offered, threshold), targets, donors, threshold))
-
-    unmatched = _in_buckets(targets.join(first, "text", "left_anti"))
-    still_asked, any_left = materialize_counted(
-        salted_join(unmatched, crowded, ["bucket"], spread_by=["id"], sample_from=asked)
-    )
-    if not any_left:
-        return first
-    candidates = _candidates_in_crowds(still_asked, targets, donors, threshold)
-    return first.union(_best_matches(candidates, targets, donors, threshold))
-
-
-def _candidates_in_crowds(asked: DataFrame, targets: DataFrame, donors: DataFrame, threshold: float) -> DataFrame:
-    """Like `_candidates` against all donors of the asked buckets, but pairing only texts that share a rare trigram."""
-    buckets = asked.select("bucket").distinct()
-    offered = materialize(salted_join(_in_buckets(donors), buckets, ["bucket"], spread_by=["id"]))
-    askers, crowd = targets.join(asked, "id", "left_semi"), donors.join(offered, "id", "left_semi")
-    common = materialize(_commonest_trigrams(crowd))
-    return _candidates(
-        materialize(_split_by_rare_trigrams(asked, askers, common, threshold, is_target=True)),
-        _split_by_rare_trigrams(offered, crowd, common, threshold, is_target=False),
-        threshold,
+    crowded, crowded_buckets = materialize_counted(sizes.where(F.col("donors") > few))
+    if crowded_buckets:
+        sized = salted_join(offered, crowded, ["bucket"], "left", spread_by=["id"])
+        offered = sized.where(f"donors IS NULL OR pmod(xxhash64(id, bucket), donors) < {few}")
+
+    per_target = _candidates(_in_buckets(targets), offered, threshold).groupBy("target_id")
+    likeliest = per_target.agg(F.min_by("donor_id", "difference").alias("donor_id"))
+    tried, misses = materialize_counted(_compared(likeliest, targets, donors), f"similarity < {threshold}D")
+    matched = tried.where(F.col("similarity") >= threshold)
+    if not (misses or crowded_buckets):
+        return matched
+
+    unmatched = materialize(targets.join(matched, "text", "left_anti"))
+    others = _candidates(_in_buckets(unmatched.join(tried, "text", "left_semi")), offered, threshold)
+    if crowded_buckets:
+        others = others.union(_candidates_in_crowds(unmatched, donors, crowded, threshold))
+    return matched.union(
+        _compared(others.select("target_id", "donor_id").distinct(), unmatched, donors)
+        .where(F.col("similarity") >= threshold)
+        .groupBy("text")
+        .agg(F.max(F.struct("similarity", "donor_text")).alias("best"))
+        .select("text", "best.donor_text", "best.similarity")
     )
 
 
 def _sketched(texts: DataFrame, threshold: float) -> DataFrame:
-    """Each text with an `id`, its trigram count `size`, its MinHash `buckets` and a 256-bit map of its trigrams."""
+    """Each text with an `id`, its trigram count `size`, its MinHash `buckets`, and a bitmap of its trigrams."""
     collision = min(threshold**_HASHES_PER_BUCKET, 1 - _MISS_CHANCE)
     buckets = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - collision))
     # Multiplying by an odd number permutes the 64-bit hashes.
@@ -85,14 +80,15 @@ def _sketched(texts: DataFrame, threshold: float) -> DataFrame:
         keys = np.zeros((len(sizes), buckets), np.uint64)
         for (bucket, _), multiplier in np.ndenumerate(multipliers):
             keys[:, bucket] += np.minimum.reduceat(hashes * multiplier, starts)
+        # Each trigram flips one of 256 bits, so the trigrams that two texts share cancel out between their bitmaps.
         bits = np.uint64(1) << (hashes & 63)
-        bitmap = [np.bitwise_or.reduceat(bits * (hashes >> 62 == word), starts).view(np.int64) for word in range(4)]
+        bitmap = [np.bitwise_xor.reduceat(bits * (hashes >> 62 == word), starts).view(np.int64) for word in range(4)]
         listed = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), buckets).cast(pa.list_(pa.int64()))
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), listed, *bitmap], names)
 
     sketches = sketch(F.transform(trigrams("text"), lambda trigram: F.xxhash64(trigram)))
-    # The id is a digest, not a row number, so that it is the same whichever task computes it.
-    return texts.withColumn("sketch", sketches).selectExpr("unhex(md5(text)) AS id", "text", "sketch.*")
+    # The id is a hash, so that it is the same whichever task computes it. Ids that collide only add candidates.
+    return texts.withColumn("sketch", sketches).selectExpr("xxhash64(text) AS id", "text", "sketch.*")
 
 
 def _in_buckets(sketched: DataFrame) -> DataFrame:
@@ -100,44 +96,50 @@ def _in_buckets(sketched: DataFrame) -> DataFrame:
 
 
 def _candidates(asked: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs of a target and a donor that share a bucket and that sizes and bitmaps do not rule out."""
-    summary = f"struct(id, size, {', '.join(_BITMAP)})"
-    # Each bit in which two bitmaps differ stands for at least one trigram that only one of the texts has.
-    differing = " + ".join(f"bit_count(target.{word} ^ donor.{word})" for word in _BITMAP)
-    allowed = f"(target.size + donor.size) * {(1 - threshold) / (1 + threshold)}D + 1e-6"
-    pairs = salted_join(
-        asked.selectExpr("bucket", f"{summary} AS target"),
-        offered.selectExpr("bucket", f"{summary} AS donor").hint("merge"),
-        ["bucket"],
-        spread_by=["target.id"],
-        row_cost=_PAIRING_COST,
-    )
-    possible = pairs.where(f"greatest({differing}, abs(target.size - donor.size)) <= {allowed}")
-    return materialize(possible.selectExpr("target.id AS target_id", "donor.id AS donor_id").distinct())
+    """The targets and donors that share a bucket and may be similar, with the least share of trigrams that differ."""
 
+    def named(entries: DataFrame, side: str) -> DataFrame:
+        return entries.selectExpr("bucket", *[f"{name} AS {side}_{name}" for name in ("id", "size", *_BITMAP)])
 
-def _best_matches(candidates: DataFrame, targets: DataFrame, donors: DataFrame, threshold: float) -> DataFrame:
-    """Per target text, the most similar of its candidates if that reaches the threshold."""
-    donor_texts = donors.selectExpr("id AS donor_id", "text AS donor_text")
-    best = F.max(F.struct(trigram_similarity("text", "donor_text").alias("similarity"), "donor_text"))
+    # Each bit in which two bitmaps differ stands for at least one trigram that only one of the texts has.
+    bits = " + ".join(f"bit_count(target_{word} ^ donor_{word})" for word in _BITMAP)
+    difference = f"greatest({bits}, abs(target_size - donor_size)) / (target_size + donor_size)"
+    # The planner does not see that a text has many entries, and might take them for few enough to broadcast.
+    targets, donors = named(asked, "target"), named(offered, "donor").hint("merge")
     return (
-        salted_join(candidates, donor_texts, ["donor_id"], spread_by=["target_id"])
-        .join(targets.selectExpr("id AS target_id", "text"), "target_id")
-        .groupBy("text")
-        .agg(best.alias("best"))
-        .select("text", "best.donor_text", "best.similarity")
-        .where(F.col("similarity") >= threshold)
+        salted_join(targets, donors, ["bucket"], spread_by=["target_id"], row_cost=_PAIRING_COST)
+        .selectExpr("target_id", "donor_id", f"{difference} AS difference")
+        .where(F.col("difference") <= (1 - threshold) / (1 + threshold) + 1e-9)
     )
 
 
-def trigram_similarity(text: str, other: str) -> Column:
-    """The trigrams that two texts both have, divided by those that either has."""
+def _compared(pairs: DataFrame, targets: DataFrame, donors: DataFrame) -> DataFrame:
+    """The `text`, `donor_text` and exact `similarity` of pairs of ids."""
+    donor_texts = donors.selectExpr("id AS donor_id", "text AS donor_text", "size AS donor_size")
+    target_texts = targets.select(F.col("id").alias("target_id"), "text", "size", trigrams("text").alias("trigrams"))
+    with_donors = salted_join(materialize(pairs), donor_texts, ["donor_id"], spread_by=["target_id"])
+    shared = F.expr("size(filter(trigrams, trigram -> contains(donor_text, trigram)))")
+    counted = with_computed(with_donors.join(target_texts, "target_id"), "shared", shared)
+    return counted.selectExpr("text", "donor_text", "shared / (size + donor_size - shared) AS similarity")
+
+
+def _candidates_in_crowds(targets: DataFrame, donors: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Like `_candidates` for all donors of the crowded buckets, but pairing only texts that share a rare trigram."""
+    askers = _members(targets, crowded.select("bucket"))
+    crowd = _members(donors, _in_buckets(askers).select("bucket").distinct())
+    common = materialize(_commonest_trigrams(crowd))
+    return _candidates(
+        _split_by_rare_trigrams(askers, common, threshold, is_target=True),
+        _split_by_rare_trigrams(crowd, common, threshold, is_target=False),
+        threshold,
+    )
 
-    def jaccard(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1]))
-        return F.try_divide(shared, F.size(sets[0]) + F.size(sets[1]) - shared)
 
-    return once(F.array(trigrams(text), trigrams(other)), jaccard)
+def _members(sketched: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The texts that are in some of the buckets, with only those as their `buckets`."""
+    entries = salted_join(_in_buckets(sketched), buckets, ["bucket"], spread_by=["id"])
+    remaining = entries.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
+    return materialize(sketched.drop("buckets").join(remaining, "id"))
 
 
 def _commonest_trigrams(texts: DataFrame) -> DataFrame:
@@ -146,18 +148,16 @@ def _commonest_trigrams(texts: DataFrame) -> DataFrame:
     return counted.orderBy(F.desc("count"), "trigram").limit(_RANKED_TRIGRAMS)
 
 
-def _split_by_rare_trigrams(
-    entries: DataFrame, texts: DataFrame, common: DataFrame, threshold: float, is_target: bool
-) -> DataFrame:
-    """Swap each bucket for sub-buckets by rare trigram, such that any two similar texts still share one.
+def _split_by_rare_trigrams(texts: DataFrame, common: DataFrame, threshold: float, is_target: bool) -> DataFrame:
+    """Like `_in_buckets`, with each bucket split by rare trigram such that any two similar texts still share one.
 
     With trigrams sorted from rare to common, the first that two similar texts share lies within a short prefix of
     the smaller text and a longer prefix of the larger. Either side may be the larger, so each enters both ways.
     """
     rarest_first = (
-        texts.select("id", F.explode(trigrams("text")).alias("trigram"))
+        texts.select("text", F.explode(trigrams("text")).alias("trigram"))
         .join(F.broadcast(common), "trigram", "left")
-        .groupBy("id")
+        .groupBy("text")
         .agg(F.expr("sort_array(collect_list(struct(coalesce(count, 0), trigram))).trigram AS ranked"))
     )
 
@@ -167,8 +167,9 @@ def _split_by_rare_trigrams(
     as_larger, as_smaller = prefix(threshold), prefix(2 * threshold / (1 + threshold))
     cases = f"array({as_larger}, {as_smaller})" if is_target else f"array({as_smaller}, {as_larger})"
     return (
-        entries.join(rarest_first.selectExpr("id", f"{cases} AS prefixes"), "id")
+        materialize(texts.join(rarest_first.selectExpr("text", f"{cases} AS prefixes"), "text"))
         .selectExpr("*", "posexplode(prefixes) AS (larger_side, prefix)")
         .withColumn("trigram", F.explode("prefix"))
+        .withColumn("bucket", F.explode("buckets"))
         .selectExpr("xxhash64(bucket, larger_side, trigram) AS bucket", "id", "size", *_BITMAP)
     )

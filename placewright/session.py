@@ -36,8 +36,8 @@ LIMITS = {
     "topRows": 10_000,  # Up to this many first rows are merged by one task.
     "edgesPerTask": 500_000,  # A graph is contracted until it has at most this many edges.
     "pointsPerCell": 32,  # In clustering, the points of a fuller cell do not list their neighbours.
-    "sitesPerCell": 256,  # In the search for the nearest site, a fuller cell is divided.
-    "textsPerBucket": 32,  # In the search for similar texts, a fuller bucket is divided.
+    "sitesPerCell": 64,  # In the search for the nearest site, a fuller cell is divided.
+    "textsPerBucket": 512,  # In the search for similar texts, a fuller bucket is divided.
 }
 
 

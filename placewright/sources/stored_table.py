@@ -148,7 +148,7 @@ class TableVersion:
                 return 0
             head = self
             while not head._commit(draft, changes=head.manifest.changes | {head.number + 1: count}):
-                head = head._skip_unrelated_commits(draft)
+                head = head._skip_unrelated_commits(rows)
         if len(head.manifest.changes) >= _MAX_CHANGE_SETS:
             self.table.version(head.number + 1)._fold_change_sets()
         return count
@@ -190,11 +190,10 @@ class TableVersion:
             raise ConcurrentUpdate(f"{self.table.folder.path} was rewritten by another job")
         return head
 
-    def _skip_unrelated_commits(self, draft: Draft) -> "TableVersion":
-        """The newest version, provided that nothing since this one has touched the draft's keys."""
+    def _skip_unrelated_commits(self, ours: DataFrame) -> "TableVersion":
+        """The newest version, provided that nothing since this one has touched the keys of our rows."""
         table, head = self.table, self._newest_on_same_copy()
         theirs = self._change_sets(list(range(self.number + 1, head.number + 1)))
-        ours = table.folder.spark.read.schema(table.schema).parquet(f"{draft.path}/part-*")
         if not ours.select(table.key).join(theirs, table.key, "left_semi").isEmpty():
             raise ConcurrentUpdate(f"another job changed the same rows of {table.folder.path}")
         return head

@@ -31,7 +31,7 @@ class RecordedGeocoder:
     answers: DataFrame
 
     def answers_for(self, addresses: DataFrame, count: int | None) -> DataFrame:
-        return self.answers if count is None else narrow_to(self.answers, addresses, "address", count)
+        return narrow_to(self.answers, addresses, "address", count)
 
 
 @dataclass(frozen=True)
@@ -63,8 +63,7 @@ class ProviderGeocoder:
 def look_up(rows: DataFrame, geocoder: Geocoder, row_id: str = KEY, count: int | None = None) -> DataFrame:
     """Add the `response` and `error_code` for each row's `location`; both are null if there is no answer.
 
-    Every row comes out once. Give the number of rows as `count` where it is known, so that a small batch
-    reads only the answers it needs.
+    Every row comes out once. Giving the number of rows as `count`, where it is known, saves counting them.
     """
     answers = geocoder.answers_for(rows.selectExpr("location AS address"), count)
     # Answers shrink tenfold and more on disk, so their file size must not tempt the planner to broadcast them.

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewright.session import input_bytes, shuffle_partitions, size_limit
+from placewright.session import is_small, shuffle_partitions, size_limit
 
 _SALT = "_salt"
 _SAMPLED_PER_HOT_KEY = 40
@@ -19,7 +19,7 @@ _MAX_HOT_KEYS = 1000
 def hot_keys(rows: DataFrame, on: Sequence[str], row_cost: int = 1) -> dict[int, int]:
     """From a sample: the hash of each key that would hold up a task, with the number of pieces to cut it into."""
     spark = rows.sparkSession
-    if input_bytes(rows) <= size_limit(spark, "smallBytes"):
+    if is_small(rows):
         return {}
     least_rows = size_limit(spark, "hotKeyRows") / row_cost
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
@@ -68,14 +68,18 @@ def salted_join(
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame, key: str, wanted_rows: int, stored: bool = True) -> DataFrame:
+def narrow_to(
+    table: DataFrame, wanted: DataFrame, key: str, wanted_rows: int | None = None, stored: bool = True
+) -> DataFrame:
     """Thin out a large table ahead of its join with `wanted`, so that a small batch does not shuffle all of it.
 
     If the key is a `stored` column, a handful of values become a filter that Parquet checks against statistics
     and bloom filters. More are broadcast as 8-byte hashes, and beyond that the table stays whole. Rows that
-    match nothing may remain.
+    match nothing may remain. The wanted rows are counted unless their number is given.
     """
-    spark = table.sparkSession
+    if is_small(table):
+        return table
+    spark, wanted_rows = table.sparkSession, wanted.count() if wanted_rows is None else wanted_rows
     if stored and wanted_rows <= size_limit(spark, "pushdownKeys"):
         keys = {row[0] for row in wanted.select(key).collect()}
         return table.where(F.col(key).isin(keys - {None}))

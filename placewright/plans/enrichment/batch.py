@@ -1,6 +1,6 @@
 """Enrichment in a single run, without messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placewright.functions.status import holds, pending
@@ -15,28 +15,35 @@ from placewright.settings import REPEATABLE, Settings
 from placewright.sources.provider import ClientFactory
 from placewright.sources.workspace import Workspace
 
+_OUTCOMES = {
+    "no_result": "result_count = 0",
+    "one_result": "result_count = 1",
+    "several_results": "result_count > 1",
+    "failed_calls": "failed",
+}
+
 
 def enrich_batch(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
-    """Look up every pending address and write the table back with the answers, all or nothing.
+    """Look up every pending address and write the answers back to the table, all or nothing.
 
-    Rows that are not pending go from scan to write without a shuffle, and pending rows are shuffled without
-    their old answers. Returns status and answer of every row as stored.
+    A few pending rows are committed as changes. With many the table is written anew, and the other rows go from scan
+    to write without a shuffle. Returns status and answer of every row as stored.
     """
     workspace = Workspace(spark, data_dir, settings)
     version = workspace.location_table.open()
     due = pending(settings.stale_before(), settings.strict)
-    enriched = enrich(version.rows.where(due), workspace.geocoder(), settings.now())
-    outcomes = {
-        "no_result": "failed IS NOT NULL AND result_count = 0",
-        "one_result": "NOT failed AND result_count = 1",
-        "several_results": "NOT failed AND result_count > 1",
-        "failed_calls": "failed",
-    }
-    counted = version.replace(
-        enriched.unionByName(version.rows.where(~holds(due)), allowMissingColumns=True),
-        {name: F.expr(f"count_if({condition})") for name, condition in outcomes.items()},
-    )
-    report("enrich_batch", **counted)
+    count, outcomes = version.rows.where(due).count(), dict.fromkeys(_OUTCOMES, 0)
+    if count:
+        counters = Observation()
+        enriched = enrich(version.rows.where(due), workspace.geocoder(), settings.now(), count).observe(
+            counters, *[F.expr(f"count_if({condition}) AS {name}") for name, condition in _OUTCOMES.items()]
+        )
+        if version.has_room_for(count):
+            version.upsert(enriched)
+        else:
+            version.replace(enriched.unionByName(version.rows.where(~holds(due)), allowMissingColumns=True))
+        outcomes = counters.get
+    report("enrich_batch", enriched=count, **outcomes)
     return workspace.location_table.read().selectExpr(
         KEY,
         "enrichment_status",

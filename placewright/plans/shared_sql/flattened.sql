@@ -4,14 +4,12 @@ WITH listed AS (
     FROM asked
 ),
 type_words AS (
-    SELECT listed.id, list_sort(list(DISTINCT node.atom ->> '$')) AS words
-    FROM listed, json_tree(answer -> '$[0]') AS node
-    WHERE node.type = 'VARCHAR'
-      AND regexp_matches(node.fullkey, '\.types\[\d+\]$')
-      AND NOT regexp_full_match(node.atom ->> '$', '(administrative_area|sublocality|sublocality_area)_level_[1-5]')
-      AND (node.atom ->> '$') NOT IN ('continent', 'country', 'colloquial_area', 'locality', 'sublocality',
+    SELECT id, list_sort(list(DISTINCT word)) AS words
+    FROM (SELECT id, unnest((answer -> '$[0]') ->> '$..types[*]') AS word FROM listed)
+    WHERE NOT regexp_full_match(word, '(administrative_area|sublocality|sublocality_area)_level_[1-5]')
+      AND word NOT IN ('continent', 'country', 'colloquial_area', 'locality', 'sublocality',
           'neighborhood', 'political', 'postal_code', 'postal_town', 'ward', 'route', 'premise')
-    GROUP BY listed.id
+    GROUP BY id
 ),
 parts AS (
     SELECT

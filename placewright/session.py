@@ -29,7 +29,7 @@ RECOMMENDED = {
 
 # Sizes at which operators change their method, never their result. Set spark.placewright.NAME to override one.
 LIMITS = {
-    "smallBytes": 4 << 20,  # Rows from input up to this size are not searched for hot keys.
+    "smallBytes": 4 << 20,  # Input up to this size is joined as it is, without sampling or narrowing.
     "hotKeyRows": 20_000,  # A join key with up to this many rows is never split.
     "pushdownKeys": 1_000,  # Up to this many keys become a filter on the scan.
     "broadcastKeys": 1_000_000,  # Up to this many keys are broadcast.
@@ -66,8 +66,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files, caches and checkpoints that the rows are computed from."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files, caches and checkpoints that the rows are computed from are within the limit smallBytes."""
     inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
 
     def size(source: Any) -> int:
@@ -76,7 +76,8 @@ def input_bytes(rows: DataFrame) -> int:
             return Folder(rows.sparkSession, source.rdd().getCheckpointFile().get()).size()[1]
         return int(source.computeStats().sizeInBytes())
 
-    return sum(size(inputs.apply(position)) for position in range(inputs.size()))
+    total = sum(size(inputs.apply(position)) for position in range(inputs.size()))
+    return total <= size_limit(rows.sparkSession, "smallBytes")
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -121,6 +121,10 @@ def write_records(records: DataFrame, folder: Folder) -> Folder:
     lines = records.select(F.concat(F.when(opens_file, HEADER + "\n").otherwise(""), "csv_record"))
     with folder.draft() as draft:
         lines.write.option("maxRecordsPerFile", 0).text(draft.path, lineSep="\n")
+        # The first task writes a file even if it has no rows.
+        for name in draft.names("part-00000-*"):
+            if not (draft / name).size()[1]:
+                draft.write_text(name, HEADER + "\n")
         while not draft.publish(name := f"{_EDITION_PREFIX}{folder.last_number(_EDITION_PREFIX) + 1:06d}"):
             continue
     return folder / name

@@ -53,6 +53,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._files.globStatus((self / pattern)._hadoop_path)]
+
     def last_number(self, prefix: str) -> int:
         """The highest number among the entries named `prefix` and a zero-padded number; 0 if there is none."""
         entries = self._files.globStatus((self / f"{prefix}*")._hadoop_path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placewright.operators.skew import broadcast_if_few
+from placewright.session import size_limit
 from placewright.sources.folders import Counters, Draft, Folder, no_rows
 
 _MANIFEST = "_manifest.json"
@@ -107,6 +108,10 @@ class TableVersion:
         written = self._newest_rows(list(manifest.changes)) if manifest.changes and not manifest.copy else self.rows
         return written.join(table.version(0).rows.select(table.key), table.key, "left_anti")
 
+    def has_room_for(self, count: int) -> bool:
+        """Whether the table can still be read without shuffling its full copy after `count` more rows change."""
+        return sum(self.manifest.changes.values()) + count <= size_limit(self.table.folder.spark, "broadcastKeys")
+
     def replace(
         self, rows: DataFrame, counters: Counters | None = None, partition_by: str | None = None
     ) -> dict[str, Any]:

@@ -58,7 +58,9 @@ def test_a_job_stores_what_it_returns_and_a_second_run_changes_nothing(spark, se
     assert stored(LOCATION_COLUMNS) == after
 
 
-def test_a_batch_run_keeps_the_loaders_columns_and_reports_outcomes(spark, settings, stored, reports, tmp_path):
+@pytest.mark.parametrize("room", [0, 100], ids=["rewritten", "changed"])
+def test_a_batch_run_keeps_other_columns_and_reports(spark, settings, stored, reports, configure, tmp_path, room):
+    configure({"spark.placewright.broadcastKeys": room})
     rows = [answered("one", days_ago=8, long_premise="Kept"), location("several"), location("none"), answered("fresh")]
     answers = [recorded_answer("one"), {"address": address_of("several"), "response": "[{}, {}]"}]
     data = add_rows(tmp_path, ref_location=rows, geocoder_answers=answers)
@@ -70,7 +72,7 @@ def test_a_batch_run_keeps_the_loaders_columns_and_reports_outcomes(spark, setti
         None,
         '{"types":"ROOFTOP"}',
     )
-    counters = {"rows": 4, "no_result": 1, "one_result": 1, "several_results": 1, "failed_calls": 1}
+    counters = {"enriched": 3, "no_result": 1, "one_result": 1, "several_results": 1, "failed_calls": 1}
     assert reports("enrich_batch") == [counters]
 
 

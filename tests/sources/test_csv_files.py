@@ -39,6 +39,11 @@ def test_an_export_loads_back_exactly(spark, configure, settings, tmp_path):
     assert by_key(loaded, LOCATION_COLUMNS) == by_key(spark.createDataFrame(rows, LOCATION), LOCATION_COLUMNS)
 
 
+def test_an_export_without_rows_still_has_its_header(spark, settings, tmp_path):
+    plans.export_location_csv(spark, add_rows(tmp_path, ref_location=[]), settings)
+    assert [path.read_text() for path in Path(settings.work_dir).rglob("part-*")] == [HEADER + "\n"]
+
+
 def test_a_load_replaces_the_table_and_quarantines_with_file_line_and_reason(spark, settings, tmp_path):
     data = add_rows(tmp_path / "data", ref_location=[location("earlier")])
     rest = "," * 42

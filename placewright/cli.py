@@ -1,4 +1,4 @@
-"""The command line: `placewright COMMAND DATA_DIR [options]`, with one command per job and per stage."""
+"""The command line: `placewright COMMAND [DATA_DIR] [options]`, with one command per job and per stage."""
 
 import argparse
 import inspect
@@ -23,7 +23,7 @@ STAGES = {
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for each stage and job, described by the job's docstring."""
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("data_dir", help="folder with the input tables, each as NAME.parquet")
+    common.add_argument("data_dir", nargs="?", default=".", help="folder with the input tables, each as NAME.parquet")
     common.add_argument("--master", help="Spark master, unless spark-submit sets one")
     common.add_argument("--output", help="new folder to write the result to, as Parquet")
     common.add_argument("--show", type=int, default=20, help="result rows to print if there is no --output")

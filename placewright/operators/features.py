@@ -1,5 +1,7 @@
 """Sparse text features for Spark ML, the split between training and test rows, and training."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from placewright.schemas import KEY
 
 FEATURES = 1 << 16
+_LEAST_TASK_ROWS = 20_000
 
 
 def held_out() -> Column:
@@ -32,11 +35,12 @@ def with_features(rows: DataFrame, terms: Column, size: int = FEATURES) -> DataF
     return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
 
 
-def fit_and_save(learner: LogisticRegression, training: DataFrame, path: str) -> LogisticRegressionModel:
-    """Train a model, save it, and return the saved one.
+def fit_and_save(learner: LogisticRegression, training: DataFrame, count: int, path: str) -> LogisticRegressionModel:
+    """Train a model on the `count` training rows, save it, and return the saved one.
 
-    A freshly trained model holds on to its session through its training summary, and a session that has observed
-    metrics cannot be sent to executors.
+    Every task sends a whole gradient in every iteration, so there is at most one task per core. The model is read
+    back because a fresh one holds on to its session, which cannot be sent to executors once it has observed metrics.
     """
-    learner.fit(training).save(path)
+    tasks = min(math.ceil(count / _LEAST_TASK_ROWS), training.sparkSession.sparkContext.defaultParallelism)
+    learner.fit(training.coalesce(tasks)).save(path)
     return LogisticRegressionModel.load(path)

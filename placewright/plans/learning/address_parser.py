@@ -52,7 +52,7 @@ def learn_address_parser(spark: SparkSession, data_dir: str, settings: Settings
     to_parse = tokens.where("NOT is_training")
     if training_tokens:
         learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=20)
-        model = fit_and_save(learner, tokens.where(_TRAINING), workspace.model_path("address_parser"))
+        model = fit_and_save(learner, tokens.where(_TRAINING), training_tokens, workspace.model_path("address_parser"))
         parsed = materialize(_assemble(model.transform(to_parse)))
     else:
         parsed = _assemble(to_parse.withColumn("prediction", F.lit(0.0)))

@@ -25,8 +25,9 @@ def predict_country(spark: SparkSession, data_dir: str, settings: Settings = REP
     Naive Bayes learns from words, word endings and the patterns of postal codes. Held-out rows are predicted too,
     and the accuracy on them is reported.
     """
-    training, open_rows = _examples(Workspace(spark, data_dir, settings), F.col("short_country"), _country_terms())
-    if training is None:
+    workspace = Workspace(spark, data_dir, settings)
+    training, count, open_rows = _examples(workspace, F.col("short_country"), _country_terms())
+    if not count:
         return open_rows.selectExpr(KEY, "is_test", "truth AS predicted_country").limit(0)
     countries = StringIndexer(inputCol="truth", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     model = NaiveBayes(smoothing=0.05, probabilityCol="", rawPredictionCol="").fit(countries.transform(training))
@@ -44,11 +45,11 @@ def predict_empty_answer(spark: SparkSession, data_dir: str, settings: Settings
     area under the ROC curve on them is reported.
     """
     workspace = Workspace(spark, data_dir, settings)
-    training, open_rows = _examples(workspace, (F.col("result_count") == 0).cast("double"), _risk_terms())
-    if training is None:
+    training, count, open_rows = _examples(workspace, (F.col("result_count") == 0).cast("double"), _risk_terms())
+    if not count:
         return open_rows.selectExpr(KEY, "is_test", "truth AS empty_risk").limit(0)
     learner = LogisticRegression(labelCol="truth", family="binomial", regParam=0.005, standardization=False, maxIter=20)
-    model = fit_and_save(learner, training, workspace.model_path("empty_answer"))
+    model = fit_and_save(learner, training, count, workspace.model_path("empty_answer"))
     risk = vector_to_array(F.col("probability"))[1].alias("empty_risk")
     scored, tested = materialize_counted(model.transform(open_rows).select(KEY, "is_test", risk, "truth"), "is_test")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="empty_risk", labelCol="truth")
@@ -57,8 +58,8 @@ def predict_empty_answer(spark: SparkSession, data_dir: str, settings: Settings
     return scored.drop("truth")
 
 
-def _examples(workspace: Workspace, truth: Column, terms: Column) -> tuple[DataFrame | None, DataFrame]:
-    """The training rows, or None without any, and the other rows that have an address.
+def _examples(workspace: Workspace, truth: Column, terms: Column) -> tuple[DataFrame, int, DataFrame]:
+    """The training rows, their number, and the other rows that have an address.
 
     Both have key, `truth`, `is_test` and `features`. `terms` can use the address's normalized `text`.
     """
@@ -67,7 +68,7 @@ def _examples(workspace: Workspace, truth: Column, terms: Column) -> tuple[DataF
         KEY, truth.alias("truth"), (truth.isNotNull() & held_out()).alias("is_test"), "features"
     )
     examples, training_rows = materialize_counted(rows, _TRAINING)
-    return examples.where(_TRAINING) if training_rows else None, examples.where(f"NOT ({_TRAINING})")
+    return examples.where(_TRAINING), training_rows, examples.where(f"NOT ({_TRAINING})")
 
 
 def _word_terms() -> Column:

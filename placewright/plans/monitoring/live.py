@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placewright.schemas import KEY
+from placewright.session import at_most_partitions
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 from placewright.streaming.monitors import (
@@ -16,11 +17,15 @@ from placewright.streaming.monitors import (
 )
 from placewright.streaming.timeouts import run_timeout_monitor
 
+# Each shuffle partition is a state store and an output file per batch. One row per hour or window needs few.
+_TIMELINE_PARTITIONS = 4
+
 
 def hourly_counters_stream(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Keep hourly counts of requests queued, results returned and messages rejected, and show the backlog."""
     workspace = Workspace(spark, data_dir, settings)
-    hours = keep_in_table(workspace, "hourly_counters", hourly_counts(event_stream(workspace)), "hour_start")
+    with at_most_partitions(spark, _TIMELINE_PARTITIONS):
+        hours = keep_in_table(workspace, "hourly_counters", hourly_counts(event_stream(workspace)), "hour_start")
     return with_backlog(hours)
 
 
@@ -28,7 +33,8 @@ def outage_alerts_stream(spark: SparkSession, data_dir: str, settings: Settings
     """Spot geocoder outages in sliding windows; they show only as a surge of empty answers."""
     workspace = Workspace(spark, data_dir, settings)
     windows = outage_windows(workspace.stream("result_messages"))
-    return keep_in_table(workspace, "outage_windows", windows, "window_start")
+    with at_most_partitions(spark, _TIMELINE_PARTITIONS):
+        return keep_in_table(workspace, "outage_windows", windows, "window_start")
 
 
 def request_timeouts_stream(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:

@@ -3,6 +3,8 @@
 import inspect
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle
@@ -66,6 +68,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def at_most_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Lower the number of shuffle partitions for what is started inside the block."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", min(usual, count))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files, caches and checkpoints that the rows are computed from are within the limit smallBytes."""
     inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()

@@ -10,7 +10,7 @@ from placewright.operators.updates import distinct_addresses, enrich, new_locati
 from placewright.schemas import KEY
 from placewright.session import materialize_counted
 from placewright.sources.workspace import Workspace
-from placewright.streaming.runner import cached, run_stage
+from placewright.streaming.runner import run_stage
 
 
 def run_intake(workspace: Workspace, geocoder: Geocoder) -> Counter:
@@ -21,14 +21,13 @@ def run_intake(workspace: Workspace, geocoder: Geocoder) -> Counter:
 
     def handle(batch: DataFrame, batch_name: str) -> dict[str, int]:
         now = workspace.settings.now()
-        with cached(distinct_addresses(batch)) as addresses:
-            count = addresses.count()
+        addresses, count = materialize_counted(distinct_addresses(batch))
 
-            def new_rows(locations: DataFrame) -> DataFrame:
-                known = narrow_to(locations, addresses, KEY, count)
-                unknown, unknown_count = materialize_counted(new_locations(addresses, known, now))
-                return enrich(unknown, geocoder, now, unknown_count)
+        def new_rows(locations: DataFrame) -> DataFrame:
+            known = narrow_to(locations, addresses, KEY, count)
+            unknown, unknown_count = materialize_counted(new_locations(addresses, known, now))
+            return enrich(unknown, geocoder, now, unknown_count)
 
-            return {"addresses": count, "inserted": workspace.location_table.update(new_rows) if count else 0}
+        return {"addresses": count, "inserted": workspace.location_table.update(new_rows) if count else 0}
 
     return run_stage(workspace, "intake", workspace.stream("scraped_addresses").select("address"), handle)

@@ -9,7 +9,7 @@ from placewright.operators.skew import narrow_to
 from placewright.schemas import ID, KEY, MESSAGE, TEXT, TIME, struct_of
 from placewright.session import materialize
 from placewright.sources.workspace import Workspace
-from placewright.streaming.runner import cached, run_stage
+from placewright.streaming.runner import run_stage
 
 _FORWARDED = struct_of(location_hash=TEXT, hour_start=TIME, message_id=ID, location=TEXT)
 
@@ -30,13 +30,12 @@ def run_resend_filter(workspace: Workspace) -> DataFrame:
     topic, record = workspace.sink("forwarded_requests"), workspace.log("forwarded_requests")
 
     def handle(batch: DataFrame, batch_name: str) -> dict[str, int]:
-        with cached(first_per_hour(requests_in(batch))) as firsts:
-            count, earliest, latest = firsts.selectExpr("count(*)", "min(hour_start)", "max(hour_start)").first()
-            if not count:
-                return {"forwarded": 0}
-            same_hours = record.read(_FORWARDED).where(F.col("hour_start").between(at(earliest), at(latest)))
-            already = narrow_to(same_hours, firsts, KEY, count)
-            fresh = materialize(firsts.join(already, [KEY, "hour_start"], "left_anti"))
+        firsts = materialize(first_per_hour(requests_in(batch)))
+        count, earliest, latest = firsts.selectExpr("count(*)", "min(hour_start)", "max(hour_start)").first()
+        if not count:
+            return {"forwarded": 0}
+        same_hours = record.read(_FORWARDED).where(F.col("hour_start").between(at(earliest), at(latest)))
+        fresh = materialize(firsts.join(narrow_to(same_hours, firsts, KEY, count), [KEY, "hour_start"], "left_anti"))
         forwarded = topic.forward(fresh, batch_name)
         record.append(fresh.select(*_FORWARDED.names), batch_name)
         return {"forwarded": forwarded}

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewright.operators.skew import salted_join
-from placewright.session import materialize, materialize_counted, scratch_table, size_limit
+from placewright.scratch import materialize, materialize_counted, scratch_table
+from placewright.session import size_limit
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

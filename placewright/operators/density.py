@@ -16,7 +16,8 @@ from placewright.functions.geo import EARTH_RADIUS_M, distance_m
 from placewright.operators.components import connected_components
 from placewright.operators.proximity import AXES, SLACK_M, bounding_box, nearest_within, pairs_within
 from placewright.operators.skew import salted_join
-from placewright.session import materialize, materialize_counted, size_limit
+from placewright.scratch import materialize, materialize_counted
+from placewright.session import size_limit
 
 _POSITION = ["latitude", "longitude", *AXES]
 

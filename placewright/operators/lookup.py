@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from placewright.operators.skew import narrow_to, salted_join
 from placewright.schemas import GEOCODER_ANSWER, KEY
-from placewright.session import materialize_counted, ship_with_tasks
+from placewright.scratch import materialize_counted
+from placewright.session import ship_with_tasks
 from placewright.sources.folders import BatchLog
 from placewright.sources.provider import ClientFactory, ProviderCalls
 

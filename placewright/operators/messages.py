@@ -2,13 +2,16 @@
 
 Decoding never fails and drops nothing: each message gets a `verdict`, which is 'ok' or the reason why it cannot
 be used. All functions here work on batches and on streams.
+
+Variants stay inside expressions where possible. The planner takes a variant column for 2 kB per row, and when it is
+dropped shrinks its size estimate to match, which could get a large table broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewright.functions.json_text import is_json, json_kind, json_object, json_string, json_value
-from placewright.functions.reuse import with_computed
+from placewright.functions.reuse import once, with_computed
 from placewright.schemas import ANSWER_COLUMNS, COORDINATE, JSON_COLUMNS, KEY, RESULT_FIELDS
 
 USABLE = "verdict = 'ok'"
@@ -29,33 +32,39 @@ def result_payload() -> Column:
 
 def decode_request_payloads(messages: DataFrame) -> DataFrame:
     """Add `verdict`, and the `location_hash` and `location` of the usable requests."""
-    elements = F.col("_elements")
-    key, address = F.get(elements, 0), F.get(elements, 1)
-    verdict = (
-        F.when(elements.isNull(), F.when(is_json("payload"), "not_array").otherwise("not_json"))
-        .when(F.size(elements) < 2, "too_short")
-        .when(json_kind(key) != "STRING", "bad_key")
-        .when(~json_kind(address).isin("STRING", "VOID"), "bad_address")
-        .otherwise("ok")
+
+    def decoded(elements: Column) -> Column:
+        key, address = F.get(elements, 0), F.get(elements, 1)
+        verdict = (
+            F.when(elements.isNull(), F.when(is_json("payload"), "not_array").otherwise("not_json"))
+            .when(F.size(elements) < 2, "too_short")
+            .when(json_kind(key) != "STRING", "bad_key")
+            .when(~json_kind(address).isin("STRING", "VOID"), "bad_address")
+            .otherwise("ok")
+        )
+        return F.struct(verdict.alias("verdict"), F.array(key, address).cast("array<string>").alias("texts"))
+
+    return with_computed(messages, "_request", once(json_value("payload", "array<variant>"), decoded)).selectExpr(
+        *messages.columns,
+        "_request.verdict",
+        f"if(_request.{USABLE}, _request.texts[0], NULL) AS {KEY}",
+        f"if(_request.{USABLE}, _request.texts[1], NULL) AS location",
     )
-    parsed = with_computed(messages, "_elements", json_value("payload", "array<variant>"))
-    judged = with_computed(parsed, "verdict", verdict)
-    usable = F.expr(USABLE)
-    return judged.withColumns(
-        {KEY: F.when(usable, key.cast("string")), "location": F.when(usable, address.cast("string"))}
-    ).drop("_elements")
 
 
 def decode_result_payloads(messages: DataFrame, **fields: str) -> DataFrame:
     """Add `verdict` and the `location_hash` of the usable results.
 
-    If `fields` are given, each as `string` or `variant`, the struct `message` holds them as well.
+    If `fields` are given, each as `string` or `variant`, the struct `message` holds them.
     """
-    parsed = with_computed(messages, "message", json_object("payload", fields | {KEY: "variant"}))
-    judged = with_computed(parsed, KEY, json_string(F.col("message")[KEY])).withColumn(
-        "verdict", F.expr(f"CASE WHEN message IS NULL THEN 'not_object' WHEN {KEY} IS NULL THEN 'no_key' ELSE 'ok' END")
-    )
-    return judged if fields else judged.drop("message")
+
+    def decoded(body: Column) -> Column:
+        wanted = [(body if KEY in fields else body.dropFields(KEY)).alias("message")] if fields else []
+        return F.when(body.isNotNull(), F.struct(json_string(body[KEY]).alias(KEY), *wanted))
+
+    parsed = with_computed(messages, "_result", once(json_object("payload", fields | {KEY: "variant"}), decoded))
+    verdict = f"CASE WHEN _result IS NULL THEN 'not_object' WHEN _result.{KEY} IS NULL THEN 'no_key' ELSE 'ok' END"
+    return parsed.selectExpr(*messages.columns, "_result.*", f"{verdict} AS verdict")
 
 
 def requests_in(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewright.session import materialize, shuffle_partitions, size_limit
+from placewright.scratch import materialize
+from placewright.session import shuffle_partitions, size_limit
 
 Order = Sequence[Column | str]
 

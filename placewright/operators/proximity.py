@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from placewright.functions.geo import cartesian, distance_m, on_globe
 from placewright.operators.skew import narrow_to, salted_join
 from placewright.schemas import KEY
-from placewright.session import materialize_counted, size_limit
+from placewright.scratch import materialize_counted
+from placewright.session import size_limit
 
 AXES = ("x", "y", "z")
 # Added to every bound, so that floating-point error cannot prune a true match.

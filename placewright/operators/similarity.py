@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from placewright.functions.reuse import with_computed
 from placewright.functions.text import trigrams
 from placewright.operators.skew import salted_join
-from placewright.session import materialize, materialize_counted, size_limit
+from placewright.scratch import materialize, materialize_counted
+from placewright.session import size_limit
 
 _HASHES_PER_BUCKET = 7
 # The chance that two texts right at the threshold share no bucket.

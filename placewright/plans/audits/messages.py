@@ -8,10 +8,10 @@ from placewright.functions.json_text import json_kind, json_string
 from placewright.functions.rules import broken_rules
 from placewright.functions.status import holds
 from placewright.operators.messages import decode_request_payloads, decode_result_payloads, rejects_in
-from placewright.operators.skew import narrow_to, salted_join
+from placewright.operators.skew import broadcast_if_few, narrow_to, salted_join
 from placewright.progress import report
-from placewright.schemas import ANSWER_COLUMNS, KEY, RESULT_FIELDS
-from placewright.session import materialize, materialize_counted
+from placewright.schemas import KEY, RESULT_FIELDS
+from placewright.scratch import materialize, materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 
@@ -30,7 +30,7 @@ def validate_result_messages(spark: SparkSession, data_dir: str, settings: Setti
     Faulty messages go to quarantine. Payloads are not shuffled: only those of faulty messages are read again.
     """
     workspace = Workspace(spark, data_dir, settings)
-    fields = dict.fromkeys(ANSWER_COLUMNS, "variant")
+    fields = dict.fromkeys(RESULT_FIELDS, "variant")
     decoded = decode_result_payloads(workspace.read_spread("result_messages"), **fields)
     checked = materialize(decoded.select("message_id", KEY, _format_problems().alias("problems")))
     keys = workspace.locations().selectExpr(KEY, "true AS known")
@@ -42,7 +42,7 @@ def validate_result_messages(spark: SparkSession, data_dir: str, settings: Setti
     )
     rejects = (
         narrow_to(workspace.read("result_messages"), faulty, "message_id", count)
-        .join(faulty, "message_id")
+        .join(broadcast_if_few(faulty, count), "message_id")
         .selectExpr("message_id", "sent_at", "payload", "array_join(problems, ',') AS reason")
     )
     report("validate_result_messages", faulty=workspace.quarantine("result_messages").append(rejects))

@@ -10,7 +10,7 @@ from placewright.operators.skew import narrow_to, salted_join
 from placewright.operators.updates import enrich
 from placewright.progress import report
 from placewright.schemas import COMPLETE, KEY, WRITTEN_PARTS, part_columns
-from placewright.session import materialize, materialize_counted
+from placewright.scratch import materialize, materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.provider import ClientFactory
 from placewright.sources.workspace import Workspace

@@ -10,7 +10,7 @@ from placewright.operators.updates import take_result
 from placewright.plans.enrichment.service import sent_results
 from placewright.progress import report
 from placewright.schemas import ANSWER_COLUMNS, COMPLETE, IN_PROCESS, KEY
-from placewright.session import materialize_counted, scratch_table
+from placewright.scratch import materialize_counted, scratch_table
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 from placewright.streaming.resume import run_resumed_worker
@@ -69,7 +69,7 @@ def recover_after_stop(spark: SparkSession, data_dir: str, settings: Settings =
     concerned = narrow_to(version.rows, decisions, KEY, count)
     decided = concerned.drop("enrichment_status").join(decisions.select(KEY, "action", "enrichment_status"), KEY)
     answered = decided.where("action = 'applied'").drop(*ANSWER_COLUMNS).join(results, KEY)
-    applied = take_result(answered, workspace.source_name("result_messages"), now)
+    applied = take_result(answered, workspace.source("result_messages").name, now)
     settled = applied.unionByName(decided.where("action <> 'applied'"), allowMissingColumns=True)
     report("recover_after_stop", requeued=requeued, updated=version.upsert(settled))
     return decisions.drop("location")

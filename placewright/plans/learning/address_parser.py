@@ -9,7 +9,7 @@ from placewright.functions.text import normalized, shape
 from placewright.operators.features import fit_and_save, held_out, numbered_terms, with_features
 from placewright.progress import report
 from placewright.schemas import KEY
-from placewright.session import materialize, materialize_counted
+from placewright.scratch import materialize, materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 

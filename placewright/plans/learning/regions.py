@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placewright.functions.geo import EARTH_RADIUS_M, degrees_of
 from placewright.operators.proximity import AXES, distinct_points
-from placewright.session import materialize_counted
+from placewright.scratch import materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 

@@ -12,7 +12,7 @@ from placewright.functions.text import normalized, shape, trigrams
 from placewright.operators.features import fit_and_save, held_out, numbered_terms, tagged, with_features
 from placewright.progress import report
 from placewright.schemas import KEY
-from placewright.session import materialize, materialize_counted
+from placewright.scratch import materialize, materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 
@@ -50,7 +50,8 @@ def predict_empty_answer(spark: SparkSession, data_dir: str, settings: Settings
         return open_rows.selectExpr(KEY, "is_test", "truth AS empty_risk").limit(0)
     learner = LogisticRegression(labelCol="truth", family="binomial", regParam=0.005, standardization=False, maxIter=20)
     model = fit_and_save(learner, training, count, workspace.model_path("empty_answer"))
-    risk = vector_to_array(F.col("probability"))[1].alias("empty_risk")
+    # Further digits would depend on the order in which tasks' gradients were added up.
+    risk = F.round(vector_to_array(F.col("probability"))[1], 6).alias("empty_risk")
     scored, tested = materialize_counted(model.transform(open_rows).select(KEY, "is_test", risk, "truth"), "is_test")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="empty_risk", labelCol="truth")
     area = evaluator.evaluate(scored.where("is_test")) if tested else None

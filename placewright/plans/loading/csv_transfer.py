@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placewright.operators.skew import broadcast_if_few, salted_join
 from placewright.progress import report
 from placewright.schemas import KEY, LOCATION_COLUMNS
-from placewright.session import materialize_counted, scratch_table
+from placewright.scratch import materialize_counted, scratch_table
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.catalog import register_full_copy
 from placewright.sources.csv_files import field, parse_records, read_records, record_text, with_fields, write_records
@@ -25,7 +25,7 @@ def load_location_csv(spark: SparkSession, data_dir: str, settings: Settings = R
     table = workspace.location_table
     loaded, rejected = split_records(_records(workspace))
     quarantined = workspace.quarantine("location_csv").append(rejected)
-    report("load_location_csv", loaded=table.open().replace(loaded)["rows"], rejected=quarantined)
+    report("load_location_csv", loaded=table.open().replace(loaded), rejected=quarantined)
     if settings.catalog_table:
         register_full_copy(table, settings.catalog_table)
     return table.read().selectExpr(*LOCATION_COLUMNS)

@@ -10,7 +10,7 @@ from placewright.operators.skew import narrow_to
 from placewright.operators.updates import distinct_addresses, new_locations
 from placewright.progress import report
 from placewright.schemas import KEY
-from placewright.session import materialize, materialize_counted
+from placewright.scratch import materialize, materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 

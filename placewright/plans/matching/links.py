@@ -9,7 +9,7 @@ from placewright.operators.scraped import located_records
 from placewright.operators.similarity import similar_texts
 from placewright.operators.skew import salted_join
 from placewright.schemas import KEY
-from placewright.session import materialize
+from placewright.scratch import materialize
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 

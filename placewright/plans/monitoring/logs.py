@@ -7,7 +7,7 @@ from placewright.functions.times import at, seconds_between, time_slot
 from placewright.operators.messages import message_events, requests_in, results_in
 from placewright.operators.ordered import scan_in_order
 from placewright.schemas import KEY
-from placewright.session import materialize
+from placewright.scratch import materialize
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 

@@ -8,7 +8,7 @@ from placewright.operators.density import density_clusters
 from placewright.operators.proximity import distinct_points, nearest_within, pairs_within, with_position
 from placewright.operators.skew import salted_join
 from placewright.schemas import KEY
-from placewright.session import materialize
+from placewright.scratch import materialize
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 

@@ -8,7 +8,7 @@ from placewright.functions.text import address_key
 from placewright.functions.times import newest_first
 from placewright.progress import report
 from placewright.schemas import KEY
-from placewright.session import materialize
+from placewright.scratch import materialize
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 
@@ -37,6 +37,6 @@ def migrate_location_keys(spark: SparkSession, data_dir: str, settings: Settings
         .join(survivors, KEY)
         .withColumns({KEY: F.col("new_hash"), "enrichment_status": F.when(~orphaned, F.col("enrichment_status"))})
     )
-    report("migrate_location_keys", **version.replace(migrated))
+    report("migrate_location_keys", rows=version.replace(migrated))
     mapping = rekeyed.select(KEY, "new_hash").join(survivors.selectExpr(KEY, "true AS kept"), KEY, "left")
     return mapping.selectExpr(KEY, "new_hash", "kept IS NOT NULL AS survives")

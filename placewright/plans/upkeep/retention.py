@@ -31,7 +31,7 @@ def expire_cached_answers(spark: SparkSession, data_dir: str, settings: Settings
     content = set(LOCATION_COLUMNS).difference(_KEPT_ON_EXPIRY)
     purged = [f"if(expired, NULL, {name}) AS {name}" if name in content else name for name in table.schema.names]
     marked = workspace.spread(version.rows, "ref_location").withColumn("expired", expired)
-    report("expire_cached_answers", **version.replace(marked.selectExpr(*purged)))
+    report("expire_cached_answers", rows=version.replace(marked.selectExpr(*purged)))
     if settings.catalog_table:
         register_full_copy(table, settings.catalog_table)
     return table.read().selectExpr(*LOCATION_COLUMNS).withColumn("expired", expired)

@@ -5,17 +5,15 @@ streaming checkpoints, this needs a file system that renames atomically.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-Counters = Mapping[str, Column]
-
 
 class Folder:
     """A path and the few file operations that Spark has no Python API for."""
@@ -40,9 +38,11 @@ class Folder:
         return self._files.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
+        """Whether the path names a single file."""
         return self._files.isFile(self._hadoop_path)
 
     def size(self) -> tuple[int, int]:
@@ -51,6 +51,7 @@ class Folder:
         return summary.getFileCount(), summary.getLength()
 
     def create(self) -> None:
+        """Make the folder unless it exists."""
         self._files.mkdirs(self._hadoop_path)
 
     def names(self, pattern: str) -> list[str]:
@@ -63,6 +64,7 @@ class Folder:
         return int(entries[len(entries) - 1].getPath().getName().removeprefix(prefix)) if entries else 0
 
     def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
         stream = self._files.open((self / name)._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -87,17 +89,14 @@ class Draft(Folder):
         self._name = f"_draft-{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self._name}")
 
-    def write(
-        self, rows: DataFrame, columns: Sequence[str] = ("*",), counters: Counters | None = None, **options: Any
-    ) -> dict[str, Any]:
-        """Write the rows' `columns` as Parquet. Returns the number of `rows` and the aggregates `counters`."""
-        seen = Observation()
-        extra = [value.alias(name) for name, value in (counters or {}).items()]
-        observed = rows.observe(seen, F.count("*").alias("rows"), *extra)
-        observed.selectExpr(*columns).write.save(self.path, "parquet", **options)
-        return seen.get
+    def write(self, rows: DataFrame, **options: Any) -> int:
+        """Write the rows as Parquet, and return their number."""
+        counter = Observation()
+        rows.observe(counter, F.count("*").alias("rows")).write.save(self.path, "parquet", **options)
+        return counter.get["rows"]
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a small file into the draft."""
         stream = self._files.create((self / name)._hadoop_path)
         try:
             stream.write(text.encode())
@@ -126,6 +125,7 @@ class BatchLog:
         self.folder = folder
 
     def has(self, batch_name: str) -> bool:
+        """Whether a batch of that name was added."""
         return (self.folder / batch_name).exists()
 
     def append(self, rows: DataFrame, batch_name: str | None = None, keep_empty: bool = False) -> int:
@@ -134,7 +134,7 @@ class BatchLog:
         if self.has(batch_name):
             return 0
         with self.folder.draft() as draft:
-            count = draft.write(rows)["rows"]
+            count = draft.write(rows)
             return count if (count or keep_empty) and draft.publish(batch_name) else 0
 
     def read(self, schema: StructType | str) -> DataFrame:

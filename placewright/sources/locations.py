@@ -13,7 +13,8 @@ from placewright.operators.ordered import first_rows
 from placewright.operators.skew import narrow_to
 from placewright.operators.updates import already_applied, apply_results, claim, queue_order, take_result
 from placewright.schemas import KEY, LOCATION_COLUMNS
-from placewright.session import materialize_counted, size_limit
+from placewright.scratch import materialize_counted
+from placewright.session import size_limit
 from placewright.sources.database import LocationDatabase
 from placewright.sources.stored_table import StoredTable
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from placewright.operators.skew import broadcast_if_few
 from placewright.session import size_limit
-from placewright.sources.folders import Counters, Draft, Folder, no_rows
+from placewright.sources.folders import Draft, Folder, no_rows
 
 _MANIFEST = "_manifest.json"
 _PREFIX = "version="
@@ -50,7 +50,7 @@ class StoredTable:
     folder: Folder
     schema: StructType
     key: str | None = None
-    seed: str | None = None
+    seed: Folder | None = None
     comment: str = ""
 
     def version_folder(self, number: int) -> Folder:
@@ -94,9 +94,9 @@ class TableVersion:
     def rows(self) -> DataFrame:
         """The full copy, with changed rows in place of their originals."""
         table, manifest, spark = self.table, self.manifest, self.table.folder.spark
-        path = table.version_folder(manifest.copy).path if manifest.copy else table.seed
+        folder = table.version_folder(manifest.copy) if manifest.copy else table.seed
         reader = spark.read.schema(table.schema).option("recursiveFileLookup", bool(manifest.copy))
-        base = reader.parquet(path) if path else no_rows(spark, table.schema)
+        base = reader.parquet(folder.path) if folder else no_rows(spark, table.schema)
         if not (changes := list(manifest.changes)):
             return base
         changed_keys = broadcast_if_few(self._change_sets(changes).select(table.key), sum(manifest.changes.values()))
@@ -112,20 +112,17 @@ class TableVersion:
         """Whether the table can still be read without shuffling its full copy after `count` more rows change."""
         return sum(self.manifest.changes.values()) + count <= size_limit(self.table.folder.spark, "broadcastKeys")
 
-    def replace(
-        self, rows: DataFrame, counters: Counters | None = None, partition_by: str | None = None
-    ) -> dict[str, Any]:
-        """Commit the rows as the whole table, and return `counters` with the row count.
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Commit the rows as the whole table, and return their number.
 
         `partition_by` names an extra column that only lays out the folders.
         """
         layout = [partition_by] if partition_by else []
-        columns = self._columns_of(rows) + layout
         with self.table.folder.draft() as draft:
-            counted = draft.write(rows, columns, counters, partitionBy=layout, **self._key_index())
+            count = draft.write(self._as_stored(rows, *layout), partitionBy=layout, **self._key_index())
             if not self._commit(draft, copy=self.number + 1, changes={}):
                 raise ConcurrentUpdate(f"{self.table.folder.path} changed while it was being rewritten")
-        return counted
+        return count
 
     def compact(self) -> int:
         """Commit the same rows as one full copy in key order, and return their number.
@@ -134,7 +131,7 @@ class TableVersion:
         """
         ordered = self.rows.repartitionByRange(self.table.key).sortWithinPartitions(self.table.key)
         with self.table.folder.draft() as draft:
-            count = draft.write(ordered, **self._key_index())["rows"]
+            count = draft.write(ordered, **self._key_index())
             head, since = self, {}
             while not head._commit(draft, copy=head.number + 1, changes=since):
                 head = self._newest_on_same_copy()
@@ -148,7 +145,7 @@ class TableVersion:
         same keys.
         """
         with self.table.folder.draft() as draft:
-            count = draft.write(rows, self._columns_of(rows))["rows"]
+            count = draft.write(self._as_stored(rows))
             if not count:
                 return 0
             head = self
@@ -158,13 +155,14 @@ class TableVersion:
             self.table.version(head.number + 1)._fold_change_sets()
         return count
 
-    def _columns_of(self, rows: DataFrame) -> list[str]:
-        """SQL for the table's columns in order, null where the rows lack one."""
+    def _as_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The rows with the table's columns and types in order, null where they lack one."""
         given = set(rows.columns)
-        return [
+        columns = [
             f"cast({column.name if column.name in given else 'NULL'} AS {column.dataType.simpleString()}) {column.name}"
             for column in self.table.schema
         ]
+        return rows.selectExpr(*columns, *extra)
 
     def _key_index(self) -> dict[str, str]:
         """Options for a bloom filter on the key, which lets a read of a few keys skip most row groups."""
@@ -212,7 +210,7 @@ class TableVersion:
         while len(kept) < _MAX_CHANGE_SETS // 2 and 2 * folded[oldest := min(folded)] > sum(folded.values()):
             kept[oldest] = folded.pop(oldest)
         with self.table.folder.draft() as draft:
-            count = draft.write(self._newest_rows(list(folded)))["rows"]
+            count = draft.write(self._newest_rows(list(folded)))
             self._commit(draft, changes=kept | {self.number + 1: count})
 
 

@@ -6,11 +6,11 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from placewright.functions.times import at
 from placewright.schemas import KEY, MESSAGE
 from placewright.sources.folders import BatchLog, Folder
+from placewright.sources.inputs import InputTable
 
 FOLDER_PARTITIONS = 50
 _BATCH_PREFIX = "before-"
@@ -40,19 +40,6 @@ class Topic(Protocol):
         """Whether the batch is known to have been forwarded already."""
 
 
-def parquet_stream(folder: Folder, schema: StructType, batch_limit: int = 0) -> DataFrame:
-    """A Parquet file, or the files that arrive in a folder, as a stream of at most `batch_limit` files per batch."""
-    reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if batch_limit:
-        reader = reader.option("maxFilesPerTrigger", batch_limit)
-    if folder.is_file():
-        # The file source takes folders and patterns only, so a file is named by a pattern that matches it alone.
-        return reader.parquet(f"{folder.path[:-1]}[{folder.path[-1]}]")
-    if not folder.exists():
-        folder.create()
-    return reader.parquet(folder.path)
-
-
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic in a folder. Batches appear whole, and a replayed batch is not added twice."""
@@ -67,7 +54,8 @@ class FolderTopic:
         return BatchLog(self.folder).read(MESSAGE)
 
     def stream(self, batch_limit: int = 0) -> DataFrame:
-        return parquet_stream(self.folder, MESSAGE, batch_limit)
+        self.folder.create()
+        return InputTable(self.folder, MESSAGE).stream(batch_limit)
 
     def send(self, messages: DataFrame, now: datetime) -> int:
         # A batch is named after the first id that it leaves free, and the next one starts there.
@@ -78,13 +66,14 @@ class FolderTopic:
             at(now).alias("sent_at"),
             "payload",
         )
+        ids = Observation()
         with self.folder.draft() as draft:
-            sent = draft.write(numbered, counters={"next_id": F.max("message_id") + 1})
-            if not sent["rows"]:
+            count = draft.write(numbered.observe(ids, F.max("message_id").alias("last")))
+            if not count:
                 return 0
             ids_are_free = self.folder.last_number(_BATCH_PREFIX) == first_id
-            if ids_are_free and draft.publish(f"{_BATCH_PREFIX}{sent['next_id']:019d}"):
-                return sent["rows"]
+            if ids_are_free and draft.publish(f"{_BATCH_PREFIX}{ids.get['last'] + 1:019d}"):
+                return count
         return self.send(messages, now)
 
     def forward(self, messages: DataFrame, batch_name: str) -> int:

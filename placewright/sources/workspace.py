@@ -17,29 +17,24 @@ from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placewright.operators.lookup import Geocoder, ProviderGeocoder, RecordedGeocoder
 from placewright.progress import report
 from placewright.schemas import APPLIED_RESULT, INPUT_TABLES, KEY, LOCATION_COMMENT, STORED_LOCATION
-from placewright.session import scratch_folder
+from placewright.scratch import scratch_folder
 from placewright.settings import Settings
 from placewright.sources.database import LocationDatabase
 from placewright.sources.folders import BatchLog, Folder
+from placewright.sources.inputs import InputTable
 from placewright.sources.locations import DatabaseLocations, LocationStore, ParquetLocations
 from placewright.sources.provider import ClientFactory, WebClient
 from placewright.sources.stored_table import StoredTable
-from placewright.sources.topics import FolderTopic, KafkaTopic, Topic, parquet_stream
+from placewright.sources.topics import FolderTopic, KafkaTopic, Topic
 
 # The Kafka topics that are used unless the settings name others.
 _KAFKA_TOPICS = {"request_messages": "geocode_input", "result_messages": "geocode_output"}
 
-_LEAST_TASK_BYTES = 128 << 10
-# Spark does not split a file smaller than this among tasks, nor ever a row group.
-_LEAST_SPLIT_BYTES = 4 << 20
-_ROW_GROUP_BYTES = 128 << 20
-
 
 class Workspace:
     """The surroundings of one job run."""
@@ -64,57 +59,42 @@ class Workspace:
         settings = replace(self.settings, work_dir=self.work.path, request_topic=requests, result_topic=results)
         return Workspace(self.spark, self._data.path, settings)
 
-    def input_path(self, name: str) -> str:
-        """Where an input table lies."""
-        if name == "geocoder_answers" and self.settings.answer_table:
-            return self.settings.answer_table
-        return f"{self._data.path}/{name}.parquet"
+    def input_table(self, name: str) -> InputTable:
+        """A table of the data folder."""
+        elsewhere = self.settings.answer_table if name == "geocoder_answers" else None
+        folder = Folder(self.spark, elsewhere) if elsewhere else self._data / f"{name}.parquet"
+        return InputTable(folder, INPUT_TABLES[name])
 
-    def read(self, name: str) -> DataFrame:
-        """An input table with its declared schema. Messages come from their topic if the settings name one."""
-        if self._is_replaced(name):
-            return self.sink(name).read()
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.input_path(name))
+    def source(self, name: str) -> InputTable | Topic | LocationStore:
+        """An input table, or the topic, stored table or database that the settings put in its place."""
+        settings = self.settings
+        if name == "ref_location" and (settings.work_dir or settings.location_table or settings.database_url()):
+            return self.location_store
+        if name in self._named_topics and (settings.kafka_host or self._named_topics[name]):
+            return self.sink(name)
+        return self.input_table(name)
 
-    def stream(self, name: str) -> DataFrame:
-        """What `read` gives, as a stream."""
-        if self._is_replaced(name):
-            return self.sink(name).stream(self.settings.batch_limit)
-        recorded = Folder(self.spark, self.input_path(name))
-        if not recorded.exists():
-            raise FileNotFoundError(recorded.path)
-        stream = parquet_stream(recorded, INPUT_TABLES[name], self.settings.batch_limit)
-        return self.spread(stream, name) if name in self._named_topics else stream
+    def read(self, name: str) -> DataFrame:
+        """The rows of a source, with its declared schema."""
+        return self.source(name).read()
 
-    def spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal rows of an input table out to all cores ahead of costly work, if its scan would leave most idle.
-
-        That happens to a small table of few row groups. A large one is scanned in parallel and is not shuffled.
-        """
-        cores, stored = self.spark.sparkContext.defaultParallelism, Folder(self.spark, self.input_path(name))
-        if self._is_replaced(name) or not stored.exists():
-            return rows
-        files, size = stored.size()
-        tasks = min(cores, size // _LEAST_TASK_BYTES)
-        if 2 * files > tasks or size > cores * _ROW_GROUP_BYTES:
-            return rows
-        if size > _LEAST_SPLIT_BYTES and 2 * self.read(name).select(F.spark_partition_id()).distinct().count() > tasks:
-            return rows
-        return rows.repartition(max(1, tasks), INPUT_TABLES[name].names[0])
+    def locations(self) -> DataFrame:
+        """The 45 columns of the location table as a job finds it."""
+        return self.read("ref_location")
 
     def read_spread(self, name: str) -> DataFrame:
-        """An input table, ready for costly work on each row."""
-        return self.spread(self.locations() if name == "ref_location" else self.read(name), name)
+        """Like `read`, ready for costly work on each row."""
+        return self.spread(self.read(name), name)
 
-    def _is_replaced(self, name: str) -> bool:
-        """Whether the settings put a topic, a stored table or a database in the place of an input table."""
-        if name == "ref_location":
-            return bool(self.settings.work_dir or self.settings.location_table or self.settings.database_url())
-        return name in self._named_topics and bool(self.settings.kafka_host or self._named_topics[name])
+    def stream(self, name: str) -> DataFrame:
+        """Messages or scraped records as a stream."""
+        stream = self.source(name).stream(self.settings.batch_limit)
+        return self.spread(stream, name) if name in self._named_topics else stream
 
-    def source_name(self, name: str) -> str:
-        """The name of the topic or recorded log from which request_messages or result_messages are read."""
-        return self.sink(name).name if self._is_replaced(name) else Folder(self.spark, self.input_path(name)).uri()
+    def spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Make rows of the named source ready for costly work on each, as `InputTable.spread` does."""
+        source = self.source(name)
+        return source.spread(rows) if isinstance(source, InputTable) else rows
 
     def sink(self, name: str) -> Topic:
         """The topic to which messages of this kind are written."""
@@ -131,7 +111,7 @@ class Workspace:
             raise ValueError("this job changes a location table in files, but the settings name a database")
         named = self.settings.location_table
         folder = Folder(self.spark, named) if named else self.work / "tables" / "ref_location"
-        return StoredTable(folder, STORED_LOCATION, KEY, self.input_path("ref_location"), LOCATION_COMMENT)
+        return StoredTable(folder, STORED_LOCATION, KEY, self.input_table("ref_location").folder, LOCATION_COMMENT)
 
     @cached_property
     def location_store(self) -> LocationStore:
@@ -143,11 +123,7 @@ class Workspace:
         database = LocationDatabase(self.spark, url, settings.database_table, properties, settings.provider_prefix)
         return DatabaseLocations(database, self.table("database_applied", APPLIED_RESULT, KEY))
 
-    def locations(self) -> DataFrame:
-        """The 45 columns of the location table as a job finds it."""
-        return self.location_store.read() if self._is_replaced("ref_location") else self.read("ref_location")
-
-    def table(self, name: str, schema: StructType, key: str | None = None, seed: str | None = None) -> StoredTable:
+    def table(self, name: str, schema: StructType, key: str | None = None, seed: Folder | None = None) -> StoredTable:
         """Another stored table of the work folder."""
         return StoredTable(self.work / "tables" / name, schema, key, seed)
 

@@ -8,7 +8,7 @@ from placewright.operators.lookup import Geocoder
 from placewright.operators.skew import narrow_to
 from placewright.operators.updates import distinct_addresses, enrich, new_locations
 from placewright.schemas import KEY
-from placewright.session import materialize_counted
+from placewright.scratch import materialize_counted
 from placewright.sources.workspace import Workspace
 from placewright.streaming.runner import run_stage
 

@@ -7,7 +7,7 @@ from placewright.functions.times import at, hour_start
 from placewright.operators.messages import requests_in
 from placewright.operators.skew import narrow_to
 from placewright.schemas import ID, KEY, MESSAGE, TEXT, TIME, struct_of
-from placewright.session import materialize
+from placewright.scratch import materialize
 from placewright.sources.workspace import Workspace
 from placewright.streaming.runner import run_stage
 

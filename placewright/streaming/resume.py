@@ -33,7 +33,8 @@ def run_resumed_worker(workspace: Workspace, geocoder: Geocoder) -> DataFrame:
     Start positions are settled once, at the first start. What arrives after that is never missed, and the stream's
     own checkpoint takes care of restarts.
     """
-    offsets = workspace.table("worker_offsets", WORKER_OFFSET, "partition_id", workspace.input_path("worker_offsets"))
+    handed_over = workspace.input_table("worker_offsets").folder
+    offsets = workspace.table("worker_offsets", WORKER_OFFSET, "partition_id", seed=handed_over)
     settled, outcomes = workspace.log("worker_start"), workspace.log("worker_outcomes")
     starting = start_positions(workspace.read("request_messages"), offsets.read(), workspace.settings.starting_offsets)
     settled.append(starting, "first-start", keep_empty=True)

@@ -9,21 +9,35 @@ from placewright.operators.similarity import similar_texts
 from tests.support import by_key, jaccard, trigram_set
 
 
-def test_matches_are_found_in_a_crowd_that_shares_most_words(spark, as_if_large):
-    chance = random.Random(8)
-
-    def word():
-        return "".join(chance.choices(string.ascii_lowercase, k=12))
+def letters(chance, count):
+    return "".join(chance.choices(string.ascii_lowercase, k=count))
 
-    # Made-up tenants of one building: alike enough to share buckets, too different to match each other.
-    donors = [f"{word()} holdings 38 busy drive hubton rt 61301 nowhere" for _ in range(300)]
-    misspelled = [f"{text[:5]}{text[6:]}" for text in donors[:80]]
-    targets = misspelled + [word() + donors[0][12:] for _ in range(40)] + ["abc"]
 
+def assert_finds_all_matches(spark, targets, donors):
     def texts(values):
         return spark.createDataFrame([(value,) for value in values], "text string")
 
+    grams = {text: trigram_set(text) for text in targets + donors}
+    matchable = {text for text in targets if any(jaccard(grams[text], grams[donor]) >= 0.8 for donor in donors)}
+    assert 0 < len(matchable) < len(targets)
+
     found = by_key(similar_texts(texts(targets), texts(donors), 0.8), ["donor_text", "similarity"], "text")
-    assert set(found) == set(misspelled)
+    assert found.keys() == matchable
     for text, (donor, similarity) in found.items():
-        assert similarity == pytest.approx(jaccard(trigram_set(text), trigram_set(donor))) and similarity >= 0.8
+        assert similarity == pytest.approx(jaccard(grams[text], grams[donor])) and similarity >= 0.8
+
+
+def test_a_crowd_that_shares_most_words(spark, as_if_large):
+    chance = random.Random(8)
+    # Made-up tenants of one building: alike enough to share buckets, too different to match each other.
+    tenants = [f"{letters(chance, 12)} holdings 38 busy drive hubton rt 61301 nowhere" for _ in range(340)]
+    misspelled = [f"{text[:5]}{text[6:]}" for text in tenants[:80]]
+    assert_finds_all_matches(spark, [*misspelled, *tenants[300:], "abc"], tenants[:300])
+
+
+def test_texts_so_long_that_bitmaps_cannot_tell_the_best_donor(spark):
+    chance = random.Random(9)
+    targets = [letters(chance, 3000) for _ in range(8)]
+    close = [text[200:] + letters(chance, 200) for text in targets[1:]]
+    not_quite = [text + letters(chance, 1200) for text in targets for _ in range(6)]
+    assert_finds_all_matches(spark, targets, close + not_quite)

@@ -1,10 +1,13 @@
 """Every job with a fixed result, against the SQL beside it."""
 
+from dataclasses import replace
+
 import pytest
 
 from placewright.cli import JOBS
 from placewright.plans.check_sql import check_sql
 from placewright.schemas import INPUT_TABLES
+from placewright.settings import REPEATABLE
 from tests.awkward_tables import write_awkward_tables
 from tests.support import add_rows, assert_matches_sql
 
@@ -32,6 +35,13 @@ def test_awkward_tables_on_the_paths_for_large_data(spark, awkward_data, as_if_l
     assert assert_matches_sql(spark, JOBS[name], awkward_data) > 0
 
 
+@pytest.mark.parametrize(
+    "name", ["apply_result_stream", "geocode_request_stream", "request_timeouts_stream", "resume_worker_from_offsets"]
+)
+def test_awkward_messages_in_batches_that_are_out_of_order(spark, awkward_data, name):
+    assert_matches_sql(spark, JOBS[name], awkward_data, replace(REPEATABLE, batch_limit=1))
+
+
 @each_stated_job
 def test_empty_tables(spark, empty_data, name):
     assert_matches_sql(spark, JOBS[name], empty_data)

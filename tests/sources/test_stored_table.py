@@ -21,7 +21,8 @@ def rows(spark):
 @pytest.fixture
 def table(spark, rows, tmp_path):
     rows(a=1, b=2).write.parquet(str(tmp_path / "seed"))
-    return StoredTable(Folder(spark, str(tmp_path / "table")), SCHEMA, "name", str(tmp_path / "seed"))
+    folder = Folder(spark, str(tmp_path))
+    return StoredTable(folder / "table", SCHEMA, "name", seed=folder / "seed")
 
 
 def contents(table):

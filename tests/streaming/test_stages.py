@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from placewright import plans
 from placewright.schemas import COMPLETE, IN_PROCESS, LOCATION_COLUMNS, WORKER_OFFSET
@@ -105,6 +106,19 @@ def test_a_restarted_worker_loses_and_repeats_nothing(spark, settings, reports,
     assert quarantine.read(REASONS).collect() == [(2, "not_json")]
 
 
+def test_a_following_worker_answers_requests_that_arrive_later(spark, settings, monkeypatch, tmp_path):
+    data = add_rows(tmp_path, request_messages=[request(1, "a")], geocoder_answers=[recorded_answer("b")])
+
+    def feed_and_return(query):
+        query.processAllAvailable()
+        add_rows(data, request_messages=[request(2, "b")])
+        query.processAllAvailable()
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", feed_and_return)
+    results = plans.geocode_request_stream(spark, data, replace(settings, follow=True, sleep_interval=0.5))
+    assert by_key(results, "place_id", "message_id") == {1: None, 2: "new b"}
+
+
 def test_the_writer_keeps_the_last_message_whatever_the_batches(spark, settings, reports, tmp_path):
     rows = [answered("a", long_premise="Kept"), answered("untouched")]
     results = [result(5, "a", place_id="last"), result(6, "unknown")]

@@ -30,7 +30,8 @@ def add_rows(folder, **tables):
         table = Path(folder) / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         part = table / f"part-{len(list(table.iterdir())):03d}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[name])), part)
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[name])), table / "_unfinished")
+        (table / "_unfinished").rename(part)
     return str(folder)
 
 

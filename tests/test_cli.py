@@ -7,7 +7,7 @@ import pytest
 
 from placewright import cli
 from placewright.schemas import COMPLETE
-from placewright.session import shared_folder
+from placewright.scratch import shared_folder
 from placewright.settings import Settings
 from tests.support import add_rows, by_key, location, recorded_answer
 

@@ -38,10 +38,10 @@ def expire_cached_answers(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def compact_location_table(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
-    """Fold the table's change sets into one full copy in key order, and return it.
+    """Fold the table's change sets into one full copy that is laid out by key, and return it.
 
-    Reads then need no merge, and each file covers a narrow range of keys, so a small batch of claims or answers
-    touches few files. The service can go on meanwhile.
+    Reads then need no merge, and a small batch of claims or answers touches few files. Once the table has `buckets`,
+    merges and later compactions no longer shuffle it. The service can go on meanwhile.
     """
     table = Workspace(spark, data_dir, settings).location_table
     report("compact_location_table", rows=table.open().compact())

@@ -29,6 +29,7 @@ class Settings:
 
     work_dir: str | None = _setting(None, "folder for tables, topics and progress; a new one per run if unset")
     location_table: str | None = _setting(None, "folder of the stored location table, if not in the work folder")
+    buckets: int = _setting(0, "bucket the next full copy of that table by key; 0 keeps its layout", int)
     answer_table: str | None = _setting(None, "recorded geocoder answers, if not in the data folder")
     csv_files: str | None = _setting(None, "CSV files to read in place of the location_csv table")
     catalog_table: str | None = _setting(None, "catalog name under which full copies of the table are listed")
@@ -64,7 +65,7 @@ class Settings:
     provider_prefix: str = _setting("", "prefix there of place_id, partial_match, result_count and result_type")
 
     def __post_init__(self) -> None:
-        for name in ("stale_after_days", "fetch_size", "sleep_interval", "batch_limit", "calls_per_second"):
+        for name in ("buckets", "stale_after_days", "fetch_size", "sleep_interval", "batch_limit", "calls_per_second"):
             if getattr(self, name) < 0:
                 raise ValueError(f"{name} must not be negative")
         for name in ("first_cycle_factor", "cycles", "workers"):

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from placewright.operators.skew import broadcast_if_few
 from placewright.session import size_limit
+from placewright.sources.buckets import read_bucketed, write_bucketed
 from placewright.sources.folders import Draft, Folder, no_rows
 
 _MANIFEST = "_manifest.json"
@@ -35,23 +36,28 @@ class Manifest:
 
     copy: int = 0
     changes: dict[int, int] = field(default_factory=dict)
+    buckets: int = 0
     comment: str = ""
 
     @classmethod
     def from_json(cls, text: str) -> "Manifest":
         stored = json.loads(text)
-        return cls(stored["copy"], {int(number): rows for number, rows in stored["changes"].items()}, stored["comment"])
+        return cls(**stored | {"changes": {int(number): rows for number, rows in stored["changes"].items()}})
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in `folder`. Until a full copy is written, the read-only Parquet data at `seed` is its base."""
+    """A table in `folder`. Until a full copy is written, the read-only Parquet data at `seed` is its base.
+
+    With `buckets`, the next full copy is bucketed by the key. Later copies keep that layout.
+    """
 
     folder: Folder
     schema: StructType
     key: str | None = None
     seed: Folder | None = None
     comment: str = ""
+    buckets: int = 0
 
     def version_folder(self, number: int) -> Folder:
         """The folder that one commit wrote."""
@@ -93,14 +99,11 @@ class TableVersion:
     @cached_property
     def rows(self) -> DataFrame:
         """The full copy, with changed rows in place of their originals."""
-        table, manifest, spark = self.table, self.manifest, self.table.folder.spark
-        folder = table.version_folder(manifest.copy) if manifest.copy else table.seed
-        reader = spark.read.schema(table.schema).option("recursiveFileLookup", bool(manifest.copy))
-        base = reader.parquet(folder.path) if folder else no_rows(spark, table.schema)
+        base, key, manifest = self._full_copy(), self.table.key, self.manifest
         if not (changes := list(manifest.changes)):
             return base
-        changed_keys = broadcast_if_few(self._change_sets(changes).select(table.key), sum(manifest.changes.values()))
-        return self._newest_rows(changes).unionByName(base.join(changed_keys, table.key, "left_anti"))
+        changed_keys = broadcast_if_few(self._change_sets(changes).select(key), sum(manifest.changes.values()))
+        return self._newest_rows(changes).unionByName(base.join(changed_keys, key, "left_anti"))
 
     def rows_beyond_seed(self) -> DataFrame:
         """The rows whose key the seed lacks."""
@@ -110,7 +113,8 @@ class TableVersion:
 
     def has_room_for(self, count: int) -> bool:
         """Whether the table can still be read without shuffling its full copy after `count` more rows change."""
-        return sum(self.manifest.changes.values()) + count <= size_limit(self.table.folder.spark, "broadcastKeys")
+        changed = sum(self.manifest.changes.values()) + count
+        return bool(self.manifest.buckets) or changed <= size_limit(self.table.folder.spark, "broadcastKeys")
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
         """Commit the rows as the whole table, and return their number.
@@ -119,21 +123,22 @@ class TableVersion:
         """
         layout = [partition_by] if partition_by else []
         with self.table.folder.draft() as draft:
-            count = draft.write(self._as_stored(rows, *layout), partitionBy=layout, **self._key_index())
-            if not self._commit(draft, copy=self.number + 1, changes={}):
+            count = self._write_copy(draft, self._as_stored(rows, *layout), *layout)
+            if not self._commit(draft, copy=self.number + 1, changes={}, buckets=self._next_buckets):
                 raise ConcurrentUpdate(f"{self.table.folder.path} changed while it was being rewritten")
         return count
 
     def compact(self) -> int:
-        """Commit the same rows as one full copy in key order, and return their number.
+        """Commit the same rows as one full copy, in buckets or else in key order, and return their number.
 
         Changes that other jobs commit meanwhile stay in force on top of it.
         """
-        ordered = self.rows.repartitionByRange(self.table.key).sortWithinPartitions(self.table.key)
+        key = self.table.key
+        rows = self.rows if self._next_buckets else self.rows.repartitionByRange(key).sortWithinPartitions(key)
         with self.table.folder.draft() as draft:
-            count = draft.write(ordered, **self._key_index())
+            count = self._write_copy(draft, rows)
             head, since = self, {}
-            while not head._commit(draft, copy=head.number + 1, changes=since):
+            while not head._commit(draft, copy=head.number + 1, changes=since, buckets=self._next_buckets):
                 head = self._newest_on_same_copy()
                 since = {number: rows for number, rows in head.manifest.changes.items() if number > self.number}
         return count
@@ -155,6 +160,23 @@ class TableVersion:
             self.table.version(head.number + 1)._fold_change_sets()
         return count
 
+    @property
+    def _next_buckets(self) -> int:
+        return self.table.buckets or self.manifest.buckets
+
+    def _full_copy(self) -> DataFrame:
+        table, manifest, spark = self.table, self.manifest, self.table.folder.spark
+        folder = table.version_folder(manifest.copy) if manifest.copy else table.seed
+        if manifest.buckets:
+            return read_bucketed(folder, table.schema, table.key, manifest.buckets)
+        reader = spark.read.schema(table.schema).option("recursiveFileLookup", bool(manifest.copy))
+        return reader.parquet(folder.path) if folder else no_rows(spark, table.schema)
+
+    def _write_copy(self, draft: Draft, rows: DataFrame, *partition_by: str) -> int:
+        if self._next_buckets:
+            return write_bucketed(rows, draft, self.table.key, self._next_buckets, **self._key_index())
+        return draft.write(rows, partitionBy=partition_by, **self._key_index())
+
     def _as_stored(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The rows with the table's columns and types in order, null where they lack one."""
         given = set(rows.columns)
@@ -178,6 +200,9 @@ class TableVersion:
     def _newest_rows(self, numbers: list[int]) -> DataFrame:
         """The newest row of every key in some change sets, each of which has a key at most once."""
         changes = self._change_sets(numbers)
+        if self.manifest.buckets:
+            # Divided like the full copy, so that their union needs no shuffle either.
+            changes = changes.repartition(self.manifest.buckets, self.table.key)
         if len(numbers) == 1:
             return changes.drop("version")
         age = F.row_number().over(Window.partitionBy(self.table.key).orderBy(F.desc("version")))

@@ -111,7 +111,8 @@ class Workspace:
             raise ValueError("this job changes a location table in files, but the settings name a database")
         named = self.settings.location_table
         folder = Folder(self.spark, named) if named else self.work / "tables" / "ref_location"
-        return StoredTable(folder, STORED_LOCATION, KEY, self.input_table("ref_location").folder, LOCATION_COMMENT)
+        seed = self.input_table("ref_location").folder
+        return StoredTable(folder, STORED_LOCATION, KEY, seed, LOCATION_COMMENT, self.settings.buckets)
 
     @cached_property
     def location_store(self) -> LocationStore:

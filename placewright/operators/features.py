@@ -18,14 +18,14 @@ def held_out() -> Column:
     return F.expr(f"right({KEY}, 1) IN ('0', '1', '2')")
 
 
-def tagged(kind: str, terms: Column) -> Column:
-    """The terms marked with their kind, so that equal texts of different kinds are different features."""
-    return F.transform(terms, lambda term: F.concat(F.lit(f"{kind}:"), term))
+def tagged(kind: str, texts: Column) -> Column:
+    """One term per text. A term is a hash, here with the kind, so that equal texts of different kinds differ."""
+    return F.transform(texts, lambda text: F.hash(F.lit(kind), text))
 
 
 def numbered_terms(*clues: str) -> Column:
-    """One term per SQL expression, marked with its position in the list. A null is a term too."""
-    terms = [f"concat_ws(':', '{number}', string({clue}))" for number, clue in enumerate(clues)]
+    """One term per SQL expression, hashed with its position in the list. A null is a term too."""
+    terms = [f"hash({number}, {clue})" for number, clue in enumerate(clues)]
     return F.expr(f"array({', '.join(terms)})")
 
 

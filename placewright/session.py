@@ -15,6 +15,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew from the planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Observed counts arrive as listener events, which must not be dropped amid those of many tasks.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

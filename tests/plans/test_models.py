@@ -7,6 +7,7 @@ from statistics import fmean
 import pytest
 
 from placewright import plans
+from tests.awkward_tables import write_awkward_tables
 from tests.support import add_rows, answered, by_key, location, query, unit_vector
 
 MODELS = [plans.learn_address_parser, plans.learn_point_regions, plans.predict_country, plans.predict_empty_answer]
@@ -80,6 +81,14 @@ def test_regions_are_compact_and_points_go_to_their_nearest_centre(spark, sample
     assert fmean(distance**2 for distance in distances) <= 0.02 * (2 - 2 * mean_length)
 
 
+@each_model
+def test_awkward_rows_get_one_answer_each(spark, tmp_path, job):
+    outcome = job(spark, write_awkward_tables(tmp_path))
+    required = outcome.columns[:2] if job is plans.learn_address_parser else outcome.columns
+    answers = by_key(outcome, required, outcome.columns[0])
+    assert answers and all(None not in row for row in answers.values())
+
+
 @each_model
 def test_an_empty_table_gives_no_rows(spark, tmp_path, job):
     assert job(spark, add_rows(tmp_path, ref_location=[])).isEmpty()

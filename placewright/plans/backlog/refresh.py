@@ -19,7 +19,10 @@ MOVED_M = 100
 
 
 def refresh_forecast(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
-    """Count the answers that fall due on each of the next 30 days; overdue ones count on the first."""
+    """Count the answers that fall due on each of the next 30 days; overdue ones count on the first.
+
+    The running total is taken over those 30 rows.
+    """
     today = settings.now().date()
     due_date = f"greatest(date_add(date(last_update_dttm), {settings.stale_after_days}), DATE '{today}')"
     due = (

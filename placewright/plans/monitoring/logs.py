@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from placewright.functions.times import at, seconds_between, time_slot
 from placewright.operators.messages import message_events, requests_in, results_in
 from placewright.operators.ordered import scan_in_order
+from placewright.operators.skew import broadcast_if_few
 from placewright.schemas import KEY
 from placewright.scratch import materialize
 from placewright.settings import REPEATABLE, Settings
@@ -130,12 +131,11 @@ def worker_lag(spark: SparkSession, data_dir: str, settings: Settings = REPEATAB
     All messages of a partition without a commit count as unread.
     """
     workspace = Workspace(spark, data_dir, settings)
-    # One row per partition of the topic.
     offsets = workspace.read("worker_offsets")
     unread = F.expr("next_message_id IS NULL OR message_id >= next_message_id")
     return (
         workspace.read("request_messages")
-        .join(F.broadcast(offsets), "partition_id", "left")
+        .join(broadcast_if_few(offsets, offsets.count()), "partition_id", "left")
         .unionByName(offsets, allowMissingColumns=True)
         .groupBy("partition_id", "committed_at")
         .agg(

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from placewright.functions.times import at
 from placewright.operators.lookup import Geocoder
 from placewright.operators.messages import USABLE, decode_request_payloads, rejects_in
+from placewright.operators.skew import broadcast_if_few
 from placewright.schemas import ID, TEXT, WORKER_OFFSET, struct_of
+from placewright.scratch import materialize_counted
 from placewright.sources.workspace import Workspace
 from placewright.streaming.runner import cached, run_stage
 from placewright.streaming.worker import send_answers
@@ -38,11 +40,10 @@ def run_resumed_worker(workspace: Workspace, geocoder: Geocoder) -> DataFrame:
     settled, outcomes = workspace.log("worker_start"), workspace.log("worker_outcomes")
     starting = start_positions(workspace.read("request_messages"), offsets.read(), workspace.settings.starting_offsets)
     settled.append(starting, "first-start", keep_empty=True)
+    starts = broadcast_if_few(*materialize_counted(settled.read(_START)))
     outcome = f"CASE WHEN message_id < missed_before THEN 'missed' WHEN {USABLE} THEN 'geocoded' ELSE 'rejected' END"
 
     def handle(batch: DataFrame, batch_name: str) -> dict[str, int]:
-        # One row per partition of the topic.
-        starts = F.broadcast(settled.read(_START))
         unread = batch.join(starts, "partition_id", "left").where("done_before IS NULL OR message_id >= done_before")
         with cached(decode_request_payloads(unread).withColumn("outcome", F.expr(outcome))) as judged:
             counts = judged.selectExpr(*[f"count_if(outcome = '{name}') AS {name}" for name in _OUTCOMES]).first()

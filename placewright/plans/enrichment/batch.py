@@ -15,6 +15,8 @@ from placewright.settings import REPEATABLE, Settings
 from placewright.sources.provider import ClientFactory
 from placewright.sources.workspace import Workspace
 
+# From this share of changed rows on, a full copy costs little more to write than the changes, and less to read.
+_REWRITE_SHARE = 0.25
 _OUTCOMES = {
     "no_result": "result_count = 0",
     "one_result": "result_count = 1",
@@ -32,13 +34,14 @@ def enrich_batch(spark: SparkSession, data_dir: str, settings: Settings = REPEAT
     workspace = Workspace(spark, data_dir, settings)
     version = workspace.location_table.open()
     due = pending(settings.stale_before(), settings.strict)
-    count, outcomes = version.rows.where(due).count(), dict.fromkeys(_OUTCOMES, 0)
+    count, all_rows = version.rows.agg(F.count_if(due), F.count("*")).first()
+    outcomes = dict.fromkeys(_OUTCOMES, 0)
     if count:
         counters = Observation()
         enriched = enrich(version.rows.where(due), workspace.geocoder(), settings.now(), count).observe(
             counters, *[F.expr(f"count_if({condition}) AS {name}") for name, condition in _OUTCOMES.items()]
         )
-        if version.has_room_for(count):
+        if count < all_rows * _REWRITE_SHARE and version.has_room_for(count):
             version.upsert(enriched)
         else:
             version.replace(enriched.unionByName(version.rows.where(~holds(due)), allowMissingColumns=True))

@@ -58,10 +58,10 @@ def test_a_job_stores_what_it_returns_and_a_second_run_changes_nothing(spark, se
     assert stored(LOCATION_COLUMNS) == after
 
 
-@pytest.mark.parametrize("room", [0, 100], ids=["rewritten", "changed"])
-def test_a_batch_run_keeps_other_columns_and_reports(spark, settings, stored, reports, configure, tmp_path, room):
-    configure({"spark.placewright.broadcastKeys": room})
-    rows = [answered("one", days_ago=8, long_premise="Kept"), location("several"), location("none"), answered("fresh")]
+@pytest.mark.parametrize(("fresh", "changes"), [(1, {}), (20, {1: 3})], ids=["rewritten", "changed"])
+def test_a_batch_run_keeps_other_columns_and_reports(spark, settings, stored, reports, tmp_path, fresh, changes):
+    rows = [answered("one", days_ago=8, long_premise="Kept"), location("several"), location("none")]
+    rows += [answered(f"fresh {number}") for number in range(fresh)]
     answers = [recorded_answer("one"), {"address": address_of("several"), "response": "[{}, {}]"}]
     data = add_rows(tmp_path, ref_location=rows, geocoder_answers=answers)
     plans.enrich_batch(spark, data, replace(settings, stale_after_days=7))
@@ -74,6 +74,8 @@ def test_a_batch_run_keeps_other_columns_and_reports(spark, settings, stored, re
     )
     counters = {"enriched": 3, "no_result": 1, "one_result": 1, "several_results": 1, "failed_calls": 1}
     assert reports("enrich_batch") == [counters]
+    assert Workspace(spark, data, settings).location_table.open().manifest.changes == changes
+    assert len(stored("place_id")) == 3 + fresh
 
 
 def test_repaired_rows_no_longer_drift(spark, settings, stored, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placewright.operators.skew import salted_join
 from placewright.scratch import materialize, materialize_counted, scratch_table
-from placewright.session import size_limit
+from placewright.session import ship_with_tasks, size_limit
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,19 +54,24 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return both_ends.selectExpr("leader_a AS a", "leader_b AS b")
 
 
+def smallest_connected(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For edges in memory, one per row: their nodes, and the smallest node that each is connected with."""
+    numbers, nodes = pd.factorize(edges.ravel(), sort=True)
+    a, b, root = numbers[0::2], numbers[1::2], np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return nodes, nodes[root]
+
+
 def _label_few_edges(edges: DataFrame) -> DataFrame:
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch.to_numpy().ravel() for batch in batches]
-        if not ends:
-            return
-        numbers, nodes = pd.factorize(np.concatenate(ends), sort=True)
-        a, b, root = numbers[0::2], numbers[1::2], np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+        if parts := [batch.to_numpy() for batch in batches]:
+            nodes, components = smallest_connected(np.concatenate(parts))
+            yield pd.DataFrame({"node": nodes, "component": components})
 
+    ship_with_tasks(smallest_connected)
     return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)
 
 

@@ -164,8 +164,8 @@ def _links_in_crowds(members: DataFrame, texts: DataFrame, similarity: Similarit
     if not count:
         return mixed.select("node", "component").limit(0)
     # A crowd has a region in every tree. They are compared as one, so that no pair is compared twice.
-    crowds = cluster_members(mixed, "node", "region").join(mixed.select("node", "component").distinct(), "node")
-    crowds, _ = scratch_table(crowds.join(texts, "node"))
+    clusters = cluster_members(mixed.selectExpr("node AS member", "region"), "member", "region").toDF("node", "cluster")
+    crowds, _ = scratch_table(clusters.join(mixed.select("node", "component").distinct(), "node").join(texts, "node"))
 
     def compare(cell: pa.Table) -> pa.Table:
         sets = shingle_sets(cell["text"].combine_chunks(), similarity.shingle_words)

@@ -93,6 +93,8 @@ ANSWER_COLUMNS = [
     *part_columns(WRITTEN_PARTS),
 ]
 RESULT_FIELDS = [KEY, *ANSWER_COLUMNS]
+# The columns and message fields that a deployment may name after its geocoding provider.
+PROVIDER_COLUMNS = ("place_id", "partial_match", "result_count", "result_type")
 
 # On disk each row also remembers the result message it took last, so that an older one cannot undo it.
 APPLIED_RESULT = struct_of(location_hash=TEXT, applied_topic=TEXT, applied_message_id=ID)

@@ -1,8 +1,8 @@
 """The location table in an operational database, through JDBC.
 
 Executors read key ranges in parallel, and write changes to a staging table in parallel. The database then
-merges those into the location table chunk by chunk, each chunk in one transaction. The SQL is standard and
-needs MERGE, which PostgreSQL has from version 15.
+merges those into the location table chunk by chunk, each chunk in one transaction. PostgreSQL does that with
+UPDATE ... FROM, which all its versions have, and other databases with the standard MERGE.
 """
 
 import math
@@ -16,11 +16,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewright.schemas import ANSWER_COLUMNS, COMPLETE, IN_PROCESS, KEY, LOCATION, LOCATION_COLUMNS
+from placewright.schemas import ANSWER_COLUMNS, COMPLETE, IN_PROCESS, KEY, LOCATION, LOCATION_COLUMNS, PROVIDER_COLUMNS
 
-# The columns that a database may name after its geocoding provider.
-_PROVIDER_COLUMNS = ("place_id", "partial_match", "result_count", "result_type")
-_KEY_LENGTH = 1024
+# The lengths that JDBC reports for a text column without a limit.
+_UNLIMITED = (0, 2**31 - 1)
 
 
 @dataclass(frozen=True)
@@ -65,6 +64,17 @@ class LocationDatabase:
         done = {"enrichment_status": f"'{COMPLETE}'", "last_update_dttm": _timestamp(now)}
         return self._merge(answers.selectExpr(KEY, *ANSWER_COLUMNS), count, done)
 
+    def update_sql(self, staging: str, chunk: int, values: Mapping[str, str], only_if: str) -> str:
+        """The statement that sets columns of the table `t` where its key is in one chunk of the staging table `s`."""
+        assignments = ", ".join(f"{self._stored(name)} = {value}" for name, value in values.items())
+        matches = f't.{KEY} = s."{KEY}" AND s."chunk" = {chunk}'
+        if self.url.startswith("jdbc:postgresql:"):
+            return f"UPDATE {self.table} t SET {assignments} FROM {staging} s WHERE {matches} AND ({only_if})"
+        return (
+            f"MERGE INTO {self.table} t USING {staging} s ON {matches} "
+            f"WHEN MATCHED AND ({only_if}) THEN UPDATE SET {assignments}"
+        )
+
     @contextmanager
     def statement(self) -> Iterator[Any]:
         """A JDBC statement on a connection of its own, on which every command is one transaction."""
@@ -91,23 +101,21 @@ class LocationDatabase:
             return 0
         staging, chunks = f"placewright_{uuid.uuid4().hex}", math.ceil(count / self.rows_per_transaction)
         staged = rows.withColumn("chunk", F.pmod(F.xxhash64(KEY), F.lit(chunks)))
-        options = {"createTableColumnTypes": f"{KEY} VARCHAR({_KEY_LENGTH})", "numPartitions": str(self.connections)}
-        staged.limit(0).write.jdbc(self.url, staging, properties={**self.properties, **options})
+        properties = {**self.properties, "numPartitions": str(self.connections)}
         with self.statement() as statement:
+            key_length = self._described(statement, [KEY]).getPrecision(1)
+            if key_length not in _UNLIMITED:
+                # A key that the table's own column cannot hold is an unknown key, and must not fail its batch.
+                staged = staged.where(F.length(KEY) <= key_length)
+                properties["createTableColumnTypes"] = f"{KEY} VARCHAR({key_length})"
+            staged.limit(0).write.jdbc(self.url, staging, properties=properties)
             try:
                 statement.execute(f"ALTER TABLE {staging} ADD COLUMN copy_no BIGINT GENERATED ALWAYS AS IDENTITY")
-                fitting = staged.where(F.length(KEY) <= _KEY_LENGTH)
-                fitting.write.jdbc(self.url, staging, "append", {**self.properties, **options})
+                staged.write.jdbc(self.url, staging, "append", properties)
                 self._drop_repeats(statement, staging)
                 values = constants | self._staged_values(statement, [name for name in rows.columns if name != KEY])
-                assignments = ", ".join(f"{self._stored(name)} = {value}" for name, value in values.items())
-                return sum(
-                    statement.executeUpdate(
-                        f'MERGE INTO {self.table} t USING {staging} s ON t.{KEY} = s."{KEY}" AND s."chunk" = {chunk} '
-                        f"WHEN MATCHED AND ({only_if}) THEN UPDATE SET {assignments}"
-                    )
-                    for chunk in range(chunks)
-                )
+                updates = (self.update_sql(staging, chunk, values, only_if) for chunk in range(chunks))
+                return sum(map(statement.executeUpdate, updates))
             finally:
                 statement.execute(f"DROP TABLE {staging}")
 
@@ -124,16 +132,20 @@ class LocationDatabase:
         """SQL for staged columns in the types of their targets, which for JSON text may be jsonb."""
         if not names:
             return {}
-        stored = ", ".join(self._stored(name) for name in names)
-        target = statement.executeQuery(f"SELECT {stored} FROM {self.table} WHERE 1 = 0").getMetaData()
+        target = self._described(statement, names)
         types = {name: target.getColumnTypeName(position) for position, name in enumerate(names, 1)}
         return {
             name: f'CAST(s."{name}" AS {kind})' if kind.lower().startswith("json") else f's."{name}"'
             for name, kind in types.items()
         }
 
+    def _described(self, statement: Any, names: list[str]) -> Any:
+        """JDBC's description of some of the table's columns."""
+        stored = ", ".join(self._stored(name) for name in names)
+        return statement.executeQuery(f"SELECT {stored} FROM {self.table} WHERE 1 = 0").getMetaData()
+
     def _stored(self, name: str) -> str:
-        return self.provider_prefix + name if name in _PROVIDER_COLUMNS else name
+        return self.provider_prefix + name if name in PROVIDER_COLUMNS else name
 
     def _key_ranges(self) -> list[str]:
         """Conditions that divide all keys among the connections, evenly if the keys are upper-case hashes."""

@@ -78,3 +78,21 @@ def test_claims_are_reset_in_the_database(spark, database, connected, tmp_path):
     reset = plans.reset_in_process(spark, str(tmp_path), connected)
     assert by_key(reset, "was_reset") == {"a": False, "b": False, "c": True}
     assert by_key(database.read(), "enrichment_status") == dict.fromkeys("abc")
+
+
+def test_any_key_that_the_table_holds_is_claimed_and_completed(spark, database):
+    longest = "k" * 2000
+    with database.statement() as statement:
+        statement.execute(f"INSERT INTO ref_location ({KEY}, enrichment_enabled) VALUES ('{longest}', true)")
+    answers = spark.createDataFrame([answered(longest, place_id="found"), answered(longest + " unknown")], LOCATION)
+    assert database.claim(answers, 2, NOW) == 1
+    assert database.apply(answers, 2, NOW) == 1
+    assert by_key(database.read(), "place_id")[longest] == "found"
+
+
+def test_postgresql_is_updated_without_merge(spark):
+    database = LocationDatabase(spark, "jdbc:postgresql://db.invalid/postgres", provider_prefix="maps_")
+    assert database.update_sql("staged", 3, {"place_id": 's."place_id"'}, "1 = 1") == (
+        'UPDATE ref_location t SET maps_place_id = s."place_id" FROM staged s '
+        'WHERE t.location_hash = s."location_hash" AND s."chunk" = 3 AND (1 = 1)'
+    )

@@ -4,9 +4,9 @@ MinHash puts similar texts into common buckets, and small bitmaps rule out most
 at their texts. Buckets grow crowded where many texts share most of their words, as the tenants of one building do,
 so no crowded bucket is ever paired out in full:
 
-1. A target meets a bounded number of donors in each of its buckets, which is all of them in an ordinary bucket, and
-   is compared with the likeliest. One match is enough, so this settles nearly every target that has many.
-2. The targets left are compared with all their other candidates. In a crowded bucket these are the donors that share
+1. A target meets one fixed donor of each of its buckets, and is compared with the likeliest of those. One match is
+   enough, so this settles nearly every target that has many.
+2. The targets left are compared with all their candidates. In a crowded bucket these are the donors that share
    one of their rarest trigrams. That prefix filter (Xiao et al., "Efficient similarity joins", 2008) loses no match.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from placewright.functions.reuse import with_computed
 from placewright.functions.text import trigrams
 from placewright.operators.skew import salted_join
-from placewright.scratch import materialize, materialize_counted
+from placewright.scratch import materialize
 from placewright.session import size_limit
 
 _HASHES_PER_BUCKET = 7
@@ -40,23 +40,20 @@ def similar_texts(targets: DataFrame, donors: DataFrame, threshold: float) -> Da
     few = size_limit(targets.sparkSession, "textsPerBucket")
     targets, donors = materialize(_sketched(targets, threshold)), materialize(_sketched(donors, threshold))
     offered = _in_buckets(donors)
-    sizes = offered.groupBy("bucket").agg(F.count("*").alias("donors"))
-    crowded, crowded_buckets = materialize_counted(sizes.where(F.col("donors") > few))
-    if crowded_buckets:
-        sized = salted_join(offered, crowded, ["bucket"], "left", spread_by=["id"])
-        offered = sized.where(f"donors IS NULL OR pmod(xxhash64(id, bucket), donors) < {few}")
-
-    per_target = _candidates(_in_buckets(targets), offered, threshold).groupBy("target_id")
-    likeliest = per_target.agg(F.min_by("donor_id", "difference").alias("donor_id"))
-    tried, misses = materialize_counted(_compared(likeliest, targets, donors), f"similarity < {threshold}D")
-    matched = tried.where(F.col("similarity") >= threshold)
-    if not (misses or crowded_buckets):
-        return matched
+    first = F.min(F.struct("id", "size", *_BITMAP)).alias("first")
+    buckets = materialize(offered.groupBy("bucket").agg(F.count("*").alias("donors"), first))
+    per_target = _candidates(_in_buckets(targets), buckets.select("bucket", "first.*"), threshold).groupBy("target_id")
+    likeliest = per_target.agg(F.min(F.struct("difference", "donor_id"))["donor_id"].alias("donor_id"))
+    matched = materialize(_compared(likeliest, targets, donors).where(F.col("similarity") >= threshold))
 
     unmatched = materialize(targets.join(matched, "text", "left_anti"))
-    others = _candidates(_in_buckets(unmatched.join(tried, "text", "left_semi")), offered, threshold)
-    if crowded_buckets:
-        others = others.union(_candidates_in_crowds(unmatched, donors, crowded, threshold))
+    crowded = buckets.where(F.col("donors") > few).select("bucket", "donors")
+    if crowded.isEmpty():
+        others = _candidates(_in_buckets(unmatched), offered, threshold)
+    else:
+        uncrowded = salted_join(offered, crowded, ["bucket"], "left", spread_by=["id"]).where("donors IS NULL")
+        in_crowds = _candidates_in_crowds(unmatched, donors, crowded, threshold)
+        others = _candidates(_in_buckets(unmatched), uncrowded, threshold).union(in_crowds)
     return matched.union(
         _compared(others.select("target_id", "donor_id").distinct(), unmatched, donors)
         .where(F.col("similarity") >= threshold)

@@ -25,14 +25,18 @@ def assert_finds_all_matches(spark, targets, donors):
     assert found.keys() == matchable
     for text, (donor, similarity) in found.items():
         assert similarity == pytest.approx(jaccard(grams[text], grams[donor])) and similarity >= 0.8
+    return found
 
 
-def test_a_crowd_that_shares_most_words(spark, as_if_large):
+def test_a_crowd_that_shares_most_words_matches_alike_however_it_is_divided(spark, as_if_large, configure):
     chance = random.Random(8)
     # Made-up tenants of one building: alike enough to share buckets, too different to match each other.
     tenants = [f"{letters(chance, 12)} holdings 38 busy drive hubton rt 61301 nowhere" for _ in range(340)]
     misspelled = [f"{text[:5]}{text[6:]}" for text in tenants[:80]]
-    assert_finds_all_matches(spark, [*misspelled, *tenants[300:], "abc"], tenants[:300])
+    targets, donors = [*misspelled, *tenants[300:], "abc"], tenants[:300] + [f"{text} east" for text in tenants[:80]]
+    divided = assert_finds_all_matches(spark, targets, donors)
+    configure({"spark.placewright.textsPerBucket": 1000})
+    assert assert_finds_all_matches(spark, targets, donors) == divided
 
 
 def test_texts_so_long_that_bitmaps_cannot_tell_the_best_donor(spark):

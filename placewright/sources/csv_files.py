@@ -11,41 +11,78 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from placewright.functions.json_text import is_json
 from placewright.functions.reuse import with_computed
-from placewright.operators.ordered import place_in_partition, scan_in_order, with_rank
+from placewright.operators.ordered import place_in_partition, scan_in_order
+from placewright.operators.skew import salted_join
 from placewright.schemas import COORDINATE, JSON_COLUMNS, KEY, LOCATION, TEXT, TIME
+from placewright.scratch import scratch_table
 from placewright.sources.folders import Folder
 
 # The files hold the table's columns with the last two swapped.
 CSV_SCHEMA = StructType([*LOCATION.fields[:-2], LOCATION["enrichment_api_response"], LOCATION["location_type"]])
 HEADER = ",".join(f'"{name}"' for name in CSV_SCHEMA.names)
 
-_FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|(?:[^",][^,]*+)?+),'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?:[^",][^,]*+)?+)'
+_FIELD_AND_COMMA = rf"\G({_FIELD}),"
+_ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
+_WHOLE_FIELDS = rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"
 _TIME_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 _EDITION_PREFIX = "edition-"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, longest_record: int = 64 << 20) -> DataFrame:
     """The records of CSV files as `line_id` (first line, counted across the files), `file_name` and `csv_record`.
 
-    Files are read line by line in parallel. A line starts a record if an even number of quotes precede it.
+    Files are read line by line in parallel. A quote opens only at the start of a field, and closes only at its end.
+    Where one is not closed so, each of the lines that it spans is a record, and the first is malformed. A record of
+    over `longest_record` bytes fails the job, so that no task gathers much of a file.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file_name",
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         "value AS line",
     )
-    numbered = with_rank(lines, ["file_name", "place"], "line_no")
-    quotes = F.expr("""length(line) - length(replace(line, '"'))""")
-    counted = scan_in_order(numbered.drop("place"), ["file_name"], ["line_no"], totals={"quotes_so_far": quotes})
-    starts, ends = (F.col("quotes_so_far") - quotes) % 2 == 0, F.col("quotes_so_far") % 2 == 0
-    whole = counted.where(starts & ends).selectExpr("line_no AS line_id", "file_name", "line AS csv_record")
-
-    start_line = F.when(starts, F.col("line_no"))
-    pieces = scan_in_order(counted.where(~(starts & ends)), ["file_name"], ["line_no"], previous={"begun": start_line})
-    joined = pieces.groupBy(F.coalesce(start_line, "begun").alias("line_id"), "file_name").agg(
-        F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS csv_record")
+    judged = _with_quote_state(lines)
+    start_line = F.when(~F.col("continues"), F.col("line_no"))
+    spanning = scan_in_order(judged.where("continues OR ends_open"), [], ["line_no"], previous={"begun": start_line})
+    pieces, _ = scratch_table(spanning.withColumn("line_id", F.coalesce(start_line, "begun")))
+
+    too_long = F.raise_error(F.format_string(f"the CSV record at line %d has over {longest_record} bytes", "line_id"))
+    closed, _ = scratch_table(
+        pieces.groupBy("line_id")
+        .agg(F.bool_or(~F.col("ends_open")).alias("closes"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+        .where("closes")
+        .select("line_id", F.when(F.col("bytes") > longest_record, too_long).otherwise(True).alias("closes"))
+    )
+    pieces = salted_join(pieces, closed, ["line_id"], "left", spread_by=["line_no"])
+    text = F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS csv_record")
+    records = pieces.where("closes").groupBy("line_id", "file_name").agg(text)
+    for single in (judged.where("NOT (continues OR ends_open)"), pieces.where("closes IS NULL")):
+        records = records.union(single.select("line_no", "file_name", "line"))
+    return records.withColumn("csv_record", F.regexp_replace("csv_record", r"\r\z", ""))
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Number the lines, and tell whether each `continues` a quoted field and whether it `ends_open`.
+
+    A line is read both ways, as starting outside and inside quotes. Either it then ends the same, which settles the
+    state, or it keeps or flips the state before it. The state is thus the last settled one, flipped as often as since.
+    """
+    inside = F.concat(F.lit('"'), "line")
+    read_twice = lines.withColumns(
+        {"opens": F.col("line").rlike(_ENDS_IN_QUOTES), "stays": inside.rlike(_ENDS_IN_QUOTES)}
+    ).withColumn("fits_inside", F.col("stays") | inside.rlike(_WHOLE_FIELDS))
+    settles, flips = "opens = stays OR NOT fits_inside", "opens AND fits_inside AND NOT stays"
+    counts = {"line_no": F.lit(1), "flips": F.expr(f"int({flips})")}
+    counted = scan_in_order(read_twice, [], ["file_name", "place"], totals=counts).drop("place")
+    settled = {"settled": F.expr(f"if({settles}, int(opens) - flips, NULL)")}
+    continues = f"fits_inside AND (coalesce(settled, -flips_before_file) + flips - int({flips})) % 2 = 1"
+    return (
+        scan_in_order(counted, ["file_name"], ["line_no"], totals={"own_flips": counts["flips"]}, previous=settled)
+        .withColumn("flips_before_file", F.expr("flips - own_flips"))
+        .withColumn("continues", F.expr(continues))
+        .selectExpr("line_no", "file_name", "line", "continues", "if(continues, stays, opens) AS ends_open")
     )
-    return whole.union(joined).withColumn("csv_record", F.regexp_replace("csv_record", r"\r\z", ""))
 
 
 def field(name: str) -> str:

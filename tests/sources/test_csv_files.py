@@ -5,9 +5,12 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PySparkException
+
 from placewright import plans
 from placewright.schemas import LOCATION, LOCATION_COLUMNS, LOCATION_COMMENT
-from placewright.sources.csv_files import HEADER
+from placewright.sources.csv_files import HEADER, read_records
 from placewright.sources.workspace import Workspace
 from tests.support import add_rows, answered, by_key, location
 
@@ -65,3 +68,22 @@ def test_a_load_replaces_the_table_and_quarantines_with_file_line_and_reason(spa
         ("old.csv", 6, "null_key"),
         ("old.csv", 7, "field_count"),
     }
+
+
+def test_a_stray_or_unclosed_quote_costs_no_other_record(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 40, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # Made-up records, some of them damaged.
+    files = {
+        "first.csv": ['"\n",flips twice', 'a,5" Pipe Rd', "b", 'c,"cut short', "d", '"e","two\nlines"', '"'],
+        "second.csv": ["f,plain", 'g,"one\n\n""two""\n",x,"three\nfour"', 'h,"never closed', "i,plain", 'j,""'],
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_text("\n".join(records))
+    found = read_records(spark, str(tmp_path)).orderBy("line_id").collect()
+    assert [row.csv_record for row in found] == files["first.csv"] + files["second.csv"]
+
+
+def test_an_overlong_record_fails_the_load(spark, tmp_path):
+    (tmp_path / "long.csv").write_text('a\nb,"' + "line\n" * 100 + '"')
+    with pytest.raises(PySparkException, match="record at line 2"):
+        read_records(spark, str(tmp_path), longest_record=200)

@@ -16,14 +16,15 @@ from placewright.sources.workspace import Workspace
 def migrate_location_keys(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Give every address its standard key, so that scraped records find it and it is paid for only once.
 
-    Of the rows that end up with one key, the most recently answered one that has the address survives. It is enabled
-    if any of them was, and takes their earliest load time. A claim made under an old key is cleared, since its answer
-    would find no row. Returns each old key with its `new_hash` and whether its row `survives`, for updating
+    Of the rows that end up with one key, one that has the address and a place survives, the most recently answered.
+    A newer answer without a place does not displace it, since that may have been a failed call. The survivor is
+    enabled if any of them was, and takes their earliest load time. A claim made under an old key is cleared, since its
+    answer would find no row. Returns each old key with its `new_hash` and whether its row `survives`, for updating
     references elsewhere.
     """
     version = Workspace(spark, data_dir, settings).location_table.open()
     rekeyed = version.rows.withColumn("new_hash", F.coalesce(address_key("location"), KEY))
-    preference = F.struct(F.isnull("location"), newest_first(F.col("last_update_dttm")), KEY)
+    preference = F.struct(F.isnull("location"), F.isnull("place_id"), newest_first(F.col("last_update_dttm")), KEY)
     survivors = materialize(
         rekeyed.groupBy("new_hash").agg(
             F.min_by(KEY, preference).alias(KEY),

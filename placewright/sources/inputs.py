@@ -31,11 +31,11 @@ class InputTable:
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
 
     def stream(self, batch_limit: int = 0) -> DataFrame:
-        """The rows of the files as they arrive, at most `batch_limit` files per batch."""
-        path = self.folder.path
-        reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if batch_limit:
-            reader = reader.option("maxFilesPerTrigger", batch_limit)
+        """The rows of the files as they arrive. A batch has at most `batch_limit` files, or a row group per core."""
+        spark, path = self.folder.spark, self.folder.path
+        batch_bytes = _ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
+        bound = {"maxFilesPerTrigger": batch_limit} if batch_limit else {"maxBytesPerTrigger": batch_bytes}
+        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **bound)
         # The file source takes folders and patterns only, so a file is named by a pattern that matches it alone.
         return reader.parquet(f"{path[:-1]}[{path[-1]}]" if self.folder.is_file() else path)
 

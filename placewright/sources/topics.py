@@ -15,6 +15,8 @@ from placewright.sources.inputs import InputTable
 FOLDER_PARTITIONS = 50
 _BATCH_PREFIX = "before-"
 _MAX_KAFKA_PARTITIONS = 100_000
+_MESSAGES_PER_CORE = 10_000
+_ID_HEADER = "message_id"
 
 
 class Topic(Protocol):
@@ -87,7 +89,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, through Spark's connector. Delivery is at least once, which the consumers allow for.
 
-    Messages are keyed by location, so those of one location share a partition and their offsets order them.
+    Messages are keyed by location, so those of one location share a partition and their offsets order them. A
+    crowded partition is still read by several tasks. A forwarded message keeps its id in a header.
     """
 
     spark: SparkSession
@@ -95,15 +98,24 @@ class KafkaTopic:
     name: str
     start: str = "earliest"
 
-    def source_options(self, start: str, batch_limit: int = 0) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start}
-        return options | ({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {})
+    def source_options(self, start: str) -> dict[str, str]:
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": start,
+            "includeHeaders": "true",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
+
+    def stream_options(self, batch_limit: int = 0) -> dict[str, str]:
+        bound = batch_limit or _MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self.source_options(self.start) | {"maxOffsetsPerTrigger": str(bound)}
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.load(format="kafka", **self.source_options("earliest")))
 
     def stream(self, batch_limit: int = 0) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self.source_options(self.start, batch_limit)))
+        return from_kafka(self.spark.readStream.load(format="kafka", **self.stream_options(batch_limit)))
 
     def send(self, messages: DataFrame, now: datetime) -> int:
         return self._produce(messages)
@@ -122,9 +134,10 @@ class KafkaTopic:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Offsets repeat across partitions, so an id is made of both."""
+    """Kafka records as messages. Unless a header has the id, it is made of offset and partition."""
+    carried = f"try_cast(string(get(filter(headers, header -> header.key = '{_ID_HEADER}'), 0).value) AS bigint)"
     return records.selectExpr(
-        f"`offset` * {_MAX_KAFKA_PARTITIONS} + `partition` AS message_id",
+        f"coalesce({carried}, `offset` * {_MAX_KAFKA_PARTITIONS} + `partition`) AS message_id",
         "bigint(`partition`) AS partition_id",
         "timestampadd(MICROSECOND, unix_micros(`timestamp`), TIMESTAMP_NTZ '1970-01-01 00:00:00') AS sent_at",
         "string(value) AS payload",
@@ -132,5 +145,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records in UTF-8."""
-    return messages.selectExpr(f"binary({KEY}) AS key", "binary(payload) AS value")
+    """Messages as Kafka records in UTF-8, with their `message_id`, if they have one, as a header."""
+    header = f"array(named_struct('key', '{_ID_HEADER}', 'value', binary(string(message_id)))) AS headers"
+    headers = [header] if "message_id" in messages.columns else []
+    return messages.selectExpr(f"binary({KEY}) AS key", "binary(payload) AS value", *headers)

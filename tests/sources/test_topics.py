@@ -9,6 +9,8 @@ from placewright.sources.topics import FolderTopic, from_kafka, to_kafka
 from placewright.sources.workspace import Workspace
 from tests.support import NOW, by_key, request
 
+RECORD = "value binary, partition int, offset long, timestamp timestamp, headers array<struct<key:string,value:binary>>"
+
 
 def test_later_messages_get_higher_ids(spark, tmp_path):
     topic = FolderTopic(Folder(spark, str(tmp_path)))
@@ -30,18 +32,27 @@ def test_messages_survive_the_way_through_kafka_records(spark, configure):
     record = to_kafka(spark.createDataFrame([("clé", '["clé", "大路"]')], f"{KEY} string, payload string")).first()
     assert record == ("clé".encode(), '["clé", "大路"]'.encode())
 
-    consumed = [(record.value, partition, 7, NOW.replace(tzinfo=UTC)) for partition in (0, 1)]
-    records = spark.createDataFrame(consumed, "value binary, partition int, offset long, timestamp timestamp")
+    consumed = [(record.value, partition, 7, NOW.replace(tzinfo=UTC), None) for partition in (0, 1)]
+    records = spark.createDataFrame(consumed, RECORD)
     messages = by_key(from_kafka(records), ["partition_id", "sent_at", "payload"], "message_id")
     assert sorted(messages.values()) == [(partition, NOW, '["clé", "大路"]') for partition in (0, 1)]
 
 
+def test_a_result_keeps_the_id_of_its_request_on_kafka(spark):
+    record = to_kafka(spark.createDataFrame([(42, "a", "{}")], ["message_id", KEY, "payload"])).first()
+    consumed = spark.createDataFrame([(record.value, 3, 7, NOW, record.headers)], RECORD)
+    assert from_kafka(consumed).first().message_id == 42
+
+
 def test_settings_reach_the_kafka_source(spark, settings, tmp_path):
     named = replace(settings, kafka_host="broker.invalid:9092", kafka_start="latest")
     topic = Workspace(spark, tmp_path, named).sink("request_messages")
-    assert topic.source_options(topic.start, batch_limit=400) == {
+    assert topic.stream_options(batch_limit=400) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "geocode_input",
         "startingOffsets": "latest",
+        "includeHeaders": "true",
+        "minPartitions": "4",
         "maxOffsetsPerTrigger": "400",
     }
+    assert topic.stream_options()["maxOffsetsPerTrigger"] == "40000"

@@ -41,19 +41,23 @@ STRUCTURAL_TYPES = (
 _RESULT_FIELDS = {
     "address_components": "array<struct<long_name:string,short_name:string,types:array<string>>>",
     "formatted_address": "string",
-    "geometry": "struct<location:struct<lat:string,lng:string>,location_type:string>",
+    "geometry": "struct<location:struct<lat:{number},lng:{number}>,location_type:string>",
     "partial_match": "variant",
     "place_id": "string",
 }
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # Quotes inside JSON strings are escaped, so an unescaped "types" before a colon can only be a key.
-_TYPES_LIST = rf'"types"(?<!\\"types")\s*+:\s*+\[((?:"{_STRING_CONTENT}"|[^"\[\]{{}}]++)*+)'
+_TYPES_KEY = r'"types"(?<!\\"types")\s*+:\s*+\['
+_TYPES_LIST = rf'{_TYPES_KEY}((?:"{_STRING_CONTENT}"|[^"\[\]{{}}]++)*+[\[{{]?)'
+_STRUCTURE = rf'{_TYPES_KEY}|"{_STRING_CONTENT}"|[\[\]{{}}]'
 
 
 def answer_results(response: Column | str, *fields: str) -> Column:
     """An answer's results as structs of the named fields; null unless the answer is a valid JSON list."""
-    return json_value(response, f"array<{struct_type({name: _RESULT_FIELDS[name] for name in fields})}>")
+    results = f"array<{struct_type({name: _RESULT_FIELDS[name] for name in fields})}>"
+    # A number that is read as text passes through a double, whereas a variant keeps its digits.
+    return json_value(response, results.format(number="variant")).cast(results.format(number="string"))
 
 
 def component_type(part: str) -> str:
@@ -79,7 +83,9 @@ def first_result_types(response: Column, result_count: Column) -> Column:
     which also spells out any letters that were written as escapes.
     """
     plain = (result_count == 1) & ~response.contains(r"\u006") & ~response.contains(r"\u007")
-    return result_types(F.when(plain, response).when(result_count > 0, F.get_json_object(response, "$[0]")))
+    # A first result that is a string would be cut out without its quotes, and its content taken for JSON.
+    first = F.when(response.rlike(r'\A\s*\[\s*"'), "null").otherwise(F.get_json_object(response, "$[0]"))
+    return once(F.when(plain, response).when(result_count > 0, first), result_types)
 
 
 def result_types(result_json: Column | str) -> Column:
@@ -90,10 +96,29 @@ def result_types(result_json: Column | str) -> Column:
         return F.when(word.contains("\\"), F.try_parse_json(quoted).cast("string")).otherwise(word)
 
     lists = F.array_join(F.regexp_extract_all(result_json, F.lit(_TYPES_LIST), 1), ",")
-    words = F.transform(F.regexp_extract_all(lists, F.lit(f'"({_STRING_CONTENT})"'), 1), unescaped)
+    # The pattern stops at the bracket of a list or object inside a list. Only then is the nesting followed.
+    nested = _listed_strings(result_json)
+    strings = once(lists, lambda found: F.when(found.contains("[") | found.contains("{"), nested).otherwise(found))
+    words = F.transform(F.regexp_extract_all(strings, F.lit(f'"({_STRING_CONTENT})"'), 1), unescaped)
     return F.sort_array(F.array_distinct(F.filter(words, lambda word: ~word.isin(*STRUCTURAL_TYPES))))
 
 
+def _listed_strings(json_text: Column | str) -> Column:
+    """The quoted strings that lie directly in `types` lists, found by keeping a stack of the open brackets."""
+
+    def step(state: Column, token: Column) -> Column:
+        stack, opens = state["in_types"], token.endswith("[") | (token == "{")
+        return (
+            F.when(opens, state.withField("in_types", F.array_prepend(stack, token.startswith('"'))))
+            .when(token.isin("]", "}"), state.withField("in_types", F.slice(stack, 2, F.size(stack))))
+            .when(F.get(stack, 0), state.withField("strings", F.concat(state["strings"], token)))
+            .otherwise(state)
+        )
+
+    start = F.expr("named_struct('in_types', array(false), 'strings', '')")
+    return F.aggregate(F.regexp_extract_all(json_text, F.lit(_STRUCTURE), 0), start, step)["strings"]
+
+
 def stored_precision(location_type: Column | str) -> Column:
     """The word in a stored location_type such as `{"types": "ROOFTOP"}`; null if there is none."""
     return once(json_object(location_type, {"types": "variant"})["types"], json_string)

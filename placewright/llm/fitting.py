@@ -54,7 +54,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBou
     turns = rated.withColumn("turn", (F.xxhash64("doc_id", "label") / 2.0**64 + 0.5) * label_count)
     chosen = turns.distinct().orderBy("turn").limit(bound.rows)
     texts = docs.where(F.octet_length("text") <= bound.bytes // 2).select("doc_id", whole_text().alias("text"))
-    found = materialize(texts.join(F.broadcast(chosen), "doc_id").groupBy("turn", "label").agg(F.min("text").alias("text")))
+    matched = texts.join(F.broadcast(chosen), "doc_id")
+    found = materialize(matched.groupBy("turn", "label").agg(F.min("text").alias("text")))
 
     sizes = sorted(found.select("turn", F.octet_length("text")).collect())
     totals = accumulate(size for _, size in sizes)
@@ -67,11 +68,14 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBou
     return Sample(table["text"].combine_chunks(), drawn, weights[numbers])
 
 
-def minimize(objective: Objective, point: np.ndarray, iterations: int, l1: np.ndarray | float = 0.0) -> np.ndarray:
+def minimize(
+    objective: Objective, point: np.ndarray, iterations: int, l1: np.ndarray | float = 0.0, nonnegative: bool = False
+) -> np.ndarray:
     """Minimize a smooth function, given with its gradient, plus `l1` times the size of each coordinate.
 
     This is L-BFGS in its orthant-wise form (Andrew and Gao, "Scalable training of L1-regularized log-linear
-    models", 2007): a penalized coordinate that would change its sign within a step stops at zero.
+    models", 2007): a penalized coordinate that would change its sign within a step stops at zero. With
+    `nonnegative`, it can leave zero only upwards.
     """
 
     def evaluate(at: np.ndarray) -> tuple[float, np.ndarray]:
@@ -79,10 +83,12 @@ def minimize(objective: Objective, point: np.ndarray, iterations: int, l1: np.nd
         return smooth + (l1 * np.abs(at)).sum(), gradient_there
 
     penalized = np.asarray(l1) > 0
+    # The gradient that it takes to push a coordinate below zero.
+    resistance = np.where(penalized & nonnegative, np.inf, l1)
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_CURVATURE_PAIRS)
     value, gradient = evaluate(point)
     for _ in range(iterations):
-        slope = np.where(point == 0, gradient - np.clip(gradient, -l1, l1), gradient + l1 * np.sign(point))
+        slope = np.where(point == 0, gradient - np.clip(gradient, -l1, resistance), gradient + l1 * np.sign(point))
         if not slope.any():
             break
         step = -_divide_by_curvature(slope, history)

@@ -19,6 +19,7 @@ from placewright.llm.fitting import Sample, minimize
 SLOT_BITS = 22
 _ITERATIONS = 100
 _RIDGE = 0.01
+_LEAST_LIFT = 8
 
 
 class Features(NamedTuple):
@@ -85,8 +86,9 @@ def fit_ordinal(
     """Fit weights and thresholds by maximum likelihood, with an L1 penalty of strength `sparsity`.
 
     Features are scaled by how much more often they occur above the mean grade than below it, so that telling ones
-    are penalized least (Wang and Manning, "Baselines and bigrams", 2012). With `only_raising`, those that are more
-    common in low grades are left out. A sample with one grade predicts that grade, an empty one `default_grade`.
+    are penalized least (Wang and Manning, "Baselines and bigrams", 2012). With `only_raising`, only those that
+    are far more common in high grades are used, and none can lower a grade. A sample with one grade predicts that
+    grade, and an empty one `default_grade`.
     """
     grades, levels = np.unique(sample.labels.astype(float), return_inverse=True)
     if len(grades) < 2:
@@ -106,7 +108,7 @@ def fit_ordinal(
         return loss + _RIDGE / 2 * (weights**2).sum(), np.append(by_spacing, by_weight + _RIDGE * weights)
 
     penalties = np.append(np.zeros(cuts), np.full(len(slots), sparsity))
-    best = minimize(objective, np.zeros(len(penalties)), _ITERATIONS, penalties)
+    best = minimize(objective, np.zeros(len(penalties)), _ITERATIONS, penalties, nonnegative=only_raising)
     used = best[cuts:] != 0
     weights = (best[cuts:] * scales)[used]
     return OrdinalModel(featurize, grades.tolist(), _thresholds(best[:cuts]).tolist(), slots[used], weights)
@@ -134,7 +136,7 @@ def _telling_slots(features: Features, is_high: np.ndarray, only_raising: bool)
     low = texts[slots] - high
     share = (high.sum() + 1) / (high.sum() + low.sum() + 2)
     ratios = np.log((high + share) / share) - np.log((low + 1 - share) / (1 - share))
-    kept = ratios > np.log(2) if only_raising else ratios != 0
+    kept = ratios > np.log(_LEAST_LIFT) if only_raising else ratios != 0
     return slots[kept], np.abs(ratios[kept])
 
 

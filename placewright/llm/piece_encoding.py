@@ -10,6 +10,7 @@ import re
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from math import inf
 
 import ahocorasick
@@ -57,7 +58,8 @@ class PieceModel:
                 ids[piece], scores[piece] = number, library.get_score(number)
                 surfaces.append(piece.encode())
         model, probe = cls(ids, scores, byte_ids, surfaces), _PROBE + "".join(list(ids)[:1000])
-        if not ids.keys() >= set("".join(ids)) or Encoder(model)(pa.array([probe]))[0][0].as_py() != library.encode(probe):
+        (encoded,) = Encoder(model)(pa.array([probe]))
+        if encoded.to_pylist() != library.encode([probe]) or not ids.keys() >= set("".join(ids)):
             raise ValueError(f"{path} is not a plain BPE model with identity normalization")
         return model
 
@@ -123,7 +125,7 @@ class Encoder:
     def _merge_back_into_themselves(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, best score first and then leftmost, ends in these two."""
         score, parts = self._scores.get, list(left + right)
-        gains = [score(first + second, -inf) for first, second in zip(parts, parts[1:])]
+        gains = [score(first + second, -inf) for first, second in pairwise(parts)]
         while gains and (best := max(gains)) > -inf:
             at = gains.index(best)
             parts[at] += parts.pop(at + 1)
@@ -173,13 +175,14 @@ class Decoder:
         unusable = lists.is_null().to_numpy(zero_copy_only=False)
         unusable[np.searchsorted(list_bounds, np.flatnonzero(known != ids), "right") - 1] = True
         data, piece_bounds = raw_bytes(self._surfaces.take(known))
-        starts, ends = piece_bounds[list_bounds[:-1]], piece_bounds[list_bounds[1:]]
-        first_visible = np.searchsorted(piece_bounds, starts, "right") - 1
+        # Bytes on either side of a begin or end id do not combine, so a text is decoded in the parts between those.
+        text_bounds = piece_bounds[list_bounds]
+        cuts = np.union1d(text_bounds, piece_bounds[1:][np.diff(piece_bounds) == 0])
+        parts = [_text_of(data[start:end].tobytes()) for start, end in pairwise(cuts.tolist())]
+        texts = ["".join(parts[first:last]) for first, last in pairwise(np.searchsorted(cuts, text_bounds).tolist())]
         # The blank that encoding put before the text is taken off again.
-        texts = [
-            _text_of(data[start + (start < end and known[first] in self._opens_word) : end].tobytes())
-            for start, end, first in zip(starts.tolist(), ends.tolist(), first_visible.tolist())
-        ]
+        first_visible = np.searchsorted(piece_bounds, text_bounds, "right") - 1
+        texts = [text[1:] if text and known[at] in self._opens_word else text for text, at in zip(texts, first_visible)]
         return [pa.array(texts, pa.string(), mask=unusable)]
 
 

@@ -14,8 +14,9 @@ from urllib.parse import quote
 # The fields of an ARC header line after the URL, address, date and content type, and before the length.
 ARC_EXTRA_FIELDS = {1: (), 2: ("Result-Code", "Checksum", "Location", "Offset", "Filename")}
 # Old crawlers left blanks in URLs and content types, so a line is anchored at its date and read from both ends.
+_ARC_LINE_START = rb"(\w[\w+.-]*:.*?) (\S*) (\d{12}|\d{14}) (.*?)"
 _ARC_LINES = {
-    version: re.compile(rb"(\w[\w+.-]*:.*?) (\S*) (\d{12}|\d{14}) (.*?)" + rb" (\S+)" * len(extra) + rb" (\d{1,15})\r?\n")
+    version: re.compile(_ARC_LINE_START + rb" (\S+)" * len(extra) + rb" (\d{1,15})\r?\n")
     for version, extra in ARC_EXTRA_FIELDS.items()
 }
 _LONGEST_LINE = 1 << 20

@@ -11,7 +11,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from typing import Any, BinaryIO
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -42,7 +42,9 @@ _INDEX = (
     "file string, offset long, record_id string, url string, date string, "
     "http_head string, payload_bytes long, payload_digest string"
 )
-_REPORT = "file string, warc_file string, records long, revisits long, damage array<struct<offset: long, problem: string>>"
+_REPORT = (
+    "file string, warc_file string, records long, revisits long, damage array<struct<offset: long, problem: string>>"
+)
 _RECORD = (
     "file string, record_id string, record_type string, url string, date string, payload_digest string, "
     "refers_to string, headers map<string, string>, http_head string, payload binary"
@@ -76,11 +78,12 @@ def convert_arc(
     first = F.min(F.struct(rank.isNull(), rank.alias("rank"), "file", "offset", "record_id", "url", "date"))
     originals = large.groupBy("payload_digest").agg(first.alias("original"), F.count("*").alias("copies"))
     copies = large.select("payload_digest", "record_id", "file", "offset")
+    revisit = F.struct("offset", "original.record_id", "original.url", "original.date")
     revisits = (
         salted_join(copies, originals.where("copies > 1"), ["payload_digest"], spread_by=["record_id"])
         .where("record_id <> original.record_id")
         .groupBy("file")
-        .agg(F.collect_list(F.struct("offset", "original.record_id", "original.url", "original.date")).alias("revisits"))
+        .agg(F.collect_list(revisit).alias("revisits"))
     )
     folder = Folder(spark, target)
     folder.create()
@@ -166,7 +169,7 @@ def _convert_file(row: dict, target: str, compression_level: int) -> dict:
     file, originals = row["file"], {revisit["offset"]: revisit for revisit in row["revisits"] or []}
     # The hash keeps files of the same name in different folders apart.
     name = re.sub(r"\.arc(\.gz)?$", f"-{xxhash.xxh64_hexdigest(file.encode())}.warc.gz", file.rpartition("/")[2])
-    report: dict[str, Any] = {"file": file, "warc_file": f"{target}/{name}", "records": 0, "revisits": len(originals), "damage": []}
+    report = {"file": file, "warc_file": f"{target}/{name}", "records": 0, "revisits": len(originals), "damage": []}
 
     def converted(stream: BinaryIO) -> Iterator[bytes]:
         for record in parse_arc(stream):

@@ -41,7 +41,8 @@ class HashTable:
         for closeness in self._closeness(vectors):
             order = np.argsort(-closeness, axis=1, kind="stable")
             # The sum of the i-th and the j-th best of two sorted lists is beaten by i * j - 1 others.
-            earlier, axis = np.nonzero(np.outer(np.arange(buckets.shape[1]) + 1, np.arange(order.shape[1]) + 1) <= count)
+            places = np.outer(np.arange(buckets.shape[1]) + 1, np.arange(order.shape[1]) + 1)
+            earlier, axis = np.nonzero(places <= count)
             buckets = buckets[:, earlier] * closeness.shape[1] + order[:, axis]
             scores = scores[:, earlier] + np.take_along_axis(closeness, order[:, axis], axis=1)
             best = np.argsort(-scores, axis=1, kind="stable")[:, :count]

@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from placewright.llm.batches import Compute, bounds_of, owners_and_places, slices, whole_text, with_batch_columns
+from placewright.llm.batches import Compute, owners_and_places, slices, whole_text, with_batch_columns
 from placewright.llm.chain import Chains
 from placewright.llm.fitting import SampleBound, draw_sample, minimize
 from placewright.llm.words import Words, lower_letter

@@ -26,7 +26,7 @@ def remove_boilerplate(
     site: str = "source",
     min_sites: int = MIN_SITES,
     keep_first: bool = True,
-    count: str | None = "n_removed_lines",
+    count: str = "n_removed_lines",
     precision: int = 9,
 ) -> DataFrame:
     """The documents without the lines that at least `min_sites` sites carry, whose number goes to the column `count`.
@@ -47,10 +47,9 @@ def remove_boilerplate(
     key, removed = unused_name(), unused_name()
     cuts, _ = scratch_table(hits.groupBy(F.col("document").alias(key)).agg(F.collect_set("number").alias(removed)))
     marked = docs.join(cuts, document_key("text") == F.col(key), "left")
-    if count:
-        marked = marked.withColumn(count, F.coalesce(F.array_size(removed), F.lit(0)).cast("long"))
     cleaned = F.when(F.col(removed).isNull(), F.col("text")).otherwise(_without_lines(F.col(removed)))
-    return marked.withColumn("text", cleaned).drop(key, removed)
+    removed_count = F.coalesce(F.array_size(removed), F.lit(0)).cast("long")
+    return marked.withColumns({"text": cleaned, count: removed_count}).drop(key, removed)
 
 
 def _without_lines(numbers: Column) -> Column:
@@ -78,6 +77,6 @@ def _widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
     )
     possible, _ = scratch_table(spread.where(F.col("sites") >= min_sites - doubt))
     certain = F.col("sites") >= min_sites + doubt
-    sightings = salted_join(lines.select("line", "site", "document"), possible.where(~certain), ["line"], spread_by=["document"])
+    sightings = salted_join(lines, possible.where(~certain), ["line"], spread_by=["document", "number"])
     counted = sightings.groupBy("line", "first_document").agg(F.count_distinct("site").alias("sites"))
     return possible.where(certain).unionByName(counted.where(F.col("sites") >= min_sites)).drop("sites")

@@ -63,9 +63,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The first row of each of the `near_duplicate_groups`, with all its columns. Of repeated rows, one stays."""
     key, copy = unused_name(), unused_name()
     firsts, _ = scratch_table(_grouped(docs, similarity).select(F.col("first").alias(key)).distinct())
-    kept = docs.withColumn(key, document_key("text")).join(firsts, key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    keyed = docs.withColumn(key, document_key("text"))
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(copy) == 1).join(firsts, key).drop(key, copy)
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,7 +176,8 @@ def _links_in_crowds(members: DataFrame, texts: DataFrame, similarity: Similarit
         joined, smallest = smallest_connected(np.column_stack([component[left[at_left]], component[right[at_right]]]))
         return pa.table({"a": smallest, "b": joined}).filter(joined != smallest)
 
-    return _in_cells(crowds, similarity.block_size).groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long")
+    cells = _in_cells(crowds, similarity.block_size).groupBy("cluster", "low", "high")
+    return cells.applyInArrow(compare, "a long, b long")
 
 
 def _sharing(rows: DataFrame, column: str) -> DataFrame:
@@ -194,8 +195,8 @@ def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
     def listed(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([shingles.view(np.int64) for shingles in shingle_sets(texts, similarity.shingle_words)])]
 
-    with_sets = with_batch_columns(members, F.col("text"), "shingles array<long>", lambda: listed).drop("text")
-    shingles = scratch_table(with_sets)[0].select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    with_sets = with_batch_columns(members, F.col("text"), "shingle array<long>", lambda: listed).drop("text")
+    shingles = scratch_table(with_sets)[0].withColumn("shingle", F.explode("shingle"))
     shared = _sharing(shingles, "shingle").groupBy("node", "n_shingles").count()
     return shared.where(F.col("count") >= F.floor(F.col("n_shingles") * similarity.threshold)).select("node")
 
@@ -218,7 +219,8 @@ def _in_cells(crowds: DataFrame, block_size: int) -> DataFrame:
         )
     )
     layouts, _ = scratch_table(layouts.where("outer_blocks > 0"))
-    block = "if(component = largest, outer_blocks + pmod(xxhash64(node), inner_blocks), pmod(xxhash64(node), outer_blocks))"
+    inner, outer = "outer_blocks + pmod(xxhash64(node), inner_blocks)", "pmod(xxhash64(node), outer_blocks)"
+    block = f"if(component = largest, {inner}, {outer})"
     partners = "sequence(0L, outer_blocks - 1 + if(component = largest, 0, inner_blocks))"
     dealt = salted_join(crowds, layouts, ["cluster"], spread_by=["node"]).selectExpr(
         "cluster", "component", "n_shingles", "text", f"{block} AS block", f"explode({partners}) AS partner"

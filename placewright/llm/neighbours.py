@@ -125,7 +125,8 @@ class _Index:
             )
 
         cell = ["bucket", "held_block", "visits_block"]
-        cells = in_cells(visits, "visits", "held").groupBy(*cell).cogroup(in_cells(held, "held", "visits").groupBy(*cell))
+        visits, held = in_cells(visits, "visits", "held"), in_cells(held, "held", "visits")
+        cells = visits.groupBy(*cell).cogroup(held.groupBy(*cell))
         return _ranked(cells.applyInArrow(lambda asking, found: _best(asking, found, dimension, count), _FOUND), count)
 
     def _brute_force(self, sample: pa.Table) -> DataFrame:

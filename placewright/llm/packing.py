@@ -157,7 +157,9 @@ def _ends_a_word(data: np.ndarray) -> np.ndarray:
     # No character from U+00C0 to U+07FF is white space. Their two bytes start with 0xC3 to 0xDF.
     not_blank[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    return not_blank & ((after == ord(" ")) | (after == ord("\n"))) | letter & ((after == ord(",")) | (after == ord(".")))
+    blank_follows = (after == ord(" ")) | (after == ord("\n"))
+    mark_follows = (after == ord(",")) | (after == ord("."))
+    return not_blank & blank_follows | letter & mark_follows
 
 
 def _encode_each(tokenizer: Tokenizer, segments: list[str]) -> list[bytes]:

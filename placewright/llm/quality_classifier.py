@@ -68,4 +68,6 @@ def _kind(character: str) -> str:
     """One stand-in for all capitals, one for other letters and one for digits. Punctuation stands for itself."""
     if character.isspace():
         return " "
-    return "A" if character.isupper() else {"L": "a", "M": "a", "N": "0"}.get(unicodedata.category(character)[0], character)
+    if character.isupper():
+        return "A"
+    return {"L": "a", "M": "a", "N": "0"}.get(unicodedata.category(character)[0], character)

@@ -75,12 +75,13 @@ def text_counts(text: Column) -> Column:
             "n_punctuation": F.regexp_count(text, F.lit(r"\p{Punct}")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) <= _WINDOW, 0).when(_may_repeat(words), _repeat_words(words)).otherwise(0),
+            "n_repeat_words": F.when(_may_repeat(words), _repeat_words(words)).otherwise(0),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in fields.items()])
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return once(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: once(worded_lines, lambda lines: counts(words, lines)))
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return once(all_words, lambda words: once(worded_lines, lambda lines: counts(words, lines)))
 
 
 def _may_repeat(words: Column) -> Column:
@@ -103,7 +104,10 @@ def _repeat_words(words: Column) -> Column:
         return F.struct(F.array_join(F.slice(words, start, _WINDOW), " ").alias("text"), start.alias("start"))
 
     def repeated(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, at: one["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"]))
+        def has_twin(one: Column, at: Column) -> Column:
+            return one["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+
+        return F.filter(ordered, has_twin)
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(F.lit(_WINDOW), start - F.get(starts, at - 1)))
@@ -121,9 +125,9 @@ def _verdicts(docs: DataFrame, peers: Sequence[str], false_alarm: float) -> Data
     keyed = docs.select(_key(peers).alias("document"), F.struct(*peers).alias("group"), "text")
     counted = keyed.select("document", "group", F.inline(F.array(text_counts(F.col("text")))))
     vector = F.array(*[F.expr(statistic) / unit for statistic, unit in _STATISTICS.items()])
-    base_failed = F.expr(_BASE_FAILED)
-    stored, _ = scratch_table(
-        counted.select("document", "group", *_COUNTS, base_failed.alias("base_failed"), F.when(~base_failed, vector).alias("vector"))
-    )
+    judged = counted.withColumn("base_failed", F.expr(_BASE_FAILED))
+    passed = ~F.col("base_failed")
+    rows = judged.select("document", "group", *_COUNTS, "base_failed", F.when(passed, vector).alias("vector"))
+    measured = with_robust_distance(scratch_table(rows)[0], len(_STATISTICS))
     limit = chi_square_quantile(1 - false_alarm, len(_STATISTICS))
-    return with_robust_distance(stored, len(_STATISTICS)).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
+    return measured.withColumn("kept", passed & (F.col("distance") <= limit))

@@ -63,8 +63,8 @@ def _consistency(size: int, support: float) -> float:
 def _start(points: DataFrame, size: int) -> DataFrame:
     """Per group, a fit with the medians as centre and no correlation."""
     quartiles = [f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 1000)" for i in range(size)]
-    variances = [f"(1 + pow((quartiles[{i}][2] - quartiles[{i}][0]) / {_NORMAL_QUARTILE_RANGE}, 2))" for i in range(size)]
-    precision = [f"1 / {variances[i]}" if i == j else "0D" for i, j in product(range(size), repeat=2)]
+    deviations = [f"(quartiles[{i}][2] - quartiles[{i}][0]) / {_NORMAL_QUARTILE_RANGE}" for i in range(size)]
+    precision = [f"1 / (1 + pow({deviations[i]}, 2))" if i == j else "0D" for i, j in product(range(size), repeat=2)]
     return (
         points.groupBy("group")
         .agg(F.expr(f"array({', '.join(quartiles)}) AS quartiles"))

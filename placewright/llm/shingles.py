@@ -45,7 +45,8 @@ def minhashes(sets: list[np.ndarray], count: int) -> np.ndarray:
     sizes = np.array([len(shingles) for shingles in sets])
     filled, least = np.flatnonzero(sizes), np.zeros((len(sets), count), np.uint32)
     # Sets are taken in groups that stay in the processor's cache while all permutations run over them.
-    for first, last in pairwise([*np.flatnonzero(np.diff(np.cumsum(sizes[filled]) // _CACHED_SHINGLES, prepend=-1)), len(filled)]):
+    group = np.cumsum(sizes[filled]) // _CACHED_SHINGLES
+    for first, last in pairwise([*np.flatnonzero(np.diff(group, prepend=-1)), len(filled)]):
         rows = filled[first:last]
         values, starts = np.concatenate([sets[row] for row in rows]).astype(np.uint32), bounds_of(sizes[rows])[:-1]
         least[rows] = np.transpose([np.minimum.reduceat(values * factor, starts) for factor in factors])

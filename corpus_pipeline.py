@@ -7,7 +7,8 @@ the cluster's shared folder, so that losing an executor never repeats an earlier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewright.llm.corpus import read_table, tokenizer_file
+from placewright.llm.batches import unused_name
+from placewright.llm.corpus import WORD, read_table, tokenizer_file
 from placewright.llm.line_dedup import remove_boilerplate
 from placewright.llm.near_duplicates import drop_near_duplicates
 from placewright.llm.packing import cut_pieces, pack
@@ -38,9 +39,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that five or more sources carry out of all documents but the first that has them.
 
-    `n_chars` is counted anew. Every row stays with its other columns, even if its text is null or is left empty.
+    A document goes if that takes its last word. All others stay with their columns, also if they are repeated or
+    had no text to begin with, and `n_chars` is counted anew. Long texts are read whole.
     """
-    return remove_boilerplate(docs, count=None).withColumn("n_chars", F.length("text").cast("long"))
+    removed = unused_name()
+    cleaned = remove_boilerplate(docs, count=removed).where((F.col(removed) == 0) | F.col("text").rlike(WORD))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).drop(removed)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Getting the geocoder's answer for each address, from a table of recorded answers or by calling a provider."""
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from placewright.operators.ordered import in_chunks
 from placewright.operators.skew import narrow_to, salted_join
 from placewright.schemas import GEOCODER_ANSWER, KEY
-from placewright.scratch import materialize_counted
+from placewright.scratch import scratch_folder
 from placewright.session import ship_with_tasks
-from placewright.sources.folders import BatchLog
+from placewright.sources.folders import BatchLog, Folder
 from placewright.sources.provider import ClientFactory, ProviderCalls
 
 # Each row's answer is parsed after the join, which takes several times as long as the join itself.
@@ -24,6 +26,9 @@ class Geocoder(Protocol):
     def answers_for(self, addresses: DataFrame, count: int | None) -> DataFrame:
         """At most one (address, response, error_code) per `address`, of which there are `count` rows if known."""
 
+    def for_unit(self, name: str) -> "Geocoder":
+        """The geocoder for a unit of work which, if it is repeated under the same name, must not pay again."""
+
 
 @dataclass(frozen=True)
 class RecordedGeocoder:
@@ -34,6 +39,9 @@ class RecordedGeocoder:
     def answers_for(self, addresses: DataFrame, count: int | None) -> DataFrame:
         return narrow_to(self.answers, addresses, "address", count)
 
+    def for_unit(self, name: str) -> Geocoder:
+        return self
+
 
 @dataclass(frozen=True)
 class ProviderGeocoder:
@@ -41,32 +49,55 @@ class ProviderGeocoder:
 
     `make_client` runs once per worker, on the executors. It returns a function from an address to its list of
     results. A call that raises gives a null response and an error code, which `failed_calls` keeps.
+
+    Calls cost money, so they are made `calls_per_chunk` at a time, and each chunk's answers are stored before the
+    next starts. A unit of work has its own log of them under `answer_logs`. A lost task repeats only its part of a
+    chunk, and a repeated unit only the chunk that was cut short.
     """
 
     make_client: ClientFactory
     workers: int = 8
     calls_per_second: float = 0
+    calls_per_chunk: int = 10_000
     failed_calls: BatchLog | None = None
+    answer_logs: Folder | None = None
+    unit: str | None = None
+
+    def for_unit(self, name: str) -> Geocoder:
+        return replace(self, unit=name)
 
     def answers_for(self, addresses: DataFrame, count: int | None) -> DataFrame:
+        spark = addresses.sparkSession
+        resumable = self.answer_logs and self.unit
+        log = BatchLog(self.answer_logs / self.unit if resumable else Folder(spark, scratch_folder(spark)))
+        known = log.read(GEOCODER_ANSWER).selectExpr("address AS known")
+        unasked = addresses.distinct().join(known, F.expr("address <=> known"), "left_anti")
+        for chunk in in_chunks(unasked, self.calls_per_chunk):
+            self._ask(chunk, log)
+        return log.read(GEOCODER_ANSWER)
+
+    def _ask(self, addresses: DataFrame, log: BatchLog) -> None:
         ship_with_tasks(ProviderCalls)
         tasks = min(self.workers, addresses.sparkSession.sparkContext.defaultParallelism)
         calls = ProviderCalls(self.make_client, self.workers, tasks, self.calls_per_second)
         # Spark could drop a repartition by the bare address as redundant, and then merge its tasks into one.
-        shared_out = addresses.distinct().repartition(tasks, F.xxhash64("address"))
-        # Calls cost money: once stored, they are not made again when a later stage is retried.
-        answers, failures = materialize_counted(shared_out.mapInArrow(calls.run, GEOCODER_ANSWER), _FAILED)
-        if failures and self.failed_calls:
-            self.failed_calls.append(answers.where(_FAILED).select("address", "error_code"))
-        return answers
+        answers = addresses.repartition(tasks, F.xxhash64("address")).mapInArrow(calls.run, GEOCODER_ANSWER)
+        name, failures = f"chunk-{uuid.uuid4().hex}", Observation()
+        log.append(answers.observe(failures, F.expr(f"count_if({_FAILED}) AS calls")), name)
+        if self.failed_calls and failures.get["calls"]:
+            stored = BatchLog(log.folder / name).read(GEOCODER_ANSWER)
+            self.failed_calls.append(stored.where(_FAILED).select("address", "error_code"), name)
 
 
 def look_up(rows: DataFrame, geocoder: Geocoder, row_id: str = KEY, count: int | None = None) -> DataFrame:
     """Add the `response` and `error_code` for each row's `location`; both are null if there is no answer.
 
-    Every row comes out once. Giving the number of rows as `count`, where it is known, saves counting them.
+    Every row comes out once. `row_id` names a column of distinct values. Giving the number of rows, or a bound on
+    it, as `count` saves counting them.
     """
     answers = geocoder.answers_for(rows.selectExpr("location AS address"), count)
     # Answers shrink tenfold and more on disk, so their file size must not tempt the planner to broadcast them.
     answers = answers.withColumnRenamed("address", "location").hint("merge")
+    if row_id == "location":
+        return rows.join(answers, "location", "left")
     return salted_join(rows, answers, ["location"], "left", spread_by=[row_id], row_cost=_FLATTENING_COST)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from placewright.functions.json_text import is_json, json_kind, json_object, json_string, json_value
 from placewright.functions.reuse import once, with_computed
-from placewright.schemas import ANSWER_COLUMNS, COORDINATE, JSON_COLUMNS, KEY, RESULT_FIELDS
+from placewright.schemas import ANSWER_COLUMNS, COORDINATE, JSON_COLUMNS, KEY, PROVIDER_COLUMNS
 
 USABLE = "verdict = 'ok'"
 UNUSABLE = "verdict <> 'ok'"
+_COORDINATES = ("latitude", "longitude")
 
 
 def request_payload() -> Column:
@@ -23,13 +24,26 @@ def request_payload() -> Column:
     return F.to_json(F.array(KEY, "location"))
 
 
-def result_payload() -> Column:
-    """The result message for the row's 32 fields, nulls included. With no result, result_type is an empty list."""
+def answer_json() -> Column:
+    """The row's 31 answer fields as a JSON object, nulls included. With no result, result_type is an empty list."""
     result_type = "if(result_count = 0, parse_json('[]'), cast(result_type AS variant)) AS result_type"
-    fields = ", ".join(result_type if name == "result_type" else name for name in RESULT_FIELDS)
+    fields = ", ".join(result_type if name == "result_type" else name for name in ANSWER_COLUMNS)
     return F.to_json(F.expr(f"struct({fields})"), {"ignoreNullFields": "false"})
 
 
+def result_payload(answer: Column) -> Column:
+    """The result message that gives an `answer_json` to the row's key."""
+    return F.concat(F.rtrim(F.to_json(F.struct(KEY)), F.lit("}")), F.lit(","), F.substr(answer, F.lit(2)))
+
+
+def change_prefix(results: DataFrame, old: str, new: str) -> DataFrame:
+    """Rename the provider's fields in result messages. Quotes inside values are escaped, so only keys can match."""
+    if old == new:
+        return results
+    key = rf'(?<!\\)"\Q{old}\E({"|".join(PROVIDER_COLUMNS)})"(?=\s*:)'
+    return results.withColumn("payload", F.regexp_replace("payload", key, f'"{new}$1"'))
+
+
 def decode_request_payloads(messages: DataFrame) -> DataFrame:
     """Add `verdict`, and the `location_hash` and `location` of the usable requests."""
 
@@ -108,15 +122,17 @@ def last_result_per_key(results: DataFrame) -> DataFrame:
 
 def with_typed_answer(results: DataFrame) -> DataFrame:
     """Swap a result's `payload` for the table's 31 answer columns. What does not convert becomes null."""
-    fields = {name: "variant" if name in JSON_COLUMNS else "string" for name in ANSWER_COLUMNS}
-    coordinate = COORDINATE.simpleString()
-    count = "try_cast(message.result_count AS double)"
-    values = {name: f"message.{name}" for name in ANSWER_COLUMNS} | {
-        "latitude": f"try_cast(message.latitude AS {coordinate})",
-        "longitude": f"try_cast(message.longitude AS {coordinate})",
-        "partial_match": "try_cast(message.partial_match AS boolean)",
-        "result_count": f"if({count} = rint({count}), try_cast({count} AS int), NULL)",
-    }
+    # As variants, JSON columns keep their kind and coordinates all their digits.
+    fields = dict.fromkeys(ANSWER_COLUMNS, "string") | dict.fromkeys([*JSON_COLUMNS, *_COORDINATES], "variant")
+    count = "try_cast(message.result_count AS decimal(38, 18))"
+    values = (
+        {name: f"message.{name}" for name in ANSWER_COLUMNS}
+        | {name: f"try_cast(string(message.{name}) AS {COORDINATE.simpleString()})" for name in _COORDINATES}
+        | {
+            "partial_match": "try_cast(message.partial_match AS boolean)",
+            "result_count": f"if({count} % 1 = 0, try_cast({count} AS int), NULL)",
+        }
+    )
     kept = [f"`{name}`" for name in results.columns if name != "payload" and name not in values]
     typed = with_computed(results, "message", json_object("payload", fields)).selectExpr(
         *kept, *[f"{value} AS {name}" for name, value in values.items()]

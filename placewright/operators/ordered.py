@@ -5,12 +5,12 @@ group the cut falls. Each slice is scanned by itself, and a group that crosses a
 the slices before. What is handed over is at most two rows per slice, however large the table is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewright.scratch import materialize
+from placewright.scratch import materialize, materialize_counted, scratch_table
 from placewright.session import shuffle_partitions, size_limit
 
 Order = Sequence[Column | str]
@@ -33,6 +33,22 @@ def with_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return sliced.join(F.broadcast(starts), "_slice").select(*rows.columns, F.expr("_start + _place + 1").alias(name))
 
 
+def as_queue(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows with their `position` in the order, stored so that reading a range of positions skips the rest."""
+    return scratch_table(with_rank(rows, order, "position"))[0]
+
+
+def in_chunks(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """All rows, at most `size` at a time."""
+    rows, count = materialize_counted(rows)
+    if count <= size:
+        yield from [rows] if count else []
+        return
+    queue = as_queue(rows, rows.columns)
+    for start in range(0, count, size):
+        yield queue.where(F.col("position").between(start + 1, start + size)).drop("position")
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from placewright.functions.status import holds, pending
+from placewright.functions.status import pending
 from placewright.operators.flatten import flatten, with_results
-from placewright.operators.lookup import look_up
+from placewright.operators.lookup import Geocoder, RecordedGeocoder, look_up
 from placewright.operators.skew import narrow_to, salted_join
 from placewright.operators.updates import enrich
 from placewright.progress import report
-from placewright.schemas import COMPLETE, KEY, WRITTEN_PARTS, part_columns
-from placewright.scratch import materialize, materialize_counted
+from placewright.schemas import COMPLETE, GEOCODER_ANSWER, KEY, WRITTEN_PARTS, part_columns
+from placewright.scratch import materialize, materialize_counted, scratch_table
 from placewright.settings import REPEATABLE, Settings
+from placewright.sources.folders import no_rows
+from placewright.sources.locations import compact_if_due
 from placewright.sources.provider import ClientFactory
 from placewright.sources.workspace import Workspace
 
-# From this share of changed rows on, a full copy costs little more to write than the changes, and less to read.
-_REWRITE_SHARE = 0.25
 _OUTCOMES = {
     "no_result": "result_count = 0",
     "one_result": "result_count = 1",
@@ -28,26 +28,23 @@ _OUTCOMES = {
 def enrich_batch(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Look up every pending address and write the answers back to the table, all or nothing.
 
-    A few pending rows are committed as changes. With many the table is written anew, and the other rows go from scan
-    to write without a shuffle. Returns status and answer of every row as stored.
+    Only the enriched rows are written, and other jobs may change the table meanwhile. If one changes the same rows,
+    or the run is stopped, the answers that a provider has given so far are used again. Returns status and answer of
+    every row as stored.
     """
     workspace = Workspace(spark, data_dir, settings)
-    version = workspace.location_table.open()
-    due = pending(settings.stale_before(), settings.strict)
-    count, all_rows = version.rows.agg(F.count_if(due), F.count("*")).first()
-    outcomes = dict.fromkeys(_OUTCOMES, 0)
-    if count:
-        counters = Observation()
-        enriched = enrich(version.rows.where(due), workspace.geocoder(), settings.now(), count).observe(
-            counters, *[F.expr(f"count_if({condition}) AS {name}") for name, condition in _OUTCOMES.items()]
-        )
-        if count < all_rows * _REWRITE_SHARE and version.has_room_for(count):
-            version.upsert(enriched)
-        else:
-            version.replace(enriched.unionByName(version.rows.where(~holds(due)), allowMissingColumns=True))
-        outcomes = counters.get
-    report("enrich_batch", enriched=count, **outcomes)
-    return workspace.location_table.read().selectExpr(
+    table, due, attempts = workspace.location_table, pending(settings.stale_before(), settings.strict), []
+    counters = [F.expr(f"count_if({condition}) AS {name}") for name, condition in _OUTCOMES.items()]
+    with workspace.resumable("enrich_batch", workspace.geocoder()) as geocoder:
+
+        def enriched(rows: DataFrame) -> DataFrame:
+            attempts.append(Observation())
+            return enrich(rows.where(due), geocoder, settings.now()).observe(attempts[-1], *counters)
+
+        count = table.update(enriched)
+    report("enrich_batch", enriched=count, **(attempts[-1].get if count else dict.fromkeys(_OUTCOMES, 0)))
+    compact_if_due(table)
+    return table.read().selectExpr(
         KEY,
         "enrichment_status",
         "last_update_dttm",
@@ -72,7 +69,8 @@ def lookup_with_provider(
     """
     workspace = Workspace(spark, data_dir, settings)
     backlog = workspace.locations().where(pending(settings.stale_before(), settings.strict)).select(KEY, "location")
-    answered = flatten(look_up(backlog, workspace.provider(make_client)))
+    with workspace.resumable("lookup_with_provider", workspace.provider(make_client)) as provider:
+        answered = flatten(look_up(backlog, provider))
     return answered.select(KEY, "failed", "result_count", "partial_match", "place_id")
 
 
@@ -85,8 +83,9 @@ def retry_empty_answers(spark: SparkSession, data_dir: str, settings: Settings =
     version = workspace.location_table.open()
     shown = "struct(last_update_dttm, result_count, formatted_address, place_id)"
     empty = version.rows.where(f"enrichment_enabled AND enrichment_status = '{COMPLETE}' AND result_count = 0")
-    retried = materialize(enrich(empty.selectExpr("*", f"{shown} AS before"), workspace.geocoder(), settings.now()))
-    report("retry_empty_answers", updated=version.upsert(retried.where("NOT failed")))
+    with workspace.resumable("retry_empty_answers", workspace.geocoder()) as geocoder:
+        retried = materialize(enrich(empty.selectExpr("*", f"{shown} AS before"), geocoder, settings.now()))
+        report("retry_empty_answers", updated=version.upsert(retried.where("NOT failed")))
     return retried.selectExpr(
         KEY,
         "CASE WHEN failed THEN 'failed' WHEN result_count = 0 THEN 'empty' ELSE 'found' END AS outcome",
@@ -96,10 +95,10 @@ def retry_empty_answers(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def fallback_to_coarser_address(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
-    """For addresses without a result, find how many leading parts must go before a recorded answer has one.
+    """For addresses without a result, find how many leading parts must go before the geocoder has one.
 
-    All remainders are tried in one join instead of one after another. An address of n parts has n - 1 of them,
-    so they are shuffled as digests.
+    Against recorded answers, all remainders are tried in one join. An address of n parts has n - 1 of them, so they
+    are shuffled as digests. A provider is first asked for them one after another, until it finds something.
     """
     workspace = Workspace(spark, data_dir, settings)
     unresolved = workspace.locations().where("result_count = 0 AND location IS NOT NULL").select(KEY, "location")
@@ -110,8 +109,10 @@ def fallback_to_coarser_address(spark: SparkSession, data_dir: str, settings: Se
         .withColumn("parts_dropped", F.explode(F.sequence(F.lit(1), "commas")))
         .selectExpr(KEY, "parts_dropped", f"unhex(sha2({remainder}, 256)) AS digest")
     )
-    answers = workspace.read("geocoder_answers").withColumn("digest", F.expr("unhex(sha2(address, 256))"))
-    asked = narrow_to(answers, remainders, "digest", count, stored=False)
+    with workspace.resumable("fallback_to_coarser_address", workspace.geocoder()) as geocoder:
+        answers = _answers_for_remainders(unresolved, geocoder)
+    digested = answers.withColumn("digest", F.expr("unhex(sha2(address, 256))"))
+    asked = narrow_to(digested, remainders, "digest", count, stored=False)
     found = (
         with_results(asked, "response", "place_id", "formatted_address")
         .where("array_size(results) > 0")
@@ -123,3 +124,18 @@ def fallback_to_coarser_address(spark: SparkSession, data_dir: str, settings: Se
         .agg(F.expr("min_by(struct(parts_dropped, matched_address, place_id, formatted_address), parts_dropped) hit"))
     )
     return unresolved.join(rescued, KEY, "left").select(KEY, "hit.*")
+
+
+def _answers_for_remainders(unresolved: DataFrame, geocoder: Geocoder) -> DataFrame:
+    """Answers that cover the remainders of each location up to the first that has a result."""
+    if isinstance(geocoder, RecordedGeocoder):
+        return geocoder.answers
+    answers, unfound = no_rows(unresolved.sparkSession, GEOCODER_ANSWER), unresolved.selectExpr("location AS address")
+    while True:
+        shorter = unfound.where("contains(address, ',')").selectExpr("ltrim(substr(address, instr(address, ',') + 1))")
+        asked, count = scratch_table(shorter.toDF("address").distinct())
+        if not count:
+            return answers
+        # The provider's log holds the answers of the earlier steps too.
+        answers = geocoder.answers_for(asked, count)
+        unfound = asked.join(answers.where("json_array_length(response) > 0"), "address", "left_anti")

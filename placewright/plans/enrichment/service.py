@@ -1,6 +1,5 @@
 """Enrichment as stages that pass messages: selector, request topic, worker, result topic, writer."""
 
-from collections import Counter
 from dataclasses import replace
 from functools import reduce
 from itertools import islice
@@ -8,7 +7,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from placewright.functions.status import pending
-from placewright.operators.messages import request_payload, requests_in, results_in
+from placewright.operators.messages import change_prefix, request_payload, requests_in, results_in
 from placewright.progress import report
 from placewright.schemas import ANSWER_COLUMNS, IN_PROCESS, KEY
 from placewright.settings import REPEATABLE, Settings
@@ -16,15 +15,17 @@ from placewright.sources.provider import ClientFactory
 from placewright.sources.workspace import Workspace
 from placewright.streaming.intake import run_intake
 from placewright.streaming.resends import run_resend_filter
+from placewright.streaming.runner import run_stage, started
 from placewright.streaming.selector import release_cycles
-from placewright.streaming.worker import run_worker
-from placewright.streaming.writer import run_writer
+from placewright.streaming.worker import worker_stage
+from placewright.streaming.writer import writer_stage
 
 # Twelve months of 30 days.
 YEAR_DAYS = 360
 # Recorded answers have no rate limit to respect.
 UNTHROTTLED = replace(REPEATABLE, fetch_size=0, sleep_interval=0)
 
+_LEAST_POLL_S = 0.05
 _WIRE_TYPES = {"partial_match": "boolean", "result_count": "int", "latitude": "double", "longitude": "double"}
 
 
@@ -52,7 +53,7 @@ def queue_yearly_refresh(spark: SparkSession, data_dir: str, settings: Settings
 def geocode_request_stream(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Run the worker: answer each request message with a result message. Returns the results, decoded."""
     workspace = Workspace(spark, data_dir, settings)
-    run_worker(workspace, workspace.geocoder())
+    run_stage(workspace, worker_stage(workspace, workspace.geocoder()))
     return sent_results(workspace, ANSWER_COLUMNS)
 
 
@@ -65,14 +66,15 @@ def geocode_live_service(
     a call that still fails gives an empty answer, and its error is kept in the log failed_calls.
     """
     workspace = Workspace(spark, data_dir, settings)
-    run_worker(workspace, workspace.provider(make_client))
+    run_stage(workspace, worker_stage(workspace, workspace.provider(make_client)))
     shown = ["result_count", "partial_match", "formatted_address", "place_id", "latitude", "longitude"]
     return sent_results(workspace, shown)
 
 
 def sent_results(workspace: Workspace, fields: list[str]) -> DataFrame:
     """The messages on the result topic: message_id, location_hash and the given fields."""
-    results = results_in(workspace.sink("result_messages").read(), **dict.fromkeys(fields, "string"))
+    sent = change_prefix(workspace.sink("result_messages").read(), workspace.settings.provider_prefix, "")
+    results = results_in(sent, **dict.fromkeys(fields, "string"))
     typed = [f"try_cast(message.{name} AS {_WIRE_TYPES.get(name, 'string')}) AS {name}" for name in fields]
     return results.selectExpr("message_id", KEY, *typed)
 
@@ -80,28 +82,19 @@ def sent_results(workspace: Workspace, fields: list[str]) -> DataFrame:
 def apply_result_stream(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Run the writer: give each location the answer in its last result message. Returns the table."""
     workspace = Workspace(spark, data_dir, settings)
-    run_writer(workspace)
+    run_stage(workspace, writer_stage(workspace))
     return workspace.location_store.read()
 
 
 def enrich_service(spark: SparkSession, data_dir: str, settings: Settings = UNTHROTTLED) -> DataFrame:
-    """Run selector, worker and writer in turn, passing messages over both topics, until nothing is pending.
+    """Run selector, worker and writer together, passing messages over both topics, until nothing is pending.
 
     Each stage keeps its own progress in the work folder, so a stopped service goes on where it was. Returns every
     row of the table and whether a request was `queued` for it.
     """
-    workspace = Workspace(spark, data_dir, replace(settings, follow=False)).connected()
-    store, geocoder, totals = workspace.location_store, workspace.geocoder(), Counter()
-    for release in release_cycles(workspace):
-        returned = run_worker(workspace, geocoder)["returned"]
-        updated = run_writer(workspace)["updated"]
-        totals.update(queued=release.count, returned=returned, updated=updated)
-        if store.oldest_pending(settings.stale_before(), settings.strict).isEmpty():
-            if not settings.follow:
-                break
-        elif release.count and not updated:
-            raise RuntimeError("requests were sent, but no answer reached the table")
-    report("enrich_service", **totals)
+    workspace = Workspace(spark, data_dir, settings).connected()
+    store = workspace.location_store
+    report("enrich_service", **_serve(workspace))
     queued = requests_in(workspace.read("request_messages")).selectExpr(KEY, "true AS requested").distinct()
     return (
         store.read()
@@ -119,6 +112,34 @@ def enrich_service(spark: SparkSession, data_dir: str, settings: Settings = UNTH
     )
 
 
+def _serve(workspace: Workspace) -> dict[str, int]:
+    """Start worker and writer once, and let them catch up after each of the selector's cycles."""
+    settings, store = workspace.settings, workspace.location_store
+    poll = f"{max(_LEAST_POLL_S, settings.sleep_interval / 20)} seconds"
+    with (
+        started(workspace, worker_stage(workspace, workspace.geocoder()), processingTime=poll) as worker,
+        started(workspace, writer_stage(workspace), processingTime=poll) as writer,
+    ):
+
+        def updated_so_far() -> int:
+            worker.catch_up()
+            writer.catch_up()
+            return writer.totals["updated"]
+
+        queued, updated = 0, updated_so_far()
+        for release in release_cycles(workspace):
+            queued, before, updated = queued + release.count, updated, updated_so_far()
+            stalled = release.count and updated == before
+            if release.is_full and not stalled:
+                continue
+            if store.oldest_pending(settings.stale_before(), settings.strict).isEmpty():
+                if not settings.follow:
+                    break
+            elif stalled:
+                raise RuntimeError("requests were sent, but no answer reached the table")
+    return {"queued": queued, "returned": worker.totals["returned"], "updated": updated}
+
+
 def enrich_new_addresses_stream(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Enrich addresses as they are scraped, asking once for each that is not cached.
 

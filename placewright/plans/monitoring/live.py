@@ -2,39 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewright.schemas import KEY
-from placewright.session import at_most_partitions
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
-from placewright.streaming.monitors import (
-    current_state,
-    event_stream,
-    hourly_counts,
-    keep_in_table,
-    key_activity,
-    outage_windows,
-    with_backlog,
-)
+from placewright.streaming.monitors import keep_hourly_counters, keep_location_state, keep_outage_windows
 from placewright.streaming.timeouts import run_timeout_monitor
 
-# Each shuffle partition is a state store and an output file per batch. One row per hour or window needs few.
-_TIMELINE_PARTITIONS = 4
-
 
 def hourly_counters_stream(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
-    """Keep hourly counts of requests queued, results returned and messages rejected, and show the backlog."""
-    workspace = Workspace(spark, data_dir, settings)
-    with at_most_partitions(spark, _TIMELINE_PARTITIONS):
-        hours = keep_in_table(workspace, "hourly_counters", hourly_counts(event_stream(workspace)), "hour_start")
-    return with_backlog(hours)
+    """Keep hourly counts of requests queued, results returned and messages rejected, and of the backlog."""
+    return keep_hourly_counters(Workspace(spark, data_dir, settings))
 
 
 def outage_alerts_stream(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Spot geocoder outages in sliding windows; they show only as a surge of empty answers."""
-    workspace = Workspace(spark, data_dir, settings)
-    windows = outage_windows(workspace.stream("result_messages"))
-    with at_most_partitions(spark, _TIMELINE_PARTITIONS):
-        return keep_in_table(workspace, "outage_windows", windows, "window_start")
+    return keep_outage_windows(Workspace(spark, data_dir, settings))
 
 
 def request_timeouts_stream(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
@@ -45,9 +26,6 @@ def request_timeouts_stream(spark: SparkSession, data_dir: str, settings: Settin
 def lifecycle_replay(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Work out each location's status from the streams of requests and results and from the operator's resets.
 
-    The table key_activity follows the streams batch by batch; location_state is published when they are caught up.
+    The table location_state follows all three batch by batch, and can be read at any time.
     """
-    workspace = Workspace(spark, data_dir, settings)
-    activity = keep_in_table(workspace, "key_activity", key_activity(event_stream(workspace)), KEY)
-    state = current_state(workspace.locations(), activity, workspace.read("status_resets"))
-    return workspace.publish("location_state", state)
+    return keep_location_state(Workspace(spark, data_dir, settings))

@@ -128,10 +128,10 @@ def resend_bursts(spark: SparkSession, data_dir: str, settings: Settings = REPEA
 def worker_lag(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Show per request partition how many messages the workers have not read, and for how long the oldest has waited.
 
-    All messages of a partition without a commit count as unread.
+    Workers store their positions after each batch. All messages of a partition without one count as unread.
     """
     workspace = Workspace(spark, data_dir, settings)
-    offsets = workspace.read("worker_offsets")
+    offsets = workspace.worker_offsets.read()
     unread = F.expr("next_message_id IS NULL OR message_id >= next_message_id")
     return (
         workspace.read("request_messages")

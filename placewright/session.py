@@ -8,7 +8,10 @@ from typing import Any
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-RECOMMENDED = {
+# Options on which results depend. Jobs set them, whoever built the session.
+REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+RECOMMENDED = REQUIRED | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,7 +21,6 @@ RECOMMENDED = {
     # Observed counts arrive as listener events, which must not be dropped amid those of many tasks.
     "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (

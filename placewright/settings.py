@@ -47,7 +47,7 @@ class Settings:
     result_topic: str | None = _setting(None, "folder or Kafka topic of the result messages")
     kafka_host: str | None = _setting(None, "Kafka bootstrap servers; topics are folders if unset")
     kafka_start: str = _setting("earliest", "where a Kafka stream without a checkpoint starts: earliest or latest")
-    batch_limit: int = _setting(0, "most files (Kafka: messages) per micro-batch; 0 lifts the limit", int)
+    batch_limit: int = _setting(0, "most files (Kafka: messages) per micro-batch; 0 sizes it by the cores", int)
     starting_offsets: str = _setting("latest", "where a resumed partition without a commit starts: earliest or latest")
 
     geocoder_url: str | None = _setting(None, "endpoint of the geocoding web service")
@@ -55,6 +55,7 @@ class Settings:
     api_key: str | None = _setting(None, "key for the geocoding web service", secret=True)
     workers: int = _setting(8, "geocoder calls in flight at once", int)
     calls_per_second: float = _setting(0, "rate limit for all workers together; 0 lifts it", float)
+    calls_per_chunk: int = _setting(10_000, "calls after which their answers are stored, safe from a crash", int)
 
     postgres_host: str | None = _setting(None, "host or host:port of the operational database")
     postgres_db: str = _setting("postgres", "name of that database")
@@ -62,13 +63,13 @@ class Settings:
     postgres_password: str | None = _setting(None, "database password", secret=True)
     jdbc_url: str | None = _setting(None, "JDBC URL of the operational database, in place of host and name")
     database_table: str = _setting("ref_location", "the location table in that database")
-    provider_prefix: str = _setting("", "prefix there of place_id, partial_match, result_count and result_type")
+    provider_prefix: str = _setting("", "prefix of the provider's four columns there, and in result messages")
 
     def __post_init__(self) -> None:
         for name in ("buckets", "stale_after_days", "fetch_size", "sleep_interval", "batch_limit", "calls_per_second"):
             if getattr(self, name) < 0:
                 raise ValueError(f"{name} must not be negative")
-        for name in ("first_cycle_factor", "cycles", "workers"):
+        for name in ("first_cycle_factor", "cycles", "workers", "calls_per_chunk"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
         for name in ("kafka_start", "starting_offsets"):

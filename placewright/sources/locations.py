@@ -1,6 +1,8 @@
 """The location table as selector and writer see it, whether it lies in Parquet files or in a database."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Protocol
 
@@ -9,16 +11,18 @@ from pyspark.sql import functions as F
 
 from placewright.functions.status import claimed, pending
 from placewright.operators.messages import last_result_per_key
-from placewright.operators.ordered import first_rows
-from placewright.operators.skew import narrow_to
+from placewright.operators.ordered import as_queue, first_rows
+from placewright.operators.skew import broadcast_if_few, narrow_to
 from placewright.operators.updates import already_applied, apply_results, claim, queue_order, take_result
 from placewright.schemas import KEY, LOCATION_COLUMNS
 from placewright.scratch import materialize_counted
 from placewright.session import size_limit
 from placewright.sources.database import LocationDatabase
-from placewright.sources.stored_table import StoredTable
+from placewright.sources.stored_table import ConcurrentUpdate, StoredTable
 
 _QUEUE_COLUMNS = [KEY, "location", "load_dttm", "last_update_dttm"]
+_QUEUED_BATCHES = 1000
+_ROWS_PER_BUCKET = 5_000_000
 
 
 class LocationStore(Protocol):
@@ -30,6 +34,9 @@ class LocationStore(Protocol):
     def oldest_pending(self, stale_before: datetime, strict: bool, limit: int = 0) -> DataFrame:
         """Key, location and both times of the first `limit` pending rows in queue order, or of all if it is 0."""
 
+    def queued_batches(self, stale_before: Callable[[], datetime], strict: bool, size: int) -> Iterator[DataFrame]:
+        """Batches of exactly `size` of the `oldest_pending` rows, for as long as they can be had without a scan."""
+
     def claim(self, released: DataFrame, count: int, stale_before: datetime) -> int:
         """Mark the `count` released rows IN_PROCESS unless their answer has landed, and return the rows written."""
 
@@ -55,6 +62,25 @@ class ParquetLocations:
     def oldest_pending(self, stale_before: datetime, strict: bool, limit: int = 0) -> DataFrame:
         return _oldest(self.table.read().where(pending(stale_before, strict)).select(*_QUEUE_COLUMNS), limit)
 
+    def queued_batches(self, stale_before: Callable[[], datetime], strict: bool, size: int) -> Iterator[DataFrame]:
+        """Ranks the head of the backlog once, and then looks up only the next keys and those of the last batch.
+
+        Rows that become pending meanwhile wait for the next queue.
+        """
+        head = self.oldest_pending(stale_before(), strict, size * _QUEUED_BATCHES)
+        queue = as_queue(head.select(KEY, "load_dttm"), queue_order()).select(KEY, "position")
+        batch, reached = queue.limit(0), 0
+        while True:
+            ahead = queue.where(F.col("position").between(reached + 1, reached + 2 * size))
+            keys = ahead.union(batch.select(KEY, "position"))
+            waiting = narrow_to(self.table.read(), keys, KEY, 3 * size).where(pending(stale_before(), strict))
+            placed = waiting.select(*_QUEUE_COLUMNS).join(broadcast_if_few(keys, 3 * size), KEY)
+            batch, count = materialize_counted(first_rows(placed, ["position"], size))
+            if count < size:
+                return
+            reached = max(reached, batch.agg(F.max("position")).first()[0])
+            yield batch.drop("position")
+
     def claim(self, released: DataFrame, count: int, stale_before: datetime) -> int:
         return self.table.update(lambda rows: claim(narrow_to(rows, released, KEY, count), released, stale_before))
 
@@ -65,7 +91,9 @@ class ParquetLocations:
 
     def apply(self, results: DataFrame, count: int, topic: str, now: datetime) -> int:
         last = last_result_per_key(results)
-        return self.table.update(lambda rows: apply_results(narrow_to(rows, results, KEY, count), last, topic, now))
+        updated = self.table.update(lambda rows: apply_results(narrow_to(rows, results, KEY, count), last, topic, now))
+        compact_if_due(self.table)
+        return updated
 
 
 @dataclass(frozen=True)
@@ -83,6 +111,10 @@ class DatabaseLocations:
             return self.database.read_oldest_pending(_QUEUE_COLUMNS, stale_before, strict, limit)
         return _oldest(self.database.read_pending(_QUEUE_COLUMNS, stale_before, strict), limit)
 
+    def queued_batches(self, stale_before: Callable[[], datetime], strict: bool, size: int) -> Iterator[DataFrame]:
+        """None, since the database's indexes serve as its queue."""
+        return iter(())
+
     def claim(self, released: DataFrame, count: int, stale_before: datetime) -> int:
         return self.database.claim(released, count, stale_before)
 
@@ -100,5 +132,21 @@ class DatabaseLocations:
         return updated
 
 
+def compact_if_due(table: StoredTable) -> None:
+    """Fold the changes into a bucketed copy once they make reads dear. The table's rows stay the same.
+
+    Without buckets that is when the changed keys are too many to broadcast, as every read would then shuffle the
+    table. With buckets no read does, and each of them may gather that many.
+    """
+    spark, version = table.folder.spark, table.open()
+    manifest = version.manifest
+    if sum(manifest.changes.values()) > size_limit(spark, "broadcastKeys") * max(1, manifest.buckets):
+        buckets = table.buckets or manifest.buckets
+        buckets = buckets or max(spark.sparkContext.defaultParallelism, version.rows.count() // _ROWS_PER_BUCKET)
+        # Another job that rewrites the table first has done the same.
+        with suppress(ConcurrentUpdate):
+            replace(table, buckets=buckets).open().compact()
+
+
 def _oldest(backlog: DataFrame, limit: int) -> DataFrame:
     return first_rows(backlog, queue_order(), limit) if limit else backlog

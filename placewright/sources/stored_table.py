@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placewright.operators.skew import broadcast_if_few
-from placewright.session import size_limit
 from placewright.sources.buckets import read_bucketed, write_bucketed
 from placewright.sources.folders import Draft, Folder, no_rows
 
@@ -45,7 +44,7 @@ class Manifest:
         return cls(**stored | {"changes": {int(number): rows for number, rows in stored["changes"].items()}})
 
 
-@dataclass(frozen=True)
+@dataclass
 class StoredTable:
     """A table in `folder`. Until a full copy is written, the read-only Parquet data at `seed` is its base.
 
@@ -58,6 +57,7 @@ class StoredTable:
     seed: Folder | None = None
     comment: str = ""
     buckets: int = 0
+    _last_seen: int = field(default=0, init=False, compare=False)
 
     def version_folder(self, number: int) -> Folder:
         """The folder that one commit wrote."""
@@ -65,7 +65,12 @@ class StoredTable:
 
     def open(self) -> "TableVersion":
         """The newest version, which stays as it is while the caller works with it."""
-        return self.version(self.folder.last_number(_PREFIX))
+        # Commits are numbered without gaps, so the folder is listed only to find a first one.
+        number = self._last_seen if self.version_folder(self._last_seen).exists() else self.folder.last_number(_PREFIX)
+        while self.version_folder(number + 1).exists():
+            number += 1
+        self._last_seen = number
+        return self.version(number)
 
     def version(self, number: int) -> "TableVersion":
         """The table after the given number of commits."""
@@ -111,11 +116,6 @@ class TableVersion:
         written = self._newest_rows(list(manifest.changes)) if manifest.changes and not manifest.copy else self.rows
         return written.join(table.version(0).rows.select(table.key), table.key, "left_anti")
 
-    def has_room_for(self, count: int) -> bool:
-        """Whether the table can still be read without shuffling its full copy after `count` more rows change."""
-        changed = sum(self.manifest.changes.values()) + count
-        return bool(self.manifest.buckets) or changed <= size_limit(self.table.folder.spark, "broadcastKeys")
-
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
         """Commit the rows as the whole table, and return their number.
 

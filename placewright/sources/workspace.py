@@ -5,14 +5,19 @@ The data folder is only read. Whatever a job writes goes to the work folder:
     tables/NAME       stored tables; ref_location starts out as the data folder's
     topics/NAME       request and result messages
     quarantine/NAME   rejected input with the reason
+    calls/NAME        answers that a provider gave to one batch or run, so that none is paid twice
     logs/NAME         other append-only output
     exports/NAME      files for other systems
     models/NAME       trained models, one folder per run
     progress/NAME     checkpoints of the streams
+
+Messages are read from the data folder's recorded logs until the work folder has a topic of their kind.
 """
 
 import pkgutil
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import cached_property, partial
 
@@ -20,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placewright.operators.lookup import Geocoder, ProviderGeocoder, RecordedGeocoder
+from placewright.operators.messages import change_prefix
 from placewright.progress import report
-from placewright.schemas import APPLIED_RESULT, INPUT_TABLES, KEY, LOCATION_COMMENT, STORED_LOCATION
+from placewright.schemas import APPLIED_RESULT, INPUT_TABLES, KEY, LOCATION_COMMENT, STORED_LOCATION, WORKER_OFFSET
 from placewright.scratch import scratch_folder
+from placewright.session import REQUIRED
 from placewright.settings import Settings
 from placewright.sources.database import LocationDatabase
 from placewright.sources.folders import BatchLog, Folder
@@ -44,6 +51,8 @@ class Workspace:
         self.settings = settings
         self._data = Folder(spark, str(data_dir))
         self._named_topics = {"request_messages": settings.request_topic, "result_messages": settings.result_topic}
+        for option, value in REQUIRED.items():
+            spark.conf.set(option, value)
 
     @cached_property
     def work(self) -> Folder:
@@ -55,8 +64,12 @@ class Workspace:
 
     def connected(self) -> "Workspace":
         """A workspace whose stages read the topics that they write, not the recorded logs of the data folder."""
-        requests, results = self.sink("request_messages").name, self.sink("result_messages").name
-        settings = replace(self.settings, work_dir=self.work.path, request_topic=requests, result_topic=results)
+        requests, results = self.sink("request_messages"), self.sink("result_messages")
+        if not self.settings.kafka_host:
+            requests.folder.create()
+            results.folder.create()
+        topics = {"request_topic": requests.name, "result_topic": results.name}
+        settings = replace(self.settings, work_dir=self.work.path, **topics)
         return Workspace(self.spark, self._data.path, settings)
 
     def input_table(self, name: str) -> InputTable:
@@ -70,13 +83,13 @@ class Workspace:
         settings = self.settings
         if name == "ref_location" and (settings.work_dir or settings.location_table or settings.database_url()):
             return self.location_store
-        if name in self._named_topics and (settings.kafka_host or self._named_topics[name]):
+        if name in self._named_topics and self._has_topic(name):
             return self.sink(name)
         return self.input_table(name)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a source, with its declared schema."""
-        return self.source(name).read()
+        return self._with_plain_fields(self.source(name).read(), name)
 
     def locations(self) -> DataFrame:
         """The 45 columns of the location table as a job finds it."""
@@ -88,7 +101,7 @@ class Workspace:
 
     def stream(self, name: str) -> DataFrame:
         """Messages or scraped records as a stream."""
-        stream = self.source(name).stream(self.settings.batch_limit)
+        stream = self._with_plain_fields(self.source(name).stream(self.settings.batch_limit), name)
         return self.spread(stream, name) if name in self._named_topics else stream
 
     def spread(self, rows: DataFrame, name: str) -> DataFrame:
@@ -124,6 +137,18 @@ class Workspace:
         database = LocationDatabase(self.spark, url, settings.database_table, properties, settings.provider_prefix)
         return DatabaseLocations(database, self.table("database_applied", APPLIED_RESULT, KEY))
 
+    @cached_property
+    def worker_offsets(self) -> StoredTable:
+        """How far the workers have read each partition of the requests.
+
+        They start from the data folder's positions, except in the work folder's own topic, which has other ids.
+        """
+        if self.source("request_messages").name == (self.work / "topics" / "request_messages").uri():
+            return self.table("topic_offsets", WORKER_OFFSET, "partition_id")
+        handed_over = self.input_table("worker_offsets").folder
+        seed = handed_over if handed_over.exists() else None
+        return self.table("worker_offsets", WORKER_OFFSET, "partition_id", seed)
+
     def table(self, name: str, schema: StructType, key: str | None = None, seed: Folder | None = None) -> StoredTable:
         """Another stored table of the work folder."""
         return StoredTable(self.work / "tables" / name, schema, key, seed)
@@ -161,4 +186,25 @@ class Workspace:
             if not (settings.geocoder_url and settings.api_key):
                 raise ValueError("name a geocoder: set PROVIDER, or GEOCODER_URL and API_KEY")
             make_client = partial(WebClient, settings.geocoder_url, settings.api_key)
-        return ProviderGeocoder(make_client, settings.workers, settings.calls_per_second, self.log("failed_calls"))
+        limits = settings.workers, settings.calls_per_second, settings.calls_per_chunk
+        return ProviderGeocoder(make_client, *limits, self.log("failed_calls"), self.work / "calls")
+
+    @contextmanager
+    def resumable(self, job: str, geocoder: Geocoder) -> Iterator[Geocoder]:
+        """The geocoder for one run of a job. If the block fails, the next run starts from the answers that it got."""
+        runs = self.work / "calls" / job
+        number = runs.last_number("done-") + 1
+        yield geocoder.for_unit(f"{job}/run-{number:06d}")
+        if runs.exists():
+            (runs / f"done-{number:06d}").create()
+
+    def _has_topic(self, name: str) -> bool:
+        """Whether the settings name a topic, or the work folder has one, or is the only place that could have one."""
+        if self.settings.kafka_host or self._named_topics[name]:
+            return True
+        if not self.settings.work_dir:
+            return False
+        return (self.work / "topics" / name).exists() or not self.input_table(name).folder.exists()
+
+    def _with_plain_fields(self, rows: DataFrame, name: str) -> DataFrame:
+        return change_prefix(rows, self.settings.provider_prefix, "") if name == "result_messages" else rows

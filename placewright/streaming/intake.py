@@ -8,9 +8,9 @@ from placewright.operators.lookup import Geocoder
 from placewright.operators.skew import narrow_to
 from placewright.operators.updates import distinct_addresses, enrich, new_locations
 from placewright.schemas import KEY
-from placewright.scratch import materialize_counted
+from placewright.scratch import materialize, materialize_counted
 from placewright.sources.workspace import Workspace
-from placewright.streaming.runner import run_stage
+from placewright.streaming.runner import Stage, run_stage
 
 
 def run_intake(workspace: Workspace, geocoder: Geocoder) -> Counter:
@@ -20,14 +20,17 @@ def run_intake(workspace: Workspace, geocoder: Geocoder) -> Counter:
     """
 
     def handle(batch: DataFrame, batch_name: str) -> dict[str, int]:
-        now = workspace.settings.now()
-        addresses, count = materialize_counted(distinct_addresses(batch))
+        table, now = workspace.location_table, workspace.settings.now()
+        addresses, seen = materialize_counted(distinct_addresses(batch))
+        known = narrow_to(table.read(), addresses, KEY, seen)
+        unknown, count = materialize_counted(new_locations(addresses, known, now))
+        if not count:
+            return {"addresses": seen, "inserted": 0}
+        answered = materialize(enrich(unknown, geocoder.for_unit(batch_name), now, count))
 
-        def new_rows(locations: DataFrame) -> DataFrame:
-            known = narrow_to(locations, addresses, KEY, count)
-            unknown, unknown_count = materialize_counted(new_locations(addresses, known, now))
-            return enrich(unknown, geocoder, now, unknown_count)
+        def still_unknown(locations: DataFrame) -> DataFrame:
+            return answered.join(narrow_to(locations, answered, KEY, count).select(KEY), KEY, "left_anti")
 
-        return {"addresses": count, "inserted": workspace.location_table.update(new_rows) if count else 0}
+        return {"addresses": seen, "inserted": table.update(still_unknown)}
 
-    return run_stage(workspace, "intake", workspace.stream("scraped_addresses").select("address"), handle)
+    return run_stage(workspace, Stage("intake", workspace.stream("scraped_addresses").select("address"), handle))

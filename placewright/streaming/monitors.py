@@ -4,18 +4,24 @@ None has a watermark, so a message counts however late it is; their state is one
 key. Each writes totals, not increments, so a replayed batch counts nothing twice.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewright.functions.json_text import json_kind
 from placewright.functions.times import hour_start
 from placewright.operators.messages import message_events, results_in
+from placewright.operators.skew import narrow_to
 from placewright.schemas import COMPLETE, IN_PROCESS, KEY
+from placewright.scratch import materialize, materialize_counted
 from placewright.sources.workspace import Workspace
-from placewright.streaming.runner import run_stage
+from placewright.streaming.runner import Stage, run_stage
 
 OUTAGE_MIN_RESULTS = 5
 OUTAGE_EMPTY_SHARE = 0.8
+# Each shuffle partition is a state store and an output file per batch. One row per hour or window needs few.
+_TIMELINE_PARTITIONS = 4
 
 
 def event_stream(workspace: Workspace) -> DataFrame:
@@ -23,13 +29,71 @@ def event_stream(workspace: Workspace) -> DataFrame:
     return message_events(workspace.stream("request_messages"), workspace.stream("result_messages"))
 
 
-def keep_in_table(workspace: Workspace, name: str, aggregated: DataFrame, key: str) -> DataFrame:
-    """Run a streaming aggregation, upsert the groups that each batch changes, and return the table."""
-    table = workspace.table(name, aggregated.schema, key)
-    run_stage(workspace, name, aggregated, lambda changed, _: {"updated": table.open().upsert(changed)}, "update")
+def keep_hourly_counters(workspace: Workspace) -> DataFrame:
+    """Keep the `hourly_counts` and their backlog in a table, and return it. A late message moves all later backlogs."""
+    hours = hourly_counts(event_stream(workspace))
+    table = workspace.table("hourly_counters", hours.withColumn("backlog", F.col("queued")).schema, "hour_start")
+
+    def store(changed: DataFrame) -> int:
+        version, changed = table.open(), materialize(changed)
+        same_hour = version.rows["hour_start"].eqNullSafe(changed["hour_start"])
+        unchanged = version.rows.join(changed, same_hour, "left_anti").drop("backlog")
+        return version.replace(with_backlog(changed.union(unchanged)))
+
+    _keep_timeline(workspace, "hourly_counters", hours, store)
+    return table.read()
+
+
+def keep_outage_windows(workspace: Workspace) -> DataFrame:
+    """Keep the `outage_windows` in a table, and return it."""
+    windows = outage_windows(workspace.stream("result_messages"))
+    table = workspace.table("outage_windows", windows.schema, "window_start")
+    _keep_timeline(workspace, "outage_windows", windows, lambda changed: table.open().upsert(changed))
     return table.read()
 
 
+def _keep_timeline(workspace: Workspace, name: str, aggregated: DataFrame, store: Callable[[DataFrame], int]) -> None:
+    stage = Stage(name, aggregated, lambda changed, _: {"updated": store(changed)}, "update", _TIMELINE_PARTITIONS)
+    run_stage(workspace, stage)
+
+
+def keep_location_state(workspace: Workspace) -> DataFrame:
+    """Keep the `current_state` of all locations in a table, and return it.
+
+    A batch updates the keys that it has messages for. The table is written anew once per run, which takes in new
+    locations, and after each reset, which can concern any row.
+    """
+    # A reset passes through the aggregation as activity of no key, so that it makes a batch of its own accord.
+    resets = workspace.stream("status_resets").selectExpr("'reset' AS kind")
+    stream = key_activity(event_stream(workspace).unionByName(resets, allowMissingColumns=True))
+    activity = workspace.table("key_activity", stream.schema, KEY)
+
+    def state_of(locations: DataFrame, their_activity: DataFrame) -> DataFrame:
+        return current_state(locations, their_activity, workspace.read("status_resets"))
+
+    state = workspace.table("location_state", state_of(workspace.locations(), activity.read()).schema, KEY)
+    at_start = state.open().number
+
+    def rewrite() -> int:
+        return state.open().replace(state_of(workspace.locations(), activity.read()))
+
+    def handle(batch: DataFrame, _: str) -> dict[str, int]:
+        batch, was_reset = materialize_counted(batch, f"{KEY} IS NULL")
+        changed = batch.where(F.col(KEY).isNotNull())
+        count = activity.open().upsert(changed)
+        if was_reset or state.open().number == at_start:
+            return {"updated": rewrite()}
+        concerned = narrow_to(workspace.locations(), changed, KEY, count).join(changed, KEY, "left_semi")
+        return {"updated": state.open().upsert(state_of(concerned, changed))}
+
+    if workspace.settings.follow:
+        rewrite()
+    run_stage(workspace, Stage("location_state", stream, handle, "update"))
+    if state.open().number == at_start:
+        rewrite()
+    return state.read()
+
+
 def hourly_counts(events: DataFrame) -> DataFrame:
     """Requests, results and unusable messages per clock hour."""
     return events.groupBy(hour_start(F.col("sent_at")).alias("hour_start")).agg(

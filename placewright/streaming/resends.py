@@ -9,7 +9,7 @@ from placewright.operators.skew import narrow_to
 from placewright.schemas import ID, KEY, MESSAGE, TEXT, TIME, struct_of
 from placewright.scratch import materialize
 from placewright.sources.workspace import Workspace
-from placewright.streaming.runner import run_stage
+from placewright.streaming.runner import Stage, run_stage
 
 _FORWARDED = struct_of(location_hash=TEXT, hour_start=TIME, message_id=ID, location=TEXT)
 
@@ -40,5 +40,5 @@ def run_resend_filter(workspace: Workspace) -> DataFrame:
         record.append(fresh.select(*_FORWARDED.names), batch_name)
         return {"forwarded": forwarded}
 
-    run_stage(workspace, "resend_filter", workspace.stream("request_messages"), handle)
+    run_stage(workspace, Stage("resend_filter", workspace.stream("request_messages"), handle))
     return record.read(_FORWARDED)

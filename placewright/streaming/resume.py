@@ -1,19 +1,16 @@
 """Taking over from a stopped worker group that kept its positions in a table of offsets."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewright.functions.times import at
 from placewright.operators.lookup import Geocoder
 from placewright.operators.messages import USABLE, decode_request_payloads, rejects_in
 from placewright.operators.skew import broadcast_if_few
-from placewright.schemas import ID, TEXT, WORKER_OFFSET, struct_of
+from placewright.schemas import ID, TEXT, struct_of
 from placewright.scratch import materialize_counted
 from placewright.sources.workspace import Workspace
-from placewright.streaming.runner import cached, run_stage
-from placewright.streaming.worker import send_answers
+from placewright.streaming.runner import Stage, cached, run_stage
+from placewright.streaming.worker import send_answers, store_positions
 
 _START = struct_of(partition_id=ID, done_before=ID, missed_before=ID)
 _OUTCOME = struct_of(message_id=ID, partition_id=ID, outcome=TEXT, location_hash=TEXT)
@@ -35,8 +32,7 @@ def run_resumed_worker(workspace: Workspace, geocoder: Geocoder) -> DataFrame:
     Start positions are settled once, at the first start. What arrives after that is never missed, and the stream's
     own checkpoint takes care of restarts.
     """
-    handed_over = workspace.input_table("worker_offsets").folder
-    offsets = workspace.table("worker_offsets", WORKER_OFFSET, "partition_id", seed=handed_over)
+    offsets = workspace.worker_offsets
     settled, outcomes = workspace.log("worker_start"), workspace.log("worker_outcomes")
     starting = start_positions(workspace.read("request_messages"), offsets.read(), workspace.settings.starting_offsets)
     settled.append(starting, "first-start", keep_empty=True)
@@ -52,15 +48,8 @@ def run_resumed_worker(workspace: Workspace, geocoder: Geocoder) -> DataFrame:
                 workspace.quarantine("request_messages").append(rejects, batch_name)
             send_answers(workspace, geocoder, judged.where("outcome = 'geocoded'"), counts.geocoded, batch_name)
             outcomes.append(judged.select(*_OUTCOME.names), batch_name)
-            reached = judged.groupBy("partition_id").agg((F.max("message_id") + 1).alias("reached"))
-            offsets.update(lambda stored: _advanced(stored, reached, workspace.settings.now()))
+            store_positions(workspace, judged)
         return counts.asDict()
 
-    run_stage(workspace, "resumed_worker", workspace.stream("request_messages"), handle)
+    run_stage(workspace, Stage("resumed_worker", workspace.stream("request_messages"), handle))
     return outcomes.read(_OUTCOME)
-
-
-def _advanced(offsets: DataFrame, reached: DataFrame, now: datetime) -> DataFrame:
-    """The partitions whose position moves forward."""
-    ahead = reached.join(offsets, "partition_id", "left").where("next_message_id IS NULL OR reached > next_message_id")
-    return ahead.selectExpr("partition_id", "reached AS next_message_id").withColumn("committed_at", at(now))

@@ -10,7 +10,7 @@ from placewright.operators.skew import salted_join
 from placewright.schemas import FLAG, ID, KEY, TEXT, TIME, struct_of
 from placewright.sources.workspace import Workspace
 from placewright.streaming.monitors import event_stream
-from placewright.streaming.runner import cached, run_stage
+from placewright.streaming.runner import Stage, cached, run_stage
 
 TIMEOUT = timedelta(minutes=10)
 
@@ -70,5 +70,5 @@ def run_timeout_monitor(workspace: Workspace) -> DataFrame:
             requests = new.selectExpr("*", "false AS entered").union(waiting.selectExpr(*new.columns, "true"))
             return {"changed": version.upsert(with_answered(requests, nearby).where("answered = entered"))}
 
-    run_stage(workspace, "request_timeouts", event_stream(workspace), handle)
+    run_stage(workspace, Stage("request_timeouts", event_stream(workspace), handle))
     return alerts.read().where("NOT answered").drop("answered")

@@ -1,45 +1,65 @@
 """The worker: turns each request message into a result message."""
 
-from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placewright.functions.times import at
 from placewright.operators.flatten import with_message_fields
 from placewright.operators.lookup import Geocoder, look_up
-from placewright.operators.messages import USABLE, decode_request_payloads, result_payload
+from placewright.operators.messages import USABLE, answer_json, change_prefix, decode_request_payloads, result_payload
+from placewright.operators.skew import salted_join
 from placewright.schemas import KEY
 from placewright.sources.workspace import Workspace
-from placewright.streaming.runner import cached, quarantine_rejects, run_stage
+from placewright.streaming.runner import Stage, cached, quarantine_rejects
 
 
 def answer_requests(requests: DataFrame, geocoder: Geocoder, now: datetime, count: int | None = None) -> DataFrame:
     """One result message per decoded request, also where the call failed or found nothing.
 
-    A result takes its request's message_id, so the answer to the later request wins whichever is ready first.
+    An answer is parsed and encoded once, however many requests have its address. A result takes its request's
+    message_id, so the answer to the later request wins whichever is ready first.
     """
-    answered = with_message_fields(look_up(requests.drop("payload"), geocoder, "message_id", count))
-    return answered.select(
-        "message_id", "partition_id", at(now).alias("sent_at"), result_payload().alias("payload"), KEY
+    # Within a struct, a null address finds its answer like any other.
+    address = F.struct("location").alias("address")
+    answered = with_message_fields(look_up(requests.select("location").distinct(), geocoder, "location", count))
+    answers = answered.select(address, answer_json().alias("answer")).hint("merge")
+    asked = requests.select("message_id", "partition_id", KEY, address)
+    return salted_join(asked, answers, ["address"], spread_by=["message_id"]).select(
+        "message_id", "partition_id", at(now).alias("sent_at"), result_payload(F.col("answer")).alias("payload"), KEY
     )
 
 
 def send_answers(workspace: Workspace, geocoder: Geocoder, requests: DataFrame, count: int, batch_name: str) -> int:
     """Answer a batch's `count` requests on the result topic, unless that happened before a restart."""
-    topic = workspace.sink("result_messages")
+    settings, topic = workspace.settings, workspace.sink("result_messages")
     if not count or topic.has(batch_name):
         return 0
-    return topic.forward(answer_requests(requests, geocoder, workspace.settings.now(), count), batch_name)
+    results = answer_requests(requests, geocoder.for_unit(batch_name), settings.now(), count)
+    return topic.forward(change_prefix(results, "", settings.provider_prefix), batch_name)
 
 
-def run_worker(workspace: Workspace, geocoder: Geocoder) -> Counter:
-    """Work off the request topic. Counts the messages `received`, `rejected` and `returned`."""
+def store_positions(workspace: Workspace, done: DataFrame) -> None:
+    """Move the workers' position in each partition past these messages, unless it is further already."""
+    reached = done.groupBy("partition_id").agg((F.max("message_id") + 1).alias("reached"))
+    now = at(workspace.settings.now())
+
+    def advanced(offsets: DataFrame) -> DataFrame:
+        ahead = reached.join(offsets, "partition_id", "left").where("(reached <= next_message_id) IS NOT TRUE")
+        return ahead.withColumns({"next_message_id": F.col("reached"), "committed_at": now})
+
+    workspace.worker_offsets.update(advanced)
+
+
+def worker_stage(workspace: Workspace, geocoder: Geocoder) -> Stage:
+    """Works off the request topic. Counts the messages `received`, `rejected` and `returned`."""
 
     def handle(batch: DataFrame, batch_name: str) -> dict[str, int]:
         with cached(decode_request_payloads(batch)) as decoded:
             usable, rejected = quarantine_rejects(decoded, workspace.quarantine("request_messages"), batch_name)
             returned = send_answers(workspace, geocoder, decoded.where(USABLE), usable, batch_name)
+            store_positions(workspace, decoded)
         return {"received": usable + rejected, "rejected": rejected, "returned": returned}
 
-    return run_stage(workspace, "worker", workspace.stream("request_messages"), handle)
+    return Stage("worker", workspace.stream("request_messages"), handle)

@@ -4,12 +4,20 @@ import json
 import random
 from decimal import Decimal
 
+from placewright import plans
 from placewright.functions.answers import STRUCTURAL_TYPES
 from placewright.operators.flatten import flatten, with_answer_columns, with_message_fields
-from placewright.operators.messages import request_payload, requests_in, result_payload, results_in, with_typed_answer
+from placewright.operators.messages import (
+    answer_json,
+    request_payload,
+    requests_in,
+    result_payload,
+    results_in,
+    with_typed_answer,
+)
 from placewright.schemas import ANSWER_COLUMNS, KEY, RESULT_FIELDS
 from tests.awkward_tables import ADDRESSES, RESPONSES
-from tests.support import by_key, candidate, component
+from tests.support import add_rows, by_key, candidate, component, message
 
 WORDS = ["shop", "Route", "route", "ward", "café", 'quo"te', "a]b", "types", '"types": ["fake"]', "back\\", ""]
 
@@ -42,6 +50,31 @@ def test_type_words_come_from_any_depth_of_the_first_result_only(spark):
     assert by_key(flatten(answers(spark, responses)), "result_types") == expected
 
 
+def test_nested_lists_hide_no_words_and_strings_have_none(spark):
+    nested = {"types": ["a", ["inner"], "b", {"name": "no word", "types": ["c"]}, "d"], "after": ["no word"]}
+    quoted = json.dumps({"types": ["fake"]})
+    responses = [json.dumps(results) for results in ([nested], [nested, {}], [quoted], [quoted, {}])]
+    found = by_key(flatten(answers(spark, responses)), "result_types")
+    assert found == {"0": list("abcd"), "1": list("abcd"), "2": [], "3": []}
+
+
+def test_numbers_are_read_as_written(spark):
+    almost = "1.00000049999999999999"
+    response = f'[{{"geometry": {{"location": {{"lat": {almost}, "lng": "-2.5"}}}}}}]'
+    row = with_answer_columns(answers(spark, [response])).first()
+    assert (row.latitude, row.longitude) == (1, Decimal("-2.5"))
+    counts = ['"2d"', '"2"', "2.0", "2.5"]
+    payloads = [(f'{{"latitude": {almost}, "result_count": {count}}}',) for count in counts]
+    typed = with_typed_answer(spark.createDataFrame(payloads, ["payload"])).select("latitude", "result_count")
+    assert typed.collect() == [(1, None), (1, 2), (1, 2), (1, None)]
+
+
+def test_repeated_json_keys_are_accepted_whoever_built_the_session(spark, configure, tmp_path):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    data = add_rows(tmp_path, request_messages=[message(1, '["k", "a", {"x": 1, "x": 2}]')])
+    assert plans.decode_requests(spark, data).first().verdict == "ok"
+
+
 def test_the_last_component_of_a_first_type_fills_its_column(spark):
     components = [
         component("First", "locality"),
@@ -77,7 +110,7 @@ def test_coordinates_round_half_away_from_zero_and_overflow_to_null(spark):
 
 def test_a_result_message_has_all_fields_and_stores_what_a_batch_run_stores(spark):
     asked = answers(spark, RESPONSES)
-    sent = with_message_fields(asked).select(result_payload().alias("payload"))
+    sent = with_message_fields(asked).select(result_payload(answer_json()).alias("payload"))
     bodies = [json.loads(row.payload) for row in sent.collect()]
     assert all(list(body) == RESULT_FIELDS for body in bodies)
     assert all((body["result_type"] == []) == (body["result_count"] == 0) for body in bodies)

@@ -9,6 +9,7 @@ import pytest
 
 from placewright import plans
 from placewright.schemas import COMPLETE, IN_PROCESS, KEY, LOCATION_COLUMNS
+from placewright.sources.folders import Draft
 from placewright.sources.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
 from tests.support import (
@@ -17,6 +18,7 @@ from tests.support import (
     ago,
     answered,
     by_key,
+    interrupted_before,
     location,
     message,
     recorded_answer,
@@ -58,10 +60,9 @@ def test_a_job_stores_what_it_returns_and_a_second_run_changes_nothing(spark, se
     assert stored(LOCATION_COLUMNS) == after
 
 
-@pytest.mark.parametrize(("fresh", "changes"), [(1, {}), (20, {1: 3})], ids=["rewritten", "changed"])
-def test_a_batch_run_keeps_other_columns_and_reports(spark, settings, stored, reports, tmp_path, fresh, changes):
+def test_a_batch_run_keeps_other_columns_and_reports(spark, settings, stored, reports, tmp_path):
     rows = [answered("one", days_ago=8, long_premise="Kept"), location("several"), location("none")]
-    rows += [answered(f"fresh {number}") for number in range(fresh)]
+    rows += [answered(f"fresh {number}") for number in range(20)]
     answers = [recorded_answer("one"), {"address": address_of("several"), "response": "[{}, {}]"}]
     data = add_rows(tmp_path, ref_location=rows, geocoder_answers=answers)
     plans.enrich_batch(spark, data, replace(settings, stale_after_days=7))
@@ -74,8 +75,21 @@ def test_a_batch_run_keeps_other_columns_and_reports(spark, settings, stored, re
     )
     counters = {"enriched": 3, "no_result": 1, "one_result": 1, "several_results": 1, "failed_calls": 1}
     assert reports("enrich_batch") == [counters]
-    assert Workspace(spark, data, settings).location_table.open().manifest.changes == changes
-    assert len(stored("place_id")) == 3 + fresh
+    assert Workspace(spark, data, settings).location_table.open().manifest.changes == {1: 3}
+    assert len(stored("place_id")) == 23
+
+
+@pytest.mark.parametrize("pending", [1, 18])
+def test_a_batch_run_survives_an_unrelated_commit_whatever_is_pending(spark, settings, stored, tmp_path, pending):
+    rows = [(location if number < pending else answered)(str(number)) for number in range(20)]
+    data = add_rows(tmp_path, ref_location=rows, geocoder_answers=[])
+
+    def insert():
+        Workspace(spark, data, settings).location_table.open().upsert(spark.createDataFrame([location("new")]))
+
+    with interrupted_before(Draft, "publish", insert):
+        plans.enrich_batch(spark, data, settings)
+    assert stored("enrichment_status") == {row[KEY]: COMPLETE for row in rows} | {"new": None}
 
 
 def test_repaired_rows_no_longer_drift(spark, settings, stored, tmp_path):
@@ -105,6 +119,7 @@ def test_migrated_rows_merge_under_the_standard_key(spark, settings, stored, tmp
     rows = [
         answered("newer", location="Same", enrichment_enabled=False, load_dttm=ago(days=2)),
         answered("older", days_ago=9, location="Same"),
+        answered("newest but empty", days_ago=0, location="Same", place_id=None),
         location("claimed", location="Other", enrichment_status=IN_PROCESS),
         location("no address", location=None, enrichment_status=IN_PROCESS),
     ]

@@ -9,7 +9,7 @@ from placewright import plans
 from placewright.schemas import KEY, LOCATION_COLUMNS
 from placewright.sources.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
-from tests.support import by_key
+from tests.support import add_rows, by_key, location, plan_text, result
 
 DAILY_RUN = [
     plans.upsert_location_changes,
@@ -48,3 +48,16 @@ def test_reading_one_key_opens_one_bucket(bucketed, configure, capsys):
     configure({"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"})
     bucketed.locations().where(F.col(KEY) == "a").explain()
     assert "SelectedBucketsCount: 1 out of 5" in capsys.readouterr().out
+
+
+def test_the_writer_buckets_a_table_whose_changes_are_too_many_to_broadcast(spark, settings, as_if_large, tmp_path):
+    keys = [str(number) for number in range(40)]
+    results = [result(number, key, place_id=key) for number, key in enumerate(keys)]
+    for batch, locations in ((results[:20], map(location, keys)), (results[20:], [])):
+        add_rows(tmp_path, ref_location=list(locations), result_messages=batch)
+        table = plans.apply_result_stream(spark, tmp_path, settings)
+    assert by_key(table, "place_id") == {key: key for key in keys}
+    manifest = Workspace(spark, tmp_path, settings).location_table.open().manifest
+    assert manifest.buckets and list(manifest.changes.values()) == [20]
+    # One shuffle for the changed rows and one for their keys, but none for the full copy.
+    assert plan_text(table.select("*")).count("Exchange") == 2

@@ -1,5 +1,6 @@
 """Calls to a provider. Service, address and key are made up, and nothing goes over the network."""
 
+import hashlib
 import json
 import time
 from dataclasses import replace
@@ -11,9 +12,21 @@ import pytest
 from placewright import plans
 from placewright.operators.lookup import ProviderGeocoder
 from placewright.sources import provider
+from placewright.sources.folders import BatchLog
 from placewright.sources.provider import WebClient
+from placewright.sources.stored_table import TableVersion
 from placewright.sources.workspace import Workspace
-from tests.support import add_rows, address_of, by_key, location, request
+from tests.support import (
+    add_rows,
+    address_of,
+    ago,
+    answered,
+    by_key,
+    interrupted_before,
+    location,
+    request,
+    stopped_after,
+)
 
 URL, API_KEY = "https://geocoder.invalid/json", "made-up-key"
 
@@ -70,6 +83,59 @@ def test_the_live_worker_answers_every_request(spark, settings, tmp_path):
     assert by_key(results, "result_count", "message_id") == {1: 1, 2: 1, 3: 0}
 
 
+@pytest.fixture
+def counted(monkeypatch, tmp_path):
+    """Makes jobs use a provider that knows only addresses without a comma. Gives a function that lists its calls."""
+    ledger = tmp_path / "calls.txt"
+
+    def client(address):
+        with ledger.open("a") as calls:
+            calls.write(address + "\n")
+        return [] if "," in address else [{"place_id": address}]
+
+    monkeypatch.setattr(Workspace, "geocoder", lambda workspace: workspace.provider(lambda: client))
+    return lambda: sorted(ledger.read_text().splitlines())
+
+
+@pytest.mark.parametrize("job", [plans.enrich_batch, plans.geocode_request_stream], ids=lambda job: job.__name__)
+def test_a_crash_between_chunks_repeats_no_call(spark, settings, counted, tmp_path, job):
+    keys, chunked = "abcde", replace(settings, calls_per_chunk=2)
+    requests = [request(number, key) for number, key in enumerate(keys)]
+    data = add_rows(tmp_path, ref_location=[location(key) for key in keys], request_messages=requests)
+    with stopped_after(BatchLog, "append"):
+        job(spark, data, chunked)
+    assert len(counted()) == 2
+    assert by_key(job(spark, data, chunked), "place_id") == {key: address_of(key) for key in keys}
+    assert counted() == [address_of(key) for key in keys]
+
+
+def test_a_later_run_asks_anew(spark, settings, counted, tmp_path):
+    data = add_rows(tmp_path, ref_location=[location("a")])
+    plans.enrich_batch(spark, data, settings)
+    plans.enrich_batch(spark, data, replace(settings, run_time=ago(days=-31)))
+    assert counted() == [address_of("a")] * 2
+
+
+def test_a_conflict_in_the_intake_repeats_no_call(spark, settings, counted, tmp_path):
+    data = add_rows(tmp_path, ref_location=[], scraped_addresses=[{"record_id": 1, "address": text} for text in "ab"])
+
+    def insert():
+        same_key = location(hashlib.md5(b"a").hexdigest().upper(), location="a")
+        Workspace(spark, data, settings).location_table.open().upsert(spark.createDataFrame([same_key]))
+
+    with interrupted_before(TableVersion, "upsert", insert):
+        added = plans.enrich_new_addresses_stream(spark, data, settings)
+    assert by_key(added, "place_id", "location") == {"a": None, "b": "b"}
+    assert counted() == ["a", "b"]
+
+
+def test_coarser_addresses_are_asked_for_only_until_one_is_found(spark, settings, counted, tmp_path):
+    data = add_rows(tmp_path, ref_location=[answered("a", location="care of, floor 2, Town", result_count=0)])
+    rescued = plans.fallback_to_coarser_address(spark, data, settings)
+    assert by_key(rescued, ["parts_dropped", "place_id"]) == {"a": (2, "Town")}
+    assert counted() == ["Town", "floor 2, Town"]
+
+
 def test_the_web_client_sends_address_and_key():
     def fetch(url):
         return json.dumps({"status": "OK", "results": [parse_qs(urlsplit(url).query)]})

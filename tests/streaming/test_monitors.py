@@ -1,8 +1,13 @@
 """Monitors of the topics give the same result however the messages are batched, delayed or replayed."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from placewright import plans
+from placewright.schemas import COMPLETE, ID, IN_PROCESS, KEY, TEXT, TIME, struct_of
+from placewright.session import shuffle_partitions
 from placewright.sources.stored_table import TableVersion
 from placewright.sources.topics import FolderTopic
 from placewright.sources.workspace import Workspace
@@ -36,6 +41,58 @@ def test_late_messages_and_a_replay_count_once(spark, settings, tmp_path, monito
     assert assert_matches_sql(spark, monitor, data, settings) > 0
 
 
+@pytest.fixture
+def follow(spark, settings, monkeypatch, tmp_path):
+    """Runs a monitor in follow mode, and hands its running query and workspace to a function."""
+
+    def run(monitor, meanwhile):
+        following = replace(settings, follow=True, sleep_interval=0.2)
+        workspace = Workspace(spark, tmp_path, following)
+        monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda query: meanwhile(query, workspace))
+        monitor(spark, tmp_path, following)
+
+    return run
+
+
+def caught_up(query):
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+def test_the_state_follows_messages_and_resets_while_the_stream_runs(follow, tmp_path):
+    rows, requests = [location(key) for key in "abc"], [request(1, "a", ago(days=1)), request(2, "b", ago(days=1))]
+    add_rows(tmp_path, ref_location=rows, status_resets=[], request_messages=requests, result_messages=[])
+
+    def meanwhile(query, workspace):
+        def statuses():
+            caught_up(query)
+            table = workspace.table("location_state", struct_of(location_hash=TEXT, enrichment_status=TEXT), KEY)
+            return by_key(table.read(), "enrichment_status")
+
+        assert statuses() == {"a": IN_PROCESS, "b": IN_PROCESS, "c": None}
+        add_rows(tmp_path, result_messages=[result(1, "a")])
+        assert statuses() == {"a": COMPLETE, "b": IN_PROCESS, "c": None}
+        add_rows(tmp_path, status_resets=[{"reset_id": 1, "reset_at": ago(hours=1)}])
+        assert statuses() == {"a": COMPLETE, "b": None, "c": None}
+
+    follow(plans.lifecycle_replay, meanwhile)
+
+
+def test_the_backlog_is_stored_while_the_stream_runs_and_the_session_is_left_alone(spark, follow, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 7})
+    add_rows(tmp_path, request_messages=[request(1, "a", ago(hours=1))], result_messages=[])
+
+    def meanwhile(query, workspace):
+        caught_up(query)
+        add_rows(tmp_path, request_messages=[request(2, "late", ago(hours=3))])
+        caught_up(query)
+        table = workspace.table("hourly_counters", struct_of(hour_start=TIME, backlog=ID), "hour_start")
+        assert by_key(table.read(), "backlog", "hour_start") == {ago(hours=3): 1, ago(hours=1): 2}
+        assert shuffle_partitions(spark) == 7
+
+    follow(plans.hourly_counters_stream, meanwhile)
+
+
 def test_a_key_is_forwarded_once_per_hour_across_restarts(spark, settings, tmp_path):
     data = add_rows(tmp_path, request_messages=[request(1, "a", ago(days=9)), request(2, "a"), request(3, "a")])
     with stopped_after(FolderTopic, "forward"):

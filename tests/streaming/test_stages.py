@@ -2,19 +2,23 @@
 
 import json
 from dataclasses import replace
+from itertools import islice
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placewright import plans
 from placewright.schemas import COMPLETE, IN_PROCESS, LOCATION_COLUMNS, WORKER_OFFSET
+from placewright.sources.locations import ParquetLocations
 from placewright.sources.stored_table import StoredTable
 from placewright.sources.topics import FolderTopic
 from placewright.sources.workspace import Workspace
 from placewright.streaming import selector
-from placewright.streaming.worker import run_worker
-from placewright.streaming.writer import run_writer
+from placewright.streaming.runner import run_stage
+from placewright.streaming.worker import worker_stage
+from placewright.streaming.writer import writer_stage
 from tests.support import (
     NOW,
     add_rows,
@@ -52,6 +56,23 @@ def test_the_selector_releases_the_oldest_rows_at_its_pace(spark, settings, repo
     assert statuses == dict.fromkeys([*"012", "undated"]) | dict.fromkeys("76543", IN_PROCESS)
 
 
+def counting(owner, method):
+    return patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
+def test_later_cycles_read_a_queue_and_pass_over_rows_answered_meanwhile(spark, settings, tmp_path):
+    data = add_rows(tmp_path, ref_location=[location(str(age), load_dttm=ago(days=age)) for age in range(6)])
+    workspace = Workspace(spark, data, replace(settings, fetch_size=1, first_cycle_factor=1))
+    with counting(ParquetLocations, "oldest_pending") as searches:
+        cycles = selector.release_cycles(workspace)
+        list(islice(cycles, 2))
+        workspace.location_table.open().upsert(spark.createDataFrame([answered("3")]))
+        list(islice(cycles, 3))
+        assert searches.call_count == 2
+    assert requested_keys(workspace) == list("54210")
+    assert next(cycles).count == 0
+
+
 @pytest.mark.parametrize(("strict", "requests"), [(False, 2), (True, 1)])
 def test_a_claimed_stale_row_is_sent_again_unless_selection_is_strict(spark, settings, tmp_path, strict, requests):
     data = add_rows(tmp_path, ref_location=[answered("stale", days_ago=31)])
@@ -82,8 +103,8 @@ def test_a_claim_does_not_undo_an_answer_that_overtook_it(spark, settings, monke
 
     def send_and_answer(*arguments):
         send(*arguments)
-        run_worker(workspace, workspace.geocoder())
-        run_writer(workspace)
+        run_stage(workspace, worker_stage(workspace, workspace.geocoder()))
+        run_stage(workspace, writer_stage(workspace))
 
     monkeypatch.setattr(FolderTopic, "send", send_and_answer)
     selector.release(workspace, 1)
@@ -142,9 +163,12 @@ def test_a_throttled_and_interrupted_service_ends_like_a_batch_run(spark, settin
     rows = [location("a"), location("no answer"), answered("b", days_ago=40), answered("fresh")]
     data = add_rows(tmp_path, ref_location=rows, geocoder_answers=[recorded_answer(key) for key in ("a", "b", "fresh")])
     throttled = replace(settings, fetch_size=1, first_cycle_factor=1)
-    with stopped_after(FolderTopic, "forward"):
+    writer_down = patch.object(ParquetLocations, "apply", side_effect=RuntimeError("made-up crash"))
+    with stopped_after(FolderTopic, "forward"), writer_down:
         plans.enrich_service(spark, data, throttled)
-    outcome = plans.enrich_service(spark, data, throttled)
+    with counting(DataStreamWriter, "start") as starts:
+        outcome = plans.enrich_service(spark, data, throttled)
+    assert starts.call_count == 2
     assert by_key(outcome, "queued") == {"a": True, "no answer": True, "b": True, "fresh": False}
     assert reports("enrich_service") == [{"queued": 2, "returned": 2, "updated": 3}]
 
@@ -154,6 +178,15 @@ def test_a_throttled_and_interrupted_service_ends_like_a_batch_run(spark, settin
     assert by_key(served, LOCATION_COLUMNS) == by_key(batched, LOCATION_COLUMNS)
 
 
+def test_result_messages_carry_the_providers_prefix(spark, settings, tmp_path):
+    data = add_rows(tmp_path, ref_location=[location("a")], geocoder_answers=[recorded_answer("a")])
+    prefixed = replace(settings, provider_prefix="maps_")
+    assert by_key(plans.enrich_service(spark, data, prefixed), ["place_id", "result_count"]) == {"a": ("new a", 1)}
+    sent = json.loads(Workspace(spark, data, prefixed).sink("result_messages").read().first().payload)
+    assert sent["maps_place_id"] == "new a" and "place_id" not in sent
+    assert sent["enrichment_api_response"] == recorded_answer("a")["response"]
+
+
 def test_the_intake_inserts_an_address_once(spark, settings, tmp_path):
     def scraped(*keys):
         return [{"record_id": 1, "source_name": "s", "address": address_of(key), "scraped_at": NOW} for key in keys]

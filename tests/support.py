@@ -3,8 +3,9 @@
 import json
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -92,6 +93,12 @@ def by_key(rows, value, key=KEY):
     return {row[key]: tuple(row[name] for name in value) for row in collected}
 
 
+def plan_text(rows):
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def metres(a, b):
     """The great-circle distance between two (latitude, longitude) pairs, from the chord between them."""
     return 2 * 6_371_000 * math.asin(min(1, math.dist(unit_vector(*a), unit_vector(*b)) / 2))
@@ -124,13 +131,26 @@ def stopped_after(owner, method):
         yield
 
 
+@contextmanager
+def interrupted_before(owner, method, interruption):
+    """Call a function just ahead of the first call of the method within the block, as another job might."""
+    original = getattr(owner, method)
+    with pytest.MonkeyPatch.context() as patch:
+
+        def interrupted(*arguments):
+            patch.undo()
+            interruption()
+            return original(*arguments)
+
+        patch.setattr(owner, method, interrupted)
+        yield
+
+
 def query(data_dir, sql):
     """Run DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.execute(sql)
 
 

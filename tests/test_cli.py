@@ -1,5 +1,6 @@
 """The command line and the settings."""
 
+import uuid
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from placewright import cli
 from placewright.schemas import COMPLETE
 from placewright.scratch import shared_folder
 from placewright.settings import Settings
-from tests.support import add_rows, by_key, location, recorded_answer
+from tests.support import add_rows, by_key, location, recorded_answer, request
 
 
 def resolved(*options, **environment):
@@ -64,6 +65,24 @@ def test_stages_started_one_by_one_pass_their_work_on(spark, tmp_path):
     assert by_key(table, ["enrichment_status", "place_id"]) == {"a": (COMPLETE, "new a")}
 
 
+def test_monitors_and_recovery_read_the_topics_of_the_stages(spark, tmp_path):
+    old_log = [request(1, "recorded long ago")]
+    data = add_rows(
+        tmp_path, ref_location=[location("a")], geocoder_answers=[recorded_answer("a")], request_messages=old_log
+    )
+
+    def run(command):
+        output = str(tmp_path / uuid.uuid4().hex)
+        cli.main([command, data, "--work-dir", str(tmp_path / "work"), "--output", output], {})
+        return spark.read.parquet(output)
+
+    run("selector")
+    assert run("worker_lag").select("messages", "unread").collect() == [(1, 1)]
+    run("worker")
+    assert by_key(run("recover_after_stop"), "action") == {"a": "applied"}
+    assert run("worker_lag").select("messages", "unread").collect() == [(1, 0)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

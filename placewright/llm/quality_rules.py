@@ -17,6 +17,7 @@ from placewright.scratch import scratch_table
 PEERS = ("lang", "source")
 FALSE_ALARM = 1e-6
 _WINDOW = 8
+_STRETCH = 50
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 # Statistics, transformed to be about normal, with the difference in each that never matters.
@@ -25,7 +26,7 @@ _STATISTICS = {
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_capitals / word_chars)": 0.05,
     "sqrt(n_punctuation / word_chars)": 0.04,
-    "ln(n_distinct_words) / ln(n_words)": 0.03,
+    "ln(n_fresh_words / n_words)": 0.1,
     "sqrt(n_dup_lines / n_lines)": 0.2,
     "sqrt(n_repeat_words / n_words)": 0.2,
 }
@@ -56,8 +57,8 @@ def drop_rejected(docs: DataFrame, peers: Sequence[str] = PEERS, false_alarm: fl
 def text_counts(text: Column) -> Column:
     """A struct of counts over the words of a whole text.
 
-    n_words, n_distinct_words   runs of anything but ASCII white space
-    word_chars                  their code points
+    n_words, word_chars         runs of anything but ASCII white space, and their code points
+    n_fresh_words               words that are new within their stretch of 50, which measures variety at any length
     n_symbols                   characters among # * $ % & | < >
     n_capitals, n_punctuation   upper-case letters, and ASCII punctuation
     n_lines, n_dup_lines        lines with a word, and those of them that equal an earlier line
@@ -68,7 +69,7 @@ def text_counts(text: Column) -> Column:
     def counts(words: Column, lines: Column) -> Column:
         fields = {
             "n_words": F.size(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_fresh_words": _fresh_words(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
@@ -84,6 +85,13 @@ def text_counts(text: Column) -> Column:
     return once(all_words, lambda words: once(worded_lines, lambda lines: counts(words, lines)))
 
 
+def _fresh_words(words: Column) -> Column:
+    def add_stretch(total: Column, before: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(words, before + 1, _STRETCH)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(words), F.lit(_STRETCH)), F.lit(0), add_stretch)
+
+
 def _may_repeat(words: Column) -> Column:
     """Whether two windows have the same hash. Most texts are cleared by this, without building their windows."""
 

@@ -3,7 +3,8 @@
 The MCD estimate is the mean and covariance of that share of a group's rows whose covariance has the smallest
 determinant, so the outliers that it is to expose have no say in it. It is approached by concentration steps, each of
 which refits on the rows nearest to the last fit (Rousseeuw and Van Driessen, "A fast algorithm for the minimum
-covariance determinant estimator", 1999), from a start at the medians and quartile ranges.
+covariance determinant estimator", 1999). Steps can end in a local minimum, so they start from the medians and from
+several minimal subsets of rows, and go on from whichever start is best after two steps.
 
 A step ranks no rows. It sums their moments in thin shells of distance and takes whole shells from the centre
 outwards, and the needed part of the last. It is thus one aggregation over all groups, however large any of them is.
@@ -16,18 +17,20 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placewright.operators.ordered import top_per_group
 from placewright.operators.skew import salted_join
 from placewright.scratch import materialize_counted
 from placewright.session import size_limit
 
 _SHELLS_PER_LOG = 32
+_TRIAL_STEPS = 2
 _MOST_STEPS = 30
 # Concentration ends when no group's log determinant, per dimension, falls by more than this.
 _TOLERANCE = 0.01
 _NORMAL_QUARTILE_RANGE = 1.349
 
 
-def with_robust_distance(rows: DataFrame, size: int, support: float = 0.75) -> DataFrame:
+def with_robust_distance(rows: DataFrame, size: int, support: float = 0.75, subsets: int = 8) -> DataFrame:
     """Add the squared `distance` of each `vector`, of `size` numbers, from the MCD estimate of its `group`.
 
     `support` is the share of a group that the estimate rests on, from 0.5 to 1. The identity is added to every
@@ -35,13 +38,15 @@ def with_robust_distance(rows: DataFrame, size: int, support: float = 0.75) -> D
     vectors in units of the smallest difference that matters. A null vector takes no part and has no distance.
     """
     points = rows.where("vector IS NOT NULL").select("group", "vector")
-    fits, groups = materialize_counted(_start(points, size))
-    for _ in range(_MOST_STEPS):
-        concentrated = _concentrate(_measured(points, fits, groups, size), size, support)
-        fits, moving = materialize_counted(concentrated, f"NOT last_log_det - log_det <= {_TOLERANCE * size}")
-        if not moving:
+    fits, count = materialize_counted(_median_start(points, size).unionByName(_subset_starts(points, size, subsets)))
+    for step in range(1, _MOST_STEPS + 1):
+        concentrated = _concentrate(_measured(points, fits, count, size), size, support)
+        if step == _TRIAL_STEPS:
+            concentrated = top_per_group(concentrated, ["group"], ["log_det", "start"], 1, "best").drop("best")
+        fits, count = materialize_counted(concentrated)
+        if step >= _TRIAL_STEPS and fits.where(f"last_log_det - log_det > {_TOLERANCE * size}").isEmpty():
             break
-    return _measured(rows, fits, groups, size).select(*rows.columns, "distance")
+    return _measured(rows, fits, count, size).select(*rows.columns, "distance")
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -60,7 +65,7 @@ def _consistency(size: int, support: float) -> float:
     return support / _cube_root_law(size + 2).cdf((chi_square_quantile(support, size) / (size + 2)) ** (1 / 3))
 
 
-def _start(points: DataFrame, size: int) -> DataFrame:
+def _median_start(points: DataFrame, size: int) -> DataFrame:
     """Per group, a fit with the medians as centre and no correlation."""
     quartiles = [f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 1000)" for i in range(size)]
     deviations = [f"(quartiles[{i}][2] - quartiles[{i}][0]) / {_NORMAL_QUARTILE_RANGE}" for i in range(size)]
@@ -70,6 +75,8 @@ def _start(points: DataFrame, size: int) -> DataFrame:
         .agg(F.expr(f"array({', '.join(quartiles)}) AS quartiles"))
         .selectExpr(
             "group",
+            "-1L AS start",
+            "double('inf') AS last_log_det",
             "transform(quartiles, three -> three[1]) AS centre",
             f"array({', '.join(precision)}) AS precision",
             "double('inf') AS log_det",
@@ -77,9 +84,18 @@ def _start(points: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _measured(rows: DataFrame, fits: DataFrame, groups: int, size: int) -> DataFrame:
-    """The rows with the fit of their group and their `distance` from it."""
-    if groups * size * (size + 1) <= size_limit(rows.sparkSession, "broadcastKeys"):
+def _subset_starts(points: DataFrame, size: int, subsets: int) -> DataFrame:
+    """Per group, fits to disjoint subsets, drawn by a hash, of as few rows as span the space."""
+    dealt = points.withColumn("start", F.pmod(F.xxhash64("vector"), F.lit(subsets)))
+    chosen = top_per_group(dealt, ["group", "start"], [F.xxhash64("vector")], size + 1, "place")
+    moments = [f"{value} AS {name}" for name, value in _moments(size).items()]
+    singles = chosen.selectExpr("group", "start", "1 AS taken", "double('inf') AS last_log_det", *moments)
+    return _fitted(singles, size, support=1)
+
+
+def _measured(rows: DataFrame, fits: DataFrame, count: int, size: int) -> DataFrame:
+    """The rows with each fit of their group, of which there are `count` in all, and their `distance` from it."""
+    if count * size * (size + 1) <= size_limit(rows.sparkSession, "broadcastKeys"):
         joined = rows.join(F.broadcast(fits), "group", "left")
     else:
         joined = salted_join(rows, fits, ["group"], "left", spread_by=rows.columns)
@@ -90,31 +106,38 @@ def _measured(rows: DataFrame, fits: DataFrame, groups: int, size: int) -> DataF
     return joined.withColumn("distance", F.expr(" + ".join(terms)))
 
 
+def _moments(size: int) -> dict[str, str]:
+    second = {f"m{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in combinations_with_replacement(range(size), 2)}
+    return {f"m{i}": f"vector[{i}]" for i in range(size)} | second
+
+
 def _concentrate(measured: DataFrame, size: int, support: float) -> DataFrame:
-    """Per group, the fit to its nearest rows."""
-    moments = {f"m{i}": f"vector[{i}]" for i in range(size)}
-    moments |= {f"m{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in combinations_with_replacement(range(size), 2)}
-    shells = measured.groupBy("group", F.expr(f"floor(log1p(distance) * {_SHELLS_PER_LOG}) AS shell")).agg(
+    """Per group and start, the fit to the nearest rows."""
+    shells = measured.groupBy("group", "start", F.expr(f"floor(log1p(distance) * {_SHELLS_PER_LOG}) AS shell")).agg(
         F.count("*").alias("n"),
         F.max("log_det").alias("last_log_det"),
-        *[F.expr(f"avg({value}) AS {name}") for name, value in moments.items()],
+        *[F.expr(f"sum({value}) / count(*) AS {name}") for name, value in _moments(size).items()],
     )
-    group = Window.partitionBy("group").orderBy("shell")
-    total = F.sum("n").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    outwards = Window.partitionBy("group", "start").orderBy("shell")
+    total = F.sum("n").over(outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     wanted = F.ceil(F.greatest(total * support, (total + size) / 2))
-    inside = F.sum("n").over(group) - F.col("n")
-    taken = shells.withColumn("taken", F.least("n", wanted - inside)).where("taken > 0")
-    means = taken.groupBy("group").agg(
+    inside = F.sum("n").over(outwards) - F.col("n")
+    return _fitted(shells.withColumn("taken", F.least("n", wanted - inside)).where("taken > 0"), size, support)
+
+
+def _fitted(shells: DataFrame, size: int, support: float) -> DataFrame:
+    """Per group and start, the fit to mean moments that each stand for `taken` rows."""
+    means = shells.groupBy("group", "start").agg(
         F.max("last_log_det").alias("last_log_det"),
-        *[F.expr(f"sum(taken * {name}) / sum(taken) AS {name}") for name in moments],
+        *[F.expr(f"sum(taken * {name}) / sum(taken) AS {name}") for name in _moments(size)],
     )
     covariance = [
         f"{_consistency(size, support)}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j}) + {int(i == j)}"
         for i, j in product(range(size), repeat=2)
     ]
-    centre = ", ".join(f"m{i}" for i in range(size))
-    inverted = _inverted(f"array({', '.join(covariance)})", size)
-    return means.selectExpr("group", "last_log_det", f"array({centre}) AS centre", f"inline(array({inverted}))")
+    centre = F.array(*[f"m{i}" for i in range(size)]).alias("centre")
+    inverted = F.expr(_inverted(f"array({', '.join(covariance)})", size))
+    return means.select("group", "start", "last_log_det", centre, F.inline(F.array(inverted)))
 
 
 def _inverted(matrix: str, size: int) -> str:

@@ -61,7 +61,7 @@ def convert_arc(
     seniority: Column | str = "date",
     compression_level: int = 1,
 ) -> DataFrame:
-    """Write a WARC file into the folder `target` for each ARC file under `source`, plain or compressed.
+    """Write a WARC file into the new folder `target` for each ARC file under `source`, plain or compressed.
 
     Of the HTTP responses with equal payloads of at least `min_revisit_bytes`, across all files, the first by
     `seniority` stays a response and the others become revisits of it. `seniority` is an expression over `url`,
@@ -69,8 +69,11 @@ def convert_arc(
     converted like any other, one record in memory at a time. Damaged stretches are skipped and reported.
 
     Returns a row per `file`: its `warc_file`, the numbers of `records` and `revisits`, and its `damage`. Without
-    files there are no rows. Names and contents depend only on the input, so a task or a run can be repeated.
+    files there are no rows. Names and contents depend only on the input, so a repeated task writes the same.
     """
+    folder = Folder(spark, target)
+    if folder.exists():
+        raise FileExistsError(target)
     files = _files(spark, source, "*.{arc,arc.gz}")
     index, _ = scratch_table(_map_rows(files, _index_file, _INDEX))
     large = index.where(F.col("payload_bytes") >= min_revisit_bytes)
@@ -85,7 +88,6 @@ def convert_arc(
         .groupBy("file")
         .agg(F.collect_list(revisit).alias("revisits"))
     )
-    folder = Folder(spark, target)
     folder.create()
     target_uri = folder.uri()
     # The rows are tiny but each stands for a file, so Spark must not merge their partitions.

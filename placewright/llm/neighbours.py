@@ -20,6 +20,7 @@ from placewright.llm.batches import owners_and_places, ship_operators, with_batc
 from placewright.llm.cross_polytope import HashTable
 from placewright.operators.ordered import top_per_group
 from placewright.operators.skew import salted_join
+from placewright.progress import report
 from placewright.scratch import scratch_table
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -105,7 +106,9 @@ class _Index:
                     own = np.flatnonzero(query == number)
                     hit, place = np.nonzero(home[own, None] == probed)
                     np.minimum.at(needed, own[hit], place + 1)
-        return int(np.sort(needed)[math.ceil(self.search.recall * len(needed)) - 1])
+        probes = int(np.sort(needed)[math.ceil(self.search.recall * len(needed)) - 1])
+        report("nearest_neighbours", buckets=buckets, probes=probes, sampled_recall=(needed <= probes).mean())
+        return probes
 
     def nearest(self, queries: DataFrame, probes: int) -> DataFrame:
         """The best members in the buckets that each query probes."""

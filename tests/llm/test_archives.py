@@ -88,8 +88,9 @@ def test_payloads_survive_and_large_repeated_ones_become_revisits(spark, as_if_l
     members = [arc(version=2), *captures("first", "19990101000000", 2), *captures("tied", "19990101000000", 2)]
     (source / "deeper" / "same.arc.gz").write_bytes(b"".join(map(gzip.compress, members)) + gzip.compress(b"cut")[:12])
 
-    for _ in range(2):
-        report = convert_arc(spark, str(source), str(target)).collect()
+    report = convert_arc(spark, str(source), str(target)).collect()
+    with pytest.raises(FileExistsError):
+        convert_arc(spark, str(source), str(target))
     outcomes = {(row.records, row.revisits, *[damage.problem for damage in row.damage]) for row in report}
     assert outcomes == {(9, 4, "bad header line"), (9, 2, "broken compression")}
 

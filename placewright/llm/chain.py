@@ -48,18 +48,20 @@ def _messages(evidence: np.ndarray, moves: np.ndarray, opens: np.ndarray) -> np.
     evidence = np.pad(evidence, ((0, 0), (0, padding)), constant_values=1).reshape(labels, -1, steps)
     evidence = np.ascontiguousarray(evidence.transpose(2, 0, 1))
     opens = np.pad(opens, (0, padding)).reshape(-1, steps).T.copy()
+    return _settled(evidence, moves, opens).transpose(1, 2, 0).reshape(labels, -1)[:, :size]
+
+
+def _settled(evidence: np.ndarray, moves: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """The messages by step, label and lane. Each sweep settles at least one more lane."""
+    steps, lanes = opens.shape
     messages, message = np.zeros_like(evidence), np.ones_like(evidence[0])
-    # Each sweep settles at least one more lane.
-    for sweep in range(opens.shape[1]):
+    for sweep in range(lanes):
         for step in range(steps):
             message[:, opens[step]] = 1
             if sweep and (np.abs(message - messages[step]) <= _TOLERANCE * message).all():
-                break
+                return messages
             messages[step] = message
             belief = message * evidence[step]
             message = moves @ (belief / belief.sum(axis=0))
-        else:
-            message = np.roll(message, 1, axis=1)
-            continue
-        break
-    return messages.transpose(1, 2, 0).reshape(labels, -1)[:, :size]
+        message = np.roll(message, 1, axis=1)
+    return messages

@@ -34,6 +34,7 @@ LIMITS = {
     "hotKeyRows": 20_000,  # A join key with up to this many rows is never split.
     "pushdownKeys": 1_000,  # Up to this many keys become a filter on the scan.
     "broadcastKeys": 1_000_000,  # Up to this many keys are broadcast.
+    "rowsPerBucket": 5_000_000,  # A larger table is bucketed before the selector looks rows up in it by key.
     "topRows": 10_000,  # Up to this many first rows are merged by one task.
     "edgesPerTask": 500_000,  # A graph is contracted until it has at most this many edges.
     "pointsPerCell": 32,  # In clustering, the points of a fuller cell do not list their neighbours.

@@ -22,7 +22,6 @@ from placewright.sources.stored_table import ConcurrentUpdate, StoredTable
 
 _QUEUE_COLUMNS = [KEY, "location", "load_dttm", "last_update_dttm"]
 _QUEUED_BATCHES = 1000
-_ROWS_PER_BUCKET = 5_000_000
 
 
 class LocationStore(Protocol):
@@ -65,8 +64,12 @@ class ParquetLocations:
     def queued_batches(self, stale_before: Callable[[], datetime], strict: bool, size: int) -> Iterator[DataFrame]:
         """Ranks the head of the backlog once, and then looks up only the next keys and those of the last batch.
 
-        Rows that become pending meanwhile wait for the next queue.
+        Rows that become pending meanwhile wait for the next queue. A large table is first bucketed, so that a
+        lookup opens at most one file per key.
         """
+        version = self.table.open()
+        if not version.manifest.buckets and version.rows.count() > size_limit(self.table.folder.spark, "rowsPerBucket"):
+            _compact_into_buckets(self.table)
         head = self.oldest_pending(stale_before(), strict, size * _QUEUED_BATCHES)
         queue = as_queue(head.select(KEY, "load_dttm"), queue_order()).select(KEY, "position")
         batch, reached = queue.limit(0), 0
@@ -129,6 +132,7 @@ class DatabaseLocations:
         answers, keys = materialize_counted(take_result(last.where(~already_applied(topic)), topic, now))
         updated = self.database.apply(answers, keys, now)
         version.upsert(answers)
+        compact_if_due(self.applied)
         return updated
 
 
@@ -138,14 +142,18 @@ def compact_if_due(table: StoredTable) -> None:
     Without buckets that is when the changed keys are too many to broadcast, as every read would then shuffle the
     table. With buckets no read does, and each of them may gather that many.
     """
+    manifest = table.open().manifest
+    if sum(manifest.changes.values()) > size_limit(table.folder.spark, "broadcastKeys") * max(1, manifest.buckets):
+        _compact_into_buckets(table)
+
+
+def _compact_into_buckets(table: StoredTable) -> None:
     spark, version = table.folder.spark, table.open()
-    manifest = version.manifest
-    if sum(manifest.changes.values()) > size_limit(spark, "broadcastKeys") * max(1, manifest.buckets):
-        buckets = table.buckets or manifest.buckets
-        buckets = buckets or max(spark.sparkContext.defaultParallelism, version.rows.count() // _ROWS_PER_BUCKET)
-        # Another job that rewrites the table first has done the same.
-        with suppress(ConcurrentUpdate):
-            replace(table, buckets=buckets).open().compact()
+    if not (buckets := table.buckets or version.manifest.buckets):
+        buckets = max(spark.sparkContext.defaultParallelism, version.rows.count() // size_limit(spark, "rowsPerBucket"))
+    # Another job that rewrites the table first has folded the changes too.
+    with suppress(ConcurrentUpdate):
+        replace(table, buckets=buckets).open().compact()
 
 
 def _oldest(backlog: DataFrame, limit: int) -> DataFrame:

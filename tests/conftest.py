@@ -18,6 +18,7 @@ TINY_LIMITS = {
     "hotKeyRows": 5,
     "pushdownKeys": 2,
     "broadcastKeys": 10,
+    "rowsPerBucket": 30,
     "topRows": 5,
     "edgesPerTask": 4,
     "pointsPerCell": 4,

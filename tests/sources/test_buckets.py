@@ -61,3 +61,10 @@ def test_the_writer_buckets_a_table_whose_changes_are_too_many_to_broadcast(spar
     assert manifest.buckets and list(manifest.changes.values()) == [20]
     # One shuffle for the changed rows and one for their keys, but none for the full copy.
     assert plan_text(table.select("*")).count("Exchange") == 2
+
+
+def test_the_selector_buckets_a_large_table_before_its_later_cycles(spark, settings, as_if_large, tmp_path):
+    data = add_rows(tmp_path, ref_location=[location(f"{number:02d}") for number in range(40)])
+    released = plans.release_and_claim(spark, data, replace(settings, fetch_size=1, cycles=2))
+    assert sorted(by_key(released, "location")) == ["00", "01", "02", "03"]
+    assert Workspace(spark, data, settings).location_table.open().manifest.buckets

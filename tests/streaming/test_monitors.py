@@ -30,7 +30,7 @@ def test_late_messages_and_a_replay_count_once(spark, settings, tmp_path, monito
         request_messages=[request(1, "a", ago(days=9)), request(2, "b"), message(3, None)],
         result_messages=[result(1, "c", ago(days=5)), result(2, "d", result_count=0)],
     )
-    with stopped_after(TableVersion, "upsert"):
+    with stopped_after(TableVersion, "_commit"):
         monitor(spark, data, settings)
     monitor(spark, data, settings)
     add_rows(

@@ -28,6 +28,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
+def join_verdicts(docs: DataFrame, verdicts: DataFrame, same_key: Column, how: str) -> DataFrame:
+    """Join narrow verdicts to their documents. Verdicts are hashed, so the texts stream past and are never sorted."""
+    return docs.join(verdicts.hint("shuffle_hash"), same_key, how)
+
+
 def document_key(*content: Column | str) -> Column:
     """A small key by which a verdict on the `content` finds its document again, even if ids are null or repeated.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placewright.functions.reuse import once
 from placewright.llm.batches import unused_name
-from placewright.llm.corpus import document_key
+from placewright.llm.corpus import document_key, join_verdicts
 from placewright.operators.skew import salted_join
 from placewright.scratch import scratch_table
 
@@ -46,7 +46,7 @@ def remove_boilerplate(
         hits = hits.where("document <> first_document")
     key, removed = unused_name(), unused_name()
     cuts, _ = scratch_table(hits.groupBy(F.col("document").alias(key)).agg(F.collect_set("number").alias(removed)))
-    marked = docs.join(cuts, document_key("text") == F.col(key), "left")
+    marked = join_verdicts(docs, cuts, document_key("text") == F.col(key), "left")
     cleaned = F.when(F.col(removed).isNull(), F.col("text")).otherwise(_without_lines(F.col(removed)))
     removed_count = F.coalesce(F.array_size(removed), F.lit(0)).cast("long")
     return marked.withColumns({"text": cleaned, count: removed_count}).drop(key, removed)

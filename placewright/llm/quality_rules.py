@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placewright.functions.reuse import once
 from placewright.llm.batches import unused_name
-from placewright.llm.corpus import WORD, document_key
+from placewright.llm.corpus import WORD, document_key, join_verdicts
 from placewright.llm.robust import chi_square_quantile, with_robust_distance
 from placewright.scratch import scratch_table
 
@@ -51,7 +51,7 @@ def drop_rejected(docs: DataFrame, peers: Sequence[str] = PEERS, false_alarm: fl
     """The rows that `judge_quality` keeps, with all their columns."""
     key = unused_name()
     rejected = _verdicts(docs, peers, false_alarm).where("NOT kept").select(F.col("document").alias(key))
-    return docs.join(scratch_table(rejected.distinct())[0], _key(peers) == F.col(key), "left_anti")
+    return join_verdicts(docs, scratch_table(rejected.distinct())[0], _key(peers) == F.col(key), "left_anti")
 
 
 def text_counts(text: Column) -> Column:

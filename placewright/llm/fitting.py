@@ -60,12 +60,12 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBou
     sizes = sorted(found.select("turn", F.octet_length("text")).collect())
     totals = accumulate(size for _, size in sizes)
     last_turn = max((turn for (turn, _), total in zip(sizes, totals) if total <= bound.bytes), default=-1.0)
-    table = found.where(F.col("turn") <= last_turn).toArrow().sort_by("turn")
-    table = table.group_by(["text", "label"], use_threads=False).aggregate([])
-    drawn = table["label"].to_numpy()
+    rows = found.where(F.col("turn") <= last_turn).collect()
+    distinct = dict.fromkeys((row.text, row.label) for row in sorted(rows))
+    drawn = np.array([label for _, label in distinct])
     values, numbers, drawn_counts = np.unique(drawn, return_inverse=True, return_counts=True)
     weights = np.array([counts[value] for value in values]) / drawn_counts
-    return Sample(table["text"].combine_chunks(), drawn, weights[numbers])
+    return Sample(pa.array([text for text, _ in distinct], pa.string()), drawn, weights[numbers])
 
 
 def minimize(

@@ -34,7 +34,8 @@ class Features(NamedTuple):
         """How often each slot is hit in each text, from pairs of arrays: numbers of texts and 64-bit hashes."""
         cells = [text << SLOT_BITS | (hashes >> (64 - SLOT_BITS)).view(np.int64) for text, hashes in occurrences]
         distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return cls(np.bincount(distinct >> SLOT_BITS, minlength=texts), distinct & ((1 << SLOT_BITS) - 1), counts)
+        slots = (distinct & ((1 << SLOT_BITS) - 1)).astype(np.int32)
+        return cls(np.bincount(distinct >> SLOT_BITS, minlength=texts), slots, counts)
 
     def row_sums(self, entries: np.ndarray) -> np.ndarray:
         """Per text, the sum of a number that is given for each entry."""
@@ -131,9 +132,11 @@ def negative_log_likelihood(
 
 def _telling_slots(features: Features, is_high: np.ndarray, only_raising: bool) -> tuple[np.ndarray, np.ndarray]:
     """The slots that several texts fill, with the log ratio of their smoothed shares in high and low grades."""
-    slots = np.flatnonzero((texts := np.bincount(features.slots)) > 1)
-    high = np.bincount(features.slots[np.repeat(is_high, features.sizes)], minlength=len(texts))[slots]
-    low = texts[slots] - high
+    counts = np.zeros((2, 1 << SLOT_BITS), np.int32)
+    for of_side, rows in zip(counts, (~is_high, is_high)):
+        np.add.at(of_side, features.slots[np.repeat(rows, features.sizes)], np.int32(1))
+    slots = np.flatnonzero(counts[0] + counts[1] > 1)
+    low, high = counts[:, slots]
     share = (high.sum() + 1) / (high.sum() + low.sum() + 2)
     ratios = np.log((high + share) / share) - np.log((low + 1 - share) / (1 - share))
     kept = ratios > np.log(_LEAST_LIFT) if only_raising else ratios != 0
@@ -146,7 +149,7 @@ def _restricted(features: Features, slots: np.ndarray, scales: np.ndarray) -> Fe
     numbers[slots] = np.arange(len(slots))
     kept = numbers[features.slots] >= 0
     columns = numbers[features.slots[kept]].astype(np.int64)
-    return Features(features.row_sums(kept.astype(np.int64)), columns, features.values[kept] * scales[columns])
+    return Features(features.row_sums(kept.astype(np.int32)), columns, features.values[kept] * scales[columns])
 
 
 def _thresholds(spacing: np.ndarray) -> np.ndarray:

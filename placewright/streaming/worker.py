@@ -42,12 +42,16 @@ def send_answers(workspace: Workspace, geocoder: Geocoder, requests: DataFrame,
 
 def store_positions(workspace: Workspace, done: DataFrame) -> None:
     """Move the workers' position in each partition past these messages, unless it is further already."""
-    reached = done.groupBy("partition_id").agg((F.max("message_id") + 1).alias("reached"))
-    now = at(workspace.settings.now())
+    reached = done.selectExpr("partition_id", "message_id + 1 AS reached")
 
     def advanced(offsets: DataFrame) -> DataFrame:
-        ahead = reached.join(offsets, "partition_id", "left").where("(reached <= next_message_id) IS NOT TRUE")
-        return ahead.withColumns({"next_message_id": F.col("reached"), "committed_at": now})
+        return (
+            reached.unionByName(offsets, allowMissingColumns=True)
+            .groupBy("partition_id")
+            .agg(F.max("reached").alias("next_message_id"), F.max("next_message_id").alias("stored"))
+            .where("next_message_id > stored OR stored IS NULL")
+            .withColumn("committed_at", at(workspace.settings.now()))
+        )
 
     workspace.worker_offsets.update(advanced)
 

@@ -122,8 +122,8 @@ def stopped_after(owner, method):
     """Expect the block to end as in a crash, right after the first call of the method has had its effect."""
     original = getattr(owner, method)
 
-    def then_stop(*arguments):
-        original(*arguments)
+    def then_stop(*arguments, **options):
+        original(*arguments, **options)
         raise RuntimeError("made-up crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):

@@ -32,7 +32,6 @@ from placewright.session import shuffle_partitions
 
 CAPACITY = 1024
 END_ID = 2
-_SEGMENTS_PER_CALL = 512
 
 
 class Slots(NamedTuple):
@@ -162,14 +161,10 @@ def _ends_a_word(data: np.ndarray) -> np.ndarray:
     return not_blank & blank_follows | letter & mark_follows
 
 
-def _encode_each(tokenizer: Tokenizer, segments: list[str]) -> list[bytes]:
-    encoded = []
-    for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-        some = segments[start : start + _SEGMENTS_PER_CALL]
-        tokens = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-        encoded.extend(cut_bytes(np.array(tokens.ids, ID_TYPE), bounds).to_numpy(zero_copy_only=False))
-    return encoded
+def _encode_each(tokenizer: Tokenizer, segments: list[str]) -> pa.Array:
+    tokens = tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
+    bounds = np.searchsorted(tokens.word_ids, np.arange(len(segments) + 1)) * ID_TYPE.itemsize
+    return cut_bytes(np.array(tokens.ids, ID_TYPE), bounds)
 
 
 def _as_pieces(ids: np.ndarray, text_bounds: np.ndarray, capacity: int, end_id: int) -> pa.Array:

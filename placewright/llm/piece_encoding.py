@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from placewright.llm.batches import bounds_of, raw_bytes, whole_text, with_batch_columns
+from placewright.llm.batches import Compute, bounds_of, raw_bytes, whole_text, with_batch_columns
 from placewright.llm.segments import ENCODING_SLICE, SegmentEncoder
 
 _BLANK_MARK = "▁"
@@ -82,6 +82,21 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     return with_batch_columns(rows, F.col("ids").cast("array<int>"), "decoded string", lambda: Decoder(model))
 
 
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`decode(encode(docs))`, with one Python worker per task instead of two."""
+
+    def prepare() -> Compute:
+        encoder, decoder = Encoder(model), Decoder(model)
+
+        def round_trip(texts: pa.Array) -> list[pa.Array]:
+            (ids,) = encoder(texts)
+            return [ids, *decoder(ids)]
+
+        return round_trip
+
+    return with_batch_columns(docs, whole_text(), "ids array<int>, decoded string", prepare, ENCODING_SLICE)
+
+
 class Encoder:
     """Maps a batch of texts to their lists of ids."""
 
@@ -96,7 +111,7 @@ class Encoder:
         self._automaton.make_automaton()
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._merge_back_into_themselves)
         self._separable = self._separable_bytes()
-        self._segments = SegmentEncoder(self._may_cut, lambda segments: map(self._encode_segment, segments))
+        self._segments = SegmentEncoder(self._may_cut, self._encode_each)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         spelled = [text and " " + text.replace(_BLANK_MARK, " ") for text in texts.to_pylist()]
@@ -136,9 +151,10 @@ class Encoder:
                 gains[at] = score(parts[at] + parts[at + 1], -inf)
         return parts == ([left, right] if left else [right])
 
-    def _encode_segment(self, segment: str) -> bytes:
-        packed = self._packed_ids.get
-        return b"".join([packed(piece) or self._byte_fallback(piece) for piece in self.split(segment)])
+    def _encode_each(self, segments: list[str]) -> pa.Array:
+        packed, fallback = self._packed_ids.get, self._byte_fallback
+        ids = [b"".join([packed(piece) or fallback(piece) for piece in self.split(segment)]) for segment in segments]
+        return pa.array(ids, pa.large_binary())
 
     def _byte_fallback(self, character: str) -> bytes:
         return array("i", [self._byte_ids[value] for value in character.encode()]).tobytes()

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewright.llm import piece_encoding
 from placewright.llm.corpus import read_table, tokenizer_file
 from placewright.llm.language_id import fit_languages, label_languages
 from placewright.llm.line_dedup import remove_boilerplate
 from placewright.llm.near_duplicates import Similarity, near_duplicate_groups
 from placewright.llm.neighbours import nearest_neighbours
 from placewright.llm.packing import cut_pieces, pack
+from placewright.llm.piece_encoding import PieceModel, encode_and_decode
 from placewright.llm.quality_classifier import fit_quality, grade_quality
 from placewright.llm.quality_rules import judge_quality
 from placewright.llm.toxicity import fit_severity, grade_severity
@@ -33,9 +33,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
-    model = piece_encoding.PieceModel.load(tokenizer_file(PIECE_VOCABULARY))
-    encoded = piece_encoding.encode(read_table(spark, data_dir, "documents"), model)
-    return piece_encoding.decode(encoded, model).select(
+    model = PieceModel.load(tokenizer_file(PIECE_VOCABULARY))
+    return encode_and_decode(read_table(spark, data_dir, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),

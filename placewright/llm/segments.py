@@ -1,17 +1,20 @@
 """Tokenizing whole texts at the cost of their distinct words."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from placewright.llm.batches import cut_bytes, raw_bytes
 
 ID_TYPE = np.dtype("<i4")
 # Larger slices than usual, since the share of distinct segments falls as a slice grows.
 ENCODING_SLICE = 4 << 20
-_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 140
+_REMEMBERED_BYTES = 32 << 20
+_SEGMENTS_PER_CALL = 512
+_NOTHING = pa.array([], pa.large_binary())
 
 
 class SegmentEncoder:
@@ -21,10 +24,9 @@ class SegmentEncoder:
     bytes of `ID_TYPE`. Encoded segments are remembered from call to call, up to a fixed amount of memory.
     """
 
-    def __init__(self, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], pa.Array]):
         self._may_cut, self._encode = may_cut, encode
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = self._known_ids = _NOTHING
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the bounds between the texts."""
@@ -34,16 +36,19 @@ class SegmentEncoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = cut_bytes(data, cuts).dictionary_encode()
-        distinct = segments.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, segment_bounds = raw_bytes(self._encoded(distinct).take(segments.indices))
+        ids, segment_bounds = raw_bytes(self._encoded(segments.dictionary).take(segments.indices))
         return ids.view(ID_TYPE), segment_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
-    def _encoded(self, segments: list[str]) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        if new := [segment for segment in segments if segment not in known]:
-            encoded = list(self._encode(new))
-            known.update(zip(new, encoded, strict=True))
-            self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return pa.array(list(map(known.__getitem__, segments)), pa.large_binary())
+    def _encoded(self, segments: pa.Array) -> pa.Array:
+        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent segments are met early, so the later half is forgotten.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        places = pc.index_in(segments, self._known)
+        new = segments.filter(places.is_null())
+        new_places = np.arange(len(new), dtype=np.int32) + len(self._known)
+        spelled = new.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        encoded = [self._encode(list(some)) for some in batched(spelled, _SEGMENTS_PER_CALL)]
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
+        return self._known_ids.take(pc.replace_with_mask(places, places.is_null(), new_places))

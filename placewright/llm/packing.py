@@ -32,6 +32,7 @@ from placewright.session import shuffle_partitions
 
 CAPACITY = 1024
 END_ID = 2
+_IS_MARK = np.isin(np.arange(256), list(b',.;:!?")#$%&*'))
 
 
 class Slots(NamedTuple):
@@ -150,15 +151,18 @@ def _require_plain_byte_level(tokenizer: Tokenizer) -> None:
 
 
 def _ends_a_word(data: np.ndarray) -> np.ndarray:
-    """Gaps at which the byte-level pattern always splits: non-blank then blank, and letter then comma or stop."""
-    before, after = data[:-1], data[1:]
-    not_blank = (before > 0x20) & (before < 0x7F)
-    # No character from U+00C0 to U+07FF is white space. Their two bytes start with 0xC3 to 0xDF.
-    not_blank[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    blank_follows = (after == ord(" ")) | (after == ord("\n"))
-    mark_follows = (after == ord(",")) | (after == ord("."))
-    return not_blank & blank_follows | letter & mark_follows
+    """Gaps at which the byte-level pattern splits whatever surrounds them.
+
+    These lie between a non-blank and a blank, between a letter and a common mark, and after a lone line feed.
+    """
+    not_blank, letter = (data > 0x20) & (data < 0x7F), ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # Characters that start with 0xC3 to 0xDF are no white space. Those with 0xC3 are letters, except for × and ÷.
+    not_blank[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    line_feed = data[1:] == ord("\n")
+    cuts = not_blank[:-1] & (line_feed | (data[1:] == ord(" "))) | letter[:-1] & _IS_MARK[data[1:]]
+    cuts[1:] |= cuts[:-1] & line_feed[:-1] & (letter[2:] | (data[2:] == 0xC3))
+    return cuts
 
 
 def _encode_each(tokenizer: Tokenizer, segments: list[str]) -> pa.Array:

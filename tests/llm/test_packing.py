@@ -52,8 +52,8 @@ def test_the_plan_does_not_grow_with_the_counts():
 
 
 def test_pieces_hold_the_ids_of_their_whole_text(spark):
-    chance, parts = random.Random(0), [*" \n\t.,'sé1a", " ", " ", "\u0085", "中", "'ll", "<|endoftext|>"]
-    rows = ODD_ROWS + [(number, "".join(chance.choices(parts, k=60))) for number in range(300)]
+    chance, parts = random.Random(0), [*" \n\n\t.!'sé×1a", " ", " ", "\u0085", "中", "'ll", "<|endoftext|>"]
+    rows = ODD_ROWS + [(number, "".join(chance.choices(parts, k=60))) for number in range(1000)]
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(BYTE_VOCABULARY)), Counter()
     for doc_id, text, *_ in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")

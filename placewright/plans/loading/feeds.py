@@ -1,11 +1,9 @@
 """Taking in new and edited addresses from the scraper and from the loader's change feed."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewright.functions.times import at
+from placewright.operators.changes import CHANGE_FIELDS, latest_changes, merge_changes, rejected_changes
 from placewright.operators.skew import narrow_to
 from placewright.operators.updates import distinct_addresses, new_locations
 from placewright.progress import report
@@ -14,8 +12,6 @@ from placewright.scratch import materialize, materialize_counted
 from placewright.settings import REPEATABLE, Settings
 from placewright.sources.workspace import Workspace
 
-_REQUIRED = (KEY, "location", "enrichment_enabled")
-
 
 def register_scraped_addresses(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:
     """Insert the scraped addresses whose standard key the table lacks, enabled for enrichment, and return them."""
@@ -35,38 +31,14 @@ def upsert_location_changes(spark: SparkSession, data_dir: str, settings: Settin
     """
     workspace = Workspace(spark, data_dir, settings)
     version, now = workspace.location_table.open(), settings.now()
-    missing = " ".join(f"WHEN {name} IS NULL THEN 'null_{name}'" for name in _REQUIRED)
-    changes = workspace.read("location_changes").selectExpr("*", f"CASE {missing} END AS reason")
-    rejected = workspace.quarantine("location_changes").append(changes.where("reason IS NOT NULL").distinct())
-    latest, count = materialize_counted(
-        changes.where("reason IS NULL")
-        .groupBy(KEY)
-        .agg(F.expr("max_by(struct(location, enrichment_enabled), struct(changed_at, change_id)) AS change"))
-    )
+    changes = workspace.read("location_changes")
+    rejected = workspace.quarantine("location_changes").append_new(rejected_changes(changes), "change_id")
+    latest, count = materialize_counted(latest_changes(changes))
     concerned = narrow_to(version.rows, latest, KEY, count)
-    changed = _merged(latest, concerned, "left", now).where("action <> 'unchanged'")
+    changed = merge_changes(latest, concerned, "left", now).where("action <> 'unchanged'")
     report("upsert_location_changes", rejected=rejected, written=version.upsert(changed))
-    merged = _merged(latest, version.rows, "full", now)
-    return merged.select(*_REQUIRED, "enrichment_status", "load_dttm", "last_update_dttm", "place_id", "action")
-
-
-def _merged(changes: DataFrame, locations: DataFrame, how: str, now: datetime) -> DataFrame:
-    """Join one `change` per key with the locations, and give the rows as they are afterwards with their `action`."""
-    action = """
-        CASE WHEN in_table IS NULL THEN 'inserted'
-             WHEN change IS NULL THEN 'unchanged'
-             WHEN NOT (change.location <=> location) THEN 'readdressed'
-             WHEN NOT (change.enrichment_enabled <=> enrichment_enabled) THEN 'toggled'
-             ELSE 'unchanged' END"""
-    joined = changes.join(locations.withColumn("in_table", F.lit(True)), KEY, how)
-    return joined.withColumn("action", F.expr(action)).withColumns(
-        {
-            "location": F.coalesce("change.location", "location"),
-            "enrichment_enabled": F.coalesce("change.enrichment_enabled", "enrichment_enabled"),
-            "enrichment_status": F.expr("if(action = 'readdressed', NULL, enrichment_status)"),
-            "load_dttm": F.when(F.col("action") == "inserted", at(now)).otherwise(F.col("load_dttm")),
-        }
-    )
+    merged = merge_changes(latest, version.rows, "full", now)
+    return merged.select(*CHANGE_FIELDS, "enrichment_status", "load_dttm", "last_update_dttm", "place_id", "action")
 
 
 def key_violations(spark: SparkSession, data_dir: str, settings: Settings = REPEATABLE) -> DataFrame:

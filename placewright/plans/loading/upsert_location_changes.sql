@@ -1,10 +1,4 @@
-WITH latest AS (
-    SELECT location_hash, location AS new_location, enrichment_enabled AS new_flag
-    FROM location_changes
-    WHERE location_hash IS NOT NULL AND location IS NOT NULL AND enrichment_enabled IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY location_hash ORDER BY changed_at DESC, change_id DESC) = 1
-),
-judged AS (
+WITH judged AS (
     SELECT
         *,
         CASE WHEN ref_location.location_hash IS NULL THEN 'inserted'
@@ -12,7 +6,7 @@ judged AS (
              WHEN new_location IS DISTINCT FROM location THEN 'readdressed'
              WHEN new_flag IS DISTINCT FROM enrichment_enabled THEN 'toggled'
              ELSE 'unchanged' END AS action
-    FROM ref_location FULL JOIN latest USING (location_hash)
+    FROM ref_location FULL JOIN {{latest_changes}} USING (location_hash)
 )
 SELECT
     location_hash,

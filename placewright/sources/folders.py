@@ -130,13 +130,18 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_name: str | None = None, keep_empty: bool = False) -> int:
         """Add the rows and return their number. A repeated name adds nothing, nor by default does an empty batch."""
-        batch_name = batch_name or f"run-{uuid.uuid4().hex}"
+        batch_name = batch_name or unused_batch_name()
         if self.has(batch_name):
             return 0
         with self.folder.draft() as draft:
             count = draft.write(rows)
             return count if (count or keep_empty) and draft.publish(batch_name) else 0
 
+    def append_new(self, rows: DataFrame, row_id: str) -> int:
+        """Add the rows whose id no earlier batch has, and return their number."""
+        known = self.read(rows.schema).select(row_id)
+        return self.append(rows.join(known, row_id, "left_anti").select(*rows.columns))
+
     def read(self, schema: StructType | str) -> DataFrame:
         """All batches published so far."""
         spark = self.folder.spark
@@ -145,6 +150,11 @@ class BatchLog:
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.folder.path)
 
 
+def unused_batch_name() -> str:
+    """A name for a batch that is never replayed."""
+    return f"run-{uuid.uuid4().hex}"
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

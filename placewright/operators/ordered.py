@@ -38,15 +38,19 @@ def as_queue(rows: DataFrame, order: Order) -> DataFrame:
     return scratch_table(with_rank(rows, order, "position"))[0]
 
 
-def in_chunks(rows: DataFrame, size: int) -> Iterator[DataFrame]:
-    """All rows, at most `size` at a time."""
+def in_chunks(rows: DataFrame, size: int, tasks: int = 1) -> Iterator[DataFrame]:
+    """All rows, at most `size` at a time in the order of their columns.
+
+    A chunk that is cut out of more rows lies in few files. For costly work it can be dealt out to several `tasks`.
+    """
     rows, count = materialize_counted(rows)
     if count <= size:
         yield from [rows] if count else []
         return
     queue = as_queue(rows, rows.columns)
     for start in range(0, count, size):
-        yield queue.where(F.col("position").between(start + 1, start + size)).drop("position")
+        chunk = queue.where(F.col("position").between(start + 1, start + size))
+        yield (chunk.repartition(tasks, "position") if tasks > 1 else chunk).drop("position")
 
 
 def scan_in_order(

@@ -36,6 +36,7 @@ class Settings:
 
     run_time: datetime | None = _setting(None, "hold the clock at this time (UTC); the wall clock if unset", _utc_time)
     stale_after_days: int = _setting(30, "age at which an answer is fetched again", int)
+    idle_days: int = _setting(180, "time without use after which a location is archived", int)
     strict: bool = _setting(False, "do not select stale rows that are disabled or already claimed", _flag)
     fetch_size: int = _setting(120, "rows released per cycle; 0 lifts the limit", int)
     first_cycle_factor: int = _setting(3, "the first cycle releases this many times the fetch size", int)
@@ -48,6 +49,8 @@ class Settings:
     kafka_host: str | None = _setting(None, "Kafka bootstrap servers; topics are folders if unset")
     kafka_start: str = _setting("earliest", "where a Kafka stream without a checkpoint starts: earliest or latest")
     batch_limit: int = _setting(0, "most files (Kafka: messages) per micro-batch; 0 sizes it by the cores", int)
+    poll_size: int = _setting(0, "most messages between two records of progress; 0 leaves it to the stage", int)
+    bridge_to: str = _setting("prefixed", "the form into which the bridge translates results: prefixed or plain")
     starting_offsets: str = _setting("latest", "where a resumed partition without a commit starts: earliest or latest")
 
     geocoder_url: str | None = _setting(None, "endpoint of the geocoding web service")
@@ -66,7 +69,8 @@ class Settings:
     provider_prefix: str = _setting("", "prefix of the provider's four columns there, and in result messages")
 
     def __post_init__(self) -> None:
-        for name in ("buckets", "stale_after_days", "fetch_size", "sleep_interval", "batch_limit", "calls_per_second"):
+        sizes = ("buckets", "fetch_size", "batch_limit", "poll_size")
+        for name in (*sizes, "stale_after_days", "idle_days", "sleep_interval", "calls_per_second"):
             if getattr(self, name) < 0:
                 raise ValueError(f"{name} must not be negative")
         for name in ("first_cycle_factor", "cycles", "workers", "calls_per_chunk"):
@@ -75,6 +79,8 @@ class Settings:
         for name in ("kafka_start", "starting_offsets"):
             if getattr(self, name) not in ("earliest", "latest"):
                 raise ValueError(f"{name} must be earliest or latest")
+        if self.bridge_to not in ("prefixed", "plain"):
+            raise ValueError("bridge_to must be prefixed or plain")
 
     def now(self) -> datetime:
         """The job's present time, in UTC and without a zone like the table's timestamps."""

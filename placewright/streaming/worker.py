@@ -12,7 +12,7 @@ from placewright.operators.messages import USABLE, answer_json, change_prefix, d
 from placewright.operators.skew import salted_join
 from placewright.schemas import KEY
 from placewright.sources.workspace import Workspace
-from placewright.streaming.runner import Stage, cached, quarantine_rejects
+from placewright.streaming.runner import Stage, cached, in_polls, quarantine_rejects
 
 
 def answer_requests(requests: DataFrame, geocoder: Geocoder, now: datetime, count: int | None = None) -> DataFrame:
@@ -66,4 +66,4 @@ def worker_stage(workspace: Workspace, geocoder: Geocoder) -> Stage:
             store_positions(workspace, decoded)
         return {"received": usable + rejected, "rejected": rejected, "returned": returned}
 
-    return Stage("worker", workspace.stream("request_messages"), handle)
+    return in_polls(workspace, Stage("worker", workspace.stream("request_messages"), handle))

@@ -13,6 +13,9 @@ from placewright.functions.reuse import once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 _END = "end_of_json_text"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Text up to and including the next comma or bracket that lies outside strings.
+_UP_TO_MARK = rf'(?:{_STRING}|[^",\[\]{{}}]++)*+[,\[\]{{}}]'
 
 
 def is_json(text: Column | str) -> Column:
@@ -57,6 +60,35 @@ def json_string(value: Column) -> Column:
     return F.when(json_kind(value) == "STRING", value.cast("string"))
 
 
+def json_members(text: Column) -> Column:
+    """The top-level members of a valid JSON object, each with its `name` and its text in three parts.
+
+    The parts are `indent`, `key` (in quotes) and `rest` (from the colon on). Values are cut out rather than parsed,
+    so a number of any size keeps its digits.
+    """
+
+    def gather(state: Column, piece: Column) -> Column:
+        step = F.when(piece.endswith(","), 0).when(piece.endswith("{") | piece.endswith("["), 1).otherwise(-1)
+        complete, member = (state["depth"] == 0) & (step <= 0), F.concat(state["begun"], piece)
+        return F.struct(
+            (state["depth"] + step).alias("depth"),
+            F.when(complete, "").otherwise(member).alias("begun"),
+            F.when(complete, F.concat(state["members"], F.array(member))).otherwise(state["members"]).alias("members"),
+        )
+
+    def parts(member: Column, key: Column) -> Column:
+        name = F.when(key.contains("\\"), F.try_parse_json(key).cast("string")).otherwise(F.btrim(key, F.lit('"')))
+        indent = F.substring_index(member, '"', 1)
+        head = F.length(indent) + F.length(key)
+        rest = F.substr(member, head + 1, F.length(member) - head - 1)
+        return F.struct(name.alias("name"), indent.alias("indent"), key.alias("key"), rest.alias("rest"))
+
+    pieces = F.regexp_extract_all(F.substr(text, F.instr(text, "{") + 1), F.lit(_UP_TO_MARK), 0)
+    start = F.expr("named_struct('depth', 0, 'begun', '', 'members', cast(array() AS array<string>))")
+    members = F.filter(F.aggregate(pieces, start, gather)["members"], lambda member: member.contains(":"))
+    return F.transform(members, lambda one: once(F.regexp_extract(one, _STRING, 0), lambda key: parts(one, key)))
+
+
 def _wrapped(text: Column | str, value_type: str) -> Column:
     wrapper = F.concat(F.lit('{"pair":['), text, F.lit(f',null],"{_END}":true}}'))
     return F.from_json(wrapper, f"pair array<{value_type}>, {_END} boolean, misfit string", _STRICT)

@@ -7,10 +7,12 @@ Variants stay inside expressions where possible. The planner takes a variant col
 dropped shrinks its size estimate to match, which could get a large table broadcast.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewright.functions.json_text import is_json, json_kind, json_object, json_string, json_value
+from placewright.functions.json_text import is_json, json_kind, json_members, json_object, json_string, json_value
 from placewright.functions.reuse import once, with_computed
 from placewright.schemas import ANSWER_COLUMNS, COORDINATE, JSON_COLUMNS, KEY, PROVIDER_COLUMNS
 
@@ -37,11 +39,41 @@ def result_payload(answer: Column) -> Column:
 
 
 def change_prefix(results: DataFrame, old: str, new: str) -> DataFrame:
-    """Rename the provider's fields in result messages. Quotes inside values are escaped, so only keys can match."""
+    """Rename the provider's fields in result messages. A payload that is no JSON object stays as it is."""
     if old == new:
         return results
-    key = rf'(?<!\\)"\Q{old}\E({"|".join(PROVIDER_COLUMNS)})"(?=\s*:)'
-    return results.withColumn("payload", F.regexp_replace("payload", key, f'"{new}$1"'))
+    payload = F.col("payload")
+    is_object = payload.rlike(r"\A\s*\{") & is_json(payload)
+    renamed = F.when(is_object, renamed_provider_fields(payload, old, new)["payload"]).otherwise(payload)
+    return with_computed(results, "payload", renamed)
+
+
+def renamed_provider_fields(payload: Column, old: str, new: str) -> Column:
+    """A struct of a JSON object's `payload` with another prefix on the provider's fields, and the number `renamed`.
+
+    Only top-level names change. Of a field that is there under both prefixes, the one with the longer prefix stays.
+    """
+    weaker, stronger = sorted((old, new), key=len)
+
+    def is_shadowed(name: Column, names: Column) -> Column:
+        rival = F.coalesce(*[F.when(name == weaker + field, stronger + field) for field in PROVIDER_COLUMNS])
+        return rival.isNotNull() & F.array_contains(names, rival)
+
+    def new_key(name: Column) -> Column:
+        return F.coalesce(*[F.when(name == old + field, json.dumps(new + field)) for field in PROVIDER_COLUMNS])
+
+    def written(member: Column) -> Column:
+        return F.concat(member["indent"], F.coalesce(new_key(member["name"]), member["key"]), member["rest"])
+
+    def rebuilt(members: Column) -> Column:
+        text = F.concat(F.lit("{"), F.array_join(F.transform(members, written), ","), F.lit("}"))
+        renamed = F.array_intersect(members["name"], F.lit([old + field for field in PROVIDER_COLUMNS]))
+        return F.struct(text.alias("payload"), F.size(renamed).alias("renamed"))
+
+    def unshadowed(members: Column) -> Column:
+        return F.filter(members, lambda member: ~is_shadowed(member["name"], members["name"]))
+
+    return once(once(json_members(payload), unshadowed), rebuilt)
 
 
 def decode_request_payloads(messages: DataFrame) -> DataFrame:
@@ -120,17 +152,22 @@ def last_result_per_key(results: DataFrame) -> DataFrame:
     )
 
 
+def whole_number(text: str) -> str:
+    """SQL for a text column as an int; null unless it holds a number without a fraction."""
+    number = f"try_cast({text} AS decimal(38, 18))"
+    return f"if({number} % 1 = 0, try_cast({number} AS int), NULL)"
+
+
 def with_typed_answer(results: DataFrame) -> DataFrame:
     """Swap a result's `payload` for the table's 31 answer columns. What does not convert becomes null."""
     # As variants, JSON columns keep their kind and coordinates all their digits.
     fields = dict.fromkeys(ANSWER_COLUMNS, "string") | dict.fromkeys([*JSON_COLUMNS, *_COORDINATES], "variant")
-    count = "try_cast(message.result_count AS decimal(38, 18))"
     values = (
         {name: f"message.{name}" for name in ANSWER_COLUMNS}
         | {name: f"try_cast(string(message.{name}) AS {COORDINATE.simpleString()})" for name in _COORDINATES}
         | {
             "partial_match": "try_cast(message.partial_match AS boolean)",
-            "result_count": f"if({count} % 1 = 0, try_cast({count} AS int), NULL)",
+            "result_count": whole_number("message.result_count"),
         }
     )
     kept = [f"`{name}`" for name in results.columns if name != "payload" and name not in values]

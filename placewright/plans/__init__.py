@@ -11,7 +11,9 @@ from placewright.plans.enrichment.batch import (
     lookup_with_provider,
     retry_empty_answers,
 )
+from placewright.plans.enrichment.corrections import requeue_overtaken_answers
 from placewright.plans.enrichment.database_sync import sync_database_table
+from placewright.plans.enrichment.exchange import bridge_prefixed_results_stream, record_answers_stream
 from placewright.plans.enrichment.recovery import (
     compact_result_log,
     recover_after_stop,
@@ -69,11 +71,13 @@ from placewright.plans.reports.scraped import (
 )
 from placewright.plans.spatial.areas import coordinate_outliers, grid_density
 from placewright.plans.spatial.neighbours import dense_point_clusters, fill_postal_code_from_nearest, nearby_points
+from placewright.plans.upkeep.archive import archive_unused_locations
 from placewright.plans.upkeep.keys import migrate_location_keys
 from placewright.plans.upkeep.repairs import backfill_unwritten_components, reuse_cached_answers, stored_answer_drift
 from placewright.plans.upkeep.retention import compact_location_table, expire_cached_answers
 from placewright.plans.warehouse.dimensions import enrich_scraped_records, place_dimension, publish_location_dimension
 from placewright.plans.warehouse.directories import abbreviation_table, postal_code_directory
+from placewright.plans.warehouse.full_load import load_enrich_publish
 
 __all__ = [
     "abbreviation_table",
@@ -82,7 +86,9 @@ __all__ = [
     "apply_result_stream",
     "approx_age_quantiles",
     "approx_distinct_addresses",
+    "archive_unused_locations",
     "backfill_unwritten_components",
+    "bridge_prefixed_results_stream",
     "column_completeness",
     "compact_location_table",
     "compact_result_log",
@@ -116,6 +122,7 @@ __all__ = [
     "learn_point_regions",
     "lifecycle_replay",
     "linked_entities",
+    "load_enrich_publish",
     "load_location_csv",
     "location_rule_violations",
     "lookup_with_provider",
@@ -132,6 +139,7 @@ __all__ = [
     "publish_location_dimension",
     "queue_yearly_refresh",
     "reconcile_csv_export",
+    "record_answers_stream",
     "recover_after_stop",
     "refresh_changes",
     "refresh_forecast",
@@ -142,6 +150,7 @@ __all__ = [
     "release_schedule",
     "request_latency",
     "request_timeouts_stream",
+    "requeue_overtaken_answers",
     "resend_bursts",
     "reset_in_process",
     "result_type_counts",

@@ -14,6 +14,8 @@ from placewright.sources.folders import unused_batch_name
 from placewright.sources.inputs import InputTable
 from placewright.sources.workspace import Workspace
 
+# Ids start over when results come from a new topic, so the time is compared too.
+_SAME_MESSAGE = ["message_id", "sent_at"]
 _ACTION = """
     CASE WHEN request IS NULL OR request.location <=> present.location THEN 'kept'
          WHEN present.enrichment_enabled THEN 'requeued'
@@ -77,13 +79,14 @@ def _decide(results: DataFrame, requests: DataFrame, locations: DataFrame, chang
 def _route(workspace: Workspace, results: DataFrame, decisions: DataFrame) -> dict[str, int]:
     """Act on the decisions for the results that no earlier run has dealt with, and count the messages written."""
     screened, quarantine = workspace.sink("screened_results"), workspace.quarantine("overtaken_results")
-    settled = screened.read().select("message_id").union(quarantine.read("message_id long"))
-    unsettled = decisions.join(settled.toDF("result_message_id"), "result_message_id", "left_anti")
-    corrected = unsettled.where("action = 'requeued'").withColumn("payload", request_payload())
-    requeued = workspace.sink("request_messages").send(corrected, workspace.settings.now())
+    settled = screened.read().union(quarantine.read(MESSAGE)).select(*_SAME_MESSAGE)
+    verdicts = decisions.select(KEY, "action", "result_message_id")
+    decided = salted_join(results, verdicts, [KEY], spread_by=["message_id"])
+    fresh, _ = scratch_table(decided.join(settled, _SAME_MESSAGE, "left_anti"))
 
-    decided = salted_join(results, decisions.select(KEY, "action"), [KEY], spread_by=["message_id"])
-    fresh, _ = scratch_table(decided.join(settled, "message_id", "left_anti"))
+    overtaken = fresh.where("action = 'requeued' AND message_id = result_message_id")
+    corrected = decisions.join(overtaken, KEY, "left_semi").withColumn("payload", request_payload())
+    requeued = workspace.sink("request_messages").send(corrected, workspace.settings.now())
     held = quarantine.append(fresh.where("action <> 'kept'").selectExpr(*MESSAGE.names, KEY, "action AS reason"))
     passed = screened.forward(fresh.where("action = 'kept'").orderBy("message_id"), unused_batch_name())
     return {"requeued": requeued, "held": held, "passed": passed}

@@ -8,7 +8,7 @@ import pytest
 from placewright import plans
 from placewright.schemas import KEY
 from placewright.sources.workspace import Workspace
-from tests.support import NOW, add_rows, ago, by_key, location, message, request, result
+from tests.support import NOW, add_rows, ago, by_key, location, message, recorded_answer, request, result
 
 RESULTS = [
     result(number, key, ago(hours=1), place_id=f"place {number}")
@@ -63,3 +63,12 @@ def test_the_answer_for_the_corrected_address_passes_without_the_earlier_ones(sp
     assert by_key(plans.requeue_overtaken_answers(spark, data, settings), "action")["moved"] == "kept"
     screened = Workspace(spark, data, settings).sink("screened_results").read()
     assert by_key(screened, "payload", "message_id").keys() == {0, 4, 5, 7, 8}
+
+
+def test_the_workers_answer_to_a_requeued_key_passes_although_its_id_was_used_before(spark, data, settings):
+    add_rows(data, geocoder_answers=[recorded_answer("moved") | {"address": "2 New Road"}])
+    plans.requeue_overtaken_answers(spark, data, settings)
+    assert by_key(plans.geocode_request_stream(spark, data, settings), "message_id") == {"moved": 0}
+    assert by_key(plans.requeue_overtaken_answers(spark, data, settings), "action") == {"moved": "kept"}
+    screened = replace(settings, result_topic=Workspace(spark, data, settings).sink("screened_results").name)
+    assert by_key(plans.apply_result_stream(spark, data, screened), "place_id")["moved"] == "new moved"

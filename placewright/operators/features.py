@@ -18,6 +18,11 @@ def held_out() -> Column:
     return F.expr(f"right({KEY}, 1) IN ('0', '1', '2')")
 
 
+def drawn(wanted: int, available: int) -> Column:
+    """Whether a row is in a sample, by a hash of its key, of about `wanted` of the `available` rows."""
+    return F.xxhash64(KEY) / 2.0**64 + 0.5 <= wanted / max(available, 1)
+
+
 def tagged(kind: str, texts: Column) -> Column:
     """One term per text. A term is a hash, here with the kind, so that equal texts of different kinds differ."""
     return F.transform(texts, lambda text: F.hash(F.lit(kind), text))

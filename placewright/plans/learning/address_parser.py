@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from placewright.functions.reuse import once, with_computed
 from placewright.functions.text import normalized, shape
-from placewright.operators.features import fit_and_save, held_out, numbered_terms, with_features
+from placewright.operators.features import drawn, fit_and_save, held_out, numbered_terms, with_features
 from placewright.progress import report
 from placewright.schemas import KEY
 from placewright.scratch import materialize, materialize_counted
@@ -35,13 +35,16 @@ def learn_address_parser(spark: SparkSession, data_dir: str, settings: Settings
     No labelled data is needed: the tokens of geocoded addresses are labelled by finding them in the geocoder's
     components, and a classifier learns to tell the labels from a token and its surroundings. Held-out geocoded
     rows are parsed too (`is_test`), and per part the share of them that agrees with the geocoder is reported.
+    Learning takes a repeatable sample of about `training_rows` addresses at most. Every row that is held out or
+    has no place is parsed.
     """
     workspace = Workspace(spark, data_dir, settings)
-    geocoded = F.col("place_id").isNotNull()
+    geocoded, has_text = F.col("place_id").isNotNull(), F.col("location").isNotNull()
+    examples = workspace.locations().where(has_text & geocoded & ~held_out()).count()
     rows = (
         workspace.read_spread("ref_location")
-        .where("location IS NOT NULL")
         .withColumns({"is_test": geocoded & held_out(), "is_training": geocoded & ~held_out()})
+        .where(has_text & (~F.col("is_training") | drawn(settings.training_rows, examples)))
     )
     tokens, training_tokens = materialize_counted(
         with_features(_tokens(rows), _terms(), _FEATURES).select(

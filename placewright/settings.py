@@ -60,6 +60,8 @@ class Settings:
     calls_per_second: float = _setting(0, "rate limit for all workers together; 0 lifts it", float)
     calls_per_chunk: int = _setting(10_000, "calls after which their answers are stored, safe from a crash", int)
 
+    training_rows: int = _setting(200_000, "the address parser learns from about so many geocoded rows at most", int)
+
     postgres_host: str | None = _setting(None, "host or host:port of the operational database")
     postgres_db: str = _setting("postgres", "name of that database")
     postgres_user: str | None = _setting(None, "database user")
@@ -73,7 +75,7 @@ class Settings:
         for name in (*sizes, "stale_after_days", "idle_days", "sleep_interval", "calls_per_second"):
             if getattr(self, name) < 0:
                 raise ValueError(f"{name} must not be negative")
-        for name in ("first_cycle_factor", "cycles", "workers", "calls_per_chunk"):
+        for name in ("first_cycle_factor", "cycles", "workers", "calls_per_chunk", "training_rows"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
         for name in ("kafka_start", "starting_offsets"):

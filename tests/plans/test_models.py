@@ -1,12 +1,15 @@
 """The learning jobs: quality on held-out rows, and tables with little or nothing to learn from."""
 
 import math
+from dataclasses import replace
 from decimal import Decimal
 from statistics import fmean
+from unittest.mock import patch
 
 import pytest
 
 from placewright import plans
+from placewright.plans.learning import address_parser
 from tests.awkward_tables import write_awkward_tables
 from tests.support import add_rows, answered, by_key, location, query, unit_vector
 
@@ -61,6 +64,16 @@ def test_parsed_parts_agree_with_the_geocoder_where_the_address_has_them(spark,
         assert fmean((text or "").lower() == truth[key] for key, text in found.items() if truth[key]) >= 0.85, part
 
 
+def test_the_parser_learns_from_a_bounded_sample_and_parses_every_target(spark, settings, tmp_path):
+    examples = [answered(f"{number}a", location="1 Elm", long_street_number="1") for number in range(1000)]
+    targets = [location(f"{number}b", location="7 Elm") for number in range(200)]
+    data = add_rows(tmp_path, ref_location=examples + targets)
+    with patch.object(address_parser, "fit_and_save", wraps=address_parser.fit_and_save) as fit:
+        parsed = plans.learn_address_parser(spark, data, replace(settings, training_rows=100))
+    assert 70 <= fit.call_args.args[1].select("location_hash").distinct().count() <= 130
+    assert list(by_key(parsed, "house_number").values()) == ["7"] * 200
+
+
 def test_regions_are_compact_and_points_go_to_their_nearest_centre(spark, sample_data):
     points = query(
         sample_data,

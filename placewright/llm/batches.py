@@ -1,5 +1,6 @@
 """Running array code on a column's Arrow batches, in slices of bounded size."""
 
+import ctypes
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -54,17 +55,28 @@ def with_batch_columns(
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
-    def compute_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for batch in batches:
             compute = compute or prepare()
             for values in slices(batch, slice_size):
                 yield pa.StructArray.from_arrays(compute(values), result_type.names).cast(pa.struct(fields))
 
+    def compute_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from computed(batches)
+        release_memory()
+
     # The flag only keeps Catalyst from copying the call into later filters, which would repeat the work.
     return with_fields(rows, F.arrow_udf(compute_columns, result_type).asNondeterministic()(source))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise idle at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Runs of whole texts or lists, each with at most `size` bytes or elements besides those of its first one."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)

@@ -18,7 +18,6 @@ from placewright.llm.fitting import Sample, minimize
 
 SLOT_BITS = 22
 _ITERATIONS = 100
-_RIDGE = 0.01
 _LEAST_LIFT = 8
 
 
@@ -82,9 +81,14 @@ def predict(docs: DataFrame, model: OrdinalModel, expected: str, tail: str, leas
 
 
 def fit_ordinal(
-    sample: Sample, featurize: Featurize, sparsity: float, default_grade: float, only_raising: bool = False
+    sample: Sample,
+    featurize: Featurize,
+    sparsity: float,
+    default_grade: float,
+    only_raising: bool = False,
+    ridge: float = 0.01,
 ) -> OrdinalModel:
-    """Fit weights and thresholds by maximum likelihood, with an L1 penalty of strength `sparsity`.
+    """Fit weights and thresholds by maximum likelihood, with penalties of strength `sparsity` (L1) and `ridge` (L2).
 
     Features are scaled by how much more often they occur above the mean grade than below it, so that telling ones
     are penalized least (Wang and Manning, "Baselines and bigrams", 2012). With `only_raising`, only those that
@@ -106,7 +110,7 @@ def fit_ordinal(
         loss, by_score, by_threshold = negative_log_likelihood(scores, _thresholds(spacing), levels, row_weights)
         by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, _sigmoid(spacing[1:]))
         by_weight = np.bincount(design.slots, np.repeat(by_score, design.sizes) * design.values, len(slots))
-        return loss + _RIDGE / 2 * (weights**2).sum(), np.append(by_spacing, by_weight + _RIDGE * weights)
+        return loss + ridge / 2 * (weights**2).sum(), np.append(by_spacing, by_weight + ridge * weights)
 
     penalties = np.append(np.zeros(cuts), np.full(len(slots), sparsity))
     best = minimize(objective, np.zeros(len(penalties)), _ITERATIONS, penalties, nonnegative=only_raising)

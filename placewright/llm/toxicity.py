@@ -5,11 +5,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewright.llm.batches import scramble
 from placewright.llm.fitting import SampleBound, draw_sample
 from placewright.llm.ordinal import Features, OrdinalModel, fit_ordinal, predict
 from placewright.llm.words import Words, lower_letter
 
 _STEM_SIZES = (4, 5, 6, 7)
+_NEARBY_WORDS = 100
+# Keeps a harmless word that happens to be in a few abusive texts from deciding alone.
+_RIDGE = 1.0
 
 
 def fit_severity(
@@ -21,7 +25,7 @@ def fit_severity(
     Without any rating, every text counts as harmless.
     """
     sample = draw_sample(docs, ratings, grade, bound)
-    return fit_ordinal(sample, words_and_stems, sparsity, default_grade=0, only_raising=True)
+    return fit_ordinal(sample, words_and_stems, sparsity, default_grade=0, only_raising=True, ridge=_RIDGE)
 
 
 def grade_severity(docs: DataFrame, model: OrdinalModel, toxic_from: float = 1, tolerance: float = 0.5) -> DataFrame:
@@ -42,10 +46,29 @@ def drop_toxic(docs: DataFrame, model: OrdinalModel, toxic_from: float = 1, tole
 
 
 def words_and_stems(texts: pa.Array) -> Features:
-    """Which words and word beginnings occur. They are not divided by length, so padding does not dilute abuse."""
+    """Which words and word beginnings occur, and which beginnings recur nearby.
+
+    They are not divided by length, so padding does not dilute abuse.
+    """
     words = Words(texts, lower_letter)
     text, form = np.divmod(np.unique(words.text * len(words.hash) + words.form, return_counts=True)[0], len(words.hash))
     length = (words.end - words.start)[form]
     stems = [(text[length >= size], words.prefix(size)[form[length >= size]]) for size in _STEM_SIZES]
-    features = Features.counted(len(texts), [(text, words.hash[form]), *stems])
+    recurring = [_recurring_stems(words, size) for size in _STEM_SIZES]
+    features = Features.counted(len(texts), [(text, words.hash[form]), *stems, *recurring])
     return features._replace(values=np.ones(len(features.slots), np.float32))
+
+
+def _recurring_stems(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text and the hash of a stem that begins two different words close together in it.
+
+    A harmless word may begin like an insult, but seldom do two of them in one passage.
+    """
+    places = np.flatnonzero((words.end - words.start >= size)[words.form])
+    stems = words.prefix(size)[words.form[places]]
+    order = np.argsort(stems, kind="stable")
+    places, stems = places[order], stems[order]
+    text = words.text[places]
+    nearby = (np.diff(text) == 0) & (np.diff(places) <= _NEARBY_WORDS)
+    recurs = nearby & (stems[1:] == stems[:-1]) & (np.diff(words.form[places]) != 0)
+    return text[1:][recurs], scramble(stems[1:][recurs])

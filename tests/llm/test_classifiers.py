@@ -87,6 +87,18 @@ def test_abuse_at_the_end_of_a_long_text_is_found_and_odd_rows_stay(spark, sever
     assert_extra_columns_survive(kept)
 
 
+def test_insults_close_together_are_told_from_harmless_words_that_begin_alike(spark):
+    def write(chance, toxic):
+        first, second = (f"grumble{prose(chance, 2).replace(' ', '')}" for _ in range(2))
+        gap = 10 if toxic else 150
+        return f"{first} {prose(chance, gap)} {second} {prose(chance, 150 - gap)}"
+
+    grades = [0, 0, 0, 1] * 40
+    model = fit_severity(*rated(spark, write, grades, seed=0), "grade")
+    rows = grade_severity(rated(spark, write, grades, seed=1)[0], model).collect()
+    assert [row.kept for row in rows] == [not grade for grade in grades]
+
+
 def test_held_out_texts_get_their_quality_grade(spark, quality_model):
     grades = [1, 3, 5] * 30
     rows = grade_quality(rated(spark, corrupted, grades, seed=3)[0], quality_model, least_grade=4).collect()

@@ -54,7 +54,7 @@ def test_held_out_documents_get_their_language(spark, sample_data):
 
 @pytest.mark.parametrize(
     ("fit", "grade", "label", "good", "accuracy"),
-    [(fit_severity, grade_severity, "toxic", 0, 0.96), (fit_quality, grade_quality, "quality", 1, 0.99)],
+    [(fit_severity, grade_severity, "toxic", 0, 0.98), (fit_quality, grade_quality, "quality", 1, 0.99)],
 )
 def test_classifiers_agree_with_held_out_labels(spark, sample_data, fit, grade, label, good, accuracy):
     docs, labels = (read_table(spark, f"{sample_data}/../sf0.1", name) for name in ("documents", "labels"))

@@ -41,8 +41,8 @@ def judge_quality(docs: DataFrame, peers: Sequence[str] = PEERS, false_alarm: fl
     probability `false_alarm`, so a tie keeps them. The fewer peers a document has, the more it resembles them.
 
     Null and empty texts have no words and fail, and long ones are counted whole. Null is a value of `peers` like
-    any other. Every row counts and gets a result, even if it is repeated or has no id. Other columns are ignored,
-    and an empty table gives an empty result.
+    any other. Copies count once as peers, but every row gets a result, even if it is repeated or has no id. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     return _verdicts(docs, peers, false_alarm).select("document.doc_id", *_COUNTS, "base_failed", "kept", "distance")
 

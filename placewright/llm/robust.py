@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from placewright.operators.ordered import top_per_group
 from placewright.operators.skew import salted_join
-from placewright.scratch import materialize_counted
+from placewright.scratch import materialize_counted, scratch_table
 from placewright.session import size_limit
 
 _SHELLS_PER_LOG = 32
@@ -36,8 +36,9 @@ def with_robust_distance(rows: DataFrame, size: int, support: float = 0.75, subs
     `support` is the share of a group that the estimate rests on, from 0.5 to 1. The identity is added to every
     covariance, so that it can be inverted even where a statistic is constant or a group has a single row. Give the
     vectors in units of the smallest difference that matters. A null vector takes no part and has no distance.
+    Equal vectors count once, so that copies cannot outvote the rest of their group.
     """
-    points = rows.where("vector IS NOT NULL").select("group", "vector")
+    points, _ = scratch_table(rows.where("vector IS NOT NULL").select("group", "vector").distinct())
     fits, count = materialize_counted(_median_start(points, size).unionByName(_subset_starts(points, size, subsets)))
     for step in range(1, _MOST_STEPS + 1):
         concentrated = _concentrate(_measured(points, fits, count, size), size, support)

@@ -69,6 +69,13 @@ def test_a_text_is_an_outlier_only_among_peers_that_are_unlike_it(spark):
     assert_extra_columns_survive(kept)
 
 
+def test_copies_of_junk_do_not_outvote_the_prose_of_their_source(spark):
+    chance = random.Random(2)
+    junk = prose(chance, 60).replace(" ", " | ")
+    rows = [(number, prose(chance, 100) if number < 40 else junk, "en", "mirror") for number in range(200)]
+    assert by_key(judge_quality(documents(spark, rows)), "kept", "doc_id") == {row[0]: row[1] != junk for row in rows}
+
+
 def test_outliers_that_only_break_a_correlation_do_not_mask_each_other(spark, as_if_large):
     chance = np.random.default_rng(1)
     points = 100 * chance.multivariate_normal([5, 5, 0], [[1, 0.97, 0], [0.97, 1, 0], [0, 0, 1]], 1000)

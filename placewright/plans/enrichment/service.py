@@ -130,7 +130,7 @@ def _serve(workspace: Workspace) -> dict[str, int]:
         for release in release_cycles(workspace):
             queued, before, updated = queued + release.count, updated, updated_so_far()
             stalled = release.count and updated == before
-            if release.is_full and not stalled:
+            if (release.is_full or settings.follow) and not stalled:
                 continue
             if store.oldest_pending(settings.stale_before(), settings.strict).isEmpty():
                 if not settings.follow:

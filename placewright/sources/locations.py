@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,14 @@ from placewright.operators.ordered import as_queue, first_rows
 from placewright.operators.skew import broadcast_if_few, narrow_to
 from placewright.operators.updates import already_applied, apply_results, claim, queue_order, take_result
 from placewright.schemas import KEY, LOCATION_COLUMNS
-from placewright.scratch import materialize_counted
+from placewright.scratch import materialize_counted, scratch_table
 from placewright.session import size_limit
 from placewright.sources.database import LocationDatabase
 from placewright.sources.stored_table import ConcurrentUpdate, StoredTable
 
 _QUEUE_COLUMNS = [KEY, "location", "load_dttm", "last_update_dttm"]
 _QUEUED_BATCHES = 1000
+_WATCHED_TIME = timedelta(hours=1)
 
 
 class LocationStore(Protocol):
@@ -36,6 +37,9 @@ class LocationStore(Protocol):
     def queued_batches(self, stale_before: Callable[[], datetime], strict: bool, size: int) -> Iterator[DataFrame]:
         """Batches of exactly `size` of the `oldest_pending` rows, for as long as they can be had without a scan."""
 
+    def watched_batches(self, stale_before: Callable[[], datetime], strict: bool, limit: int) -> Iterator[DataFrame]:
+        """Each time, the `oldest_pending` rows of a table that has few, for as long as that needs no further scan."""
+
     def claim(self, released: DataFrame, count: int, stale_before: datetime) -> int:
         """Mark the `count` released rows IN_PROCESS unless their answer has landed, and return the rows written."""
 
@@ -84,6 +88,19 @@ class ParquetLocations:
             reached = max(reached, batch.agg(F.max("position")).first()[0])
             yield batch.drop("position")
 
+    def watched_batches(self, stale_before: Callable[[], datetime], strict: bool, limit: int) -> Iterator[DataFrame]:
+        """Sets aside the rows that fall due within an hour, and for that hour reads only them and later changes."""
+        start, horizon = self.table.open(), stale_before() + _WATCHED_TIME
+        columns = [*_QUEUE_COLUMNS, "enrichment_enabled", "enrichment_status"]
+        falling_due, _ = scratch_table(start.rows.where(pending(horizon, strict)).select(*columns))
+        while (cutoff := stale_before()) <= horizon:
+            version = self.table.open()
+            if version.manifest.copy != start.manifest.copy:
+                return
+            changed = version.changes_since(start).select(*columns)
+            watched = falling_due.join(changed, KEY, "left_anti").unionByName(changed)
+            yield _oldest(watched.where(pending(cutoff, strict)).select(*_QUEUE_COLUMNS), limit)
+
     def claim(self, released: DataFrame, count: int, stale_before: datetime) -> int:
         return self.table.update(lambda rows: claim(narrow_to(rows, released, KEY, count), released, stale_before))
 
@@ -118,6 +135,10 @@ class DatabaseLocations:
         """None, since the database's indexes serve as its queue."""
         return iter(())
 
+    def watched_batches(self, stale_before: Callable[[], datetime], strict: bool, limit: int) -> Iterator[DataFrame]:
+        """None, since the database's indexes find the few pending rows."""
+        return iter(())
+
     def claim(self, released: DataFrame, count: int, stale_before: datetime) -> int:
         return self.database.claim(released, count, stale_before)
 

@@ -110,6 +110,11 @@ class TableVersion:
         changed_keys = broadcast_if_few(self._change_sets(changes).select(key), sum(manifest.changes.values()))
         return self._newest_rows(changes).unionByName(base.join(changed_keys, key, "left_anti"))
 
+    def changes_since(self, earlier: "TableVersion") -> DataFrame:
+        """At least the rows that were written after an earlier version on the same full copy, as they are now."""
+        numbers = [number for number in self.manifest.changes if number > earlier.number]
+        return self._newest_rows(numbers) if numbers else no_rows(self.table.folder.spark, self.table.schema)
+
     def rows_beyond_seed(self) -> DataFrame:
         """The rows whose key the seed lacks."""
         table, manifest = self.table, self.manifest

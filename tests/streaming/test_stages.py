@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import timedelta
 from itertools import islice
 from pathlib import Path
 from unittest.mock import patch
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placewright import plans
 from placewright.schemas import COMPLETE, IN_PROCESS, LOCATION_COLUMNS, WORKER_OFFSET
+from placewright.settings import Settings
 from placewright.sources.locations import ParquetLocations
 from placewright.sources.stored_table import StoredTable
 from placewright.sources.topics import FolderTopic
@@ -73,6 +75,35 @@ def test_later_cycles_read_a_queue_and_pass_over_rows_answered_meanwhile(spark,
     assert next(cycles).count == 0
 
 
+def test_without_a_backlog_the_selector_finds_new_and_aged_rows_without_searching(spark, settings, tmp_path):
+    rows = [answered("fresh"), *[answered(key, days_ago=29.99) for key in ("ages", "renewed")], answered("later", 29.9)]
+    workspace = Workspace(spark, add_rows(tmp_path, ref_location=rows), replace(settings, strict=True))
+    cycles, table = selector.release_cycles(workspace), workspace.location_table
+
+    def released(minutes):
+        with patch.object(Settings, "now", return_value=NOW + timedelta(minutes=minutes)):
+            return list(by_key(next(cycles).rows, "location"))
+
+    with counting(ParquetLocations, "oldest_pending") as searches:
+        assert released(0) == released(1) == []
+        table.open().upsert(spark.createDataFrame([location("new"), answered("renewed")]))
+        assert [released(2), released(30), released(31)] == [["new"], ["ages"], []]
+        assert searches.call_count == 1
+    assert [released(180), released(181)] == [["later"], []]
+    table.open().replace(spark.createDataFrame([location("reloaded")]))
+    assert released(182) == ["reloaded"]
+
+
+def test_watching_for_pending_rows_does_not_read_the_full_copy(spark, settings, tmp_path):
+    workspace = Workspace(spark, add_rows(tmp_path, ref_location=[answered("a"), location("b")]), settings)
+    batches = workspace.location_store.watched_batches(settings.stale_before, False, 5)
+    next(batches)
+    workspace.location_table.open().upsert(spark.createDataFrame([location("c")]))
+    batch = next(batches)
+    assert list(by_key(batch, "location")) == ["b", "c"]
+    assert batch.inputFiles() and not any("ref_location.parquet" in file for file in batch.inputFiles())
+
+
 @pytest.mark.parametrize(("strict", "requests"), [(False, 2), (True, 1)])
 def test_a_claimed_stale_row_is_sent_again_unless_selection_is_strict(spark, settings, tmp_path, strict, requests):
     data = add_rows(tmp_path, ref_location=[answered("stale", days_ago=31)])

@@ -3,12 +3,15 @@
 Every vector goes to one bucket in each of several tables. A query visits the buckets that are closest to it, is
 scored exactly against their members, and keeps the best. How many buckets it must visit depends on the data, so that
 is measured: a bounded sample of the queries is searched by brute force, and the number of probes is the least that
-finds the wanted share of their true neighbours.
+finds the wanted share of their true neighbours. The sample also shows which scores are too low to be worth ranking.
+A query that is left with too few neighbours is searched again, more widely and with all scores.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +22,14 @@ from pyspark.sql import functions as F
 from placewright.llm.batches import owners_and_places, ship_operators, with_batch_columns
 from placewright.llm.cross_polytope import HashTable
 from placewright.operators.ordered import top_per_group
-from placewright.operators.skew import salted_join
+from placewright.operators.skew import narrow_to, salted_join
 from placewright.progress import report
 from placewright.scratch import scratch_table
 
 _FOUND = "query_id long, vec_id long, score double"
 _NUMBERS_AT_ONCE = 1 << 21
+# Every sampled query has this many times the wanted number of neighbours above the floor.
+_FLOOR_MARGIN = 2
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,13 @@ class Search:
     block_rows: int = 1024  # A bucket with more members, or more visiting queries, is searched in blocks.
 
 
+class _Reach(NamedTuple):
+    """The `probes` per table, and the `floor`: the least score that counts, per unit of a query's length."""
+
+    probes: int
+    floor: float = -math.inf
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, search: Search = Search()) -> DataFrame:
     """For each row that `is_query`, the nearest other rows found: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
@@ -52,22 +64,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, search: Search = Se
     ship_operators()
     rows, count = scratch_table(_usable(vectors, is_query))
     queries = rows.where("is_query").select("vec_id", "vector")
-    # Of equal vectors, only the first few can be anyone's neighbours, as ties go to them.
-    members = top_per_group(rows, ["vector"], ["vec_id"], search.neighbours + 1, "copy").select("vec_id", "vector")
-    members, distinct_count = scratch_table(members)
+    # Of equal vectors, only the first few can be anyone's neighbours, as ties go to them. Hashes sort faster.
+    hashed = rows.withColumn("hash", F.xxhash64("vector"))
+    members = top_per_group(hashed, ["hash", "vector"], ["vec_id"], search.neighbours + 1, "copy")
+    members, distinct_count = scratch_table(members.select("vec_id", "vector"))
     dimension = rows.agg(F.max(F.size("vector"))).first()[0] or 1
     bits = max((dimension - 1).bit_length() + 1, (distinct_count // search.bucket_rows).bit_length())
     index = _Index(members, [HashTable(dimension, bits, number) for number in range(search.tables)], dimension, search)
 
-    probes, wanted, parts = index.probes_needed(queries, 1 << bits), min(search.neighbours, count - 1), []
+    reach, wanted, parts = index.reach_needed(queries, 1 << bits), min(search.neighbours, count - 1), []
     while True:
-        found, _ = scratch_table(index.nearest(queries, probes))
+        found, _ = scratch_table(index.nearest(queries, reach))
         answered = found.where(F.col("rank") == wanted).select("query_id")
         queries, short = scratch_table(queries.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
         if not short or wanted < 1:
             break
         parts.append(found.join(answered, "query_id", "left_semi"))
-        probes = min(8 * probes, 1 << bits)
+        reach = _Reach(min(8 * reach.probes, 1 << bits))
     for part in parts:
         found = found.union(part)
     return found
@@ -89,14 +102,17 @@ class _Index:
     dimension: int
     search: Search
 
-    def probes_needed(self, queries: DataFrame, buckets: int) -> int:
-        """The fewest probes per table that reach the wanted recall on a sample of the queries."""
+    def reach_needed(self, queries: DataFrame, buckets: int) -> _Reach:
+        """The fewest probes that reach the wanted recall on a sample of the queries, and a floor that suits it."""
         sample = queries.orderBy(F.xxhash64("vec_id")).limit(self.search.sampled_queries).toArrow().sort_by("vec_id")
-        truth = self._brute_force(sample).toArrow()
+        truth = self._brute_force(sample, _FLOOR_MARGIN * self.search.neighbours).toArrow()
         if not len(truth):
-            return 1
+            return _Reach(1)
         asked = _matrix(sample["vector"], self.dimension)
         query = np.searchsorted(sample["vec_id"].to_numpy(), truth["query_id"].to_numpy())
+        floor = float((truth["score"].to_numpy() / np.linalg.norm(asked, axis=1)[query]).min())
+        is_wanted = truth["rank"].to_numpy() <= self.search.neighbours
+        truth, query = truth.filter(is_wanted), query[is_wanted]
         homes = [table.buckets(_matrix(truth["vector"], self.dimension)) for table in self.tables]
         needed, tried = np.full(len(truth), buckets), 4
         while (needed <= tried).mean() < self.search.recall:
@@ -108,15 +124,17 @@ class _Index:
                     np.minimum.at(needed, own[hit], place + 1)
         probes = int(np.sort(needed)[math.ceil(self.search.recall * len(needed)) - 1])
         report("nearest_neighbours", buckets=buckets, probes=probes, sampled_recall=(needed <= probes).mean())
-        return probes
+        return _Reach(probes, floor)
 
-    def nearest(self, queries: DataFrame, probes: int) -> DataFrame:
+    def nearest(self, queries: DataFrame, reach: _Reach) -> DataFrame:
         """The best members in the buckets that each query probes."""
         dimension, count = self.dimension, self.search.neighbours
-        held, visits = self._in_buckets(self.members, None), self._in_buckets(queries, probes)
+        held, visits = self._held, self._in_buckets(queries, reach.probes)
         loads = held.selectExpr("bucket", "1 AS held", "0 AS visits").union(visits.selectExpr("bucket", "0", "1"))
         blocks = [F.ceil(F.sum(side) / self.search.block_rows).alias(f"{side}_blocks") for side in ("held", "visits")]
-        crowded, _ = scratch_table(loads.groupBy("bucket").agg(*blocks).where("held_blocks > 1 OR visits_blocks > 1"))
+        visited, visited_count = scratch_table(loads.groupBy("bucket").agg(*blocks).where("visits_blocks > 0"))
+        held = narrow_to(held, visited, "bucket", visited_count, stored=False)
+        crowded = visited.where("held_blocks > 1 OR visits_blocks > 1")
 
         def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
             return salted_join(rows, crowded, ["bucket"], "left", spread_by=["vec_id"]).selectExpr(
@@ -130,11 +148,16 @@ class _Index:
         cell = ["bucket", "held_block", "visits_block"]
         visits, held = in_cells(visits, "visits", "held"), in_cells(held, "held", "visits")
         cells = visits.groupBy(*cell).cogroup(held.groupBy(*cell))
-        return _ranked(cells.applyInArrow(lambda asking, found: _best(asking, found, dimension, count), _FOUND), count)
+        best = cells.applyInArrow(lambda asking, found: _best(asking, found, dimension, count, reach.floor), _FOUND)
+        return _ranked(best, count)
 
-    def _brute_force(self, sample: pa.Table) -> DataFrame:
-        """The true neighbours of a few queries, with their vectors."""
-        dimension, count = self.dimension, self.search.neighbours
+    @cached_property
+    def _held(self) -> DataFrame:
+        return self._in_buckets(self.members, None)
+
+    def _brute_force(self, sample: pa.Table, count: int) -> DataFrame:
+        """The `count` true neighbours of a few queries, with their vectors."""
+        dimension = self.dimension
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -171,8 +194,8 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return matrix
 
 
-def _best(queries: pa.Table, members: pa.Table, dimension: int, count: int) -> pa.Table:
-    """For each query, the `count` other members with the largest exact scores."""
+def _best(queries: pa.Table, members: pa.Table, dimension: int, count: int, floor: float = -math.inf) -> pa.Table:
+    """For each query, the `count` other members with the largest exact scores, unless they are below the floor."""
     query_ids, member_ids = queries["vec_id"].to_numpy(), members["vec_id"].to_numpy()
     asked, held = _matrix(queries["vector"], dimension), _matrix(members["vector"], dimension)
     parts = [(query_ids[:0], member_ids[:0], np.empty(0))]
@@ -183,12 +206,14 @@ def _best(queries: pa.Table, members: pa.Table, dimension: int, count: int) -> p
         rough = some @ held.T
         last = min(count, len(held) - 1)
         slack = 1e-12 * np.abs(some).sum(axis=1) * np.abs(held).max()
-        bar = -np.partition(-rough, last, axis=1)[:, last] - slack
+        least = floor * np.linalg.norm(some, axis=1)
+        bar = np.fmax(-np.partition(-rough, last, axis=1)[:, last], least) - slack
         query, member = np.nonzero(~(rough < bar[:, None]) & (ids[:, None] != member_ids))
         scores = np.zeros(len(query))
         for asked_axis, held_axis in zip(some.T.copy(), held.T.copy()):
             scores += asked_axis[query] * held_axis[member]
         order = np.lexsort((member_ids[member], -scores, query))
         order = order[np.arange(len(query)) - np.searchsorted(query, query) < count]
+        order = order[~(scores < least[query])[order]]
         parts.append((ids[query[order]], member_ids[member[order]], scores[order]))
     return pa.table([np.concatenate(column) for column in zip(*parts)], ["query_id", "vec_id", "score"])

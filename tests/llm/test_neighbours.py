@@ -53,6 +53,17 @@ def test_recall_with_unequal_lengths_and_a_third_of_the_vectors_in_one_spot(spar
     assert all(score == inner_product(vectors[query], vectors[other]) for query, _, other, score in found)
 
 
+def test_queries_far_from_all_rows_get_their_neighbours_although_the_sample_has_close_ones(spark, configure):
+    configure({"spark.placewright.smallBytes": 0})
+    chance = np.random.default_rng(2)
+    points = 1 + chance.normal(0, 0.2, (300, 4))
+    points[[10, 20]] = [[-1, -2, -1, -3], [1, -1, 2, -2]]
+    vectors = dict(enumerate(points.tolist()))
+    found, exact = search(spark, vectors.items(), 10, neighbours=5, sampled_queries=3), [*brute_force(vectors, 10, 5)]
+    assert [row[:2] for row in found] == [row[:2] for row in exact]
+    assert [row for row in found if row[0] in (10, 20)] == [row for row in exact if row[0] in (10, 20)]
+
+
 def test_a_few_candidates_are_all_found_with_ties_in_order_and_odd_rows_left_out(spark):
     vectors = {0: [1.0, 2.0, 0.0], 1: [-1.0, -2.0, 0.0], 2: [1.0], 3: [1.0, 2.0, 0.0], 5: [1.0, 2.0, 0.0]}
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, -inf]]

@@ -4,6 +4,7 @@ import ctypes
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -63,15 +64,17 @@ def with_batch_columns(
                 yield pa.StructArray.from_arrays(compute(values), result_type.names).cast(pa.struct(fields))
 
     def compute_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from computed(batches)
-        release_memory()
+        with releasing_memory():
+            yield from computed(batches)
 
     # The flag only keeps Catalyst from copying the call into later filters, which would repeat the work.
     return with_fields(rows, F.arrow_udf(compute_columns, result_type).asNondeterministic()(source))
 
 
-def release_memory() -> None:
-    """Hand freed memory back to the system. A worker outlives its task, and would otherwise idle at its peak size."""
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Hand freed memory back to the system afterwards. The process lives on, and would otherwise idle at its peak."""
+    yield
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)

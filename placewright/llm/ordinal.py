@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewright.llm.batches import bounds_of, slices, unused_name, whole_text, with_batch_columns
+from placewright.llm.batches import bounds_of, releasing_memory, slices, unused_name, whole_text, with_batch_columns
 from placewright.llm.fitting import Sample, minimize
 
 SLOT_BITS = 22
@@ -80,6 +80,7 @@ def predict(docs: DataFrame, model: OrdinalModel, expected: str, tail: str, leas
     return scored.withColumns({expected: mean, tail: enough[0] if enough else F.lit(0.0)}).drop(score)
 
 
+@releasing_memory()
 def fit_ordinal(
     sample: Sample,
     featurize: Featurize,

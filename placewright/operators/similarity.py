@@ -8,6 +8,9 @@ so no crowded bucket is ever paired out in full:
    enough, so this settles nearly every target that has many.
 2. The targets left are compared with all their candidates. In a crowded bucket these are the donors that share
    one of their rarest trigrams. That prefix filter (Xiao et al., "Efficient similarity joins", 2008) loses no match.
+
+Every join here names its method. The planner estimates a checkpoint from the compressed text that it was made of, so
+left to itself it broadcasts sketches that are a hundred times as large as it thinks.
 """
 
 import math
@@ -19,8 +22,8 @@ from pyspark.sql import functions as F
 
 from placewright.functions.reuse import with_computed
 from placewright.functions.text import trigrams
-from placewright.operators.skew import salted_join
-from placewright.scratch import materialize
+from placewright.operators.skew import broadcast_if_few, salted_join
+from placewright.scratch import materialize, materialize_counted
 from placewright.session import size_limit
 
 _HASHES_PER_BUCKET = 7
@@ -37,23 +40,23 @@ def similar_texts(targets: DataFrame, donors: DataFrame, threshold: float) -> Da
     Both inputs hold distinct values of `text`, three or more characters long. A target that has such a donor is
     found with a chance of 99% or more.
     """
-    few = size_limit(targets.sparkSession, "textsPerBucket")
+    is_crowded = f"donors > {size_limit(targets.sparkSession, 'textsPerBucket')}"
     targets, donors = materialize(_sketched(targets, threshold)), materialize(_sketched(donors, threshold))
     offered = _in_buckets(donors)
     first = F.min(F.struct("id", "size", *_BITMAP)).alias("first")
-    buckets = materialize(offered.groupBy("bucket").agg(F.count("*").alias("donors"), first))
+    buckets, crowds = materialize_counted(offered.groupBy("bucket").agg(F.expr("count(*) donors"), first), is_crowded)
     per_target = _candidates(_in_buckets(targets), buckets.select("bucket", "first.*"), threshold).groupBy("target_id")
     likeliest = per_target.agg(F.min(F.struct("difference", "donor_id"))["donor_id"].alias("donor_id"))
     matched = materialize(_compared(likeliest, targets, donors).where(F.col("similarity") >= threshold))
 
-    unmatched = materialize(targets.join(matched, "text", "left_anti"))
-    crowded = buckets.where(F.col("donors") > few).select("bucket", "donors")
-    if crowded.isEmpty():
+    unmatched = materialize(targets.join(matched.hint("merge"), "text", "left_anti"))
+    if not crowds:
         others = _candidates(_in_buckets(unmatched), offered, threshold)
     else:
-        uncrowded = salted_join(offered, crowded, ["bucket"], "left", spread_by=["id"]).where("donors IS NULL")
-        in_crowds = _candidates_in_crowds(unmatched, donors, crowded, threshold)
-        others = _candidates(_in_buckets(unmatched), uncrowded, threshold).union(in_crowds)
+        crowded = buckets.where(is_crowded).select("bucket", "donors")
+        marked = salted_join(offered, broadcast_if_few(crowded, crowds), ["bucket"], "left", spread_by=["id"])
+        in_crowds = _candidates_in_crowds(unmatched, donors, crowded, crowds, threshold)
+        others = _candidates(_in_buckets(unmatched), marked.where("donors IS NULL"), threshold).union(in_crowds)
     return matched.union(
         _compared(others.select("target_id", "donor_id").distinct(), unmatched, donors)
         .where(F.col("similarity") >= threshold)
@@ -113,18 +116,20 @@ def _candidates(asked: DataFrame, offered: DataFrame, threshold: float) -> DataF
 
 def _compared(pairs: DataFrame, targets: DataFrame, donors: DataFrame) -> DataFrame:
     """The `text`, `donor_text` and exact `similarity` of pairs of ids."""
-    donor_texts = donors.selectExpr("id AS donor_id", "text AS donor_text", "size AS donor_size")
+    donor_texts = donors.selectExpr("id AS donor_id", "text AS donor_text", "size AS donor_size").hint("merge")
     target_texts = targets.select(F.col("id").alias("target_id"), "text", "size", trigrams("text").alias("trigrams"))
     with_donors = salted_join(materialize(pairs), donor_texts, ["donor_id"], spread_by=["target_id"])
     shared = F.expr("size(filter(trigrams, trigram -> contains(donor_text, trigram)))")
-    counted = with_computed(with_donors.join(target_texts, "target_id"), "shared", shared)
+    counted = with_computed(with_donors.join(target_texts.hint("merge"), "target_id"), "shared", shared)
     return counted.selectExpr("text", "donor_text", "shared / (size + donor_size - shared) AS similarity")
 
 
-def _candidates_in_crowds(targets: DataFrame, donors: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
-    """Like `_candidates` for all donors of the crowded buckets, but pairing only texts that share a rare trigram."""
-    askers = _members(targets, crowded.select("bucket"))
-    crowd = _members(donors, _in_buckets(askers).select("bucket").distinct())
+def _candidates_in_crowds(
+    targets: DataFrame, donors: DataFrame, crowded: DataFrame, count: int, threshold: float
+) -> DataFrame:
+    """Like `_candidates` for all donors of `count` crowded buckets, pairing only texts that share a rare trigram."""
+    askers = _members(targets, broadcast_if_few(crowded.select("bucket"), count))
+    crowd = _members(donors, broadcast_if_few(_in_buckets(askers).select("bucket").distinct(), count))
     common = materialize(_commonest_trigrams(crowd))
     return _candidates(
         _split_by_rare_trigrams(askers, common, threshold, is_target=True),
@@ -137,7 +142,7 @@ def _members(sketched: DataFrame, buckets: DataFrame) -> DataFrame:
     """The texts that are in some of the buckets, with only those as their `buckets`."""
     entries = salted_join(_in_buckets(sketched), buckets, ["bucket"], spread_by=["id"])
     remaining = entries.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
-    return materialize(sketched.drop("buckets").join(remaining, "id"))
+    return materialize(sketched.drop("buckets").join(remaining.hint("merge"), "id"))
 
 
 def _commonest_trigrams(texts: DataFrame) -> DataFrame:
@@ -165,7 +170,7 @@ def _split_by_rare_trigrams(texts: DataFrame, common: DataFrame, threshold: floa
     as_larger, as_smaller = prefix(threshold), prefix(2 * threshold / (1 + threshold))
     cases = f"array({as_larger}, {as_smaller})" if is_target else f"array({as_smaller}, {as_larger})"
     return (
-        materialize(texts.join(rarest_first.selectExpr("text", f"{cases} AS prefixes"), "text"))
+        materialize(texts.join(rarest_first.selectExpr("text", f"{cases} AS prefixes").hint("merge"), "text"))
         .selectExpr("*", "posexplode(prefixes) AS (larger_side, prefix)")
         .withColumn("trigram", F.explode("prefix"))
         .withColumn("bucket", F.explode("buckets"))

@@ -52,8 +52,10 @@ def fuzzy_cache_match(spark: SparkSession, data_dir: str, settings: Settings = R
     )
     donors, unresolved = texts.where("donor IS NOT NULL"), texts.where("donor IS NULL")
     similar = materialize(similar_texts(unresolved.select("text"), donors.select("text"), MIN_SIMILARITY))
-    near = salted_join(similar, donors.selectExpr("text AS donor_text", "donor"), ["donor_text"], spread_by=["text"])
+    # Both sides of these joins grow with the table, however small the planner takes their checkpoints to be.
+    places = donors.selectExpr("text AS donor_text", "donor").hint("merge")
+    near = salted_join(similar, places, ["donor_text"], spread_by=["text"])
     identical = donors.where("wanted").selectExpr("text", "donor", "1D AS similarity")
-    suggestions = identical.union(near.select("text", "donor", "similarity"))
+    suggestions = identical.union(near.select("text", "donor", "similarity")).hint("merge")
     targets = rows.where("place_id IS NULL").drop("place_id")
     return salted_join(targets, suggestions, ["text"], spread_by=[KEY]).select(KEY, "donor.*", "similarity")

@@ -1,8 +1,11 @@
 """Properties of physical plans that decide how jobs scale."""
 
+import re
+
 import pytest
 
 from placewright import plans
+from tests.support import add_rows, answered, by_key, location, plan_text
 
 
 @pytest.fixture
@@ -43,3 +46,18 @@ def test_groups_are_trimmed_to_their_top_rows_before_the_shuffle(plan_of, job):
 def test_distance_joins_are_equi_joins(plan_of, job):
     plan = plan_of(job)
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize(("most_keys", "broadcast"), [(1000, {"trigram", "bucket"}), (0, {"trigram"})])
+def test_fuzzy_matching_broadcasts_only_bounded_tables(spark, configure, monkeypatch, tmp_path, most_keys, broadcast):
+    configure({"spark.placewright.textsPerBucket": 2, "spark.placewright.broadcastKeys": most_keys})
+    # Made-up tenants of one building, enough to crowd its buckets.
+    building = "38 Busy Drive, Hubton, RT 61301, Nowhere"
+    tenants = [answered(key, location=f"{key} {building}") for key in ("Acme Tools", "Bolt Works", "Crane Hire")]
+    data = add_rows(tmp_path, ref_location=[*tenants, location("misspelled", location=f"Acme Tols {building}")])
+    frame, explained = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: explained.append(plan_text(rows)) or checkpoint(rows))
+    matches = plans.fuzzy_cache_match(spark, data)
+    assert by_key(matches, "donor_hash") == {"misspelled": "Acme Tools"}
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join([*explained, plan_text(matches)]))) == broadcast

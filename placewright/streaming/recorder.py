@@ -7,6 +7,7 @@ from placewright.functions.times import at
 from placewright.operators.flatten import with_results
 from placewright.operators.lookup import Geocoder
 from placewright.operators.messages import decode_request_payloads
+from placewright.operators.ordered import CHUNK
 from placewright.operators.skew import narrow_to
 from placewright.schemas import GEOCODER_ANSWER
 from placewright.scratch import materialize_counted
@@ -25,44 +26,54 @@ def run_recorder(workspace: Workspace, provider: Geocoder) -> DataFrame:
 
     The log `answers` is the stream's memory, so there is no state to grow. A poll adds its answers and errors to
     it, then its counts to the log `requested_addresses`, and only then counts as done.
+
+    The log and the recorded answers are searched once per micro-batch. That gives each unlogged address to the first
+    poll that wants it, so the cost of a poll does not depend on the size of either.
     """
     settings, answers, demand = workspace.settings, workspace.log("answers"), workspace.log("requested_addresses")
 
-    def handle(poll: DataFrame, poll_name: str) -> dict[str, int]:
-        with cached(decode_request_payloads(poll)) as decoded:
-            usable, rejected = quarantine_rejects(decoded, workspace.quarantine("recorded_requests"), poll_name)
-            by_address = decoded.where("location IS NOT NULL").groupBy(F.col("location").alias("address"))
+    def prepare(messages: DataFrame, batch_name: str) -> tuple[DataFrame, dict[str, int]]:
+        with cached(decode_request_payloads(messages)) as decoded:
+            usable, rejected = quarantine_rejects(decoded, workspace.quarantine("recorded_requests"), batch_name)
+            by_address = decoded.where("location IS NOT NULL").groupBy(F.col("location").alias("address"), CHUNK)
             wanted, count = materialize_counted(by_address.agg(F.count("*").alias("requests")))
         valid = answers.read(LOGGED_ANSWER).where(F.col("logged_at") >= at(settings.stale_before()))
-        unlogged = wanted.select("address").join(narrow_to(valid, wanted, "address", count), "address", "left_anti")
+        first_wanted = wanted.groupBy("address").agg(F.min(CHUNK).alias(CHUNK))
+        unlogged = first_wanted.join(narrow_to(valid, wanted, "address", count).hint("merge"), "address", "left_anti")
         recorded = narrow_to(workspace.read("geocoder_answers"), wanted, "address", count)
-        answered = _answers_for(unlogged, recorded, provider.for_unit(poll_name))
+        entries = wanted.unionByName(_looked_up(unlogged, recorded), allowMissingColumns=True)
+        return entries, {"received": usable + rejected, "rejected": rejected}
+
+    def handle(poll: DataFrame, poll_name: str) -> dict[str, int]:
+        answered = _completed(poll.where("outcome IS NOT NULL").drop("requests"), provider.for_unit(poll_name))
         logged = answers.append(answered.withColumn("logged_at", at(settings.now())), poll_name)
-        demand.append(wanted, poll_name)
-        return {"received": usable + rejected, "rejected": rejected, "logged": logged}
+        demand.append(poll.where("requests IS NOT NULL").select("address", "requests"), poll_name)
+        return {"logged": logged}
 
     stage = Stage("recorder", workspace.stream("request_messages"), handle)
-    run_stage(workspace, in_polls(workspace, stage, _REQUESTS_PER_CORE))
+    run_stage(workspace, in_polls(workspace, stage, _REQUESTS_PER_CORE, prepare))
     entries = demand.read("address string, requests long").unionByName(answers.read(LOGGED_ANSWER), True)
     last = F.expr("max_by(struct(outcome, result_count, place_id), logged_at) AS answer")
     totals = entries.groupBy("address").agg(F.sum("requests").alias("requests"), last)
     return totals.select("address", "requests", "answer.*")
 
 
-def _answers_for(addresses: DataFrame, recorded: DataFrame, provider: Geocoder) -> DataFrame:
-    """Per address its recorded answer if that is a JSON list, or else the outcome of one call to the provider."""
+def _looked_up(addresses: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Per address its `chunk` and its recorded answer if that is a JSON list, or else the outcome 'failed'."""
     responses = recorded.selectExpr("address", "response", "string(NULL) AS error_code")
-    looked_up = addresses.join(responses.hint("merge"), "address", "left")
-    found, missing = materialize_counted(_summarized(looked_up, "recorded"), "outcome = 'failed'")
-    if not missing:
-        return found
-    fetched = provider.answers_for(found.where("outcome = 'failed'").select("address"), missing)
+    return _summarized(addresses.join(responses.hint("merge"), "address", "left"), "recorded", CHUNK)
+
+
+def _completed(found: DataFrame, provider: Geocoder) -> DataFrame:
+    """The looked-up answers, with the outcome of one call to the provider in place of each that failed."""
+    fetched = provider.answers_for(found.where("outcome = 'failed'").select("address"), None)
     return found.where("outcome <> 'failed'").unionByName(_summarized(fetched, "fetched"))
 
 
-def _summarized(answers: DataFrame, origin: str) -> DataFrame:
+def _summarized(answers: DataFrame, origin: str, *kept: str) -> DataFrame:
     """Answers as the log holds them. Their outcome is `origin`, or 'failed' with an empty list if they are no list."""
-    return with_results(answers.select(*GEOCODER_ANSWER.names), "response", "place_id").selectExpr(
+    return with_results(answers.select(*kept, *GEOCODER_ANSWER.names), "response", "place_id").selectExpr(
+        *kept,
         "address",
         f"if(results IS NULL, 'failed', '{origin}') AS outcome",
         "if(results IS NULL, '[]', response) AS response",

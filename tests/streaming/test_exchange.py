@@ -12,6 +12,7 @@ from placewright.schemas import PROVIDER_COLUMNS
 from placewright.sources.folders import BatchLog
 from placewright.sources.topics import FolderTopic
 from placewright.sources.workspace import Workspace
+from placewright.streaming import recorder
 from placewright.streaming.recorder import LOGGED_ANSWER
 from tests.support import add_rows, ago, by_key, location, message, query, request, result, stopped_after
 
@@ -138,6 +139,42 @@ def test_the_recorder_pays_once_across_polls_and_a_crash(spark, settings, provid
     assert by_key(log, ["response", "error_code"], "address")["refused"] == ("[]", "ValueError: no such street")
 
 
+def test_the_recorder_searches_its_tables_once_for_all_polls(spark, settings, provider, monkeypatch, tmp_path):
+    (make_client, calls), searched = provider, []
+    unusable = [message(number, "no request") for number in (2, 3)]
+    requests = [*requests_for(["new", "known"]), *unusable, *requests_for(["known", "late", "new"], 4)]
+    data = add_rows(tmp_path, request_messages=requests, geocoder_answers=[{"address": "known", "response": "[]"}])
+    monkeypatch.setattr(recorder, "narrow_to", lambda table, *_: searched.append(table) or table)
+    recorded = plans.record_answers_stream(spark, data, replace(settings, poll_size=2), make_client)
+    assert by_key(recorded, "requests", "address") == {"new": 2, "known": 2, "late": 1}
+    assert calls() == ["late", "new"]
+    workspace = Workspace(spark, data, settings)
+    poll = r"int(regexp_extract(input_file_name(), '-([0-9]{10})/part', 1)) AS poll"
+    log = workspace.log("answers").read(LOGGED_ANSWER).selectExpr("address", poll)
+    assert by_key(log, "poll", "address") == {"new": 1, "known": 1, "late": 3}
+    assert workspace.quarantine("recorded_requests").read("message_id long").count() == 2
+    assert len(searched) == 2
+
+
+@pytest.mark.parametrize("log_name", ["answers", "requested_addresses"])
+def test_the_recorder_goes_on_after_a_crash_in_a_later_poll(spark, settings, provider, tmp_path, log_name):
+    (make_client, calls), polled, append = provider, replace(settings, poll_size=2), BatchLog.append
+    data = add_rows(tmp_path, request_messages=requests_for("abacdc"), geocoder_answers=[])
+
+    def crashing(log, rows, batch_name=None):
+        if log.folder.path.endswith(f"/{log_name}") and batch_name.endswith("2"):
+            raise RuntimeError("made-up crash")
+        return append(log, rows, batch_name)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(BatchLog, "append", crashing)
+        plans.record_answers_stream(spark, data, polled, make_client)
+    assert calls() == list("abc")
+    recorded = plans.record_answers_stream(spark, data, polled, make_client)
+    assert by_key(recorded, "requests", "place_id") == {"a": 2, "b": 1, "c": 2, "d": 1}
+    assert calls() == list("abcd")
+
+
 def test_a_logged_answer_lasts_exactly_thirty_days(spark, settings, provider, tmp_path):
     make_client, calls = provider
     for number, (later, paid) in enumerate([(ago(), 1), (ago(days=-30), 1), (ago(days=-30, seconds=-1), 2)]):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from placewright.operators.ordered import first_rows, lower_medians, scan_in_order, with_rank
+from placewright.operators.ordered import CHUNK, first_rows, lower_medians, scan_in_order, with_chunk, with_rank
 from tests.support import by_key
 
 
@@ -38,6 +38,24 @@ def test_ranks_have_no_gaps(rows):
     assert by_key(with_rank(rows, ["value", "id"], "rank"), "rank", "id") == expected
 
 
+def test_chunks_follow_the_ids_without_sampling_whole_texts(spark, as_if_large, monkeypatch):
+    # Made-up messages, three to an id, so that cuts fall between equal ids.
+    messages = spark.range(30).selectExpr("id div 3 AS message_id", "repeat(md5(string(id)), 100) AS payload")
+    by_range, sampled = type(messages).repartitionByRange, []
+
+    def noted(rows, *keys):
+        sampled.extend(rows.select(*keys).collect())
+        return by_range(rows, *keys)
+
+    monkeypatch.setattr(type(messages), "repartitionByRange", noted)
+    numbered, count = with_chunk(messages, 4)
+    cut = sorted((row.message_id, row[CHUNK]) for row in numbered.collect())
+    assert (count, cut) == (8, [(place // 3, place // 4 + 1) for place in range(30)])
+    replayed, _ = with_chunk(messages.orderBy(F.desc("payload")), 4)
+    assert by_key(replayed, CHUNK, "payload") == by_key(numbered, CHUNK, "payload")
+    assert max(len(str(key)) for key in sampled) < 100
+
+
 @pytest.mark.parametrize("count", [3, 150, 1000])
 def test_first_rows(rows, count):
     assert sorted(row.id for row in first_rows(rows, ["id"], count).collect()) == list(range(min(count, 401)))

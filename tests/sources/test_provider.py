@@ -77,6 +77,42 @@ def test_workers_ask_once_per_address_within_the_rate_limit(spark, workers):
     assert max(times) - min(times) >= (100 - workers) / 100 * 0.95
 
 
+def test_a_further_chunk_of_calls_costs_one_job(spark, settings, tmp_path):
+    keys = [f"broken {number}" for number in range(12)]
+    data, context = add_rows(tmp_path, ref_location=[*map(location, keys)]), spark.sparkContext
+
+    def jobs(chunks):
+        chunked = replace(settings, calls_per_chunk=len(keys) // chunks, work_dir=f"{settings.work_dir}{chunks}")
+        context.setLocalProperty("spark.jobGroup.id", chunked.work_dir)
+        try:
+            outcome = plans.lookup_with_provider(spark, data, chunked, scripted_clients())
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert by_key(outcome, "failed") == dict.fromkeys(keys, True)
+        assert Workspace(spark, data, chunked).log("failed_calls").read("address string").count() == len(keys)
+        return len(context.statusTracker().getJobIdsForGroup(chunked.work_dir))
+
+    assert jobs(6) - jobs(2) == 4
+
+
+def test_errors_from_before_a_crash_are_logged_once(spark, settings, tmp_path):
+    keys, chunked = [f"broken {number}" for number in range(5)], replace(settings, calls_per_chunk=2)
+    data = add_rows(tmp_path, ref_location=[*map(location, keys)])
+    with stopped_after(BatchLog, "append"):
+        plans.lookup_with_provider(spark, data, chunked, scripted_clients())
+    plans.lookup_with_provider(spark, data, chunked, scripted_clients())
+    log = Workspace(spark, data, settings).log("failed_calls").read("address string, error_code string")
+    assert by_key(log, "error_code", "address") == dict.fromkeys(map(address_of, keys), "ValueError: no such street")
+
+
+@pytest.mark.parametrize("workers", [1, 3])
+def test_every_chunk_has_one_client_per_worker(spark, workers):
+    addresses = spark.range(200).selectExpr("string(id) AS address")
+    answers = ProviderGeocoder(scripted_clients(), workers, calls_per_chunk=100).answers_for(addresses, None)
+    clients = [json.loads(row.response)[0]["client"] for row in answers.collect()]
+    assert (len(clients), len(set(clients))) == (200, 2 * workers)
+
+
 def test_the_live_worker_answers_every_request(spark, settings, tmp_path):
     data = add_rows(tmp_path, request_messages=[request(1, "fine"), request(2, "fine"), request(3, "broken")])
     results = plans.geocode_live_service(spark, data, replace(settings, workers=2), scripted_clients())

@@ -1,17 +1,28 @@
 """Joining scraped records with the locations that their addresses stand for."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placewright.functions.text import address_key
 from placewright.operators.skew import salted_join
 from placewright.schemas import KEY
 
 
-def located_records(scraped: DataFrame, columns: list[str], locations: DataFrame, how: str = "inner") -> DataFrame:
+def rows_per_address(scraped: DataFrame) -> DataFrame:
+    """Each `address`, null and blank ones too, with the number of `rows` that have it, copies included."""
+    return scraped.groupBy("address").agg(F.count("*").alias("rows"))
+
+
+def located_records(
+    scraped: DataFrame, columns: list[str], locations: DataFrame, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """The distinct combinations of the records' `columns` and address key, joined with the locations on that key.
 
     Copies of a record fall together before the shuffle, and an address that many records use is spread by the
-    first of the columns.
+    first of the columns. Giving the stored `rows_per_address` as `counts` saves the scan that finds such addresses.
     """
-    keyed = scraped.select(address_key("address").alias(KEY), *columns)
-    return salted_join(keyed.distinct(), locations, [KEY], how, spread_by=columns[:1], sample_from=keyed)
+    key = address_key("address").alias(KEY)
+    keyed = scraped.select(key, *columns)
+    key_counts = None if counts is None else counts.select(key, "rows")
+    records = keyed.distinct()
+    return salted_join(records, locations, [KEY], how, spread_by=columns[:1], sample_from=keyed, key_counts=key_counts)

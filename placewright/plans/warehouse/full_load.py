@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placewright.functions.status import holds, pending
 from placewright.operators.changes import CHANGE_FIELDS, latest_changes, merge_changes, rejected_changes
 from placewright.operators.lookup import Geocoder
-from placewright.operators.scraped import located_records
+from placewright.operators.scraped import located_records, rows_per_address
 from placewright.operators.skew import broadcast_if_few, narrow_to
 from placewright.operators.updates import distinct_addresses, enrich, new_locations
 from placewright.progress import report
@@ -33,26 +33,29 @@ def load_enrich_publish(spark: SparkSession, data_dir: str, settings: Settings =
     table, due, now = workspace.location_table, pending(settings.stale_before(), settings.strict), settings.now()
     changes, scraped = workspace.read("location_changes"), workspace.read("scraped_addresses")
     rejected = workspace.quarantine("location_changes").append_new(rejected_changes(changes), "change_id")
+    # One pass over the records shows both which addresses to register and which would crowd the join below.
+    addresses, _ = scratch_table(rows_per_address(scraped))
     with workspace.resumable("load_enrich_publish", workspace.geocoder()) as geocoder:
-        written = table.update(lambda rows: _loaded_rows(rows, changes, scraped, geocoder, due, now))
+        written = table.update(lambda rows: _loaded_rows(rows, changes, addresses, geocoder, due, now))
     report("load_enrich_publish", rejected=rejected, written=written)
     compact_if_due(table)
 
     locations = table.read()
-    records = located_records(scraped, scraped.columns, locations.select(KEY, *_PUBLISHED), "left")
+    records = located_records(scraped, scraped.columns, locations.select(KEY, *_PUBLISHED), "left", counts=addresses)
     usage = workspace.publish("warehouse_records", records).groupBy(KEY).agg(F.count("*").alias("records"))
     shown = locations.select(*CHANGE_FIELDS, "enrichment_status", "last_update_dttm", "result_count", "place_id")
     return shown.join(usage, KEY, "left").fillna({"records": 0})
 
 
 def _loaded_rows(
-    locations: DataFrame, changes: DataFrame, scraped: DataFrame, geocoder: Geocoder, due: Column, now: datetime
+    locations: DataFrame, changes: DataFrame, addresses: DataFrame, geocoder: Geocoder, due: Column, now: datetime
 ) -> DataFrame:
     """The rows that a load inserts or alters, with their final values. Of the others only the keys are shuffled."""
     latest, change_count = scratch_table(latest_changes(changes))
     merged = merge_changes(latest, narrow_to(locations, latest, KEY, change_count), "left", now)
     edited, edit_count = scratch_table(merged.where("action <> 'unchanged'").select(*locations.columns))
-    registered = new_locations(distinct_addresses(scraped), locations.select(KEY).union(edited.select(KEY)), now)
+    known = locations.select(KEY).union(edited.select(KEY))
+    registered = new_locations(distinct_addresses(addresses, grouped=True), known, now)
     unedited = locations.join(broadcast_if_few(edited.select(KEY), edit_count), KEY, "left_anti")
     extended = unedited.unionByName(edited).unionByName(registered, allowMissingColumns=True)
     backlog, backlog_count = scratch_table(extended.where(due).drop(*ANSWER_COLUMNS))

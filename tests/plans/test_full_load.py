@@ -1,10 +1,13 @@
 """The warehouse load from changes to published records. All addresses are made up."""
 
 import hashlib
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from placewright import plans
+from placewright.operators import skew
 from placewright.schemas import COMPLETE, KEY
 from placewright.sources.folders import BatchLog
 from placewright.sources.stored_table import TableVersion
@@ -56,3 +59,47 @@ def test_each_step_builds_on_the_last_and_a_restart_changes_nothing(spark, data,
     assert by_key(rejects, "reason", "change_id") == {3: "null_location"}
     published = workspace.table("warehouse_records", "record_id long, place_id string").read()
     assert by_key(published, "place_id", "record_id") == {0: "new scraped", 1: "new scraped", 2: None, 3: None, 4: None}
+
+
+@pytest.fixture
+def crowded_data(tmp_path):
+    """Many records of one address, of a blank one and of none, with copies, and with one id on unequal rows."""
+    addresses = [address_of("rare"), *[address_of("busy"), "", None] * 20]
+    records = [{"record_id": number, "address": address} for number, address in enumerate(addresses)]
+    return add_rows(
+        tmp_path,
+        ref_location=[answered(hashlib.md5(b"").hexdigest().upper(), location="")],
+        location_changes=[],
+        scraped_addresses=[*records, *records[:4], records[0] | {"source_name": "other"}],
+        geocoder_answers=[recorded_answer("busy")],
+    )
+
+
+def test_crowded_addresses_are_spread_without_a_scan_to_find_them(spark, crowded_data, as_if_large, monkeypatch):
+    read, hot_keys, found = Workspace.read, skew.hot_keys, []
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def read_counted(workspace, name):
+        rows = read(workspace, name)
+        return rows.mapInArrow(counted, rows.schema) if name == "scraped_addresses" else rows
+
+    monkeypatch.setattr(Workspace, "read", read_counted)
+    monkeypatch.setattr(skew, "hot_keys", lambda *arguments: found.append(hot_keys(*arguments)) or found[-1])
+    plans.load_enrich_publish(spark, crowded_data)
+    records = spark.read.parquet(f"{crowded_data}/scraped_addresses.parquet")
+    crowded = records.where("record_id > 0").select(F.xxhash64(F.upper(F.md5("address"))))
+    assert found[-1].keys() == {row[0] for row in crowded.collect()}
+    assert scanned.value == 2 * records.count()
+
+
+def test_copies_count_once_and_records_without_an_address_are_published(spark, crowded_data, settings, as_if_large):
+    loaded = plans.load_enrich_publish(spark, crowded_data, settings)
+    used = {address_of("rare"): 2, address_of("busy"): 20, "": 20}
+    assert by_key(loaded, "records", "location") == used
+    published = Workspace(spark, crowded_data, settings).table("warehouse_records", "location string").read()
+    assert Counter(row.location for row in published.collect()) == used | {None: 20}

@@ -24,5 +24,6 @@ def located_records(
     key = address_key("address").alias(KEY)
     keyed = scraped.select(key, *columns)
     key_counts = None if counts is None else counts.select(key, "rows")
-    records = keyed.distinct()
+    # An address that is kept determines its key, which then need not be shuffled along to find the copies.
+    records = scraped.select(*columns).distinct().select(key, *columns) if "address" in columns else keyed.distinct()
     return salted_join(records, locations, [KEY], how, spread_by=columns[:1], sample_from=keyed, key_counts=key_counts)

@@ -98,3 +98,43 @@ def test_small_change_sets_are_folded_without_rewriting_a_large_one(table, rows)
         table.open().upsert(rows(**{"a": number, f"key {number}": number}))
     assert list(table.open().manifest.changes.values()) == [100, 17, 2, 2]
     assert contents(table) == many | {"a": 17, "b": 2} | {f"key {number}": number for number in range(18)}
+
+
+@pytest.mark.parametrize(
+    ("older", "newer", "still_read"),
+    [
+        (["a"], ["a", "c"], [2]),
+        (["a", None], ["a", None], [2]),
+        (["a", "b"], ["a"], [1, 2]),
+        (["a", "b"], ["a", "c"], [1, 2]),
+        (["a", None], ["a", "c"], [1, 2]),
+        (["a", "a"], ["a", "a"], [1, 2]),
+    ],
+)
+def test_a_change_set_is_retired_only_if_the_rows_stay_the_same(spark, table, older, newer, still_read):
+    for value, keys in ((10, older), (20, newer)):
+        table.open().upsert(spark.createDataFrame([(key, value) for key in keys], SCHEMA))
+    before = contents(table)
+    table.open().retire_overwritten_changes()
+    assert list(table.open().manifest.changes) == still_read
+    assert contents(table) == before
+
+
+def test_retiring_changes_loses_nothing_of_other_jobs(table, rows):
+    start = table.open()
+    for value in (10, 20):
+        table.open().upsert(rows(a=value))
+    overtaken = table.open()
+    table.open().upsert(rows(a=30))
+    overtaken.retire_overwritten_changes()
+    assert list(table.open().manifest.changes) == [1, 2, 3]
+
+    slow = table.open()
+    table.open().retire_overwritten_changes()
+    slow.upsert(rows(b=40))
+    assert list(table.open().manifest.changes) == [1, 3, 5]
+    assert by_key(table.open().changes_since(start), "value", "name") == {"a": 30, "b": 40}
+    with pytest.raises(ConcurrentUpdate):
+        start.upsert(rows(a=50))
+    slow.compact()
+    assert contents(table) == {"a": 30, "b": 40}

@@ -30,6 +30,7 @@ from tests.support import (
     by_key,
     location,
     message,
+    plan_text,
     recorded_answer,
     request,
     result,
@@ -209,6 +210,17 @@ def test_a_throttled_and_interrupted_service_ends_like_a_batch_run(spark, settin
     assert by_key(served, LOCATION_COLUMNS) == by_key(batched, LOCATION_COLUMNS)
 
 
+def test_answered_claims_are_neither_read_again_nor_compacted(spark, settings, as_if_large, tmp_path):
+    rows = [*map(location, "abcde"), location("no address", location=None), answered("fresh")]
+    data = add_rows(tmp_path, ref_location=rows, geocoder_answers=[recorded_answer("a")])
+    outcome = plans.enrich_service(spark, data, replace(settings, fetch_size=0))
+    unresolved = dict.fromkeys([*"bcde", "no address"], (True, None))
+    assert by_key(outcome, ["queued", "place_id"]) == unresolved | {"a": (True, "new a"), "fresh": (False, "old fresh")}
+    manifest = Workspace(spark, data, settings).location_table.open().manifest
+    assert (manifest.copy, list(manifest.changes.values())) == (0, [6])
+    assert "Window" not in plan_text(outcome)
+
+
 def test_result_messages_carry_the_providers_prefix(spark, settings, tmp_path):
     data = add_rows(tmp_path, ref_location=[location("a")], geocoder_answers=[recorded_answer("a")])
     prefixed = replace(settings, provider_prefix="maps_")

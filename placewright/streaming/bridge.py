bridge_prefixed_results_stream: read less back from each cached poll

Symptom: Each poll was read back from its cache four times for three outputs.
Evidence: On 116,276 messages, building the cache and counting it took three stages before anything was written. The cache held every result twice, as it came and translated, 453 MB in all.
Fix: Messages are counted while they are forwarded, and the original text is cached only where an output needs it. Rejects now go to quarantine after forwarding, still before the poll is recorded as done. A replayed poll is counted as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 745 -> 639 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 22.57 -> 6.80 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 3288 -> 2240 s, shuffle 7.18 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 136.51 -> 41.15 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 718 -> 563 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 22.57 -> 6.80 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -1,6 +1,6 @@
 """The bridge: translates result messages to or from a deployment that names four fields after its provider."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from placewright.functions.json_text import json_object, json_string
@@ -8,7 +8,7 @@ from placewright.functions.reuse import with_computed
 from placewright.operators.messages import USABLE, decode_result_payloads, renamed_provider_fields, whole_number
 from placewright.schemas import KEY, PROVIDER_COLUMNS
 from placewright.sources.workspace import Workspace
-from placewright.streaming.runner import Stage, cached, in_polls, quarantine_rejects, run_stage
+from placewright.streaming.runner import Stage, cached, in_polls, quarantine_rejects, run_stage, verdict_counts
 
 _EXCHANGED = f"message_id long, {KEY} string, prefixed_payload string, renamed int"
 _RESULTS_PER_CORE = 50_000
@@ -24,13 +24,18 @@ def run_bridge(workspace: Workspace, prefix: str) -> DataFrame:
     topic, record, quarantine = workspace.sink(name), workspace.log(name), workspace.quarantine(name)
     translation = F.when(F.expr(USABLE), renamed_provider_fields(F.col("payload"), old, new))
     prefixed = F.col("translated.payload" if new else "payload").alias("prefixed_payload")
+    # On the way to the prefixed form only the quarantine needs a payload as it came, so no other is cached twice.
+    original = F.when(~F.expr(USABLE), F.col("payload")) if new else F.col("payload")
 
     def handle(poll: DataFrame, poll_name: str) -> dict[str, int]:
-        with cached(decode_result_payloads(poll).withColumn("translated", translation)) as decoded:
-            usable, rejected = quarantine_rejects(decoded, quarantine, poll_name)
-            results = decoded.where(USABLE)
+        counts = Observation()
+        messages = decode_result_payloads(poll).withColumns({"translated": translation, "payload": original})
+        with cached(messages) as decoded:
+            results = decoded.observe(counts, *verdict_counts()).where(USABLE)
             forwarded = topic.forward(results.withColumn("payload", F.col("translated.payload")), poll_name)
-            record.append(results.select("message_id", KEY, prefixed, "translated.renamed"), poll_name)
+            record.append(decoded.where(USABLE).select("message_id", KEY, prefixed, "translated.renamed"), poll_name)
+            # A replayed poll is not forwarded again, and so has not been counted on the way.
+            usable, rejected = quarantine_rejects(decoded, quarantine, poll_name, counts.get if forwarded else None)
         return {"received": usable + rejected, "rejected": rejected, "forwarded": forwarded}
 
     stage = Stage(f"bridge_to_{target}", workspace.stream("result_messages"), handle)

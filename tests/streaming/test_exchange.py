@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
@@ -87,6 +88,36 @@ def test_a_restart_with_another_poll_size_gives_the_writer_each_result_once(spar
     assert topic.read().count() == 5
 
 
+@pytest.fixture
+def mixed_results(tmp_path):
+    """Three results, of which two are copies, and then the payloads that are no result."""
+    results = [result(number, key, place_id=key) for number, key in ((0, "a"), (0, "a"), (1, "b"))]
+    return add_rows(tmp_path, result_messages=results + [message(*numbered) for numbered in enumerate(NO_RESULTS, 2)])
+
+
+def test_the_bridge_caches_one_text_per_message_and_counts_while_forwarding(spark, mixed_results, reports, monkeypatch):
+    frame, held = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows: held.extend(rows.collect()) or persist(rows))
+    monkeypatch.setattr(frame, "agg", Mock(side_effect=AssertionError("a pass just to count")))
+    bridged = plans.bridge_prefixed_results_stream(spark, mixed_results)
+    assert sorted((row.message_id, row.place_id) for row in bridged.collect()) == [(0, "a"), (0, "a"), (1, "b")]
+    assert reports("bridge_to_prefixed") == [{"batch": 0, "received": 8, "rejected": 5, "forwarded": 3}]
+    assert len(held) == 8 and not any(row.payload and row.translated for row in held)
+
+
+@pytest.mark.parametrize("poll_size", [3, 4])
+def test_a_replayed_poll_still_counts_and_quarantines_its_messages(spark, mixed_results, settings, reports, poll_size):
+    polled = replace(settings, poll_size=poll_size)
+    with stopped_after(FolderTopic, "forward"):
+        plans.bridge_prefixed_results_stream(spark, mixed_results, polled)
+    assert plans.bridge_prefixed_results_stream(spark, mixed_results, polled).count() == 3
+    assert reports("bridge_to_prefixed") == [{"batch": 0, "received": 8, "rejected": 5, "forwarded": 0}]
+    quarantine = Workspace(spark, mixed_results, polled).quarantine("prefixed_results")
+    rejects = quarantine.read("message_id long, payload string")
+    assert by_key(rejects, "payload", "message_id") == dict(enumerate(NO_RESULTS, 2))
+
+
 def test_the_worker_goes_on_after_its_last_poll(spark, settings, tmp_path):
     data = add_rows(tmp_path, request_messages=[request(number, "a") for number in range(3)], geocoder_answers=[])
     with stopped_after(FolderTopic, "forward"):

bridge_prefixed_results_stream: take apart only the fields it renames

Symptom: Nearly all of the bridge's CPU went into the stage that translates messages.
Evidence: On 116,276 messages that stage took 28 CPU seconds. Every field of a message was cut out, scanned again for its key and put back together, though only four can change.
Fix: Neighbouring plain fields that cannot be renamed are now carried along as one piece of text. Escaped keys, nested values and name clashes are handled as before, and the translated text is the same to the character.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 745 -> 639 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 22.57 -> 6.80 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 3288 -> 2240 s, shuffle 7.18 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 136.51 -> 41.15 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 718 -> 563 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 22.57 -> 6.80 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -4,7 +4,8 @@ Spark's parsers stop after the first value, so they would take `[] oops` for a l
 inside a wrapper whose end is reached only if the text is exactly one JSON value.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from placewright.functions.reuse import once
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 _END = "end_of_json_text"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Text up to and including the next comma or bracket that lies outside strings.
-_UP_TO_MARK = rf'(?:{_STRING}|[^",\[\]{{}}]++)*+[,\[\]{{}}]'
+# Text up to the next comma or bracket that lies outside strings, without and with that mark.
+_BEFORE_MARK = rf'(?:{_STRING}|[^",\[\]{{}}]++)*+'
+_UP_TO_MARK = rf"{_BEFORE_MARK}[,\[\]{{}}]"
 
 
 def is_json(text: Column | str) -> Column:
@@ -60,11 +62,14 @@ def json_string(value: Column) -> Column:
     return F.when(json_kind(value) == "STRING", value.cast("string"))
 
 
-def json_members(text: Column) -> Column:
+def json_members(text: Column, wanted: Sequence[str] = ()) -> Column:
     """The top-level members of a valid JSON object, each with its `name` and its text in three parts.
 
     The parts are `indent`, `key` (in quotes) and `rest` (from the colon on). Values are cut out rather than parsed,
     so a number of any size keeps its digits.
+
+    If only some names are `wanted`, neighbouring members of other names may come as one, with the later ones in the
+    `rest` of the first. That saves most of the work on a wide object.
     """
 
     def gather(state: Column, piece: Column) -> Column:
@@ -83,12 +88,19 @@ def json_members(text: Column) -> Column:
         rest = F.substr(member, head + 1, F.length(member) - head - 1)
         return F.struct(name.alias("name"), indent.alias("indent"), key.alias("key"), rest.alias("rest"))
 
-    pieces = F.regexp_extract_all(F.substr(text, F.instr(text, "{") + 1), F.lit(_UP_TO_MARK), 0)
+    pattern = f"(?:{_member_other_than(wanted)})++|{_UP_TO_MARK}" if wanted else _UP_TO_MARK
+    pieces = F.regexp_extract_all(F.substr(text, F.instr(text, "{") + 1), F.lit(pattern), 0)
     start = F.expr("named_struct('depth', 0, 'begun', '', 'members', cast(array() AS array<string>))")
     members = F.filter(F.aggregate(pieces, start, gather)["members"], lambda member: member.contains(":"))
     return F.transform(members, lambda one: once(F.regexp_extract(one, _STRING, 0), lambda key: parts(one, key)))
 
 
+def _member_other_than(names: Sequence[str]) -> str:
+    """A pattern for a member that holds no list or object, and whose key has no escapes and is none of the names."""
+    excluded = "|".join(re.escape(f'"{name}"') for name in names)
+    return rf'\s*+(?!{excluded})"[^"\\]*+"{_BEFORE_MARK}[,}}]'
+
+
 def _wrapped(text: Column | str, value_type: str) -> Column:
     wrapper = F.concat(F.lit('{"pair":['), text, F.lit(f',null],"{_END}":true}}'))
     return F.from_json(wrapper, f"pair array<{value_type}>, {_END} boolean, misfit string", _STRICT)

@@ -73,7 +73,8 @@ def renamed_provider_fields(payload: Column, old: str, new: str) -> Column:
     def unshadowed(members: Column) -> Column:
         return F.filter(members, lambda member: ~is_shadowed(member["name"], members["name"]))
 
-    return once(once(json_members(payload), unshadowed), rebuilt)
+    wanted = [prefix + field for prefix in (old, new) for field in PROVIDER_COLUMNS]
+    return once(once(json_members(payload, wanted), unshadowed), rebuilt)
 
 
 def decode_request_payloads(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from placewright.functions.json_text import is_json, json_kind, json_object, json_string, json_value
+from placewright.functions.json_text import is_json, json_kind, json_members, json_object, json_string, json_value
 
 VALID = ["[]", " [1, {}]\n", "{}", "null", "7", '"text"', "true", '{"a": 1, "a": 2}', '["\\u00e9\\ud83c\\udfe0"]']
 INVALID = [
@@ -66,3 +66,10 @@ def test_variant_fields_tell_absent_from_null_and_text_from_numbers(spark):
     texts = ["{}", '{"a": null}', '{"a": 1}', '{"a": "1"}']
     described = evaluate(spark, texts, F.struct(json_kind(value), json_string(value)))
     assert described == [(None, None), ("VOID", None), ("BIGINT", None), ("STRING", "1")]
+
+
+def test_only_wanted_members_are_taken_apart(spark):
+    text = '{"a": 1, "b": "x,}", "id": 2, "c": null, "d": true}'
+    assert evaluate(spark, [text], json_members(F.col("text"), ["id"])) == [
+        [("a", "", '"a"', ': 1, "b": "x,}"'), ("id", " ", '"id"', ": 2"), ("c", " ", '"c"', ': null, "d": true')]
+    ]
